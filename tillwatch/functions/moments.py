@@ -1,40 +1,74 @@
 """Mean and deviation from exact sums, for groups that amounts are added to and taken out of.
 
 In floating point, taking a large amount back out of a sum of squares leaves more error than the
-spread of the small amounts that remain. Amounts are therefore summed as whole numbers of units,
-a millionth of a cent each. The sums hold 10^14 payments of up to 10,000.
+spread of the small amounts that remain. Whole cents and their squares are therefore summed as
+integers. Only the dust, the part of an amount below one cent, is left to floating point.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNITS_PER_AMOUNT = 1e8
+_CENTS = 100
+
+# A square is summed in two halves, so that no 64-bit sum overflows below 10^12 payments.
+_HALF_BITS = 20
+
+
+class Moments(NamedTuple):
+    """The sums that describe a group of amounts. Groups are merged and separated sum by sum."""
 
+    payments: Column
+    cents: Column
+    dust: Column
+    squares_high: Column
+    squares_low: Column
+    squares_dust: Column
 
-def units(amount: Column) -> Column:
-    """`amount` as an exact whole number, to be summed."""
-    return F.rint(amount * _UNITS_PER_AMOUNT).cast("long").cast("decimal(18,0)")
+    @classmethod
+    def of(cls, amount: Column) -> "Moments":
+        """The group that holds just `amount`."""
+        cents = F.rint(amount * _CENTS).cast("long")
+        dust = amount - cents / _CENTS
+        return cls(F.lit(1), cents, dust, *_halves(cents * cents), dust * (2 * amount - dust))
 
+    @classmethod
+    def in_columns(cls) -> "Moments":
+        """The group whose sums are in the columns named like the fields."""
+        return cls(*map(F.col, cls._fields))
 
-def squared_units(amount: Column) -> Column:
-    """The exact square of `units(amount)`, to be summed."""
-    return units(amount) * units(amount)
+    def named(self, each: Callable[[Column], Column] = lambda part: part) -> dict[str, Column]:
+        """`each` of the sums, by the name of its column."""
+        return {name: each(part) for name, part in zip(self._fields, self, strict=True)}
 
+    def without(self, other: "Moments") -> "Moments":
+        """This group after `other` has been taken out of it."""
+        return Moments(*(own - taken for own, taken in zip(self, other, strict=True)))
 
-def amount_of(total: Column) -> Column:
-    """A sum of `units` as an amount again."""
-    return total.cast("double") / _UNITS_PER_AMOUNT
+    @property
+    def total(self) -> Column:
+        """Sum of the amounts."""
+        return self.cents / _CENTS + self.dust
 
+    @property
+    def mean(self) -> Column:
+        """Mean amount; null for an empty group."""
+        return F.try_divide(self.cents, self.payments) / _CENTS + F.try_divide(self.dust, self.payments)
 
-def mean_of(count: Column, total: Column) -> Column:
-    """Mean of `count` amounts whose `units` add up to `total`; null for none."""
-    return F.try_divide(total.cast("double"), count) / _UNITS_PER_AMOUNT
+    @property
+    def deviation(self) -> Column:
+        """Sample standard deviation; null below two amounts, and exactly 0 for equal amounts in cents."""
+        count = self.payments
+        centre = F.floor(self.cents / count)
+        excess = self.cents - count * centre
+        high, low = _halves(self.cents + excess)
+        about_centre = (self.squares_high - centre * high) * float(2**_HALF_BITS) + (self.squares_low - centre * low)
+        from_cents = (about_centre - excess / count * excess) / _CENTS**2
+        from_dust = self.squares_dust - self.dust * (2 * self.cents / _CENTS + self.dust) / count
+        return F.when(count > 1, F.sqrt(F.greatest(from_cents + from_dust, F.lit(0.0)) / (count - 1)))
 
 
-def deviation_of(count: Column, total: Column, squares: Column) -> Column:
-    """Sample standard deviation from the sums of `units` and `squared_units`; null below two amounts."""
-    centre = units(mean_of(count, total))
-    remainder = total - count * centre
-    about_centre = (squares - centre * (total + remainder)).cast("double")
-    about_mean = F.greatest(about_centre - F.pow(remainder.cast("double"), 2) / count, F.lit(0.0))
-    return F.when(count > 1, F.sqrt(about_mean / (count - 1)) / _UNITS_PER_AMOUNT)
+def _halves(number: Column) -> tuple[Column, Column]:
+    return F.shiftright(number, _HALF_BITS), number.bitwiseAND(2**_HALF_BITS - 1)

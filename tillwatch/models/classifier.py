@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +12,25 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import WEEK, micros
 from tillwatch.operators.running import running, sum_before
 from tillwatch.operators.skew import reusable
-from tillwatch.sources.scratch import cached
+from tillwatch.sources.scratch import materialize
 
 LABEL = "isInjectedAnomaly"
 
-# Risk is high for tiny and for large amounts, so the amount enters as a category: half-steps of
-# its logarithm. Stated as SQL, because that is how the preparation is saved with the model.
-_FEATURES = {
-    "band": "cast(floor(2 * ln(amount)) AS string)",
-    "place": "upper(trim(country))",
-    "route": "lower(trim(channel))",
-    "placeAndRoute": "concat_ws('/', upper(trim(country)), lower(trim(channel)))",
-    "scaleAndPlace": "concat_ws('/', cast(floor(log10(amount / 5)) AS string), upper(trim(country)))",
-    "scaleAndRoute": "concat_ws('/', cast(floor(log10(amount / 5)) AS string), lower(trim(channel)))",
+# A payment is described by a few traits. Risk is high for both tiny and large amounts, so the
+# amount enters as bands of its logarithm. This is SQL because it is saved with the model.
+_FACTS = {
+    "band": "floor(2 * ln(amount))",
+    "scale": "floor(log10(amount / 5))",
+    "place": "coalesce(upper(trim(country)), '')",
+    "route": "coalesce(lower(trim(channel)), '')",
 }
-_HASHED_FEATURES = 4096
+_TRAITS = (["band"], ["scale"], ["place"], ["route"], ["scale", "place"], ["scale", "route"])
 
-# Strength of the L2 penalty, in payments: the more evidence there is, the less it matters.
-_PRIOR_WEIGHT = 1.0
+# Only the most frequent traits get a weight of their own; the others count like unseen ones.
+_VOCABULARY_SIZE = 512
+
+_PENALTY = 1e-3
+_ITERATIONS = 20
 
 
 def split_by_time(silver: DataFrame, held_out: timedelta = WEEK) -> tuple[DataFrame, DataFrame]:
@@ -43,24 +44,25 @@ def split_by_time(silver: DataFrame, held_out: timedelta = WEEK) -> tuple[DataFr
 def train_classifier(payments: DataFrame) -> PipelineModel:
     """Fit a logistic regression to the labelled payments; the result includes its feature preparation.
 
-    Payments with equal features are counted first and fitted as one weighted row. That gives the
+    Payments with equal traits are counted first and fitted as one weighted row. That gives the
     same model as fitting them one by one, but reads the payments once instead of once per iteration.
     """
-    derived = ", ".join(f"coalesce({sql}, '') AS {name}" for name, sql in _FEATURES.items())
-    prepare = SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
-    encode = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    counted = (
-        prepare.transform(payments.where(F.col(LABEL).isNotNull()))
-        .groupBy(*_FEATURES, F.col(LABEL).cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
+    prepare = _preparation()
+    alike = (
+        payments.where(F.col(LABEL).isNotNull())
+        .groupBy(F.expr(_FACTS["band"]), F.expr(_FACTS["scale"]), "country", "channel", LABEL)
+        .agg(F.min("amount").alias("amount"), F.count("*").alias("weight"))
     )
     # Half a payment of each label keeps the fit defined when one label, or both, never occur.
-    prior = payments.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"))
-    examples = encode.transform(counted.unionByName(prior, allowMissingColumns=True))
-    with cached(examples):
-        total = examples.agg(F.sum("weight")).first()[0]
-        regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_WEIGHT / total, standardization=False, tol=1e-4)
-        return PipelineModel([prepare, encode, regression.fit(examples)])
+    prior = payments.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias(LABEL), F.lit(0.5).alias("weight"))
+    described = prepare.transform(alike.unionByName(prior, allowMissingColumns=True))
+    examples = materialize(described.select("traits", F.col(LABEL).cast("double").alias("label"), "weight"))
+
+    traits = examples.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("weight"))
+    vocabulary = [row["trait"] for row in traits.orderBy(F.desc("weight"), "trait").take(_VOCABULARY_SIZE)]
+    encode = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS)
+    return PipelineModel([prepare, encode, regression.fit(encode.transform(examples))])
 
 
 def save_classifier(model: PipelineModel, path: str) -> None:
@@ -98,3 +100,9 @@ def ranking_quality(scored: DataFrame, measures: tuple[str, ...] = ("score", "am
             F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("areaUnderRoc"),
         )
     )
+
+
+def _preparation() -> SQLTransformer:
+    facts = ", ".join(f"{sql} AS {name}" for name, sql in _FACTS.items())
+    traits = ", ".join(f"concat_ws(':', '{'+'.join(names)}', {', '.join(names)})" for names in _TRAITS)
+    return SQLTransformer(statement=f"SELECT *, array({traits}) AS traits FROM (SELECT *, {facts} FROM __THIS__)")

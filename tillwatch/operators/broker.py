@@ -119,13 +119,14 @@ def watermark_losses(
 def partition_health(messages: DataFrame) -> DataFrame:
     """Per broker partition and hour: load, sequence numbers that never came, and the longest silence."""
     sized = messages.select(*ARRIVAL_ORDER, F.coalesce(F.octet_length("body"), F.lit(0)).alias("bodyBytes"))
+    number, time = F.col("sequenceNumber"), F.col("enqueuedTime")
     return (
-        running(sized, ["partitionId"], ["sequenceNumber"], before=previous("sequenceNumber", "enqueuedTime"))
+        running(sized, ["partitionId"], ["sequenceNumber"], numberBefore=previous(number), timeBefore=previous(time))
         .groupBy("partitionId", span_start("enqueuedTime", HOUR).alias("hourStart"))
         .agg(
             F.count("*").alias("messageCount"),
             F.sum("bodyBytes").alias("bodyBytes"),
-            F.sum(F.coalesce(F.col("sequenceNumber") - F.col("before.sequenceNumber") - 1, F.lit(0))).alias("missingNumbers"),
-            F.max(micros_between("before.enqueuedTime", "enqueuedTime")).alias("longestSilenceMicros"),
+            F.sum(F.coalesce(number - F.col("numberBefore") - 1, F.lit(0))).alias("missingNumbers"),
+            F.max(micros_between("timeBefore", time)).alias("longestSilenceMicros"),
         )
     )

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.moments import deviation_of, mean_of, squared_units, units
+from tillwatch.functions.moments import Moments
 from tillwatch.functions.rules import clearly_above, sigma_limit
 from tillwatch.operators.quantiles import tally
 from tillwatch.operators.running import running, sum_so_far
@@ -48,12 +48,12 @@ def sigma_clipped_baselines(silver: DataFrame, factor: float = RULES.sigma_facto
 
 def _prefixes(amounts: DataFrame, factor: float) -> DataFrame:
     """For each distinct amount, the statistics and the limit of the user's amounts up to it."""
-    amount, copies = F.col("amount"), F.col("copies")
-    sums = {"keptCount": copies, "total": units(amount) * copies, "squares": squared_units(amount) * copies}
-    count, total, squares = map(F.col, sums)
+    copies, prefix = F.col("copies"), Moments.in_columns()
+    sums = {name: sum_so_far(part * copies) for name, part in Moments.of(F.col("amount")).named().items()}
+    deviation = F.when((prefix.payments == copies) & (copies > 1), 0.0).otherwise(prefix.deviation)
     return (
-        running(amounts, ["userId"], ["amount"], **{name: sum_so_far(value) for name, value in sums.items()})
-        .withColumns({"avgAmount": mean_of(count, total), "stdAmount": deviation_of(count, total, squares)})
+        running(amounts, ["userId"], ["amount"], **sums)
+        .withColumns({"keptCount": prefix.payments, "avgAmount": prefix.mean, "stdAmount": deviation})
         .withColumn("limit", sigma_limit(factor))
     )
 

@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         choice = F.explode(F.array("node", "neighbour")).alias("choice")
-        rank = F.struct(F.xxhash64(F.lit(len(merges)), "choice"), "choice")
+        rank = F.struct(F.xxhash64(F.lit(f"step {len(merges)}"), "choice"), "choice")
         merged = materialize(edges.select("node", choice).groupBy("node").agg(F.min(rank)["choice"].alias("component")))
         merges.append(merged)
         one_way = edges.where(F.col("node") < F.col("neighbour"))

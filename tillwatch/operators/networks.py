@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.codes import is_filled
@@ -86,15 +86,19 @@ def propagate_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) ->
     base = {"user": F.sum("anomalies") / all_anomalies, "merchant": F.lit(0.0)}
     hot = {side: find_hot_keys(links, [side]) for side in base}
 
+    def restart(side: str) -> Column:
+        return (1 - damping) * base[side]
+
+    def received(step: str) -> Column:
+        return damping * F.sum(F.col(step) * F.col("weight") / F.col("strength"))
+
     strength = F.sum("weight").alias("strength")
     sender, receiver = "user", "merchant"
-    scores = {sender: links.groupBy(sender).agg(strength, base[sender].alias("score"), ((1 - damping) * base[sender]).alias("next"))}
+    scores = {sender: links.groupBy(sender).agg(strength, base[sender].alias("score"), restart(sender).alias("next"))}
     for _ in range(steps):
-        updated = [
-            ((1 - damping) * base[receiver] + damping * F.sum(F.col(step) * F.col("weight") / F.col("strength"))).alias(step)
-            for step in ("score", "next")
-        ]
+        scores[sender] = materialize(scores[sender])
         offers = salted_join(links, scores[sender], [sender], [receiver], hot[sender])
+        updated = [(restart(receiver) + received(step)).alias(step) for step in ("score", "next")]
         scores[receiver] = offers.groupBy(receiver).agg(strength, *updated)
         sender, receiver = receiver, sender
 

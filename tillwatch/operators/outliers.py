@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.moments import deviation_of, mean_of, squared_units, units
+from tillwatch.functions.moments import Moments
+from tillwatch.functions.payloads import evaluated_once
 from tillwatch.functions.rules import amount_profile, clearly_above, sigma_limit
 from tillwatch.functions.times import WEEK
 from tillwatch.operators.detect import aggregate_windows
@@ -33,16 +34,14 @@ def leave_one_out_outliers(silver: DataFrame, rules: Rules = RULES, min_payments
         ["userId"],
         F.count("*").alias("txCount"),
         F.max(amount).alias("maxAmount"),
-        F.sum(units(amount)).alias("total"),
-        F.sum(squared_units(amount)).alias("squares"),
+        *[total.alias(name) for name, total in Moments.of(amount).named(F.sum).items()],
     )
-    count, total, squares = F.col("txCount") - 1, F.col("total") - units(peak), F.col("squares") - squared_units(peak)
+    rest = Moments.in_columns().without(Moments.of(peak))
+    limit = rest.mean + rules.sigma_factor * rest.deviation
     return (
         windows.where(F.col("txCount") >= min_payments)
-        .withColumn("restAvg", mean_of(count, total))
-        .withColumn("limitAmount", F.col("restAvg") + rules.sigma_factor * deviation_of(count, total, squares))
+        .select("windowStart", "userId", "txCount", peak, rest.mean.alias("restAvg"), limit.alias("limitAmount"))
         .where(clearly_above(peak, F.col("limitAmount")))
-        .drop("windowEnd", "total", "squares")
     )
 
 
@@ -52,16 +51,17 @@ def history_outliers(
     """Payments more than `factor` deviations above the same user's payments of the preceding `span`."""
     amount = F.col("amount")
     payments = silver.where(F.col("userId").isNotNull()).select("transactionId", "userId", "eventTime", "amount")
-    sums = {"historyCount": F.lit(1), "total": units(amount), "squares": squared_units(amount)}
-    count, total, squares = map(F.col, sums)
+    history = Moments.in_columns()
     return (
-        trailing_sums(payments, "userId", "eventTime", span, sums, include_now=False)
-        .where(count >= min_history)
-        .withColumn("historyAvg", mean_of(count, total))
-        .where(amount > F.col("historyAvg"))
-        .withColumn("limitAmount", F.col("historyAvg") + factor * deviation_of(count, total, squares))
+        trailing_sums(payments, "userId", "eventTime", span, Moments.of(amount).named(), include_now=False)
+        .where(history.payments >= min_history)
+        .select(
+            *payments.columns,
+            history.payments.alias("historyCount"),
+            history.mean.alias("historyAvg"),
+            evaluated_once(history.mean + factor * history.deviation).alias("limitAmount"),
+        )
         .where(clearly_above(amount, F.col("limitAmount")))
-        .drop("total", "squares")
     )
 
 

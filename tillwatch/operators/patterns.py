@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.codes import clean_channel, clean_country, is_filled
-from tillwatch.functions.moments import amount_of, units
+from tillwatch.functions.moments import Moments
 from tillwatch.functions.rules import clearly_above, threshold_rule
 from tillwatch.functions.times import MINUTE, WEEK, micros, micros_between, span_start
 from tillwatch.operators.clean import require_fields, with_watermark
@@ -26,12 +26,11 @@ PROBE_LIMIT = 5.0
 def velocity_bursts(silver: DataFrame, span: timedelta = MINUTE, min_payments: int = 10) -> DataFrame:
     """Payments that make `min_payments` or more by their user within `span`, as in card testing."""
     payments = require_fields(silver, ["userId"]).select("transactionId", "userId", "eventTime", "amount")
-    sums = {"recentCount": F.lit(1), "recentAmount": units(F.col("amount"))}
+    recent = Moments.in_columns()
     return (
-        trailing_sums(payments, "userId", "eventTime", span, sums, include_now=True)
-        .where(F.col("recentCount") >= min_payments)
-        .withColumn("recentAmount", amount_of(F.col("recentAmount")))
-        .drop("amount")
+        trailing_sums(payments, "userId", "eventTime", span, Moments.of(F.col("amount")).named(), include_now=True)
+        .where(recent.payments >= min_payments)
+        .select("transactionId", "userId", "eventTime", recent.payments.alias("recentCount"), recent.total.alias("recentAmount"))
     )
 
 
@@ -59,7 +58,7 @@ def country_switches(silver: DataFrame, within: timedelta = TRAVEL_TIME) -> Data
         .where(is_filled("country"))
     )
     return (
-        running(in_person, ["userId"], PAYMENT_ORDER, before=previous("transactionId", "country", "eventTime"))
+        running(in_person, ["userId"], PAYMENT_ORDER, before=previous(F.struct("transactionId", "country", "eventTime")))
         .select(
             *in_person.columns,
             F.col("before.transactionId").alias("previousId"),

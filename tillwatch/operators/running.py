@@ -11,10 +11,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.times import micros
-from tillwatch.operators.skew import EXACT_TIMES, SAMPLES_PER_PIECE, key_hash, sample_for_balance
+from tillwatch.operators.pieces import find_cuts
+from tillwatch.operators.skew import join_on_keys, sort_prefix
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,11 @@ def min_before(value: Column) -> Measure:
     return _running_extreme(value, F.min, F.least)
 
 
-def previous(*columns: str) -> Measure:
-    """A struct of `columns` from the key's preceding row; null for the first."""
-    row = F.struct(*columns)
+def previous(value: Column) -> Measure:
+    """The value, which must never be null, of the key's preceding row; null for the first."""
     return Measure(
-        lambda window: F.lag(row).over(window),
-        lambda order: F.max_by(row, order),
+        lambda window: F.lag(value).over(window),
+        lambda order: F.max_by(value, order),
         lambda summary, window: F.lag(summary).over(window),
         F.coalesce,
     )
@@ -71,23 +70,16 @@ def previous(*columns: str) -> Measure:
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken over each key's rows in ascending `order`.
 
-    Without keys the whole table is one sequence. Rows that tie in `order` stay in one piece.
-    `rows` is scanned a few times, so make it `reusable` first if it is costly to compute.
+    Without keys the whole table is one sequence. Keys are cut along the first column of `order`,
+    a number or a time, so a key's rows that tie in it stay together. `rows` is scanned a few
+    times: make it `reusable` first if it is costly to compute.
     """
-    cuts = _find_cuts(rows, keys, order)
+    position = F.col(order[0])
+    cuts = find_cuts(rows, keys, position)
     if cuts is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: measure.within_piece(window) for name, measure in measures.items()})
-
-    pieces = rows.withColumn("_piece", F.when(cuts.applies, cuts.piece).otherwise(0))
-    carried = _carry_between_pieces(pieces.where(cuts.applies), keys, order, measures)
-    group = [*keys, "_piece"]
-    window = Window.partitionBy(*group).orderBy(*order)
-    local = pieces.withColumns({name: measure.within_piece(window) for name, measure in measures.items()})
-    # At most two carried rows per cut, and the number of cuts is capped.
-    joined = local.join(F.broadcast(carried), [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group], "left")
-    combined = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-    return joined.withColumns(combined).drop("_piece", "_carried")
+        return _within_groups(rows, keys, order, measures)
+    pieces = cuts.numbered(rows, "_piece", position)
+    return _across_pieces(pieces, pieces.where(cuts.is_hot), keys, order, measures)
 
 
 def trailing_sums(
@@ -95,67 +87,61 @@ def trailing_sums(
 ) -> DataFrame:
     """Add the sums of `values` over the key's rows in the `span` that leads up to each row's time.
 
-    The span is `(time - span, time]` if `include_now`, else `[time - span, time)`. Every row adds
-    its values at its own time and takes them back one span later, so the work is linear however
-    many rows a span holds. The values must be integers or decimals, to cancel exactly.
+    The span is `(time - span, time]` if `include_now`, else `[time - span, time)`. A sum is what
+    has entered the span minus what has left it, so the work is linear however many rows a span
+    holds. A row that leaves in a later piece than it enters is also sent to that piece.
     """
-    events = rows.withColumn("_sign", F.explode(F.lit([1, -1])))
-    entering = F.col("_sign") == 1
-    events = events.withColumn("_at", F.unix_micros(time) + F.when(entering, 0).otherwise(micros(span)))
-
-    def up_to_now(window: WindowSpec) -> WindowSpec:
-        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow if include_now else -1)
-
-    sums = {name: _running_sum(F.when(entering, value).otherwise(-value), up_to_now) for name, value in values.items()}
-    return running(events, [key], ["_at"], **sums).where(entering).drop("_sign", "_at")
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Whether a row's key is cut at all and, if so, the number of the row's piece."""
-
-    applies: Column
-    piece: Column
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Cut at evenly spaced places of a sorted sample. They enter the plan as constants."""
-    places = rows.select(*keys, *order)
-    sample = sample_for_balance(places)
-    if sample is None:
-        return None
-    place = F.struct(*places.columns)
-    chosen = F.filter(F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
-    text, hashes = (
-        sample.agg(chosen.alias("cuts"))
-        .select(F.to_json("cuts", EXACT_TIMES), F.transform("cuts", lambda cut: key_hash([cut[key] for key in keys])))
-        .first()
-    )
-    if not hashes:
-        return None
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema), EXACT_TIMES)
-    return _Cuts(key_hash(keys).isin(set(hashes)), _count_not_above(cuts, len(hashes), place))
-
-
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = [2**power for power in reversed(range(length.bit_length()))]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _carry_between_pieces(
-    pieces: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    enters, leaves, now = F.col("_enters"), F.col("_leaves"), 0 if include_now else -1
+
+    def trailing(value: Column) -> Measure:
+        def up_to(offset: int, counts: Column, window: WindowSpec) -> Column:
+            frame = window.rangeBetween(Window.unboundedPreceding, offset)
+            return F.coalesce(F.sum(F.when(counts, value)).over(frame), F.lit(0))
+
+        return Measure(
+            lambda window: up_to(now, enters, window) - up_to(now - micros(span), leaves, window),
+            lambda order: F.sum((enters.cast("int") - leaves.cast("int")) * value),
+            lambda summary, window: F.sum(summary).over(_before(window)),
+            _add,
+        )
+
+    measures = {name: trailing(value) for name, value in values.items()}
+    timed = rows.withColumn("_at", F.unix_micros(time))
+    cuts = find_cuts(timed, [key], F.col("_at"))
+    if cuts is None:
+        summed = _within_groups(timed.withColumns({"_enters": F.lit(True), "_leaves": F.lit(True)}), [key], ["_at"], measures)
+    else:
+        entry, departure, piece = F.col("_entry"), F.col("_departure"), F.col("_piece")
+        pieces = (
+            timed.transform(cuts.numbered, "_entry", F.col("_at"))
+            .transform(cuts.numbered, "_departure", F.col("_at") + micros(span))
+            .withColumn("_piece", F.explode(F.when(entry == departure, F.array(entry)).otherwise(F.array(entry, departure))))
+            .withColumns({"_enters": piece == entry, "_leaves": piece == departure})
+        )
+        summed = _across_pieces(pieces, pieces.where(cuts.is_hot), [key], ["_at"], measures)
+    return summed.where(enters).select(*rows.columns, *values)
+
+
+def _within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    window = Window.partitionBy("_prefix", *group).orderBy(*order)
+    values = {name: measure.within_piece(window) for name, measure in measures.items()}
+    return rows.repartition(*group or [F.lit(True)]).withColumn("_prefix", sort_prefix(group)).withColumns(values).drop("_prefix")
+
+
+def _across_pieces(
+    pieces: DataFrame, hot: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    summaries = pieces.groupBy(*keys, "_piece").agg(
-        *[measure.summarise_piece(F.struct(*order)).alias(name) for name, measure in measures.items()]
-    )
+    """There are at most two summaries per cut, and the number of cuts is capped, so they are broadcast."""
+    group = ["_piece", *keys]
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    summaries = hot.groupBy(*group).agg(*[measure.summarise_piece(place).alias(name) for name, measure in measures.items()])
     window = Window.partitionBy(*keys).orderBy("_piece")
-    carried = [measure.from_other_pieces(F.col(name), window).alias(name) for name, measure in measures.items()]
-    return summaries.select(F.struct(*keys, "_piece", *carried).alias("_carried"))
+    carried = summaries.select(
+        *group, *[measure.from_other_pieces(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items()]
+    )
+    joined = join_on_keys(_within_groups(pieces, group, order, measures), F.broadcast(carried), group, "left")
+    combined = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+    return joined.withColumns(combined).drop("_piece", *[f"_carried_{name}" for name in measures])
 
 
 def _running_sum(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Measure:

@@ -15,25 +15,26 @@ from tillwatch.sources.scratch import materialize
 
 # Session setting: groups are not divided into pieces of fewer rows than this.
 MIN_PIECE_ROWS = "spark.tillwatch.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 250_000
+_DEFAULT_MIN_PIECE_ROWS = 20_000
 _STORED_BYTES_PER_ROW = 24
 
-SAMPLES_PER_PIECE = 32
-_PIECES_PER_TASK = 4
-_MAX_PIECES = 10_000
+# Pieces reach their tasks by hash, so an even load takes many of them per task.
+_PIECES_PER_TASK = 16
+_MAX_PIECES = 20_000
+SAMPLES_PER_PIECE = 16
 
 # A stream's hot keys cannot be measured beforehand, so each of its keys gets this many lanes.
 STREAM_LANES = 16
 
-# Lets `to_json` and `from_json` carry instants to the microsecond.
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+# Lets `to_json` write instants to the microsecond.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether each table that `rows` is read from is, by its size on disk, light work for one task."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [_size_in_bytes(sources.apply(index)) for index in range(sources.size())]
-    return max(sizes) <= _min_piece_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return max(sizes) <= _PIECES_PER_TASK * _min_piece_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def sample_for_balance(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_PIECE` rows per task-sized piece of `rows`, or None if one task can take all.
+    """About `SAMPLES_PER_PIECE` rows per piece of `rows`, or None if one task can take all.
 
     The number of pieces follows the cluster's size, not the data's, so the sample is bounded.
     """
@@ -61,13 +62,21 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def sort_prefix(keys: Sequence[Column | str]) -> Column:
+    """A hash to put before `keys` wherever Spark sorts by them only to bring equal ones together.
+
+    Sorting is fast while the first eight bytes decide, and ids such as `usr-0000...` all share those.
+    """
+    return F.hash(F.lit(0), *keys)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that hold more than a task-sized piece of `rows`, or None if none does."""
+    """A test for the keys that hold several pieces' worth of `rows`, or None if none does."""
     sample = sample_for_balance(rows.select(*keys))
     if sample is None:
         return None
     counts = sample.groupBy(key_hash(keys).alias("hash")).count()
-    hot = [row["hash"] for row in counts.where(F.col("count") >= SAMPLES_PER_PIECE).collect()]
+    hot = [row["hash"] for row in counts.where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect()]
     return key_hash(keys).isin(hot) if hot else None
 
 
@@ -80,12 +89,11 @@ def lookup_join(
     broadcast threshold. Otherwise both sides are shuffled, and the rows of hot keys are spread
     over many tasks by the `spread_by` columns, which should vary within a key.
     """
-    if fits_broadcast(lookup):
-        return _join_on(rows, F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         lanes = min(STREAM_LANES, shuffle_width(rows.sparkSession))
         return salted_join(rows, lookup, keys, spread_by, F.lit(True), how, lanes)
-    return salted_join(rows, lookup, keys, spread_by, find_hot_keys(rows, keys), how)
+    is_hot = None if fits_broadcast(lookup) else find_hot_keys(rows, keys)
+    return salted_join(rows, lookup, keys, spread_by, is_hot, how)
 
 
 def salted_join(
@@ -97,16 +105,27 @@ def salted_join(
     how: str = "inner",
     lanes: int | None = None,
 ) -> DataFrame:
-    """Join with the rows of hot keys dealt out over `lanes`, each lane with a copy of their lookup row.
+    """As `lookup_join`, for callers that know the hot keys, such as loops that join the same rows again.
 
+    The rows of a hot key are dealt out over `lanes`, each lane with a copy of the lookup row.
     The lane is a hash of the row's content, so a retried task sends every row the same way.
     """
+    if fits_broadcast(lookup):
+        return join_on_keys(rows, F.broadcast(lookup), keys, how)
     if is_hot is None:
-        return _join_on(rows, lookup, keys, how)
+        return join_on_keys(rows, lookup, keys, how)
     width = F.when(is_hot, lanes or shuffle_width(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), width))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
-    return _join_on(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+    return join_on_keys(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal `keys`, null being equal to null. The key columns are those of `rows`."""
+    theirs = {key: f"_other_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
+    same_prefix = sort_prefix(keys) == sort_prefix(list(theirs.values()))
+    return rows.join(other.withColumnsRenamed(theirs), [same_prefix, *matches], how).drop(*theirs.values())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -133,16 +152,10 @@ def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         wanted[latest_first[np.unique(codes[latest_first], return_index=True)[1]]] = True
         return pa.array(wanted)
 
-    key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), EXACT_TIMES)
+    key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), _EXACT_TIMES)
     return rows.where(is_first_or_latest.asNondeterministic()(key, F.unix_micros(time)))
 
 
-def _join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
-
-
 def _size_in_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

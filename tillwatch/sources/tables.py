@@ -3,14 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.session import default_settings
 from tillwatch.sources import files
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# Large partitions are cut into files of a good size, and many tiny ones are still written in parallel.
+_REBALANCING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
 # Formats that are plain folders of files. Any other format keeps its own schema and log.
 FILE_FORMATS = ("parquet", "orc", "json", "text")
 
@@ -80,7 +87,7 @@ def added_since(snapshot: DataFrame, current: DataFrame) -> Column:
 
 def overwrite_table(rows: DataFrame, table: Table) -> None:
     """Replace the whole table with `rows`, which must not be read from it."""
-    _writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "static").save(table.path)
+    _write(rows, table, "overwrite", partitionOverwriteMode="static")
 
 
 def store(rows: DataFrame, table: Table) -> DataFrame:
@@ -96,14 +103,14 @@ def append_table(rows: DataFrame, table: Table) -> None:
             f"{table.path} is written by a stream, whose readers would not see rows added in batch; "
             "compact it into a table of its own first"
         )
-    _writer(rows, table).mode("append").save(table.path)
+    _write(rows, table, "append")
 
 
 def replace_partitions(rows: DataFrame, table: Table) -> None:
     """Replace the partitions that `rows` fall in, and leave the files of all others untouched."""
     if table.partition_by is None:
         raise ValueError(f"{table.path} is not partitioned")
-    _writer(rows, table).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(table.path)
+    _write(rows, table, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def upsert(changes: DataFrame, table: Table, keys: Sequence[str], keep: Column | None = None) -> None:
@@ -135,10 +142,11 @@ def _partitions_with_rows(rows: DataFrame, partition: Column, candidates: set) -
     return {value for (value,) in rows.where(partition.isin(candidates)).select(partition).distinct().collect()}
 
 
-def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
     """Rebalancing gives each partition few files, and spreads a very large one over many tasks."""
+    options["maxRecordsPerFile"] = str(MAX_ROWS_PER_FILE)
     if table.partition_by is None:
-        writer = rows.write
-    else:
-        writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-    return writer.format(table.format).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        rows.write.save(table.path, table.format, mode, **options)
+        return
+    with default_settings(rows.sparkSession, _REBALANCING):
+        rows.hint("rebalance", table.partition_by).write.save(table.path, table.format, mode, table.partition_by, **options)

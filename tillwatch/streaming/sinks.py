@@ -9,26 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.functions.times import interval_text
-from tillwatch.session import default_settings, is_single_machine
+from tillwatch.session import default_settings
 from tillwatch.sources import files
 from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Table, overwrite_table, read_table
+from tillwatch.streaming.tuning import stream_defaults
 
 Trigger = Mapping[str, object]
 
 # Process what the source holds now, then stop.
 BACKLOG: Trigger = MappingProxyType({"availableNow": True})
 
-_STREAMING = "spark.sql.streaming"
-
-# Sessions are merged inside each task first, so a busy user's payments are not all shuffled to one.
-_STREAM_DEFAULTS = {f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-# On a cluster, state such as every id ever seen outgrows the heap, so it is kept in RocksDB.
-_CLUSTER_DEFAULTS = {
-    f"{_STREAMING}.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def every(interval: timedelta) -> Trigger:
     """Keep running, and start a batch at most once per `interval`."""
@@ -102,6 +92,5 @@ def drain_into(rows: DataFrame, table: Table) -> DataFrame:
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str | None, trigger: Trigger) -> StreamingQuery:
     if checkpoint is None:
         raise ValueError("a stream needs a checkpoint folder of its own")
-    defaults = _STREAM_DEFAULTS if is_single_machine(spark) else _STREAM_DEFAULTS | _CLUSTER_DEFAULTS
-    with default_settings(spark, defaults):
+    with default_settings(spark, stream_defaults(spark, checkpoint)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
