@@ -15,6 +15,7 @@ from tillwatch.operators.skew import reusable
 from tillwatch.sources.scratch import materialize
 
 LABEL = "isInjectedAnomaly"
+INPUTS = ("amount", "country", "channel")
 
 # A payment is described by a few traits. Risk is high for both tiny and large amounts, so the
 # amount enters as bands of its logarithm. This is SQL because it is saved with the model.

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, VariantType
 
-from tillwatch.functions.payloads import ANY_OBJECT, evaluated_once, iso_instant, json_object, json_type, utf8_text
+from tillwatch.functions.payloads import ANY_OBJECT, evaluated_once, json_object, json_type, utf8_text
 from tillwatch.functions.times import HOUR, MINUTE, micros, micros_between, shifted, span_start
-from tillwatch.operators.clean import validate
+from tillwatch.operators.clean import valid_messages
 from tillwatch.operators.ingest import to_bronze
 from tillwatch.operators.quantiles import percentile, rank_tally, tally
 from tillwatch.operators.running import max_before, previous, running
@@ -26,25 +26,24 @@ _FRAGILE_FIELDS = record(amount=VariantType(), isInjectedAnomaly=VariantType(),
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages, of a table or stream, that ingest cannot read fully: unchanged, with a `reason`.
 
-    Missing fields, unknown fields and values that merely fail validation are no fault.
+    Missing fields, unknown fields and values that merely fail validation are no fault. Only the
+    few messages in which ingest finds a fragile field empty are examined closely.
     """
     body, fields = F.col("body"), F.col("fields")
     reason = (
         F.when(body.isNull() | utf8_text(body).rlike(r"^[ \t\r\n]*\z"), "empty")
         .when(utf8_text(body).isNull(), "not_utf8")
-        .otherwise("not_object")
-    )
-    flaw = (
-        F.when(fields.isNull(), reason)
+        .when(fields.isNull(), "not_object")
         .when(~json_type(fields["amount"]).isin("number", "null"), "wrong_type")
         .when(~json_type(fields["isInjectedAnomaly"]).isin("boolean", "null"), "wrong_type")
-        .when(fields["timestamp"].isNotNull() & iso_instant(fields["timestamp"]).isNull(), "bad_time")
+        .when(fields["timestamp"].isNotNull() & F.col("eventTime").isNull(), "bad_time")
     )
     return (
-        messages.withColumn("fields", evaluated_once(json_object(utf8_text(body), _FRAGILE_FIELDS)))
-        .withColumns({"reason": flaw, "bodyBytes": F.coalesce(F.octet_length(body), F.lit(0)).cast("long")})
+        to_bronze(messages, keep=messages.columns, fields=_FRAGILE_FIELDS.names)
+        .where(F.col("amount").isNull() | F.col("isInjectedAnomaly").isNull() | F.col("eventTime").isNull())
+        .withColumn("fields", evaluated_once(json_object(utf8_text(body), _FRAGILE_FIELDS)))
+        .select(*messages.columns, reason.alias("reason"), _body_bytes().alias("bodyBytes"))
         .where(F.col("reason").isNotNull())
-        .drop("fields")
     )
 
 
@@ -71,7 +70,7 @@ def arrival_delays(messages: DataFrame, late_after: timedelta = LATENESS) -> Dat
     """Per hour of arrival, exact percentiles of the time from event to broker; negative if a clock runs ahead."""
     delay, copies = F.col("delay"), F.col("copies")
     delays = (
-        to_bronze(messages, keep=["enqueuedTime"])
+        to_bronze(messages, keep=["enqueuedTime"], fields=[])
         .where(F.col("eventTime").isNotNull())
         .select(span_start("enqueuedTime", HOUR).alias("hourStart"), micros_between("eventTime", "enqueuedTime").alias("delay"))
     )
@@ -99,7 +98,7 @@ def watermark_losses(
 
     `lateRows` is what deduplication would drop, `closedWindowRows` what windowing would drop.
     """
-    arrivals = reusable(validate(to_bronze(messages, keep=ARRIVAL_ORDER), validation).select(*ARRIVAL_ORDER, "eventTime"))
+    arrivals = reusable(valid_messages(messages, ARRIVAL_ORDER, validation=validation).select(*ARRIVAL_ORDER, "eventTime"))
     lags = running(arrivals, [], ARRIVAL_ORDER, newest=max_before(F.col("eventTime"))).select(
         micros_between("eventTime", "newest").alias("rowLag"),
         micros_between(shifted(span_start("eventTime", window), window), "newest").alias("windowLag"),
@@ -118,7 +117,7 @@ def watermark_losses(
 
 def partition_health(messages: DataFrame) -> DataFrame:
     """Per broker partition and hour: load, sequence numbers that never came, and the longest silence."""
-    sized = messages.select(*ARRIVAL_ORDER, F.coalesce(F.octet_length("body"), F.lit(0)).alias("bodyBytes"))
+    sized = messages.select(*ARRIVAL_ORDER, _body_bytes().alias("bodyBytes"))
     number, time = F.col("sequenceNumber"), F.col("enqueuedTime")
     return (
         running(sized, ["partitionId"], ["sequenceNumber"], numberBefore=previous(number), timeBefore=previous(time))
@@ -130,3 +129,7 @@ def partition_health(messages: DataFrame) -> DataFrame:
             F.max(micros_between("timeBefore", time)).alias("longestSilenceMicros"),
         )
     )
+
+
+def _body_bytes() -> Column:
+    return F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import interval_text
+from tillwatch.operators.ingest import to_bronze
 from tillwatch.operators.skew import thin_copies
 from tillwatch.settings import LATENESS, VALIDATION, Validation
 
@@ -54,6 +55,13 @@ def validate(bronze: DataFrame, validation: Validation = VALIDATION) -> DataFram
     )
 
 
+def valid_messages(
+    messages: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = (), validation: Validation = VALIDATION
+) -> DataFrame:
+    """Parse and validate in one step, reading only the checked fields, `fields` and the `keep` columns."""
+    return validate(to_bronze(messages, keep, ["transactionId", "amount", "currency", *fields]), validation)
+
+
 def with_watermark(rows: DataFrame, delay: timedelta | None = LATENESS, time: str = "eventTime") -> DataFrame:
     """Let a stream wait `delay` behind the latest time it has seen; a table is left as it is.
 

@@ -16,7 +16,7 @@ from tillwatch.functions.moments import Moments
 from tillwatch.functions.rules import clearly_above, sigma_limit
 from tillwatch.operators.quantiles import tally
 from tillwatch.operators.running import running, sum_so_far
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.skew import lookup_join, sort_prefix
 from tillwatch.settings import RULES
 from tillwatch.sources.scratch import materialize
 
@@ -62,7 +62,8 @@ def _pages(prefixes: DataFrame, page_size: int) -> DataFrame:
     """Per page: its longest settled prefix, and its unsettled ones from the top down."""
     unsettled = clearly_above(F.col("amount"), F.col("limit")).eqNullSafe(True)
     kept = F.struct("keptCount", "avgAmount", "stdAmount", F.col("amount").alias("maxAmount"))
-    return prefixes.groupBy("userId", F.floor(F.col("keptCount") / page_size).alias("page")).agg(
+    page = F.floor(F.col("keptCount") / page_size)
+    return prefixes.groupBy(sort_prefix(["userId", page]).alias("prefix"), "userId", page.alias("page")).agg(
         F.max(F.when(~unsettled, kept)).alias("kept"),
         F.max("keptCount").alias("txCount"),
         F.sort_array(F.collect_list(F.when(unsettled, F.struct("amount", "limit"))), asc=False).alias("unsettled"),

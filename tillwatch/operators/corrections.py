@@ -8,7 +8,7 @@ from tillwatch.functions.times import span_start
 from tillwatch.operators.clean import first_copies, validate
 from tillwatch.operators.detect import aggregate_windows, flag_anomalies
 from tillwatch.operators.skew import lookup_join, reusable
-from tillwatch.schemas import PAYMENT, USER_WINDOW
+from tillwatch.schemas import USER_WINDOW
 from tillwatch.settings import RULES, VALIDATION, Rules, Validation
 
 # Of a backlog's copies of one payment, the first in this order is taken.
@@ -17,7 +17,7 @@ BACKLOG_ORDER = ("eventTime", "amount", "userId")
 
 def missing_payments(bronze: DataFrame, silver: DataFrame, validation: Validation = VALIDATION) -> DataFrame:
     """One valid row for every payment of `bronze` that `silver` lacks, however old it is."""
-    payments = first_copies(validate(bronze.select(PAYMENT.names), validation), BACKLOG_ORDER)
+    payments = first_copies(validate(bronze, validation), BACKLOG_ORDER)
     return payments.join(silver, "transactionId", "left_anti")
 
 

@@ -1,13 +1,13 @@
 """From raw message bodies to typed Bronze rows, and back. Works on tables and streams."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.payloads import evaluated_once, iso_instant, json_object, utf8_text
-from tillwatch.schemas import MESSAGE
+from tillwatch.schemas import MESSAGE, fields_of
 
 
 def decode_body(messages: DataFrame, column: str = "body", keep: Sequence[str] = ()) -> DataFrame:
@@ -27,10 +27,14 @@ def with_event_time(rows: DataFrame, source: str = "timestamp") -> DataFrame:
     return rows.withColumn("eventTime", evaluated_once(iso_instant(F.col(source))))
 
 
-def to_bronze(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One Bronze row per message, followed by the envelope columns named in `keep`."""
-    parsed = with_event_time(parse_messages(decode_body(messages, keep=keep)))
-    return parsed.select(*MESSAGE.names, "eventTime", *keep)
+def to_bronze(messages: DataFrame, keep: Sequence[str] = (), fields: Collection[str] = tuple(MESSAGE.names)) -> DataFrame:
+    """One Bronze row per message, followed by the envelope columns named in `keep`.
+
+    A job that needs only some `fields` saves decoding the others. The time is always read.
+    """
+    schema = fields_of(MESSAGE, [*fields, "timestamp"])
+    parsed = with_event_time(parse_messages(decode_body(messages, keep=keep), schema))
+    return parsed.select(*schema.names, "eventTime", *keep)
 
 
 def encode_messages(payments: DataFrame) -> DataFrame:

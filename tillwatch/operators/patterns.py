@@ -12,7 +12,7 @@ from tillwatch.functions.times import MINUTE, WEEK, micros, micros_between, span
 from tillwatch.operators.clean import require_fields, with_watermark
 from tillwatch.operators.detect import aggregate_windows
 from tillwatch.operators.running import min_before, previous, running, sum_before, trailing_sums
-from tillwatch.operators.skew import reusable
+from tillwatch.operators.skew import reusable, sort_prefix
 from tillwatch.settings import LATENESS, RULES, Rules
 
 PAYMENT_ORDER = ("eventTime", "transactionId")
@@ -76,7 +76,7 @@ def new_device_payments(silver: DataFrame, established_after: timedelta = WEEK)
     )
     first_uses = (
         running(payments, ["userId"], PAYMENT_ORDER, earlierPayments=sum_before(F.lit(1)))
-        .groupBy("userId", "deviceId")
+        .groupBy(sort_prefix(["userId", "deviceId"]), "userId", "deviceId")
         .agg(F.min(F.struct("earlierPayments", "transactionId", "eventTime", "amount")).alias("first"))
         .select("userId", "deviceId", "first.*")
     )

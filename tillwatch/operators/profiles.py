@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from tillwatch.operators.clean import require_fields
 from tillwatch.operators.patterns import PAYMENT_ORDER
 from tillwatch.operators.running import running, sum_overall, sum_so_far
+from tillwatch.operators.skew import sort_prefix
 from tillwatch.schemas import record
 
 PROFILE = record(
@@ -53,7 +54,7 @@ def _summarise(payments: DataFrame, smoothing: float) -> DataFrame:
     known = require_fields(payments, ["userId"]).select("userId", *PAYMENT_ORDER, "amount", "deviceId")
     return (
         running(known, ["userId"], PAYMENT_ORDER, place=sum_so_far(F.lit(1)), payments=sum_overall(F.lit(1)))
-        .groupBy("userId")
+        .groupBy(sort_prefix(["userId"]), "userId")
         .agg(
             F.count("*").alias("payments"),
             F.sum(amount).alias("total"),

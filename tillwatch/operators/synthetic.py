@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.draws import Draws
@@ -45,14 +45,14 @@ def generate_transactions(ticks: DataFrame, seed: int = 0, population: Populatio
     utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz"))
     return ticks.select(
         draws.uuid("transaction").alias("transactionId"),
-        F.format_string("user%03d", draws.number("user", population.users)).alias("userId"),
-        F.format_string("merchant%03d", draws.number("merchant", population.merchants)).alias("merchantId"),
+        _padded_id("user", 3, draws.number("user", population.users)).alias("userId"),
+        _padded_id("merchant", 3, draws.number("merchant", population.merchants)).alias("merchantId"),
         F.round(amount, 2).alias("amount"),
         F.lit(CURRENCY).alias("currency"),
         draws.choice("country", COUNTRY_WEIGHTS).alias("country"),
         draws.choice("channel", CHANNEL_WEIGHTS).alias("channel"),
         F.concat(F.translate(utc_clock.cast("string"), " ", "T"), F.lit("+00:00")).alias("timestamp"),
-        F.format_string("dev%04d", draws.number("device", population.devices)).alias("deviceId"),
+        _padded_id("dev", 4, draws.number("device", population.devices)).alias("deviceId"),
         F.lit(False).alias("isInjectedAnomaly"),
     )
 
@@ -72,3 +72,8 @@ def inject_anomalies(payments: DataFrame, rate: float = ANOMALY_RATE, seed: int
     return payments.withColumn("planted", draws.uniform("planted") < rate).withColumns(
         {name: F.when(F.col("planted"), value).otherwise(F.col(name)) for name, value in anomaly.items()}
     )
+
+
+def _padded_id(prefix: str, width: int, number: Column) -> Column:
+    digits = number.cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0")))

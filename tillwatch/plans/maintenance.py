@@ -11,6 +11,7 @@ from tillwatch.operators.corrections import alert_changes, missing_payments
 from tillwatch.operators.detect import detect_anomalies
 from tillwatch.operators.quality import rejected_rows
 from tillwatch.operators.reports import with_event_date
+from tillwatch.schemas import PAYMENT
 from tillwatch.settings import RULES, VALIDATION, Rules, Validation
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
@@ -35,7 +36,7 @@ def merge_backlog(bronze: DataFrame, silver: Table, validation: Validation = VAL
     the rows that it inserted before and passes over them.
     """
     spark = bronze.sparkSession
-    missing = missing_payments(bronze, read_table_or_empty(spark, silver), validation)
+    missing = missing_payments(bronze.select(PAYMENT.names), read_table_or_empty(spark, silver), validation)
     append_table(missing if silver.partition_by is None else _dated(missing), silver)
     return read_table(spark, silver)
 
@@ -47,7 +48,8 @@ def correct_alerts(
 
     Only dates with a change are rewritten. Run it before the backlog is merged into Silver.
     """
-    changes = materialize(alert_changes(silver, missing_payments(bronze, silver, validation), rules))
+    backlog = bronze.select("transactionId", "userId", "amount", "currency", "eventTime")
+    changes = materialize(alert_changes(silver, missing_payments(backlog, silver, validation), rules))
     upsert(with_event_date(changes), lake.alerts_by_date, ["windowStart", "userId"], keep=F.col("isAnomaly"))
     return changes
 

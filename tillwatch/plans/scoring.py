@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from tillwatch.models import classifier
-from tillwatch.operators.clean import deduplicate, validate, with_watermark
-from tillwatch.operators.ingest import to_bronze
+from tillwatch.operators.clean import deduplicate, valid_messages, validate, with_watermark
 from tillwatch.operators.outliers import above_spending_limit, spending_limits
 from tillwatch.schemas import record
 from tillwatch.settings import VALIDATION, Validation
@@ -78,6 +77,6 @@ class ModelScoring:
     def score(self, messages: DataFrame) -> DataFrame:
         """The stored model's score for every valid message of a table or stream, resends included."""
         position = ["partitionId", "sequenceNumber"]
-        payments = validate(to_bronze(messages, keep=position), self.validation)
+        payments = valid_messages(messages, position, classifier.INPUTS, self.validation)
         scored = classifier.score_payments(payments, classifier.load_classifier(self.model_path))
         return scored.select(*position, "transactionId", "amount", "score")

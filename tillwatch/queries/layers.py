@@ -110,7 +110,7 @@ FROM user_windows WHERE isAnomaly AND {sql.IS_CLOSED}"""
 
 def replay_messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from stored raw messages to all their anomalous user windows in one batch, storing nothing."""
-    valid = clean.validate(ingest.to_bronze(Archive(spark, data_dir).messages(), keep=ARRIVAL_ORDER))
+    valid = clean.valid_messages(Archive(spark, data_dir).messages(), keep=ARRIVAL_ORDER, fields=["userId"])
     needed = valid.select("transactionId", "userId", "eventTime", "amount", *ARRIVAL_ORDER)
     return reports.alert_details(detect.detect_anomalies(clean.first_copies(needed, ARRIVAL_ORDER)))
 

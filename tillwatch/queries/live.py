@@ -7,7 +7,7 @@ from tillwatch.plans.scoring import BaselineScoring
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
 from tillwatch.sources.lake import Lake
-from tillwatch.streaming.cooldown import with_cooldown
+from tillwatch.streaming.cooldown import Notifications
 from tillwatch.streaming.live_alerts import LiveAlerts
 from tillwatch.streaming.profiles import UserProfiles
 from tillwatch.streaming.replay import ON_DELIVERY, Replay, in_equal_parts
@@ -47,7 +47,9 @@ FROM user_windows WHERE {sql.IS_CLOSED} GROUP BY windowStart"""
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alerts and mark each as notified or muted, with one notification per user and half hour."""
     replay = _in_time_order(Archive(spark, data_dir).alerts().select("userId", "windowStart", "maxAmount"), "windowStart")
-    return replay.play_into(with_cooldown(replay.stream()), Lake.temporary(spark).table("gold", "notifications"))
+    notifications = Notifications(Lake.temporary(spark))
+    replay.play(notifications.start(replay.stream(), ON_DELIVERY))
+    return notifications.read(spark)
 
 
 ALERT_COOLDOWN_STREAM_SQL = f"""

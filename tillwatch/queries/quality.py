@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import broker, ingest, quality
 from tillwatch.plans.maintenance import quarantine_rejected
 from tillwatch.queries import common_sql as sql
-from tillwatch.schemas import MESSAGE, PAYMENT
+from tillwatch.schemas import MESSAGE, PAYMENT, fields_of
 from tillwatch.sources.archive import Archive
 from tillwatch.sources.lake import Lake
 from tillwatch.streaming.sinks import drain_into
@@ -87,7 +87,8 @@ FROM steps GROUP BY ALL"""
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment ids are on the broker, in Bronze and in Silver, and where their amounts disagree."""
     archive = Archive(spark, data_dir)
-    return quality.reconcile_layers(ingest.parse_messages(ingest.decode_body(archive.messages())), archive.bronze(), archive.silver())
+    parsed = ingest.parse_messages(ingest.decode_body(archive.messages()), fields_of(MESSAGE, ["transactionId", "amount"]))
+    return quality.reconcile_layers(parsed, archive.bronze(), archive.silver())
 
 
 LAYER_RECONCILIATION_SQL = f"""

@@ -1,5 +1,7 @@
 """Schemas of the wire format and of the stored layers. Their column names are public."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -20,6 +22,11 @@ def record(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def fields_of(schema: StructType, names: Collection[str]) -> StructType:
+    """The named fields of `schema`, in its order."""
+    return StructType([field for field in schema if field.name in names])
+
+
 # The fields of a payment message, as senders spell them.
 MESSAGE = record(
     transactionId=StringType(),

@@ -1,50 +1,46 @@
-"""Notifying about a user at most once per pause, and muting the alerts in between."""
+"""The stream that decides which alerts are notified."""
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.times import micros
-from tillwatch.schemas import record
+from tillwatch.operators.cooldown import NOTIFICATION, PAUSE, VERDICT, apply_cooldown, running_pauses
+from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Table, read_table_or_empty
+from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, for_each_batch, read_batch
 
-PAUSE = timedelta(minutes=30)
 
+@dataclass(frozen=True)
+class Notifications:
+    """The table of a lake that marks each alert as notified or muted.
 
-def with_cooldown(alerts: DataFrame, pause: timedelta = PAUSE) -> DataFrame:
-    """Say for each alert of a stream whether it is `notified`, and which notification covers it.
-
-    Muted alerts do not extend the pause. The state is one instant per user. A user has at most
-    one alert per window, so even the busiest brings no more than 288 rows per day of backlog.
+    Each batch hands the pauses that are still running to the next through a small table, so the
+    state holds only recently notified users and survives a restart.
     """
-    import pandas as pd
-
-    pause_micros = micros(pause)
-
-    def notify(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(parts, ignore_index=True)
-        starts = rows["start"].to_numpy()
-        covered_by = starts.copy()
-        (last,) = state.getOption or (None,)
-        for index in starts.argsort():
-            if last is None or starts[index] - last >= pause_micros:
-                last = int(starts[index])
-            covered_by[index] = last
-        state.update((last,))
-        rows["coveredBy"] = covered_by
-        yield rows
-
-    rows = alerts.select("userId", F.unix_micros("windowStart").alias("start"), "maxAmount")
-    verdicts = rows.groupBy("userId").applyInPandasWithState(
-        notify, record(rows.schema, coveredBy=LongType()), record(last=LongType()), "append", GroupStateTimeout.NoTimeout
-    )
-    return verdicts.select(
-        "userId",
-        F.timestamp_micros("start").alias("windowStart"),
-        "maxAmount",
-        (F.col("coveredBy") == F.col("start")).alias("notified"),
-        F.timestamp_micros("coveredBy").alias("notifiedStart"),
-    )
+
+    lake: Lake
+    pause: timedelta = PAUSE
+
+    def start(self, alerts: DataFrame, trigger: Trigger = BACKLOG) -> StreamingQuery:
+        """Append one verdict per alert. Batches must come in the order of their windows, as the alert stream's do."""
+        return for_each_batch(alerts.select(*NOTIFICATION.names, "maxAmount"), self._apply, self._verdicts.checkpoint, trigger)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All verdicts so far."""
+        return read_table_or_empty(spark, self._verdicts)
+
+    @property
+    def _verdicts(self) -> Table:
+        return self.lake.table("gold", "notifications", VERDICT)
+
+    @property
+    def _pauses(self) -> Table:
+        return self.lake.table("gold", "notification_pauses", NOTIFICATION)
+
+    def _apply(self, alerts: DataFrame, batch_id: int) -> None:
+        earlier = read_batch(alerts.sparkSession, self._pauses, batch_id - 1)
+        verdicts = append_batch_once(apply_cooldown(alerts, earlier, self.pause), self._verdicts, batch_id)
+        notified = earlier.unionByName(verdicts.where("notified").select(NOTIFICATION.names))
+        append_batch_once(running_pauses(notified, self.pause), self._pauses, batch_id)

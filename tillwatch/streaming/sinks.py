@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.functions.times import interval_text
 from tillwatch.session import default_settings
 from tillwatch.sources import files
-from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Table, overwrite_table, read_table
+from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Table, overwrite_table, read_table, read_table_or_empty
 from tillwatch.streaming.tuning import stream_defaults
 
 Trigger = Mapping[str, object]
@@ -60,10 +60,8 @@ def append_batch_once(rows: DataFrame, table: Table, batch_id: int) -> DataFrame
     The folder appears whole and is never written again, so a batch that comes a second time
     reaches neither the table nor the streams that read it twice.
     """
-    if not table.is_plain_files:
-        raise ValueError(f"batches cannot be added as folders to a table of format {table.format}")
     spark = rows.sparkSession
-    folder = Table(f"{table.path}/batchId={batch_id}", table.format, rows.schema)
+    folder = _batch_folder(table.holding(rows), batch_id)
     if files.exists(spark, folder.path):
         # The stream's state only moves on if the batch is computed.
         rows.write.format("noop").mode("overwrite").save()
@@ -74,6 +72,11 @@ def append_batch_once(rows: DataFrame, table: Table, batch_id: int) -> DataFrame
     return read_table(spark, folder)
 
 
+def read_batch(spark: SparkSession, table: Table, batch_id: int) -> DataFrame:
+    """The rows that `append_batch_once` added for one batch; none if there was no such batch."""
+    return read_table_or_empty(spark, _batch_folder(table, batch_id))
+
+
 def finish(query: StreamingQuery, timeout: timedelta | None = None) -> StreamingQuery:
     """Wait until the stream ends or `timeout` has passed, stop it, and raise its failure if it had one."""
     try:
@@ -89,6 +92,12 @@ def drain_into(rows: DataFrame, table: Table) -> DataFrame:
     return read_table(rows.sparkSession, table.holding(rows))
 
 
+def _batch_folder(table: Table, batch_id: int) -> Table:
+    if not table.is_plain_files:
+        raise ValueError(f"batches cannot be kept as folders in a table of format {table.format}")
+    return Table(f"{table.path}/batchId={batch_id}", table.format, table.schema)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str | None, trigger: Trigger) -> StreamingQuery:
     if checkpoint is None:
         raise ValueError("a stream needs a checkpoint folder of its own")
