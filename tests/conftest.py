@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from tests.awkward import write_awkward_archive
 from tillwatch.operators.skew import MIN_PIECE_ROWS
-from tillwatch.session import build_session
+from tillwatch.session import build_session, temporary_settings
 from tillwatch.sources.lake import Lake
 
 
@@ -39,6 +39,16 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_archive(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(tmp_path: Path) -> Lake:
     return Lake(str(tmp_path / "lake"))
@@ -47,5 +57,5 @@ def lake(tmp_path: Path) -> Lake:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the routes of large ones: cut keys, salted joins and no broadcasts."""
-    with settings(spark, {MIN_PIECE_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {MIN_PIECE_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

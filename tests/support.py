@@ -1,9 +1,10 @@
 """Building small tables by hand, and comparing results."""
 
+import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -15,15 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.schemas import ALERT, ENVELOPE, MESSAGE, PAYMENT
-from tillwatch.sources.tables import Table, read_table_stream
-
-EXPORTS = {
-    "hub_messages": ENVELOPE,
-    "bronze_transactions": PAYMENT,
-    "silver_transactions": PAYMENT,
-    "alert_history": ALERT,
-}
+from tillwatch.schemas import MESSAGE, PAYMENT
+from tillwatch.sources.archive import EXPORTS
+from tillwatch.sources.tables import Checkpoint, Table, read_table_stream
 
 _numbers = count()
 
@@ -71,6 +66,25 @@ def alert(start: datetime | str, user: str | None = "ann", amount: float = 2500.
     return {"windowStart": instant, "windowEnd": instant + timedelta(minutes=5), "userId": user, **figures, **others}
 
 
+def is_valid(row: dict) -> bool:
+    """Whether Silver accepts a Bronze row."""
+    if any(row[name] is None for name in ("transactionId", "eventTime", "amount", "currency")):
+        return False
+    return 0 < row["amount"] < 10_000 and row["currency"].upper() == "CHF"
+
+
+def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def data_files(table: Table) -> set[str]:
+    """The table's Parquet files, relative to its folder."""
+    return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("*.parquet")}
+
+
 def table_of(spark: SparkSession, rows: Iterable[dict], schema: StructType = PAYMENT) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
@@ -99,6 +113,12 @@ class Feed:
         pq.write_table(_arrow(rows, self._schema), self._folder / f"{next(_numbers)}.parquet")
 
 
+def forget_last_commit(checkpoint: Checkpoint) -> None:
+    """Leave a checkpoint as a crash would between writing a batch's output and recording that it is done."""
+    commits = [path for path in Path(checkpoint.path, "commits").iterdir() if path.name.isdigit()]
+    max(commits, key=lambda path: int(path.name)).unlink()
+
+
 def rows_of(rows: DataFrame) -> list[dict]:
     """All rows, with instants in UTC whatever the machine's time zone."""
     return _plain(rows.toArrow())
@@ -109,6 +129,12 @@ def column_of(rows: DataFrame, name: str) -> list:
     return sorted((row[name] for row in rows_of(rows.select(name))), key=lambda value: (value is not None, value))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, folder: str) -> list[dict]:
     """The result of a DuckDB statement over the exports of an archive folder."""
     with duckdb.connect() as connection:
@@ -125,22 +151,6 @@ def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
         assert all(_same(got[name], wanted[name]) for name in got), f"{got}\ninstead of\n{wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Override session settings inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

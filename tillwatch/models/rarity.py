@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.codes import clean_channel, clean_country, is_filled
 from tillwatch.functions.times import utc_hour
-from tillwatch.operators.skew import lookup_join, reusable
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.skew import reusable
 
 
 def rarity_scores(silver: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.moments import Moments
 from tillwatch.functions.rules import clearly_above, sigma_limit
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.quantiles import tally
 from tillwatch.operators.running import running, sum_so_far
-from tillwatch.operators.skew import lookup_join, sort_prefix
+from tillwatch.operators.skew import sort_prefix
 from tillwatch.settings import RULES
 from tillwatch.sources.scratch import materialize
 

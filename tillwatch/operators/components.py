@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import lookup_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.scratch import materialize
 
 
@@ -12,13 +12,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has the columns `node` and `neighbour`, in either direction. In each step every node
     merges into whichever of itself and its neighbours has the least hash. The graph shrinks by a
-    constant share each time, so even a chain of n nodes takes about log n steps.
+    constant share each time, so even a chain of n nodes takes about log n steps. The hash
+    changes only every second step, which lets all neighbours of a hub follow it in the next.
     """
     edges = _simple_edges(links)
     merges = []
     while not edges.isEmpty():
         choice = F.explode(F.array("node", "neighbour")).alias("choice")
-        rank = F.struct(F.xxhash64(F.lit(f"step {len(merges)}"), "choice"), "choice")
+        rank = F.struct(F.xxhash64(F.lit(f"order {len(merges) // 2}"), "choice"), "choice")
         merged = materialize(edges.select("node", choice).groupBy("node").agg(F.min(rank)["choice"].alias("component")))
         merges.append(merged)
         one_way = edges.where(F.col("node") < F.col("neighbour"))

@@ -7,7 +7,8 @@ from tillwatch.functions.rules import amount_profile
 from tillwatch.functions.times import span_start
 from tillwatch.operators.clean import first_copies, validate
 from tillwatch.operators.detect import aggregate_windows, flag_anomalies
-from tillwatch.operators.skew import lookup_join, reusable
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.skew import reusable
 from tillwatch.schemas import USER_WINDOW
 from tillwatch.settings import RULES, VALIDATION, Rules, Validation
 

@@ -17,7 +17,8 @@ from tillwatch.functions.rules import (
 )
 from tillwatch.functions.times import MINUTE, span_start
 from tillwatch.operators.detect import aggregate_windows, flag_anomalies, keep_anomalies
-from tillwatch.operators.skew import lookup_join, reusable
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.skew import reusable
 from tillwatch.settings import RULES, Rules
 
 

@@ -11,7 +11,8 @@ from tillwatch.functions.rules import known_anomaly
 from tillwatch.functions.times import WEEK, micros
 from tillwatch.operators.clean import require_fields
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.skew import find_hot_keys, lookup_join, reusable, salted_join
+from tillwatch.operators.joins import SkewedRows, lookup_join
+from tillwatch.operators.skew import reusable
 from tillwatch.sources.scratch import materialize
 
 
@@ -56,13 +57,13 @@ def device_hops(silver: DataFrame, sources: DataFrame) -> DataFrame:
     It runs until no user is left to reach. Sources without a payment are ignored.
     """
     uses = materialize(shared_devices(silver).drop("anchor"))
-    hot_users, hot_devices = find_hot_keys(uses, ["userId"]), find_hot_keys(uses, ["deviceId"])
+    by_user, by_device = SkewedRows(uses, ["userId"], ["deviceId"]), SkewedRows(uses, ["deviceId"], ["userId"])
     nearest = F.min("nearestSource").alias("nearestSource")
     payers = silver.where(is_filled("userId")).select("userId").distinct()
     levels = [materialize(payers.join(sources, "userId").select("userId", F.col("userId").alias("nearestSource")))]
     while not levels[-1].isEmpty():
-        devices = salted_join(uses, levels[-1], ["userId"], ["deviceId"], hot_users).groupBy("deviceId").agg(nearest)
-        users = salted_join(uses, devices, ["deviceId"], ["userId"], hot_devices).groupBy("userId").agg(nearest)
+        devices = reusable(by_user.join(levels[-1]).groupBy("deviceId").agg(nearest))
+        users = by_device.join(devices).groupBy("userId").agg(nearest)
         # A neighbour that was reached before is at most one level back.
         levels.append(materialize(users.join(reduce(DataFrame.unionByName, levels[-2:]), "userId", "left_anti")))
     numbered = [level.select("userId", F.lit(hops).alias("hops"), "nearestSource") for hops, level in enumerate(levels)]
@@ -84,7 +85,7 @@ def propagate_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) ->
     )
     all_anomalies = links.agg(F.sum("anomalies")).first()[0] or 1
     base = {"user": F.sum("anomalies") / all_anomalies, "merchant": F.lit(0.0)}
-    hot = {side: find_hot_keys(links, [side]) for side in base}
+    links_from = {side: SkewedRows(links, [side], list(base)) for side in base}
 
     def restart(side: str) -> Column:
         return (1 - damping) * base[side]
@@ -97,7 +98,7 @@ def propagate_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) ->
     scores = {sender: links.groupBy(sender).agg(strength, base[sender].alias("score"), restart(sender).alias("next"))}
     for _ in range(steps):
         scores[sender] = materialize(scores[sender])
-        offers = salted_join(links, scores[sender], [sender], [receiver], hot[sender])
+        offers = links_from[sender].join(scores[sender])
         updated = [(restart(receiver) + received(step)).alias(step) for step in ("score", "next")]
         scores[receiver] = offers.groupBy(receiver).agg(strength, *updated)
         sender, receiver = receiver, sender

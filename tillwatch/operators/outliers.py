@@ -10,9 +10,10 @@ from tillwatch.functions.payloads import evaluated_once
 from tillwatch.functions.rules import amount_profile, clearly_above, sigma_limit
 from tillwatch.functions.times import WEEK
 from tillwatch.operators.detect import aggregate_windows
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.quantiles import median, rank_tally, tally
 from tillwatch.operators.running import trailing_sums
-from tillwatch.operators.skew import lookup_join, reusable
+from tillwatch.operators.skew import reusable
 from tillwatch.settings import RULES, Rules
 
 MIN_HISTORY = 10
@@ -106,13 +107,12 @@ def spending_limits(silver: DataFrame, factor: float = RULES.sigma_factor, min_h
 
 
 def above_spending_limit(payments: DataFrame, limits: DataFrame) -> DataFrame:
-    """The payments, of a table or stream, over their user's limit or, lacking one, the overall limit."""
+    """The payments over their user's limit or, where there is none, over the overall limit."""
     limit, is_overall = F.col("limitAmount"), F.col("userId").isNull()
-    overall, lowest = limits.agg(F.max(F.when(is_overall, limit)), F.min(limit)).first()
-    candidates = payments.where(F.col("amount") > F.lit(lowest)).select("transactionId", "userId", "eventTime", "amount")
+    overall = limits.where(is_overall).select(limit).scalar()
     return (
-        lookup_join(candidates, limits.where(~is_overall), ["userId"], ["transactionId", "eventTime"], "left")
+        lookup_join(payments, limits.where(~is_overall), ["userId"], payments.columns, "left")
         .withColumn("baseline", F.when(limit.isNull(), "overall").otherwise("user"))
-        .withColumn("limitAmount", F.coalesce(limit, F.lit(overall)))
+        .withColumn("limitAmount", F.coalesce(limit, overall))
         .where(clearly_above(F.col("amount"), limit))
     )

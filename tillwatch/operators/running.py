@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import micros
+from tillwatch.operators.joins import join_on_keys
 from tillwatch.operators.pieces import find_cuts
-from tillwatch.operators.skew import join_on_keys, sort_prefix
+from tillwatch.operators.skew import sort_prefix
 
 
 @dataclass(frozen=True)

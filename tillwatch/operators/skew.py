@@ -6,6 +6,8 @@ result depends on them.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,6 @@ _PIECES_PER_TASK = 16
 _MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 16
 
-# A stream's hot keys cannot be measured beforehand, so each of its keys gets this many lanes.
-STREAM_LANES = 16
-
 # Lets `to_json` write instants to the microsecond.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
@@ -70,64 +69,6 @@ def sort_prefix(keys: Sequence[Column | str]) -> Column:
     return F.hash(F.lit(0), *keys)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that hold several pieces' worth of `rows`, or None if none does."""
-    sample = sample_for_balance(rows.select(*keys))
-    if sample is None:
-        return None
-    counts = sample.groupBy(key_hash(keys).alias("hash")).count()
-    hot = [row["hash"] for row in counts.where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect()]
-    return key_hash(keys).isin(hot) if hot else None
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` to a table with one row per key, however unevenly `rows` fall on the keys.
-
-    Null keys match each other. The lookup is broadcast if its size is within the session's
-    broadcast threshold. Otherwise both sides are shuffled, and the rows of hot keys are spread
-    over many tasks by the `spread_by` columns, which should vary within a key.
-    """
-    if rows.isStreaming:
-        lanes = min(STREAM_LANES, shuffle_width(rows.sparkSession))
-        return salted_join(rows, lookup, keys, spread_by, F.lit(True), how, lanes)
-    is_hot = None if fits_broadcast(lookup) else find_hot_keys(rows, keys)
-    return salted_join(rows, lookup, keys, spread_by, is_hot, how)
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    is_hot: Column | None,
-    how: str = "inner",
-    lanes: int | None = None,
-) -> DataFrame:
-    """As `lookup_join`, for callers that know the hot keys, such as loops that join the same rows again.
-
-    The rows of a hot key are dealt out over `lanes`, each lane with a copy of the lookup row.
-    The lane is a hash of the row's content, so a retried task sends every row the same way.
-    """
-    if fits_broadcast(lookup):
-        return join_on_keys(rows, F.broadcast(lookup), keys, how)
-    if is_hot is None:
-        return join_on_keys(rows, lookup, keys, how)
-    width = F.when(is_hot, lanes or shuffle_width(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), width))
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), width - 1)))
-    return join_on_keys(dealt, copied, [*keys, "_lane"], how).drop("_lane")
-
-
-def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal `keys`, null being equal to null. The key columns are those of `rows`."""
-    theirs = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
-    same_prefix = sort_prefix(keys) == sort_prefix(list(theirs.values()))
-    return rows.join(other.withColumnsRenamed(theirs), [same_prefix, *matches], how).drop(*theirs.values())
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for `table`, the file size if it is stored, allows a broadcast."""
     return _size_in_bytes(table._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(table.sparkSession)
@@ -140,8 +81,6 @@ def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     land in one task. Of the copies within an Arrow batch only the first and the latest go on:
     the latest is on time if any copy is, and moves the watermark as far as all of them would.
     """
-    import numpy as np
-    import pyarrow as pa
 
     @F.arrow_udf("boolean")
     def is_first_or_latest(key: pa.Array, instant: pa.Array) -> pa.Array:

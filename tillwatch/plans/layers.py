@@ -1,5 +1,7 @@
 """Running all layers together: messages to Bronze, Silver and alerts, and then the reports."""
 
+import math
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -17,7 +19,10 @@ from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import append_table, read_table, read_table_or_empty, read_table_stream
 from tillwatch.streaming.health import batch_metrics
 from tillwatch.streaming.layers import start_alerts, start_bronze, start_silver, start_silver_by_arrival
-from tillwatch.streaming.sinks import BACKLOG, Trigger, finish
+from tillwatch.streaming.sinks import BACKLOG, Trigger, every, finish, keep_running
+
+BATCH_INTERVAL = timedelta(seconds=10)
+REPORT_INTERVAL = timedelta(minutes=5)
 
 
 class Copies(Enum):
@@ -32,6 +37,11 @@ class Copies(Enum):
     BOUNDED = "bounded"
     """Keep any copy, and forget its id once the watermark has passed, so that state stays small."""
 
+    @classmethod
+    def best_for(cls, messages: DataFrame) -> "Copies":
+        """The first arrival if the source tells the order of arrival, else any copy."""
+        return cls.FIRST_ARRIVAL if set(ARRIVAL_ORDER) <= set(messages.columns) else cls.ANY
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -83,6 +93,28 @@ def run_pipeline(messages: DataFrame, layers: Layers) -> dict[str, StreamingQuer
     return queries
 
 
+def follow_pipeline(
+    messages: DataFrame,
+    layers: Layers,
+    batch_every: timedelta = BATCH_INTERVAL,
+    report_every: timedelta = REPORT_INTERVAL,
+    duration: timedelta | None = None,
+) -> None:
+    """Catch up, then keep the streams running for `duration` or for ever, and raise if one fails.
+
+    Meanwhile the reports are refreshed and the streams' health is recorded at intervals.
+    """
+    spark, lake = messages.sparkSession, layers.lake
+    record_health(spark, run_pipeline(messages, layers), lake)
+    with layers.following(messages, every(batch_every)) as queries:
+        deadline = math.inf if duration is None else time.monotonic() + duration.total_seconds()
+        is_running = True
+        while is_running and time.monotonic() < deadline:
+            is_running = keep_running(queries.values(), min(deadline, time.monotonic() + report_every.total_seconds()))
+            refresh_reports(spark, lake)
+            record_health(spark, queries, lake)
+
+
 def refresh_reports(spark: SparkSession, lake: Lake) -> None:
     """Rebuild the dashboard's datasets and the daily statistics from one snapshot of the lake's alerts."""
     alerts = read_table(spark, lake.alerts)

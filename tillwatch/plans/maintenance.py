@@ -15,7 +15,15 @@ from tillwatch.schemas import PAYMENT
 from tillwatch.settings import RULES, VALIDATION, Rules, Validation
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import Table, append_table, read_table, read_table_or_empty, replace_partitions, store, upsert
+from tillwatch.sources.tables import (
+    Table,
+    append_table,
+    read_table,
+    read_table_or_empty,
+    replace_partitions,
+    store,
+    upsert,
+)
 
 
 def backfill_alerts(silver: DataFrame, table: Table, rules: Rules = RULES) -> DataFrame:

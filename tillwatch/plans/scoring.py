@@ -1,44 +1,15 @@
 """Learning from stored payments, and checking arriving ones against what was learned."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from tillwatch.models import classifier
-from tillwatch.operators.clean import deduplicate, valid_messages, validate, with_watermark
-from tillwatch.operators.outliers import above_spending_limit, spending_limits
-from tillwatch.schemas import record
+from tillwatch.operators.clean import valid_messages
 from tillwatch.settings import VALIDATION, Validation
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import Table, overwrite_table, read_table, store
-
-
-@dataclass(frozen=True)
-class BaselineScoring:
-    """Checks each payment, without waiting for a window, against a stored limit for its user."""
-
-    lake: Lake
-    validation: Validation = VALIDATION
-
-    def learn(self, silver: DataFrame) -> None:
-        """Replace the stored limits. Streams that use them should be stopped meanwhile."""
-        overwrite_table(spending_limits(silver), self._limits)
-
-    def flag(self, bronze: DataFrame, delay: timedelta | None = None) -> DataFrame:
-        """The distinct valid payments, of a table or stream, that are over their limit.
-
-        A stream remembers the flagged payments for ever, or, given a `delay`, until the watermark
-        has passed them; it then also drops rows that are later than that.
-        """
-        flagged = above_spending_limit(validate(bronze, self.validation), read_table(bronze.sparkSession, self._limits))
-        return deduplicate(with_watermark(flagged, delay), ["transactionId", "userId", "eventTime", "amount"])
-
-    @property
-    def _limits(self) -> Table:
-        return self.lake.table("gold", "spending_limits", record(userId=StringType(), limitAmount=DoubleType()))
+from tillwatch.sources.tables import Table, overwrite_table, store
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import clean, sketches
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import store
 
 
@@ -16,8 +15,9 @@ def approx_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_alert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one small summary of alerted users per date, and estimate from those the users of the last 7 and 30 days."""
-    daily = sketches.daily_user_sketches(Archive(spark, data_dir).alerts())
-    return sketches.rolling_users(store(daily, Lake.temporary(spark).table("gold", "daily_user_sketches")))
+    archive = Archive(spark, data_dir)
+    daily = sketches.daily_user_sketches(archive.alerts())
+    return sketches.rolling_users(store(daily, archive.temporary_lake().table("gold", "daily_user_sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,6 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact filter of Silver's ids, and ask it about every id in Bronze."""
     archive = Archive(spark, data_dir)
-    id_filter = store(sketches.build_id_filter(archive.silver()), Lake.temporary(spark).table("silver", "id_filter"))
+    id_filter = store(sketches.build_id_filter(archive.silver()), archive.temporary_lake().table("silver", "id_filter"))
     ids = clean.require_fields(archive.bronze(), ["transactionId"]).groupBy("transactionId")
     return sketches.screen_ids(ids.agg(F.count("*").alias("copyCount")), id_filter)

@@ -10,7 +10,6 @@ from tillwatch.functions.times import span_start
 from tillwatch.operators import broker, clean, detect
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 from tillwatch.streaming.replay import Replay, by_span
 
 # The messages are replayed in batches that each hold this much of the broker's time.
@@ -93,7 +92,8 @@ FROM (SELECT unnest([1, 5, 10, 30, 60, 360]) AS delayMinutes)"""
 
 def _replay_deliveries(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Feed `job` the valid messages under a watermark, delivery by delivery, and return the table it fills."""
-    replay = Replay(Archive(spark, data_dir).messages(), by_span("enqueuedTime", DELIVERY))
+    archive = Archive(spark, data_dir)
+    replay = Replay(archive.messages(), by_span("enqueuedTime", DELIVERY))
     valid = clean.valid_messages(replay.stream(), keep=["enqueuedTime"], fields=["userId"])
     timely = clean.with_watermark(valid.withColumn("deliveryStart", span_start("enqueuedTime", DELIVERY)))
-    return replay.play_into(job(timely), Lake.temporary(spark).table("silver", name))
+    return replay.play_into(job(timely), archive.temporary_lake().table("silver", name))

@@ -10,7 +10,6 @@ from tillwatch.plans.layers import Copies, Layers, record_health, run_pipeline
 from tillwatch.queries import common_sql as sql
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import added_since, read_table
 from tillwatch.streaming.layers import start_aggregates, start_alerts, start_bronze, start_silver
 from tillwatch.streaming.preview import preview_stream
@@ -25,8 +24,9 @@ silver AS (
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into Bronze, one typed row each, and return the table."""
-    lake = Lake.temporary(spark)
-    finish(start_bronze(Archive(spark, data_dir).message_stream(), lake))
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
+    finish(start_bronze(archive.message_stream(), lake))
     return read_table(spark, lake.bronze)
 
 
@@ -35,15 +35,17 @@ BRONZE_INGEST_STREAM_SQL = f"WITH {sql.PARSED} SELECT {sql.MESSAGE_COLUMNS}, eve
 
 def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze into Silver, one valid row per payment, and return the table."""
-    lake = Lake.temporary(spark)
-    finish(start_silver(Archive(spark, data_dir).bronze_stream(), lake))
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
+    finish(start_silver(archive.bronze_stream(), lake))
     return read_table(spark, lake.silver)
 
 
 def gold_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver into the alert table and return it. The last windows are still open, and absent."""
-    lake = Lake.temporary(spark)
-    finish(start_alerts(Archive(spark, data_dir).silver_stream(), lake))
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
+    finish(start_alerts(archive.silver_stream(), lake))
     return read_table(spark, lake.alerts)
 
 
@@ -53,8 +55,9 @@ WITH {sql.SILVER}, {sql.USER_WINDOWS} SELECT * FROM user_windows WHERE isAnomaly
 
 def user_window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver into the table of mean amount and payment count per closed user window."""
-    lake = Lake.temporary(spark)
-    finish(start_aggregates(Archive(spark, data_dir).silver_stream(), lake))
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
+    finish(start_aggregates(archive.silver_stream(), lake))
     return read_table(spark, lake.aggregates)
 
 
@@ -65,8 +68,9 @@ SELECT windowStart, windowEnd, userId, avgAmount, txCount FROM user_windows WHER
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw messages through every layer and report, and return the daily statistics."""
-    lake = Lake.temporary(spark)
-    run_pipeline(Archive(spark, data_dir).message_stream(), Layers(lake))
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
+    run_pipeline(archive.message_stream(), Layers(lake))
     return read_table(spark, lake.daily_stats)
 
 
@@ -78,9 +82,10 @@ FROM user_windows WHERE isAnomaly AND {sql.IS_CLOSED} GROUP BY ALL"""
 
 def end_to_end_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse an outage: stop all streams halfway, resume them, and tell which run emitted each alert."""
-    messages = Archive(spark, data_dir).messages()
+    archive = Archive(spark, data_dir)
+    messages = archive.messages()
     replay = Replay(messages, in_equal_parts(messages, "enqueuedTime", 2))
-    layers = Layers(Lake.temporary(spark))
+    layers = Layers(archive.temporary_lake())
     snapshots = []
     for half in (0, 1):
         replay.deliver(half)
@@ -134,8 +139,9 @@ FROM hub ORDER BY enqueuedTime DESC, partitionId DESC, sequenceNumber DESC LIMIT
 
 def republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver as lines of JSON, and return each published body with the fields that ingest reads from it."""
-    outbox = Lake.temporary(spark).table("silver", "outbox")
-    bodies = ingest.encode_messages(Archive(spark, data_dir).silver_stream())
+    archive = Archive(spark, data_dir)
+    outbox = archive.temporary_lake().table("silver", "outbox")
+    bodies = ingest.encode_messages(archive.silver_stream())
     finish(publish_messages(bodies, "text", {"path": outbox.path}, outbox.checkpoint))
     published = spark.read.text(outbox.path).withColumnRenamed("value", "body")
     return ingest.parse_messages(ingest.decode_body(published, keep=["body"]))
@@ -143,8 +149,9 @@ def republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three streams on half a day of messages at a time, and return the metrics of every batch."""
-    replay = Replay(Archive(spark, data_dir).messages(), by_span("enqueuedTime", timedelta(hours=12)))
-    layers = Layers(Lake.temporary(spark), copies=Copies.ANY)
+    archive = Archive(spark, data_dir)
+    replay = Replay(archive.messages(), by_span("enqueuedTime", timedelta(hours=12)))
+    layers = Layers(archive.temporary_lake(), copies=Copies.ANY)
     with layers.following(replay.stream(), ON_DELIVERY) as streams:
         replay.play(*streams.values())
     return record_health(spark, streams, layers.lake)

@@ -8,19 +8,20 @@ from tillwatch.models.peer_groups import find_peer_groups
 from tillwatch.models.rarity import rarity_scores
 from tillwatch.plans.scoring import ModelScoring
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import overwrite_table
 from tillwatch.streaming.sinks import drain_into
 
 
 def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of the anomaly labels, and score the most recent week, which it has not seen."""
-    return ModelScoring(Lake.temporary(spark)).backtest(Archive(spark, data_dir).silver())
+    archive = Archive(spark, data_dir)
+    return ModelScoring(archive.temporary_lake()).backtest(archive.silver())
 
 
 def model_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model on Silver, then score every valid message of the stream with it."""
-    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
     scoring = ModelScoring(lake)
     scoring.learn(archive.silver())
     return drain_into(scoring.score(archive.message_stream()), lake.table("gold", "payment_scores"))
@@ -53,8 +54,9 @@ QUALIFY row_number() OVER (PARTITION BY c.channel ORDER BY bestQuality DESC, bes
 
 def user_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide users into five peer groups by their spending, and store the groups' centres."""
-    groups = find_peer_groups(Archive(spark, data_dir).silver())
-    overwrite_table(groups.centres, Lake.temporary(spark).table("models", "peer_groups"))
+    archive = Archive(spark, data_dir)
+    groups = find_peer_groups(archive.silver())
+    overwrite_table(groups.centres, archive.temporary_lake().table("models", "peer_groups"))
     return groups.members
 
 

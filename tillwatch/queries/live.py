@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import detect, patterns
-from tillwatch.plans.scoring import BaselineScoring
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
+from tillwatch.streaming.baselines import BaselineScoring
 from tillwatch.streaming.cooldown import Notifications
 from tillwatch.streaming.live_alerts import LiveAlerts
 from tillwatch.streaming.profiles import UserProfiles
 from tillwatch.streaming.replay import ON_DELIVERY, Replay, in_equal_parts
-from tillwatch.streaming.sinks import drain_into
+from tillwatch.streaming.sinks import drain_into, finish
 
 # Streams that carry results from batch to batch get the history in this many batches.
 BATCHES = 3
@@ -19,8 +18,9 @@ BATCHES = 3
 
 def early_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alert table after Silver has been replayed: open windows included, cleared alerts gone."""
-    replay = _in_time_order(Archive(spark, data_dir).silver().select("userId", "eventTime", "amount"), "eventTime")
-    live = LiveAlerts(Lake.temporary(spark))
+    archive = Archive(spark, data_dir)
+    replay = _in_time_order(archive.silver().select("userId", "eventTime", "amount"), "eventTime")
+    live = LiveAlerts(archive.temporary_lake())
     replay.play(live.start(replay.stream(), ON_DELIVERY))
     return live.read(spark).select("windowStart", "userId", "avgAmount", "maxAmount", "txCount", "isFinal")
 
@@ -33,8 +33,9 @@ FROM user_windows WHERE isAnomaly"""
 
 def alert_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, active users and alerts per closed window, streamed straight from Silver."""
-    trend = detect.activity_trend(Archive(spark, data_dir).silver_stream())
-    return drain_into(trend, Lake.temporary(spark).table("gold", "activity_trend"))
+    archive = Archive(spark, data_dir)
+    trend = detect.activity_trend(archive.silver_stream())
+    return drain_into(trend, archive.temporary_lake().table("gold", "activity_trend"))
 
 
 ALERT_TREND_STREAM_SQL = f"""
@@ -46,8 +47,9 @@ FROM user_windows WHERE {sql.IS_CLOSED} GROUP BY windowStart"""
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alerts and mark each as notified or muted, with one notification per user and half hour."""
-    replay = _in_time_order(Archive(spark, data_dir).alerts().select("userId", "windowStart", "maxAmount"), "windowStart")
-    notifications = Notifications(Lake.temporary(spark))
+    archive = Archive(spark, data_dir)
+    replay = _in_time_order(archive.alerts().select("userId", "windowStart", "maxAmount"), "windowStart")
+    notifications = Notifications(archive.temporary_lake())
     replay.play(notifications.start(replay.stream(), ON_DELIVERY))
     return notifications.read(spark)
 
@@ -69,9 +71,10 @@ GROUP BY a.userId, windowStart, maxAmount"""
 
 def user_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spending profile after Silver has been replayed into the profile table."""
-    payments = Archive(spark, data_dir).silver().select("transactionId", "userId", "deviceId", "eventTime", "amount")
+    archive = Archive(spark, data_dir)
+    payments = archive.silver().select("transactionId", "userId", "deviceId", "eventTime", "amount")
     replay = _in_time_order(payments, "eventTime")
-    profiles = UserProfiles(Lake.temporary(spark))
+    profiles = UserProfiles(archive.temporary_lake())
     replay.play(profiles.start(replay.stream(), ON_DELIVERY))
     return profiles.read(spark)
 
@@ -87,10 +90,11 @@ FROM silver WHERE userId IS NOT NULL GROUP BY userId"""
 
 def baseline_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of the Bronze stream that are over the limit learned for their user from Silver."""
-    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
-    scoring = BaselineScoring(lake)
+    archive = Archive(spark, data_dir)
+    scoring = BaselineScoring(archive.temporary_lake())
     scoring.learn(archive.silver())
-    return drain_into(scoring.flag(archive.bronze_stream()), lake.table("gold", "flagged_payments"))
+    finish(scoring.start(archive.bronze_stream()))
+    return scoring.read(spark)
 
 
 BASELINE_SCORING_STREAM_SQL = f"""
@@ -104,8 +108,9 @@ FROM bronze LEFT JOIN own USING (userId) WHERE {sql.IS_VALID} AND amount > limit
 
 def payment_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's closed runs of activity, with the alert rules applied to the whole run."""
-    sessions = detect.payment_sessions(Archive(spark, data_dir).silver_stream())
-    return drain_into(sessions, Lake.temporary(spark).table("gold", "payment_sessions"))
+    archive = Archive(spark, data_dir)
+    sessions = detect.payment_sessions(archive.silver_stream())
+    return drain_into(sessions, archive.temporary_lake().table("gold", "payment_sessions"))
 
 
 PAYMENT_SESSIONS_STREAM_SQL = f"""
@@ -124,8 +129,9 @@ FROM sessions WHERE sessionEnd <= (SELECT date_trunc('millisecond', max(eventTim
 
 def probe_then_large_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiny test payments that the same user follows with a large one within ten minutes."""
-    pairs = patterns.probes_then_large(Archive(spark, data_dir).silver_stream())
-    return drain_into(pairs, Lake.temporary(spark).table("gold", "probe_matches"))
+    archive = Archive(spark, data_dir)
+    pairs = patterns.probes_then_large(archive.silver_stream())
+    return drain_into(pairs, archive.temporary_lake().table("gold", "probe_matches"))
 
 
 PROBE_THEN_LARGE_STREAM_SQL = f"""

@@ -8,14 +8,14 @@ from tillwatch.plans import maintenance
 from tillwatch.plans.reporting import update_daily_stats
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import added_since, store
 from tillwatch.streaming.replay import in_equal_parts
 
 
 def alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the alert table from all of Silver, as after a change of rules, and return it."""
-    return maintenance.backfill_alerts(Archive(spark, data_dir).silver(), Lake.temporary(spark).alerts)
+    archive = Archive(spark, data_dir)
+    return maintenance.backfill_alerts(archive.silver(), archive.temporary_lake().alerts)
 
 
 ALERTS_BACKFILL_SQL = f"WITH {sql.SILVER}, {sql.USER_WINDOWS} SELECT * FROM user_windows WHERE isAnomaly"
@@ -23,7 +23,8 @@ ALERTS_BACKFILL_SQL = f"WITH {sql.SILVER}, {sql.USER_WINDOWS} SELECT * FROM user
 
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the Bronze backlog into a copy of Silver, and tell for each payment whether it was inserted."""
-    archive, table = Archive(spark, data_dir), Lake.temporary(spark).silver
+    archive = Archive(spark, data_dir)
+    table = archive.temporary_lake().silver
     before = store(archive.silver(), table)
     merged = maintenance.merge_backlog(archive.bronze(), table)
     origin = F.when(added_since(before, merged), "inserted").otherwise("stored")
@@ -43,7 +44,8 @@ UNION ALL SELECT transactionId, userId, amount, eventTime, 'inserted' FROM missi
 
 def alerts_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver's alerts, correct them for the Bronze backlog, and return what changed."""
-    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
     maintenance.backfill_alerts(archive.silver(), lake.alerts_by_date)
     changes = maintenance.correct_alerts(archive.bronze(), archive.silver(), lake)
     return changes.select("windowStart", "userId", "change", "addedCount", "avgAmount", "maxAmount", "txCount")
@@ -64,7 +66,8 @@ WHERE a.addedCount > 0 AND (a.alerts OR b.isAnomaly)"""
 
 def daily_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily statistics from the older half of the alerts, update them for the newer, and tell what was rewritten."""
-    alerts, lake = Archive(spark, data_dir).alerts(), Lake.temporary(spark)
+    archive = Archive(spark, data_dir)
+    alerts, lake = archive.alerts(), archive.temporary_lake()
     is_new = in_equal_parts(alerts, "windowStart", 2) == 1
     old = alerts.where(~is_new)
     before = update_daily_stats(old, old, lake)
@@ -87,7 +90,8 @@ FROM aged GROUP BY eventDate"""
 
 def silver_compact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Silver into a few files per date, and return an account of the new table."""
-    return maintenance.compact_by_date(Archive(spark, data_dir).silver(), Lake.temporary(spark))
+    archive = Archive(spark, data_dir)
+    return maintenance.compact_by_date(archive.silver(), archive.temporary_lake())
 
 
 SILVER_COMPACT_BY_DATE_SQL = f"""

@@ -7,7 +7,6 @@ from tillwatch.plans.maintenance import quarantine_rejected
 from tillwatch.queries import common_sql as sql
 from tillwatch.schemas import MESSAGE, PAYMENT, fields_of
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 from tillwatch.streaming.sinks import drain_into
 
 _CHECKED = f"""{sql.BRONZE},
@@ -24,7 +23,8 @@ checked AS (
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Bronze rows that validation drops, each with its reason, and return them."""
-    return quarantine_rejected(Archive(spark, data_dir).bronze(), Lake.temporary(spark))
+    archive = Archive(spark, data_dir)
+    return quarantine_rejected(archive.bronze(), archive.temporary_lake())
 
 
 REJECTED_ROWS_QUARANTINE_SQL = f"WITH {_CHECKED} SELECT * FROM checked WHERE reason IS NOT NULL"
@@ -32,8 +32,9 @@ REJECTED_ROWS_QUARANTINE_SQL = f"WITH {_CHECKED} SELECT * FROM checked WHERE rea
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages that ingest cannot read fully into a table, bytes and all, and list them."""
-    faulty = broker.dead_letters(Archive(spark, data_dir).message_stream())
-    stored = drain_into(faulty, Lake.temporary(spark).table("bronze", "dead_letters"))
+    archive = Archive(spark, data_dir)
+    faulty = broker.dead_letters(archive.message_stream())
+    stored = drain_into(faulty, archive.temporary_lake().table("bronze", "dead_letters"))
     return stored.select("partitionId", "sequenceNumber", "enqueuedTime", "reason", "bodyBytes")
 
 

@@ -6,7 +6,6 @@ from tillwatch.operators import reports
 from tillwatch.plans.reporting import dashboard_account, refresh_daily_stats, refresh_dashboard
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.lake import Lake
 
 
 def alerts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,8 @@ ALERT_DETAILS_SQL = f"WITH {sql.ALERTS} SELECT userId, avgAmount, maxAmount, txC
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's four datasets, and return how many rows and alerts each one holds."""
-    return dashboard_account(refresh_dashboard(Archive(spark, data_dir).alerts(), Lake.temporary(spark)))
+    archive = Archive(spark, data_dir)
+    return dashboard_account(refresh_dashboard(archive.alerts(), archive.temporary_lake()))
 
 
 DASHBOARD_REFRESH_SQL = """
@@ -49,7 +49,8 @@ UNION ALL SELECT 'details', count(*), count(*) FROM alert_history"""
 
 def daily_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of alert statistics per date, and return it."""
-    return refresh_daily_stats(Archive(spark, data_dir).alerts(), Lake.temporary(spark))
+    archive = Archive(spark, data_dir)
+    return refresh_daily_stats(archive.alerts(), archive.temporary_lake())
 
 
 DAILY_STATS_REFRESH_SQL = f"""

@@ -17,22 +17,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the library's defaults wherever neither `settings` nor the cluster has a value."""
     builder = SparkSession.builder.appName("tillwatch").config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _unset(spark, SESSION_DEFAULTS).items():
+    for key, value in not_yet_set(spark, SESSION_DEFAULTS).items():
         spark.conf.set(key, value)
     return spark
 
 
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which the session's owner has not chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply `defaults` inside the block, leaving alone whatever the session's owner has set."""
-    applied = _unset(spark, defaults)
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply `values` inside the block, and put the session back as it was afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
-        for key, value in applied.items():
+        for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -46,5 +54,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap of this application's own JVM, which on a single machine is also that of the tasks."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

@@ -3,12 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwatch.schemas import ALERT, ENVELOPE, PAYMENT
+from tillwatch.sources import files
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.messages import read_message_stream
+from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.tables import Table, read_table, read_table_stream
 
+EXPORTS = {
+    "hub_messages": ENVELOPE,
+    "bronze_transactions": PAYMENT,
+    "silver_transactions": PAYMENT,
+    "alert_history": ALERT,
+}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -19,32 +28,37 @@ class Archive:
 
     def messages(self) -> DataFrame:
         """Raw messages with their broker position."""
-        return read_table(self.spark, self._export("hub_messages", ENVELOPE))
+        return read_table(self.spark, self._export("hub_messages"))
 
     def message_stream(self) -> DataFrame:
         """Raw messages with their broker position, as a stream."""
-        export = self._export("hub_messages", ENVELOPE)
+        export = self._export("hub_messages")
         return read_message_stream(self.spark, export.format, {"path": export.path})
 
     def bronze(self) -> DataFrame:
         """Parsed, unchecked messages."""
-        return read_table(self.spark, self._export("bronze_transactions", PAYMENT))
+        return read_table(self.spark, self._export("bronze_transactions"))
 
     def bronze_stream(self) -> DataFrame:
         """Parsed, unchecked messages, as a stream."""
-        return read_table_stream(self.spark, self._export("bronze_transactions", PAYMENT))
+        return read_table_stream(self.spark, self._export("bronze_transactions"))
 
     def silver(self) -> DataFrame:
         """Accepted payments."""
-        return read_table(self.spark, self._export("silver_transactions", PAYMENT))
+        return read_table(self.spark, self._export("silver_transactions"))
 
     def silver_stream(self) -> DataFrame:
         """Accepted payments, as a stream."""
-        return read_table_stream(self.spark, self._export("silver_transactions", PAYMENT))
+        return read_table_stream(self.spark, self._export("silver_transactions"))
 
     def alerts(self) -> DataFrame:
         """Alerts raised in the past."""
-        return read_table(self.spark, self._export("alert_history", ALERT))
+        return read_table(self.spark, self._export("alert_history"))
+
+    def temporary_lake(self) -> Lake:
+        """An empty lake on shared storage, sized for these exports, that lasts until the application ends."""
+        size = sum(files.total_bytes(self.spark, self._export(name).path) for name in EXPORTS)
+        return Lake(scratch_folder(self.spark, "lake"), input_bytes=size)
 
-    def _export(self, name: str, schema: StructType) -> Table:
-        return Table(f"{str(self.folder).rstrip('/')}/{name}.parquet", "parquet", schema)
+    def _export(self, name: str) -> Table:
+        return Table(f"{str(self.folder).rstrip('/')}/{name}.parquet", "parquet", EXPORTS[name])

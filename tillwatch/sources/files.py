@@ -18,6 +18,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is nothing at `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system that holds `path`, such as `file`, `hdfs` or `s3a`."""
     system, _ = _locate(spark, path)

@@ -2,30 +2,28 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from tillwatch.schemas import ALERT, DAILY_STATS, PAYMENT, WINDOW_STATS, record
-from tillwatch.sources.scratch import scratch_folder
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import Checkpoint, Table
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Tables lie at `root/<layer>/<name>`, their checkpoints at `root/<layer>/checkpoints/<name>`."""
+    """Tables lie at `root/<layer>/<name>`, their checkpoints at `root/<layer>/checkpoints/<name>`.
+
+    `input_bytes` is for a lake that is filled once from input of known size, and lets its streams be sized to fit.
+    """
 
     root: str
     format: str = "parquet"
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake on shared storage that lasts until the application ends."""
-        return cls(scratch_folder(spark, "lake"))
+    input_bytes: int | None = None
 
     def table(self, layer: str, name: str, schema: StructType | None = None, partition_by: str | None = None) -> Table:
         """Any table of the lake, by layer and name."""
         folder = f"{self.root.rstrip('/')}/{layer}"
-        return Table(f"{folder}/{name}", self.format, schema, partition_by, f"{folder}/checkpoints/{name}")
+        checkpoint = Checkpoint(f"{folder}/checkpoints/{name}", self.input_bytes)
+        return Table(f"{folder}/{name}", self.format, schema, partition_by, checkpoint)
 
     @property
     def bronze(self) -> Table:

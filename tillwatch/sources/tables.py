@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.session import default_settings
+from tillwatch.session import not_yet_set, temporary_settings
 from tillwatch.sources import files
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -22,6 +22,14 @@ _REBALANCING = {
 FILE_FORMATS = ("parquet", "orc", "json", "text")
 
 
+@dataclass(frozen=True)
+class Checkpoint:
+    """Where one stream keeps its position and state, and the size of all it will ever read, if that is known."""
+
+    path: str
+    input_bytes: int | None = None
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, with the checkpoint of the stream that writes it, if one does.
@@ -33,7 +41,7 @@ class Table:
     format: str = "parquet"
     schema: StructType | None = None
     partition_by: str | None = None
-    checkpoint: str | None = None
+    checkpoint: Checkpoint | None = None
 
     def holding(self, rows: DataFrame) -> "Table":
         """This table, declared to have the columns of `rows`."""
@@ -148,5 +156,5 @@ def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
     if table.partition_by is None:
         rows.write.save(table.path, table.format, mode, **options)
         return
-    with default_settings(rows.sparkSession, _REBALANCING):
+    with temporary_settings(rows.sparkSession, not_yet_set(rows.sparkSession, _REBALANCING)):
         rows.hint("rebalance", table.partition_by).write.save(table.path, table.format, mode, table.partition_by, **options)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.ingest import decode_body
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources.scratch import materialize, scratch_folder
-from tillwatch.sources.tables import no_rows
+from tillwatch.sources.tables import Checkpoint, no_rows
 from tillwatch.streaming.sinks import BACKLOG, every, finish, for_each_batch
 
 
@@ -30,5 +30,5 @@ def preview_stream(messages: DataFrame, name: str, size: int = 100, listen: time
         materialize(newest).createOrReplaceTempView(name)
 
     trigger = BACKLOG if listen is None else every(timedelta(seconds=1))
-    finish(for_each_batch(payloads, refresh, scratch_folder(spark, "preview"), trigger), listen)
+    finish(for_each_batch(payloads, refresh, Checkpoint(scratch_folder(spark, "preview")), trigger), listen)
     return spark.table(name)

@@ -1,6 +1,7 @@
 """Starting streams that write tables exactly once, and waiting for them."""
 
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Collection, Mapping
 from datetime import timedelta
 from types import MappingProxyType
 
@@ -9,16 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.functions.times import interval_text
-from tillwatch.session import default_settings
+from tillwatch.session import temporary_settings
 from tillwatch.sources import files
-from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Table, overwrite_table, read_table, read_table_or_empty
-from tillwatch.streaming.tuning import stream_defaults
+from tillwatch.sources.tables import (
+    MAX_ROWS_PER_FILE,
+    Checkpoint,
+    Table,
+    overwrite_table,
+    read_table,
+    read_table_or_empty,
+)
+from tillwatch.streaming.tuning import stream_settings
 
 Trigger = Mapping[str, object]
 
 # Process what the source holds now, then stop.
 BACKLOG: Trigger = MappingProxyType({"availableNow": True})
 
+_WATCH_SECONDS = 0.2
+
 
 def every(interval: timedelta) -> Trigger:
     """Keep running, and start a batch at most once per `interval`."""
@@ -34,7 +44,7 @@ def append_stream(rows: DataFrame, table: Table, trigger: Trigger = BACKLOG) ->
 
 
 def publish_messages(
-    messages: DataFrame, format: str, options: Mapping[str, str], checkpoint: str, trigger: Trigger = BACKLOG
+    messages: DataFrame, format: str, options: Mapping[str, str], checkpoint: Checkpoint, trigger: Trigger = BACKLOG
 ) -> StreamingQuery:
     """Send a stream's `body` column to a Spark sink: a broker connector, or `text` for one message per line."""
     body = F.col("body")
@@ -46,7 +56,7 @@ def publish_messages(
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
+    checkpoint: Checkpoint,
     trigger: Trigger = BACKLOG,
     mode: str = "append",
 ) -> StreamingQuery:
@@ -86,6 +96,14 @@ def finish(query: StreamingQuery, timeout: timedelta | None = None) -> Streaming
     return query
 
 
+def keep_running(queries: Collection[StreamingQuery], until: float) -> bool:
+    """Watch streams until `time.monotonic()` reaches `until`. False if one was stopped; raises if one failed."""
+    while time.monotonic() < until:
+        if any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+            return False
+    return True
+
+
 def drain_into(rows: DataFrame, table: Table) -> DataFrame:
     """Append the stream's whole backlog to the table, and return the table as it then is."""
     finish(append_stream(rows, table))
@@ -98,8 +116,8 @@ def _batch_folder(table: Table, batch_id: int) -> Table:
     return Table(f"{table.path}/batchId={batch_id}", table.format, table.schema)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str | None, trigger: Trigger) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint | None, trigger: Trigger) -> StreamingQuery:
     if checkpoint is None:
         raise ValueError("a stream needs a checkpoint folder of its own")
-    with default_settings(spark, stream_defaults(spark, checkpoint)):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with temporary_settings(spark, stream_settings(spark, checkpoint)):
+        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

@@ -1,38 +1,48 @@
-"""Settings that streams start with, unless the session has values of its own."""
+"""The settings that streams start with. A checkpoint keeps its kind of state store and its partitions for life."""
+
+import math
 
 from pyspark.sql import SparkSession
 
-from tillwatch.session import is_single_machine
+from tillwatch.session import heap_bytes, is_single_machine, not_yet_set
 from tillwatch.sources import files
+from tillwatch.sources.tables import Checkpoint
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Sessions are merged inside each task first, so a busy user's payments are not all shuffled to one.
-_EVERYWHERE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# On a cluster, state such as every id ever seen outgrows the heap, so it is kept in RocksDB.
-_ON_A_CLUSTER = {
+# State such as every id ever seen outgrows any heap, so it is kept on the executors' disks.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On a mounted file system a plain rename is atomic. The default manager starts processes for each one.
-_ON_MOUNTED_STORAGE = {
+_PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
-_MIN_CLUSTER_PARTITIONS = 200
+_HEAP_PER_INPUT_BYTE = 10
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
-def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """Defaults that suit the cluster and the storage.
+def stream_settings(spark: SparkSession, checkpoint: Checkpoint) -> dict[str, str]:
+    """Settings that suit the storage and, where it is known, the size of the input.
 
-    A stream keeps the number of shuffle partitions that it first started with, and commits state
-    for each in every batch, so the number follows the cores instead of being fixed at 200.
+    The session's own choices win, except that a small input gets fewer partitions: streams with
+    state cannot merge partitions as batch queries do, and commit each one in every batch.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if is_single_machine(spark):
-        defaults = _EVERYWHERE | {"spark.sql.shuffle.partitions": str(cores)}
-    else:
-        defaults = _EVERYWHERE | _ON_A_CLUSTER | {"spark.sql.shuffle.partitions": str(max(cores, _MIN_CLUSTER_PARTITIONS))}
-    return defaults | _ON_MOUNTED_STORAGE if files.scheme(spark, checkpoint) == "file" else defaults
+    size = checkpoint.input_bytes
+    defaults = dict(_LOCAL_SESSION_MERGE)
+    if size is None or not is_single_machine(spark) or size * _HEAP_PER_INPUT_BYTE > heap_bytes(spark):
+        defaults |= _STATE_ON_DISK
+    if files.scheme(spark, checkpoint.path) == "file":
+        defaults |= _PLAIN_RENAMES
+    chosen = not_yet_set(spark, defaults)
+    if size is not None:
+        enough = max(spark.sparkContext.defaultParallelism, math.ceil(size / _INPUT_BYTES_PER_PARTITION))
+        chosen[_PARTITIONS] = str(min(enough, int(spark.conf.get(_PARTITIONS))))
+    return chosen
