@@ -60,7 +60,8 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> str:
 
 
 def _party(chance: random.Random, prefix: str, count: int) -> str | None:
-    return chance.choices([f"{prefix}-hot", f"{prefix}-{chance.randrange(count)}", chance.choice(ODD_IDS)], [4, 5, 2])[0]
+    candidates = [f"{prefix}-hot", f"{prefix}-{chance.randrange(count)}", chance.choice(ODD_IDS)]
+    return chance.choices(candidates, weights=[4, 5, 2])[0]
 
 
 def _moment(chance: random.Random, days: int) -> datetime:

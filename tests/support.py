@@ -129,6 +129,13 @@ def column_of(rows: DataFrame, name: str) -> list:
     return sorted((row[name] for row in rows_of(rows.select(name))), key=lambda value: (value is not None, value))
 
 
+def mapping_of(rows: DataFrame, key: str, value: str) -> dict:
+    """The values of one column by those of another, which must be unique."""
+    pairs = [(row[key], row[value]) for row in rows_of(rows)]
+    assert len(dict(pairs)) == len(pairs)
+    return dict(pairs)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")

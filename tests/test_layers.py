@@ -80,11 +80,13 @@ def test_following_ends_after_its_duration_with_every_batch_recorded_once(spark,
     follow_pipeline(hub.stream, Layers(lake), duration=timedelta(seconds=1))
     assert not spark.streams.active
     assert column_of(read_table(spark, lake.daily_stats), "anomalyCount") == [1]
-    assert column_of(record_health(spark, {}, lake).where("inputRows > 0"), "streamName") == ["alerts", "bronze", "silver"]
+    busy_batches = record_health(spark, {}, lake).where("inputRows > 0")
+    assert column_of(busy_batches, "streamName") == ["alerts", "bronze", "silver"]
 
 
 def test_health_metrics_account_for_every_message(spark, sample_dir):
-    streams = grouped(rows_of(stream_health_metrics(spark, sample_dir).orderBy("batchId")), lambda row: row["streamName"])
+    metrics = rows_of(stream_health_metrics(spark, sample_dir).orderBy("batchId"))
+    streams = grouped(metrics, lambda row: row["streamName"])
     assert streams.keys() == {"bronze", "silver", "alerts"}
     assert sum(row["inputRows"] for row in streams["bronze"]) == len(read_export(sample_dir, "hub_messages"))
     assert streams["silver"][-1]["stateRows"] == sum(row["inputRows"] for row in streams["alerts"])

@@ -67,8 +67,8 @@ def test_no_payment_counts_twice_in_a_profile(spark, lake, feed):
 def test_payments_are_flagged_once_against_their_own_or_the_overall_limit(spark, lake, feed):
     scoring = BaselineScoring(lake)
     scoring.learn(table_of(spark, [payment(10) for _ in range(10)] + [payment(50, userId="bob") for _ in range(9)]))
-    over_own = payment(11)
-    for delivery in ([over_own, payment(10), payment(60, userId="bob")], [over_own, payment(500, "03:00", userId=None)]):
+    over_own, over_overall = payment(11), payment(500, "03:00", userId=None)
+    for delivery in ([over_own, payment(10), payment(60, userId="bob")], [over_own, over_overall]):
         feed.add(*delivery)
         finish(scoring.start(feed.stream))
     forget_last_commit(lake.table("gold", "flagged_payments").checkpoint)

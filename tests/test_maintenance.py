@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, at, column_of, data_files, payment, rows_of, table_of
+from tests.support import assert_same_rows, at, column_of, data_files, mapping_of, payment, rows_of, table_of
 from tillwatch.operators.detect import detect_anomalies
 from tillwatch.plans import maintenance
 from tillwatch.schemas import ALERT, PAYMENT
@@ -49,7 +49,7 @@ def test_corrected_alerts_equal_a_full_recomputation(spark, lake):
     maintenance.backfill_alerts(silver, lake.alerts_by_date)
     spared = {name for name in data_files(lake.alerts_by_date) if "2025-03-04" in name}
     for _ in range(2):
-        changes = {row["windowStart"]: row["change"] for row in rows_of(maintenance.correct_alerts(backlog, silver, lake))}
+        changes = mapping_of(maintenance.correct_alerts(backlog, silver, lake), "windowStart", "change")
         assert changes == {masked: "withdrawn", raised: "raised", updated: "updated"}
         corrected = read_table(spark, lake.alerts_by_date).select(ALERT.names)
         assert_same_rows(rows_of(corrected), rows_of(detect_anomalies(silver.union(backlog))))
@@ -64,7 +64,8 @@ def test_compaction_keeps_every_row_in_one_file_per_date(spark, lake, awkward_di
 
 
 def test_compacting_one_date_leaves_the_others_untouched(spark, lake):
-    silver = table_of(spark, [payment(time=at("23:59:59.999999", "2025-03-01")), payment(time=at("00:00", "2025-03-02"))])
+    around_midnight = [at("23:59:59.999999", "2025-03-01"), at("00:00", "2025-03-02")]
+    silver = table_of(spark, [payment(time=instant) for instant in around_midnight])
     maintenance.compact_by_date(silver, lake)
     before = data_files(lake.silver_by_date)
     maintenance.compact_by_date(silver, lake, [date(2025, 3, 2)])

@@ -14,6 +14,7 @@ from tests.support import (
     at,
     column_of,
     is_valid,
+    mapping_of,
     message,
     payment,
     read_export,
@@ -35,7 +36,8 @@ from tillwatch.streaming.sinks import drain_into
 
 
 def area_under_roc(rows, column):
-    positives, negatives = (np.array([row[column] for row in rows if row["isInjectedAnomaly"] is label]) for label in (True, False))
+    positives = np.array([row[column] for row in rows if row["isInjectedAnomaly"] is True])
+    negatives = np.array([row[column] for row in rows if row["isInjectedAnomaly"] is False])
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
@@ -49,12 +51,13 @@ def test_the_classifier_beats_the_amount_on_the_unseen_week_and_is_calibrated(sp
     scoring, scores = backtest
     silver = read_export(sample_dir, "silver_transactions")
     since = max(row["eventTime"] for row in silver) - timedelta(days=7)
-    assert {row["transactionId"] for row in scores} == {row["transactionId"] for row in silver if row["eventTime"] > since}
+    last_week = [row["transactionId"] for row in silver if row["eventTime"] > since]
+    assert sorted(row["transactionId"] for row in scores) == sorted(last_week)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scores)
 
     areas = {column: area_under_roc(scores, column) for column in ("score", "amount")}
     assert areas["score"] > max(0.95, areas["amount"])
-    assert {row["measure"]: row["areaUnderRoc"] for row in rows_of(read_table(spark, scoring.quality))} == pytest.approx(areas)
+    assert mapping_of(read_table(spark, scoring.quality), "measure", "areaUnderRoc") == pytest.approx(areas)
     errors = [row["score"] - row["isInjectedAnomaly"] for row in scores if row["isInjectedAnomaly"] is not None]
     assert abs(np.mean(errors)) < 0.01
 
@@ -62,7 +65,7 @@ def test_the_classifier_beats_the_amount_on_the_unseen_week_and_is_calibrated(sp
 def test_labels_of_the_test_week_do_not_reach_the_model(spark, sample_dir, backtest, lake):
     training, test = classifier.split_by_time(Archive(spark, sample_dir).silver())
     flipped = training.unionByName(test.withColumn("isInjectedAnomaly", ~F.col("isInjectedAnomaly")))
-    scores = {row["transactionId"]: row["score"] for row in rows_of(ModelScoring(lake).backtest(flipped))}
+    scores = mapping_of(ModelScoring(lake).backtest(flipped), "transactionId", "score")
     assert scores == pytest.approx({row["transactionId"]: row["score"] for row in backtest[1]}, abs=1e-6)
 
 
@@ -79,7 +82,8 @@ def test_the_stored_model_scores_each_message_once_whatever_it_lacks(spark, back
 def test_streamed_scores_beat_the_amount(spark, sample_dir):
     parsed = run_sql(f"WITH {common_sql.PARSED} SELECT * FROM parsed", sample_dir)
     valid = {(row["partitionId"], row["sequenceNumber"]): row for row in parsed if is_valid(row)}
-    scores = [valid.pop((row["partitionId"], row["sequenceNumber"])) | row for row in rows_of(learning.model_scoring_stream(spark, sample_dir))]
+    streamed = rows_of(learning.model_scoring_stream(spark, sample_dir))
+    scores = [valid.pop((row["partitionId"], row["sequenceNumber"])) | row for row in streamed]
     assert not valid
     assert area_under_roc(scores, "score") > area_under_roc(scores, "amount")
 
@@ -94,7 +98,8 @@ def test_training_works_without_any_anomaly(spark, label):
 def test_peer_groups_are_tight_and_distances_are_to_their_means(spark, sample_dir):
     members = rows_of(learning.user_behaviour_clusters(spark, sample_dir))
     features = run_sql(
-        """SELECT userId, avg(ln(1 + amount)) AS meanLogAmount, count(*) FILTER (channel = 'ecom') / count(*) AS ecomShare,
+        """SELECT userId, avg(ln(1 + amount)) AS meanLogAmount,
+            count(*) FILTER (channel = 'ecom') / count(*) AS ecomShare,
             count(*) FILTER (channel = 'atm') / count(*) AS atmShare
         FROM silver_transactions WHERE userId IS NOT NULL GROUP BY userId HAVING count(*) >= 5""",
         sample_dir,
@@ -155,7 +160,7 @@ def test_rarity_is_the_surprise_in_bits(spark):
     usual = [payment(country=None) for _ in range(6)]
     strange = payment(3000, "03:00", country="US", deviceId="new")
     anonymous = payment(country=None, userId=None)
-    scores = {row["transactionId"]: row for row in rows_of(rarity_scores(table_of(spark, [*usual, strange, anonymous])))}
+    scores = mapping_of(rarity_scores(table_of(spark, [*usual, strange, anonymous])), "transactionId", "score")
     assert len(scores) == 8
-    assert scores[strange["transactionId"]]["score"] == pytest.approx(np.log2(8 * 8 * 7))
-    assert scores[anonymous["transactionId"]]["score"] == pytest.approx(2 * np.log2(8 / 7))
+    assert scores[strange["transactionId"]] == pytest.approx(np.log2(8 * 8 * 7))
+    assert scores[anonymous["transactionId"]] == pytest.approx(2 * np.log2(8 / 7))

@@ -20,14 +20,15 @@ def tangled_dir(tmp_path_factory):
     uses = [(user, f"device{number}") for number, pair in enumerate(links) for user in pair]
     uses += [(f"crowd{number}", "default") for number in range(150)] + [(chain[-1], "default")]
     uses += [("loner", None), ("blank", ""), ("other blank", ""), (None, "device0"), ("", "device0"), ("", "device70")]
-    silver = [
-        payment(userId=user, deviceId=device, merchantId=["big", f"shop{number % 40}", None][number % 3], isInjectedAnomaly=label)
-        for number, (user, device) in enumerate(uses)
-        for label in [None, True][: 1 + (number % 7 == 0)]
-    ]
+    silver = []
+    for number, (user, device) in enumerate(uses):
+        parties = {"userId": user, "deviceId": device, "merchantId": ["big", f"shop{number % 40}", None][number % 3]}
+        labels = [None, True] if number % 7 == 0 else [False]
+        silver += [payment(**parties, isInjectedAnomaly=label) for label in labels]
     recent = [alert("10:00", user) for user in (chain[0], chain[9], "～", "\U0001f600", "loner", "stranger", "", None)]
     too_old = alert(at("10:00") - timedelta(days=7), chain[30])
-    return write_archive(tmp_path_factory.mktemp("tangled"), silver_transactions=silver, alert_history=[*recent, too_old])
+    folder = tmp_path_factory.mktemp("tangled")
+    return write_archive(folder, silver_transactions=silver, alert_history=[*recent, too_old])
 
 
 @pytest.fixture(params=["sample_dir", "tangled_dir"])
@@ -60,8 +61,12 @@ def test_device_rings(spark, folder):
     neighbours = neighbours_in(silver)
     anomalies = Counter(row["userId"] for row in silver if row["isInjectedAnomaly"])
     rings = {user: distances_from(user, neighbours) for user in neighbours}
+
+    def count_anomalies(ring):
+        return sum(anomalies[user] for user in ring)
+
     expected = [
-        {"userId": user, "ringId": min(ring), "ringSize": len(ring), "ringAnomalies": sum(anomalies[name] for name in ring)}
+        {"userId": user, "ringId": min(ring), "ringSize": len(ring), "ringAnomalies": count_anomalies(ring)}
         for user, ring in rings.items()
     ]
     assert_same_rows(rows_of(networks.device_sharing_rings(spark, folder)), expected)
@@ -74,7 +79,8 @@ def test_hops_to_the_nearest_recently_alerted_user(spark, folder):
     for source in {row["userId"] for row in alerts if row["windowStart"] > since} & neighbours.keys():
         for user, hops in distances_from(source, neighbours).items():
             routes.setdefault(user, []).append((hops, source))
-    expected = [{"userId": user, "hops": min(found)[0], "nearestSource": min(found)[1]} for user, found in routes.items()]
+    best = {user: min(found) for user, found in routes.items()}
+    expected = [{"userId": user, "hops": hops, "nearestSource": source} for user, (hops, source) in best.items()]
     assert_same_rows(rows_of(networks.alert_proximity_hops(spark, folder)), expected)
 
 

@@ -22,7 +22,8 @@ def test_moments_stay_exact_after_a_large_amount_is_taken_out(spark, amounts):
     group = table_of(spark, map(payment, [*amounts, 9999.99])).agg(*[total.alias(name) for name, total in sums.items()])
     rest = Moments.in_columns().without(Moments.of(F.lit(9999.99)))
     expected = (sum(amounts), statistics.mean(amounts), statistics.stdev(amounts))
-    assert tuple(group.select(rest.total, rest.mean, rest.deviation).first()) == pytest.approx(expected, rel=1e-9, abs=0)
+    actual = tuple(group.select(rest.total, rest.mean, rest.deviation).first())
+    assert actual == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_leaving_one_out_fires_in_a_small_window_but_not_on_tied_peaks(spark):

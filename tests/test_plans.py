@@ -28,8 +28,8 @@ def test_detection_reads_three_columns_and_aggregates_before_its_only_shuffle(ar
 
 def test_validation_reaches_the_scan(archive):
     (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", physical_plan(clean.validate(archive.bronze())))
-    for check in ("IsNotNull(transactionId)", "IsNotNull(eventTime)", "GreaterThan(amount,0.0)", "LessThan(amount,10000.0)"):
-        assert check in pushed
+    assert "IsNotNull(transactionId)" in pushed and "IsNotNull(eventTime)" in pushed
+    assert "GreaterThan(amount,0.0)" in pushed and "LessThan(amount,10000.0)" in pushed
 
 
 def test_a_body_is_parsed_once_however_many_checks_follow(archive):

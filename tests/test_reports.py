@@ -13,7 +13,8 @@ from tillwatch.schemas import ALERT
 def test_daily_stats_count_windows_by_their_start_and_leave_out_the_null_user(spark):
     alerts = table_of(spark, [alert("23:55", None, 3000.0, txCount=7), alert("10:00"), alert("10:05")], ALERT)
     expected = {"eventDate": date(2025, 3, 3), "anomalyCount": 3, "usersWithAnomalies": 1}
-    assert rows_of(reports.daily_stats(alerts)) == [{**expected, "avgAnomalyAmount": 8000 / 3, "maxAnomalyAmount": 3000}]
+    expected |= {"avgAnomalyAmount": 8000 / 3, "maxAnomalyAmount": 3000}
+    assert rows_of(reports.daily_stats(alerts)) == [expected]
 
 
 def test_top_users_break_ties_by_id_and_can_be_limited(spark):

@@ -64,11 +64,12 @@ def test_every_measure(silver, payments, keys):
 @pytest.mark.parametrize("include_now", [True, False])
 @pytest.mark.parametrize("span", [timedelta(seconds=5), timedelta(minutes=20)])
 def test_trailing_sums(silver, payments, span, include_now):
-    def is_in_span(age):
+    def is_in_span(row, other):
+        age = row["eventTime"] - other["eventTime"]
         return timedelta(0) <= age < span if include_now else timedelta(0) < age <= span
 
     expected = [
-        (row["transactionId"], sum(other["amount"] for other in rows if is_in_span(row["eventTime"] - other["eventTime"])))
+        (row["transactionId"], sum(other["amount"] for other in rows if is_in_span(row, other)))
         for rows in grouped(payments, itemgetter("userId")).values()
         for row in rows
     ]
@@ -89,6 +90,6 @@ def test_exact_quantiles(silver, payments):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly_however_its_values_bunch(spark):
     number = F.col("id")
-    rows = spark.range(90_000).select(F.when(number % 3 == 0, -1).otherwise(number).alias("key"), F.pow(number, 8).alias("x"))
+    rows = spark.range(90_000).withColumns({"key": F.when(number % 3 == 0, -1).otherwise(number), "x": number**8})
     pieces = find_cuts(rows, ["key"], F.col("x")).numbered(rows, "piece", F.col("x"))
     assert pieces.groupBy("key", "piece").count().agg(F.max("count")).first()[0] < 2000

@@ -57,7 +57,8 @@ def test_amount_quantiles(spark, any_dir):
         for percent in (50, 95, 99):
             value = row[f"p{percent}Amount"]
             positions = range(bisect_left(amounts, value) + 1, bisect_right(amounts, value) + 1)
-            assert min(abs(position - percent * len(amounts) / 100) for position in positions) <= 0.002 * len(amounts) + 1
+            error = min(abs(position - percent * len(amounts) / 100) for position in positions)
+            assert error <= 0.002 * len(amounts) + 1
 
 
 def test_heavy_hitters(spark, any_dir):
@@ -75,7 +76,8 @@ def test_heavy_hitters(spark, any_dir):
 def test_heavy_hitters_among_far_more_ids_than_the_summary_holds(spark):
     number = F.col("id")
     party = F.when(number % 500 == 0, "on the line").when(number % 1001 == 1, "rare").otherwise(number.cast("string"))
-    silver = spark.range(400_000).withColumns({"userId": party, "merchantId": F.lit(None).cast("string"), "deviceId": F.lit("")})
+    parties = {"userId": party, "merchantId": F.lit(None).cast("string"), "deviceId": F.lit("")}
+    silver = spark.range(400_000).withColumns(parties)
     counts = {row["entityId"]: row["approxCount"] for row in rows_of(sketches.heavy_hitters(silver))}
     assert counts == {"on the line": pytest.approx(800, abs=400), "": 400_000}
 
@@ -92,7 +94,7 @@ def test_seen_ids(spark, any_dir):
 
 
 def test_the_id_filter_is_small_and_rarely_wrong(spark, lake):
-    ids = spark.range(400_000).select(F.col("id").cast("string").alias("transactionId"), (F.col("id") % 2 == 0).alias("held"))
+    ids = spark.range(400_000).selectExpr("string(id) AS transactionId", "id % 2 = 0 AS held")
     table = lake.table("silver", "id_filter")
     screened = sketches.screen_ids(ids, store(sketches.build_id_filter(ids.where("held")), table))
     rates = dict(screened.groupBy("held").agg(F.avg(F.col("maybeSeen").cast("int"))).collect())

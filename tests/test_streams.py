@@ -72,9 +72,10 @@ def test_dead_letters_are_stored_byte_for_byte_and_once(lake, hub):
 
 def test_published_messages_can_be_ingested_and_are_sent_once(spark, lake, feed, tmp_path):
     sent, outbox = payment(userId="line\nbreak"), {"path": str(tmp_path / "outbox")}
+    checkpoint = lake.table("silver", "outbox").checkpoint
     feed.add(sent)
     for _ in range(2):
-        finish(publish_messages(ingest.encode_messages(feed.stream), "text", outbox, lake.table("silver", "outbox").checkpoint))
+        finish(publish_messages(ingest.encode_messages(feed.stream), "text", outbox, checkpoint))
     assert rows_of(drain_into(ingest.to_bronze(read_message_stream(spark, "text", outbox)), lake.bronze)) == [sent]
 
 

@@ -70,9 +70,8 @@ def generate(arguments: Arguments) -> None:
     ticks = _session(arguments).readStream.format("rate").option("rowsPerSecond", arguments.per_second).load()
     payments = synthetic.generate_transactions(ticks, arguments.seed)
     bodies = ingest.encode_messages(synthetic.inject_anomalies(payments, arguments.anomaly_rate, arguments.seed))
-    trigger = every(timedelta(seconds=1))
-    stream = publish_messages(bodies, arguments.format, dict(arguments.option), Checkpoint(arguments.checkpoint), trigger)
-    finish(stream, arguments.seconds)
+    checkpoint, trigger = Checkpoint(arguments.checkpoint), every(timedelta(seconds=1))
+    finish(publish_messages(bodies, arguments.format, dict(arguments.option), checkpoint, trigger), arguments.seconds)
 
 
 def query(arguments: Arguments) -> None:

@@ -2,13 +2,17 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType
 
 from tillwatch.schemas import record
 
-ANY_OBJECT = MapType(StringType(), VariantType())
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+_ERROR = record(_error=StringType())
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
+# The types of JSON values by their first character, once every string has been made to start with s.
+_TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 _TO_MINUTES = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
@@ -27,27 +31,31 @@ def json_object(text: Column, shape: DataType) -> Column:
     the first object, so the text is read inside a frame that must come out intact. Its error
     recovery can also step over broken syntax, so the few texts with an error are read again.
     """
-    frame = record(items=ArrayType(shape), frameEnd=BooleanType(), frameError=StringType())
-    framed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"frameEnd":true}')),
-        frame,
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "frameError"},
-    )
+    frame = record(_ERROR, items=ArrayType(shape), frameEnd=BooleanType())
+    framed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"frameEnd":true}')), frame, _STRICT_JSON)
 
     def unframe(parsed: Column) -> Column:
-        well_formed = parsed["frameError"].isNull() | F.from_json(text, ANY_OBJECT, _STANDARD_JSON).isNotNull()
+        well_formed = parsed["_error"].isNull() | F.from_json(text, _ERROR, _STRICT_JSON)["_error"].isNull()
         intact = parsed["frameEnd"] & (F.size(parsed["items"]) == 1)
         return F.when(intact & well_formed, F.get(parsed["items"], 0))
 
     return F.get(F.transform(F.array(framed), unframe), 0)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    names = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
+def json_field_types(text: Column) -> Column:
+    """An array with the `name` and JSON `type` of each top-level field, in order; null unless `text` is one object.
+
+    Read as text, the string "1" and the number 1 look alike, so every string is marked first.
+    """
+    marked = json_object(F.regexp_replace(text, _JSON_STRING, '"s$1'), MapType(StringType(), StringType()))
+
+    def describe(field: Column) -> Column:
+        kind = F.when(field["value"].isNull(), "null")
+        for initial, name in _TYPE_BY_INITIAL.items():
+            kind = kind.when(field["value"].startswith(initial), name)
+        return F.struct(F.substr(field["key"], F.lit(2)).alias("name"), kind.otherwise("number").alias("type"))
+
+    return F.transform(F.map_entries(marked), describe)
 
 
 def iso_instant(text: Column) -> Column:

@@ -1,17 +1,20 @@
 """A supervised model that gives single payments a probability of being an anomaly."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import WEEK, micros
 from tillwatch.operators.running import running, sum_before
 from tillwatch.operators.skew import reusable
+from tillwatch.sources import files
+from tillwatch.sources.literals import listed
 from tillwatch.sources.scratch import materialize
 
 LABEL = "isInjectedAnomaly"
@@ -55,25 +58,27 @@ def train_classifier(payments: DataFrame) -> PipelineModel:
         .agg(F.min("amount").alias("amount"), F.count("*").alias("weight"))
     )
     # Half a payment of each label keeps the fit defined when one label, or both, never occur.
-    prior = payments.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias(LABEL), F.lit(0.5).alias("weight"))
+    prior = listed(payments.sparkSession, LABEL, [False, True]).withColumn("weight", F.lit(0.5))
     described = prepare.transform(alike.unionByName(prior, allowMissingColumns=True))
     examples = materialize(described.select("traits", F.col(LABEL).cast("double").alias("label"), "weight"))
 
-    traits = examples.select(F.explode("traits").alias("trait"), "weight").groupBy("trait").agg(F.sum("weight").alias("weight"))
+    traits = examples.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("weight").alias("weight"))
     vocabulary = [row["trait"] for row in traits.orderBy(F.desc("weight"), "trait").take(_VOCABULARY_SIZE)]
     encode = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
     regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS)
     return PipelineModel([prepare, encode, regression.fit(encode.transform(examples))])
 
 
-def save_classifier(model: PipelineModel, path: str) -> None:
-    """Store the model with its feature preparation, replacing an earlier one."""
-    model.write().overwrite().save(path)
+def save_classifier(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Store the model, with its feature preparation, as the folder's next version. Earlier versions stay."""
+    staged = f"{folder}/_staged/{uuid.uuid4().hex}"
+    model.save(staged)
+    files.publish_folder(spark, staged, f"{folder}/{_latest_version(spark, folder) + 1}")
 
 
-def load_classifier(path: str) -> PipelineModel:
-    """The model that `save_classifier` stored at `path`."""
-    return PipelineModel.load(path)
+def load_classifier(spark: SparkSession, folder: str) -> PipelineModel:
+    """The latest model that `save_classifier` stored in the folder."""
+    return PipelineModel.load(f"{folder}/{_latest_version(spark, folder)}")
 
 
 def score_payments(payments: DataFrame, model: PipelineModel) -> DataFrame:
@@ -107,3 +112,7 @@ def _preparation() -> SQLTransformer:
     facts = ", ".join(f"{sql} AS {name}" for name, sql in _FACTS.items())
     traits = ", ".join(f"concat_ws(':', '{'+'.join(names)}', {', '.join(names)})" for names in _TRAITS)
     return SQLTransformer(statement=f"SELECT *, array({traits}) AS traits FROM (SELECT *, {facts} FROM __THIS__)")
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    return max((int(name) for name in files.children(spark, folder) if name.isdigit()), default=0)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import HOUR, span_start, spans_of_day, utc_date, utc_hour
+from tillwatch.operators.skew import reusable
 
 # Training counts are cut off this many Poisson deviations above the mean of their hour of day.
 _WAVE_DEVIATIONS = 4
@@ -11,11 +12,15 @@ _WAVE_DEVIATIONS = 4
 
 def hourly_counts(alerts: DataFrame, test_days: int) -> DataFrame:
     """Alerts for every hour from the first alert's date to the last's; `isTest` marks the final `test_days`."""
-    counts = alerts.groupBy(span_start("windowStart", HOUR).alias("hourStart")).agg(F.count("*").alias("actualCount"))
+    hour = span_start("windowStart", HOUR).alias("hourStart")
+    counts = reusable(alerts.groupBy(hour).agg(F.count("*").alias("actualCount")))
     first, last = utc_date(F.min("hourStart")), utc_date(F.max("hourStart"))
-    period = counts.agg(first.alias("first"), F.date_sub(last, test_days - 1).alias("testStart"), last.alias("last"))
-    hours = period.select("testStart", F.explode(F.sequence(F.least("first", "testStart"), "last")).alias("date")).select(
-        F.explode(spans_of_day("date", HOUR)).alias("hourStart"), (F.col("date") >= F.col("testStart")).alias("isTest")
+    test_start = F.date_sub(last, test_days - 1)
+    hours = (
+        counts.agg(test_start.alias("testStart"), F.sequence(F.least(first, test_start), last).alias("dates"))
+        .withColumn("date", F.explode("dates"))
+        .withColumn("hourStart", F.explode(spans_of_day("date", HOUR)))
+        .select("hourStart", (F.col("date") >= F.col("testStart")).alias("isTest"))
     )
     return hours.join(counts, "hourStart", "left").fillna({"actualCount": 0})
 

@@ -32,16 +32,21 @@ def learn_amount_limits(silver: DataFrame, fixed_limit: float = RULES.amount_lim
 
     def outcome(limit: Column, flagged: Column, caught: Column) -> Column:
         quality = 2 * caught / (flagged + positives)
-        return F.struct(quality.alias("bestQuality"), limit.alias("bestLimit"), flagged.alias("flaggedCount"))
+        return F.struct(quality.alias("quality"), limit.alias("limit"), flagged.alias("flagged"))
 
     def over_fixed_limit(column: str) -> Column:
         return F.sum(F.when(amount > fixed_limit, F.col(column)).otherwise(0))
 
     best_amount = F.max(outcome(amount, count - F.col("passed"), positives - F.col("missed")))
+    best = F.greatest(best_amount, outcome(F.lit(0.0), count, positives))
     fixed = outcome(F.lit(fixed_limit), over_fixed_limit("payments"), over_fixed_limit("anomalies"))
     return (
         candidates.where(positives > 0)
         .groupBy("channel", count, positives)
-        .agg(F.greatest(best_amount, outcome(F.lit(0.0), count, positives)).alias("best"), fixed["bestQuality"].alias("fixedQuality"))
-        .select("channel", count, positives, "best.bestLimit", "best.flaggedCount", "best.bestQuality", "fixedQuality")
+        .agg(
+            best["limit"].alias("bestLimit"),
+            best["flagged"].alias("flaggedCount"),
+            best["quality"].alias("bestQuality"),
+            fixed["quality"].alias("fixedQuality"),
+        )
     )

@@ -39,25 +39,37 @@ def spending_features(silver: DataFrame, min_payments: int = 5) -> DataFrame:
 def find_peer_groups(silver: DataFrame, clusters: int = 5, seed: int = 0) -> PeerGroups:
     """Cluster users by k-means on standardised features, and measure each one's distance from their peers."""
     users = materialize(spending_features(silver))
-    count, means, deviations = users.agg(
-        F.count("*"), *[F.array([F.coalesce(measure(name), F.lit(0.0)) for name in FEATURES]) for measure in (F.avg, F.stddev_pop)]
-    ).first()
+    scaling = _measure_scaling(users)
     standardised = [
         (F.col(name) - mean) / deviation if deviation > _NO_SPREAD else F.lit(0.0)
-        for name, mean, deviation in zip(FEATURES, means, deviations, strict=True)
+        for name, mean, deviation in zip(FEATURES, scaling["featureMeans"], scaling["featureDeviations"], strict=True)
     ]
     points = users.withColumn("point", F.array(standardised))
-    if count > 1:
-        vectors = points.withColumn("features", array_to_vector("point"))
-        assigned = KMeans(k=clusters, seed=seed, predictionCol="clusterId", maxIter=50, tol=0.01).fit(vectors).transform(vectors)
-    else:
-        assigned = points.withColumn("clusterId", F.lit(0))
+    users_differ = max(scaling["featureDeviations"]) > _NO_SPREAD
+    assigned = _assign_clusters(points, clusters, seed) if users_differ else points.withColumn("clusterId", F.lit(0))
 
     axes = range(len(FEATURES))
-    centres = assigned.groupBy("clusterId").agg(
-        F.count("*").alias("userCount"), F.array([F.avg(F.col("point")[axis]) for axis in axes]).alias("centre")
-    )
+    centre = F.array([F.avg(F.col("point")[axis]) for axis in axes])
+    centres = assigned.groupBy("clusterId").agg(F.count("*").alias("userCount"), centre.alias("centre"))
     distance = F.sqrt(sum(F.pow(F.col("point")[axis] - F.col("centre")[axis], 2) for axis in axes))
-    members = assigned.join(F.broadcast(centres), "clusterId").select("userId", *FEATURES, "clusterId", distance.alias("distance"))
-    scaling = {"featureNames": F.lit(list(FEATURES)), "featureMeans": F.lit(means), "featureDeviations": F.lit(deviations)}
-    return PeerGroups(members, centres.withColumns(scaling))
+    # There are at most `clusters` centres.
+    members = assigned.join(F.broadcast(centres), "clusterId")
+    return PeerGroups(
+        members.select("userId", *FEATURES, "clusterId", distance.alias("distance")),
+        centres.withColumns({name: F.lit(values) for name, values in scaling.items()}),
+    )
+
+
+def _measure_scaling(users: DataFrame) -> dict[str, list]:
+    measures = {"featureMeans": F.avg, "featureDeviations": F.stddev_pop}
+    figures = [
+        F.array([F.coalesce(measure(feature), F.lit(0.0)) for feature in FEATURES]).alias(name)
+        for name, measure in measures.items()
+    ]
+    return {"featureNames": list(FEATURES), **users.agg(*figures).first().asDict()}
+
+
+def _assign_clusters(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    vectors = points.withColumn("features", array_to_vector("point"))
+    means = KMeans(k=clusters, seed=seed, predictionCol="clusterId", maxIter=50, tol=0.01)
+    return means.fit(vectors).transform(vectors)

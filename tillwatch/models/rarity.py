@@ -1,6 +1,6 @@
 """Scoring payments by how rare their circumstances are, without any labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.codes import clean_channel, clean_country, is_filled
@@ -8,6 +8,11 @@ from tillwatch.functions.times import utc_hour
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.skew import reusable
 
+_CONTEXT = ["band", "place", "route"]
+_TIMING = ["route", "hour"]
+_SITUATION = [*_CONTEXT, "hour"]
+_HABIT = ["userId", "deviceId"]
+
 
 def rarity_scores(silver: DataFrame) -> DataFrame:
     """Per payment, its surprise in bits: minus the logarithm of how often its like occurs.
@@ -16,34 +21,38 @@ def rarity_scores(silver: DataFrame) -> DataFrame:
     amount band, country and channel together, `hourBits` for the hour of day within the channel,
     and `deviceBits` for the device among the user's own payments (0 if either is unknown).
     """
-    context, timing, habit = ["band", "place", "route"], ["route", "hour"], ["userId", "deviceId"]
     payments = silver.withColumns(
-        {"band": F.floor(F.log("amount")), "place": clean_country(), "route": clean_channel(), "hour": utc_hour("eventTime")}
+        {
+            "band": F.floor(F.log("amount")),
+            "place": clean_country(),
+            "route": clean_channel(),
+            "hour": utc_hour("eventTime"),
+        }
     )
-    cells = reusable(payments.groupBy(*context, "hour").agg(F.count("*").alias("payments")))
-    habits = reusable(payments.where(is_filled("userId") & is_filled("deviceId")).groupBy(*habit).agg(F.count("*").alias("payments")))
-    parts = {
-        "contextBits": (context, _surprise(cells, context, [])),
-        "hourBits": (timing, _surprise(cells, timing, ["route"])),
-        "deviceBits": (habit, _surprise(habits, habit, ["userId"])),
-    }
-    for name, (keys, surprise) in parts.items():
-        payments = lookup_join(payments, reusable(surprise.withColumnRenamed("bits", name)), keys, ["transactionId"], "left")
+    situations = _count(payments, _SITUATION)
+    context = _surprise(situations, _CONTEXT, [], "contextBits")
+    timing = _surprise(situations, _TIMING, ["route"], "hourBits")
+    rated = lookup_join(lookup_join(situations, context, _CONTEXT, _SITUATION), timing, _TIMING, _SITUATION)
+    habits = _count(payments.where(is_filled("userId") & is_filled("deviceId")), _HABIT)
+    devices = _surprise(habits, _HABIT, ["userId"], "deviceBits")
+
+    parts = ["contextBits", "hourBits", "deviceBits"]
     return (
-        payments.fillna({"deviceBits": 0.0})
+        payments.transform(lookup_join, reusable(rated.drop("payments")), _SITUATION, ["transactionId"], "left")
+        .transform(lookup_join, reusable(devices), _HABIT, ["transactionId"], "left")
+        .fillna({"deviceBits": 0.0})
         .select("transactionId", "userId", "eventTime", "amount", "country", "channel", "deviceId", *parts)
         .withColumn("score", sum(map(F.col, parts)))
     )
 
 
-def _surprise(counts: DataFrame, keys: list[str], given: list[str]) -> DataFrame:
+def _count(payments: DataFrame, keys: list[str]) -> DataFrame:
+    return reusable(payments.groupBy(*keys).agg(F.count("*").alias("payments")))
+
+
+def _surprise(counts: DataFrame, keys: list[str], given: list[str], name: str) -> DataFrame:
     """Per value of `keys`, minus the binary logarithm of its share among the payments with the same `given`."""
     cases = counts.groupBy(*keys).agg(F.sum("payments").alias("cases"))
-    if not given:
-        return cases.select(*keys, _bits(counts.agg(F.sum("payments")).scalar()))
     totals = counts.groupBy(*given).agg(F.sum("payments").alias("total"))
-    return lookup_join(cases, totals, given, keys).select(*keys, _bits(F.col("total")))
-
-
-def _bits(total: Column) -> Column:
-    return F.log2(total / F.col("cases")).alias("bits")
+    shares = lookup_join(cases, totals, given, keys) if given else cases.withColumn("total", totals.scalar())
+    return shares.select(*keys, F.log2(F.col("total") / F.col("cases")).alias(name))

@@ -5,9 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VariantType
+from pyspark.sql.types import StringType, StructType
 
-from tillwatch.functions.payloads import ANY_OBJECT, evaluated_once, json_object, json_type, utf8_text
+from tillwatch.functions.payloads import evaluated_once, json_field_types, json_object, utf8_text
 from tillwatch.functions.times import HOUR, MINUTE, micros, micros_between, shifted, span_start
 from tillwatch.operators.clean import valid_messages
 from tillwatch.operators.ingest import to_bronze
@@ -19,8 +19,8 @@ from tillwatch.settings import LATENESS, VALIDATION, WINDOW, Validation
 
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 360)
 
-# The fields whose value ingest can lose. Any JSON value is acceptable in the others.
-_FRAGILE_FIELDS = record(amount=VariantType(), isInjectedAnomaly=VariantType(), timestamp=StringType())
+# The fields whose value ingest can lose, typed as text, which takes any JSON value.
+_FRAGILE_FIELDS = record(amount=StringType(), isInjectedAnomaly=StringType(), timestamp=StringType())
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -29,19 +29,22 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     Missing fields, unknown fields and values that merely fail validation are no fault. Only the
     few messages in which ingest finds a fragile field empty are examined closely.
     """
-    body, fields = F.col("body"), F.col("fields")
+    body, sent = F.col("body"), F.col("sent")
+
+    def is_lost(field: str, parsed: str) -> Column:
+        return sent[field].isNotNull() & F.col(parsed).isNull()
+
     reason = (
         F.when(body.isNull() | utf8_text(body).rlike(r"^[ \t\r\n]*\z"), "empty")
         .when(utf8_text(body).isNull(), "not_utf8")
-        .when(fields.isNull(), "not_object")
-        .when(~json_type(fields["amount"]).isin("number", "null"), "wrong_type")
-        .when(~json_type(fields["isInjectedAnomaly"]).isin("boolean", "null"), "wrong_type")
-        .when(fields["timestamp"].isNotNull() & F.col("eventTime").isNull(), "bad_time")
+        .when(sent.isNull(), "not_object")
+        .when(is_lost("amount", "amount") | is_lost("isInjectedAnomaly", "isInjectedAnomaly"), "wrong_type")
+        .when(is_lost("timestamp", "eventTime"), "bad_time")
     )
     return (
         to_bronze(messages, keep=messages.columns, fields=_FRAGILE_FIELDS.names)
         .where(F.col("amount").isNull() | F.col("isInjectedAnomaly").isNull() | F.col("eventTime").isNull())
-        .withColumn("fields", evaluated_once(json_object(utf8_text(body), _FRAGILE_FIELDS)))
+        .withColumn("sent", evaluated_once(json_object(utf8_text(body), _FRAGILE_FIELDS)))
         .select(*messages.columns, reason.alias("reason"), _body_bytes().alias("bodyBytes"))
         .where(F.col("reason").isNotNull())
     )
@@ -52,16 +55,18 @@ def field_census(messages: DataFrame, declared: StructType = MESSAGE) -> DataFra
 
     If an object has a name twice, its last value counts.
     """
-    objects = messages.select("enqueuedTime", evaluated_once(json_object(utf8_text("body"), ANY_OBJECT)).alias("fields"))
-    names = F.map_keys("fields")
-    last_entries = F.filter(
-        F.reverse(F.map_entries("fields")), lambda entry, index: F.array_position(F.reverse(names), entry["key"]) == index + 1
-    )
-    entries = F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_entries("fields")).otherwise(last_entries)
+    backwards = evaluated_once(F.reverse(json_field_types(utf8_text("body"))))
     return (
-        objects.select("enqueuedTime", F.inline(entries))
-        .groupBy(F.col("key").alias("fieldName"), json_type(F.col("value")).alias("valueType"))
-        .agg(F.count("*").alias("messageCount"), F.min("enqueuedTime").alias("firstSeen"), F.max("enqueuedTime").alias("lastSeen"))
+        messages.select("enqueuedTime", backwards.alias("fields"))
+        .select("enqueuedTime", F.col("fields.name").alias("names"), F.col("fields.type").alias("types"))
+        .select("*", F.posexplode("names").alias("index", "fieldName"))
+        .where(F.array_position("names", F.col("fieldName")) == F.col("index") + 1)
+        .groupBy("fieldName", F.get("types", "index").alias("valueType"))
+        .agg(
+            F.count("*").alias("messageCount"),
+            F.min("enqueuedTime").alias("firstSeen"),
+            F.max("enqueuedTime").alias("lastSeen"),
+        )
         .withColumn("isDeclared", F.col("fieldName").isin(declared.names))
     )
 
@@ -72,7 +77,8 @@ def arrival_delays(messages: DataFrame, late_after: timedelta = LATENESS) -> Dat
     delays = (
         to_bronze(messages, keep=["enqueuedTime"], fields=[])
         .where(F.col("eventTime").isNotNull())
-        .select(span_start("enqueuedTime", HOUR).alias("hourStart"), micros_between("eventTime", "enqueuedTime").alias("delay"))
+        .withColumn("hourStart", span_start("enqueuedTime", HOUR))
+        .withColumn("delay", micros_between("eventTime", "enqueuedTime"))
     )
     return (
         rank_tally(tally(delays, ["hourStart"], "delay"), ["hourStart"], "delay")
@@ -98,7 +104,8 @@ def watermark_losses(
 
     `lateRows` is what deduplication would drop, `closedWindowRows` what windowing would drop.
     """
-    arrivals = reusable(valid_messages(messages, ARRIVAL_ORDER, validation=validation).select(*ARRIVAL_ORDER, "eventTime"))
+    valid = valid_messages(messages, keep=ARRIVAL_ORDER, validation=validation)
+    arrivals = reusable(valid.select(*ARRIVAL_ORDER, "eventTime"))
     lags = running(arrivals, [], ARRIVAL_ORDER, newest=max_before(F.col("eventTime"))).select(
         micros_between("eventTime", "newest").alias("rowLag"),
         micros_between(shifted(span_start("eventTime", window), window), "newest").alias("windowLag"),

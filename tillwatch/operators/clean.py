@@ -73,16 +73,20 @@ def with_watermark(rows: DataFrame, delay: timedelta | None = LATENESS, time: st
     return rows.withWatermark(time, interval_text(delay))
 
 
-def deduplicate(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY, bounded: bool = False) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY, bounded: bool = False, thin: bool = True
+) -> DataFrame:
     """Keep one whole row per key; which one is not defined.
 
     A stream also drops rows behind its watermark. It remembers keys for ever, unless `bounded`
     lets it forget those that the watermark has passed, so that a much later copy gets through.
+    A stream's copies are thinned out before the shuffle; turn `thin` off for one known to be small.
     """
     if not rows.isStreaming:
         return rows.dropDuplicates(list(keys))
-    thinned = thin_copies(rows, keys, "eventTime")
-    return thinned.dropDuplicatesWithinWatermark(list(keys)) if bounded else thinned.dropDuplicates(list(keys))
+    if thin:
+        rows = thin_copies(rows, keys, "eventTime")
+    return rows.dropDuplicatesWithinWatermark(list(keys)) if bounded else rows.dropDuplicates(list(keys))
 
 
 def first_copies(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = PAYMENT_KEY) -> DataFrame:
@@ -100,6 +104,7 @@ def to_silver(
     validation: Validation = VALIDATION,
     delay: timedelta | None = LATENESS,
     bounded: bool = False,
+    thin: bool = True,
 ) -> DataFrame:
     """One valid row per payment. Validation comes first, so a damaged copy never hides a good one."""
-    return deduplicate(with_watermark(validate(bronze, validation), delay), bounded=bounded)
+    return deduplicate(with_watermark(validate(bronze, validation), delay), bounded=bounded, thin=thin)

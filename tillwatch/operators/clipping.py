@@ -25,7 +25,9 @@ from tillwatch.sources.scratch import materialize
 PAGE_SIZE = 100_000
 
 
-def sigma_clipped_baselines(silver: DataFrame, factor: float = RULES.sigma_factor, page_size: int = PAGE_SIZE) -> DataFrame:
+def sigma_clipped_baselines(
+    silver: DataFrame, factor: float = RULES.sigma_factor, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Per user: statistics of the amounts that survive clipping, and how many went in how many passes."""
     if factor < 1:
         raise ValueError(f"clipping needs a factor of at least 1, got {factor}")

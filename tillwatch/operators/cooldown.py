@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, TimestampType
 
 from tillwatch.functions.times import micros, micros_between
+from tillwatch.operators.skew import sort_prefix
 from tillwatch.schemas import record
 
 PAUSE = timedelta(minutes=30)
@@ -22,24 +23,22 @@ def apply_cooldown(alerts: DataFrame, earlier: DataFrame, pause: timedelta = PAU
     Muted alerts do not extend a pause. A user has at most one alert per window, so even the
     busiest has no more than 288 per day, however many payments there are.
     """
-    start, is_earlier = F.col("windowStart"), F.col("isEarlier")
-    new = alerts.select(*NOTIFICATION.names, "maxAmount", F.lit(False).alias("isEarlier"))
-    both = new.unionByName(earlier.withColumn("isEarlier", F.lit(True)), allowMissingColumns=True)
+    start, kind = F.col("windowStart"), F.col("kind")
+    new = alerts.select(*NOTIFICATION.names, "maxAmount", F.lit("alert").alias("kind"))
+    entries = new.unionByName(earlier.withColumn("kind", F.lit("earlier")), allowMissingColumns=True)
 
-    def consider(chosen: Column, alert: Column) -> Column:
-        is_muted = micros_between(F.try_element_at(chosen, F.lit(-1)), alert["windowStart"]) < micros(pause)
-        return F.when(is_muted, chosen).otherwise(F.array_append(chosen, alert["windowStart"]))
+    def as_mark(time: Column) -> Column:
+        return F.struct(time.alias("windowStart"), F.lit(None).alias("maxAmount"), F.lit("mark").alias("kind"))
 
-    chosen = F.aggregate("alerts", F.array().cast("array<timestamp_ltz>"), consider)
-    marks = F.transform(chosen, lambda time: F.struct(time.alias("windowStart"), F.lit(None).alias("maxAmount"), F.lit(None).alias("isEarlier")))
-    so_far = Window.partitionBy("userId").orderBy(start)
+    latest_mark = F.max(F.when(kind == "mark", start)).over(Window.partitionBy("prefix", "userId").orderBy(start))
     return (
-        both.repartition("userId")
-        .groupBy("userId")
-        .agg(F.sort_array(F.collect_list(F.struct(start, "maxAmount", is_earlier))).alias("alerts"))
-        .select("userId", F.inline(F.concat("alerts", marks)))
-        .withColumn("notifiedStart", F.max(F.when(is_earlier.isNull(), start)).over(so_far))
-        .where(~is_earlier)
+        entries.repartition("userId")
+        .groupBy(sort_prefix(["userId"]).alias("prefix"), "userId")
+        .agg(F.collect_list(F.struct(start, "maxAmount", kind)).alias("entries"))
+        .withColumn("marks", F.transform(_spaced_out(F.sort_array("entries.windowStart"), pause), as_mark))
+        .select("prefix", "userId", F.inline(F.concat("entries", "marks")))
+        .withColumn("notifiedStart", latest_mark)
+        .where(kind == "alert")
         .withColumn("notified", start == F.col("notifiedStart"))
         .select(VERDICT.names)
     )
@@ -49,3 +48,13 @@ def running_pauses(notifications: DataFrame, pause: timedelta = PAUSE) -> DataFr
     """The notifications that could still mute an alert which comes after the latest of them."""
     latest = notifications.agg(F.max("windowStart")).scalar()
     return notifications.where(micros_between("windowStart", latest) < micros(pause))
+
+
+def _spaced_out(ascending: Column, pause: timedelta) -> Column:
+    """The first of the instants, and each that is at least `pause` after the last one chosen."""
+
+    def consider(chosen: Column, instant: Column) -> Column:
+        too_soon = micros_between(F.try_element_at(chosen, F.lit(-1)), instant) < micros(pause)
+        return F.when(too_soon, chosen).otherwise(F.array_append(chosen, instant))
+
+    return F.aggregate(ascending, F.array().cast("array<timestamp_ltz>"), consider)

@@ -5,7 +5,7 @@ watermark has passed the window's end. All groupings are aggregated before they
 so a very busy user costs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import amount_profile, sigma_rule, threshold_rule
 from tillwatch.functions.times import MINUTE, interval_text
-from tillwatch.operators.clean import with_watermark
+from tillwatch.operators.clean import require_fields, with_watermark
 from tillwatch.settings import LATENESS, RULES, WINDOW, Rules
 
 SESSION_GAP = timedelta(minutes=10)
@@ -82,15 +82,12 @@ def sliding_alerts(silver: DataFrame, rules: Rules = RULES, slide: timedelta = M
     return keep_anomalies(flag_anomalies(profiles, rules)).drop("isAnomaly")
 
 
-def by_entity(payments: DataFrame, entities: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of `entityType`, `entityId` and the `keep` columns per payment and non-null party."""
-    ids = [F.col(column).alias(entity) for entity, column in entities.items()]
-    return payments.unpivot(list(keep), ids, "entityType", "entityId").where(F.col("entityId").isNotNull())
-
-
-def entity_alerts(silver: DataFrame, entities: Sequence[str] = ("merchant", "device"), rules: Rules = RULES) -> DataFrame:
+def entity_alerts(
+    silver: DataFrame, entities: Sequence[str] = ("merchant", "device"), rules: Rules = RULES
+) -> DataFrame:
     """Alerts per merchant or device, which catch anomalies that are spread over several users."""
-    parties = by_entity(silver, {entity: ENTITY_COLUMNS[entity] for entity in entities}, ["eventTime", "amount"])
+    ids = [F.col(ENTITY_COLUMNS[entity]).alias(entity) for entity in entities]
+    parties = require_fields(silver.unpivot(["eventTime", "amount"], ids, "entityType", "entityId"), ["entityId"])
     profiles = aggregate_windows(parties, rules.window, ["entityType", "entityId"], *amount_profile())
     alerts = keep_anomalies(flag_anomalies(profiles, rules))
     return alerts.select("entityType", "entityId", "windowStart", "avgAmount", "stdAmount", "maxAmount", "txCount")
@@ -108,7 +105,8 @@ def activity_trend(silver: DataFrame, rules: Rules = RULES, delay: timedelta | N
             F.count_if("isAnomaly").alias("anomalyCount"),
         )
     )
-    return flatten_window(totals).drop("windowEnd").withColumn("alertRate", F.col("anomalyCount") / F.col("activeUsers"))
+    rate = F.col("anomalyCount") / F.col("activeUsers")
+    return flatten_window(totals).drop("windowEnd").withColumn("alertRate", rate)
 
 
 def payment_sessions(

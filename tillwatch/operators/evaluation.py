@@ -1,7 +1,6 @@
 """Looking behind the alerts: the payments that raised them, and how well the rules match the labels."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from tillwatch.operators.detect import aggregate_windows, flag_anomalies, keep_a
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.skew import reusable
 from tillwatch.settings import RULES, Rules
+from tillwatch.sources.literals import listed
 
 
 def alert_transactions(silver: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -39,22 +39,29 @@ def alert_transactions(silver: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def segment_alert_rates(silver: DataFrame, rules: Rules = RULES) -> DataFrame:
     """By country and channel, with subtotals, the share of payments that are the peak of an alert."""
-    grain = F.get(F.lit(["both", "country", "channel", "all"]), F.grouping_id().cast("int"))
-    segments = (
+    country, channel, no_value = F.nullif(clean_country(), F.lit("")), F.nullif(clean_channel(), F.lit("")), F.lit(None)
+    grains = {
+        "both": (country, channel),
+        "country": (country, no_value),
+        "channel": (no_value, channel),
+        "all": (no_value, no_value),
+    }
+    cells = [cell for grain, keys in grains.items() for cell in (F.lit(grain), *keys)]
+    return (
         _join_alerts(silver, rules, "left")
         .groupBy("country", "channel")
         .agg(
-            F.count("*").alias("txCount"),
-            F.sum("amount").alias("totalAmount"),
-            F.count_if(F.col("amount") == F.col("maxAmount")).alias("triggerCount"),
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("total"),
+            F.count_if(F.col("amount") == F.col("maxAmount")).alias("peaks"),
         )
-        .withColumns({"country": F.nullif(clean_country(), F.lit("")), "channel": F.nullif(clean_channel(), F.lit(""))})
-    )
-    totals = ["txCount", "totalAmount", "triggerCount"]
-    return (
-        segments.cube("country", "channel")
-        .agg(grain.alias("grain"), *[F.sum(name).alias(name) for name in totals])
-        .select("grain", "country", "channel", *totals, (F.col("triggerCount") / F.col("txCount")).alias("triggerRate"))
+        .select(F.stack(F.lit(len(grains)), *cells).alias("grain", "country", "channel"), "payments", "total", "peaks")
+        .unionByName(listed(silver.sparkSession, "grain", ["all"]), allowMissingColumns=True)
+        .groupBy("grain", "country", "channel")
+        .agg(
+            _sum("payments").alias("txCount"), F.sum("total").alias("totalAmount"), _sum("peaks").alias("triggerCount")
+        )
+        .withColumn("triggerRate", F.try_divide("triggerCount", "txCount"))
     )
 
 
@@ -101,32 +108,36 @@ def parameter_sweep(
         .groupBy(F.col("minutes").cast("int").alias("windowMinutes"), "windowStart", "userId")
         .agg(*_labelled_profile())
         .groupBy("windowMinutes", _highest(factors).alias("brokenFactor"), _highest(limits).alias("brokenLimit"))
-        .agg(F.count("*").alias("windows"), F.count_if(F.col("anomalies") > 0).alias("positives"), F.sum("anomalies").alias("anomalies"))
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_if(F.col("anomalies") > 0).alias("positives"),
+            F.sum("anomalies").alias("anomalies"),
+        )
     )
-    every_length = silver.sparkSession.range(1).select(F.explode(F.lit(list(window_minutes))).alias("windowMinutes"))
-    grid = [F.struct(F.lit(factor).alias("sigmaFactor"), F.lit(limit).alias("amountLimit")) for factor, limit in product(sigma_factors, amount_limits)]
-    alerts = ((F.col("brokenFactor") >= F.col("sigmaFactor")) | (F.col("brokenLimit") >= F.col("amountLimit"))).eqNullSafe(True)
+    breaks_a_rule = (F.col("brokenFactor") >= F.col("sigmaFactor")) | (F.col("brokenLimit") >= F.col("amountLimit"))
+    alerts = breaks_a_rule.eqNullSafe(True)
     return (
-        classes.unionByName(every_length, allowMissingColumns=True)
-        .select("*", F.inline(F.array(grid)))
+        classes.unionByName(listed(silver.sparkSession, "windowMinutes", window_minutes), allowMissingColumns=True)
+        .withColumn("sigmaFactor", F.explode(F.lit(list(sigma_factors))))
+        .withColumn("amountLimit", F.explode(F.lit(list(amount_limits))))
         .groupBy("windowMinutes", "sigmaFactor", "amountLimit")
         .agg(
-            _sum_if(F.lit(True), "windows").alias("windowCount"),
-            _sum_if(alerts, "windows").alias("alertCount"),
-            _sum_if(alerts, "positives").alias("trueAlerts"),
-            _sum_if(alerts, "anomalies").alias("caughtPayments"),
-            _sum_if(~alerts, "anomalies").alias("missedPayments"),
+            _sum("windows").alias("windowCount"),
+            _sum("windows", alerts).alias("alertCount"),
+            _sum("positives", alerts).alias("trueAlerts"),
+            _sum("anomalies", alerts).alias("caughtPayments"),
+            _sum("anomalies", ~alerts).alias("missedPayments"),
         )
     )
 
 
 def _join_alerts(silver: DataFrame, rules: Rules, how: str) -> DataFrame:
     """Payments with the `txCount`, `totalAmount` and `maxAmount` of their window, if it alerts."""
-    profiles = aggregate_windows(silver, rules.window, ["userId"], *amount_profile(), F.sum("amount").alias("totalAmount"))
-    keys = ["windowStart", "userId"]
-    alerts = reusable(keep_anomalies(flag_anomalies(profiles, rules)).select(*keys, "txCount", "totalAmount", "maxAmount"))
+    keys, total = ["windowStart", "userId"], F.sum("amount").alias("totalAmount")
+    profiles = aggregate_windows(silver, rules.window, ["userId"], *amount_profile(), total)
+    alerts = keep_anomalies(flag_anomalies(profiles, rules)).select(*keys, "txCount", "totalAmount", "maxAmount")
     payments = silver.withColumn("windowStart", span_start("eventTime", rules.window))
-    return lookup_join(payments, alerts, keys, ["transactionId"], how)
+    return lookup_join(payments, reusable(alerts), keys, ["transactionId"], how)
 
 
 def _labelled_profile() -> list[Column]:
@@ -137,5 +148,5 @@ def _highest(values: Sequence[Column]) -> Column:
     return F.greatest(*values, F.lit(None))
 
 
-def _sum_if(condition: Column, column: str) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+def _sum(column: str, where: Column | None = None) -> Column:
+    return F.coalesce(F.sum(column if where is None else F.when(where, F.col(column))), F.lit(0))

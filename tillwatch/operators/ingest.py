@@ -27,12 +27,12 @@ def with_event_time(rows: DataFrame, source: str = "timestamp") -> DataFrame:
     return rows.withColumn("eventTime", evaluated_once(iso_instant(F.col(source))))
 
 
-def to_bronze(messages: DataFrame, keep: Sequence[str] = (), fields: Collection[str] = tuple(MESSAGE.names)) -> DataFrame:
+def to_bronze(messages: DataFrame, keep: Sequence[str] = (), fields: Collection[str] | None = None) -> DataFrame:
     """One Bronze row per message, followed by the envelope columns named in `keep`.
 
     A job that needs only some `fields` saves decoding the others. The time is always read.
     """
-    schema = fields_of(MESSAGE, [*fields, "timestamp"])
+    schema = MESSAGE if fields is None else fields_of(MESSAGE, [*fields, "timestamp"])
     parsed = with_event_time(parse_messages(decode_body(messages, keep=keep), schema))
     return parsed.select(*schema.names, "eventTime", *keep)
 

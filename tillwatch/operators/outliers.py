@@ -66,7 +66,9 @@ def history_outliers(
     )
 
 
-def robust_outliers(silver: DataFrame, key: str = "merchantId", cutoff: float = ROBUST_CUTOFF, min_payments: int = MIN_HISTORY) -> DataFrame:
+def robust_outliers(
+    silver: DataFrame, key: str = "merchantId", cutoff: float = ROBUST_CUTOFF, min_payments: int = MIN_HISTORY
+) -> DataFrame:
     """Payments far above their key's median, measured in median absolute deviations.
 
     Unlike mean and deviation, the two medians are not pulled up by other outliers. Both are exact.

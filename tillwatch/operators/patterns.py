@@ -30,7 +30,8 @@ def velocity_bursts(silver: DataFrame, span: timedelta = MINUTE, min_payments: i
     return (
         trailing_sums(payments, "userId", "eventTime", span, Moments.of(F.col("amount")).named(), include_now=True)
         .where(recent.payments >= min_payments)
-        .select("transactionId", "userId", "eventTime", recent.payments.alias("recentCount"), recent.total.alias("recentAmount"))
+        .select(*payments.columns, recent.payments.alias("recentCount"), recent.total.alias("recentAmount"))
+        .drop("amount")
     )
 
 
@@ -57,8 +58,9 @@ def country_switches(silver: DataFrame, within: timedelta = TRAVEL_TIME) -> Data
         .select("transactionId", "userId", "eventTime", clean_country().alias("country"))
         .where(is_filled("country"))
     )
+    visit = F.struct("transactionId", "country", "eventTime")
     return (
-        running(in_person, ["userId"], PAYMENT_ORDER, before=previous(F.struct("transactionId", "country", "eventTime")))
+        running(in_person, ["userId"], PAYMENT_ORDER, before=previous(visit))
         .select(
             *in_person.columns,
             F.col("before.transactionId").alias("previousId"),

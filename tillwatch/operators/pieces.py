@@ -39,7 +39,8 @@ class Cuts:
         ranked = _count_passed(rows, name, F.when(self.is_hot, position.cast("double")), borders)
         code = F.shiftright(key_hash(self.keys), 32) * ranks + F.col(name)
         cut_codes = {(key >> 32) * ranks + bisect_right(borders, border) for key, border in self.places}
-        return _count_passed(ranked, name, code, cut_codes).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0)))
+        piece = F.coalesce(F.col(name).cast("int"), F.lit(0))
+        return _count_passed(ranked, name, code, cut_codes).withColumn(name, piece)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts | None:
@@ -48,7 +49,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts |
     if sample is None:
         return None
     spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
-    candidates = [(key, border) for key, border in sample.agg(spaced).first()[0] if border is not None and isfinite(border)]
+    (spaced_places,) = sample.agg(spaced).first()
+    candidates = [(key, border) for key, border in spaced_places if border is not None and isfinite(border)]
     cuts_of_key = Counter(key for key, _ in candidates)
     places = [(key, border) for key, border in candidates if cuts_of_key[key] > 1]
     return Cuts(keys, places) if places else None

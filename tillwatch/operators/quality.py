@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,6 +13,7 @@ from tillwatch.functions.times import micros, micros_between, utc_date
 from tillwatch.functions.validity import rejection_reason
 from tillwatch.operators.clean import normalize_currency, require_fields, validate
 from tillwatch.settings import LATENESS, RULES, VALIDATION, Validation
+from tillwatch.sources.literals import listed
 
 # Borders of the amount bands whose weekly shares are compared.
 DRIFT_CUTS = (5, 10, 20, 50, 100, 250, 800, 2000)
@@ -53,7 +54,9 @@ def validation_funnel(bronze: DataFrame, validation: Validation = VALIDATION) ->
     )
 
 
-def duplicate_conflicts(bronze: DataFrame, validation: Validation = VALIDATION, delay: timedelta = LATENESS) -> DataFrame:
+def duplicate_conflicts(
+    bronze: DataFrame, validation: Validation = VALIDATION, delay: timedelta = LATENESS
+) -> DataFrame:
     """Payment ids with several valid rows: how many versions they come in, and how far apart.
 
     `farApart` marks copies that a deduplication bounded by `delay` might let through.
@@ -92,12 +95,14 @@ def unscreened_payments(
     return (
         payments.join(screened, "transactionId", "left_anti")
         .groupBy("userId", "currency")
-        .agg(F.count("*").alias("paymentCount"), F.max("amount").alias("maxAmount"), F.max("eventTime").alias("lastTime"))
+        .agg(
+            F.count("*").alias("paymentCount"), F.max("amount").alias("maxAmount"), F.max("eventTime").alias("lastTime")
+        )
     )
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: nulls, exact distinct values and the top value's count; for text also that value and the longest length.
+    """Per column: nulls, exact distinct values and the top count; for text also the top value and longest length.
 
     All columns are counted in one pass. Each value goes into the slot for its type, so that no
     number or time has to be turned into text.
@@ -113,10 +118,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .groupBy("columnName", "filled", *slot_names)
         .agg(F.count("*").alias("copies"))
     )
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("columnName"))
     text, copies, filled = F.col(slot_names[0]), F.col("copies"), F.col("filled")
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        counts.unionByName(listed(rows.sparkSession, "columnName", rows.columns), allowMissingColumns=True)
         .groupBy("columnName")
         .agg(
             F.sum(F.when(~filled, copies).otherwise(0)).alias("nullCount"),
@@ -155,20 +159,17 @@ def amount_drift(silver: DataFrame, cuts: Sequence[float] = DRIFT_CUTS) -> DataF
     Every band gets half a payment extra, so that an empty band has a finite share.
     """
     bands = range(len(cuts) + 1)
+    shares = [(F.count_if(F.col("band") == band) + 0.5) / (F.count("*") + len(bands) / 2) for band in bands]
     weeks = (
         silver.withColumn("band", amount_band(cuts))
         .groupBy("channel", F.trunc(utc_date("eventTime"), "week").alias("weekStart"))
-        .agg(F.count("*").alias("txCount"), F.array([F.count_if(F.col("band") == band) for band in bands]).alias("counts"))
-        .withColumn("shares", F.transform("counts", lambda count: (count + 0.5) / (F.col("txCount") + len(bands) / 2)))
+        .agg(F.count("*").alias("txCount"), F.array(shares).alias("shares"))
     )
     before = F.lag(F.struct("weekStart", "txCount", "shares")).over(Window.partitionBy("channel").orderBy("weekStart"))
     terms = F.zip_with("shares", "before.shares", lambda now, then: (now - then) * F.log(now / then))
+    drift = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return (
         weeks.withColumn("before", before)
         .where(F.date_diff("weekStart", "before.weekStart") == 7)
-        .select("channel", "weekStart", "txCount", F.col("before.txCount").alias("previousCount"), _total(terms).alias("drift"))
+        .select("channel", "weekStart", "txCount", F.col("before.txCount").alias("previousCount"), drift.alias("drift"))
     )
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import micros
 from tillwatch.operators.joins import join_on_keys
-from tillwatch.operators.pieces import find_cuts
+from tillwatch.operators.pieces import Cuts, find_cuts
 from tillwatch.operators.skew import sort_prefix
 
 
 @dataclass(frozen=True)
 class Measure:
-    """How one running value is computed in pieces."""
+    """How one running value is computed in pieces.
+
+    `within_piece` is the value over a window of one piece's rows. `summarise_piece` aggregates a
+    piece, given the rows' place in the order. `from_other_pieces` turns the summaries of a key's
+    pieces into what each piece must take in, and `combine` joins that to a row's own value.
+    """
 
     within_piece: Callable[[WindowSpec], Column]
     summarise_piece: Callable[[Column], Column]
@@ -28,6 +33,9 @@ class Measure:
     combine: Callable[[Column, Column], Column]
 
 
+Measures = Mapping[str, Measure]
+
+
 def sum_before(value: Column) -> Measure:
     """Sum over the key's earlier rows; 0 for the first."""
     return _running_sum(value, _before)
@@ -80,7 +88,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     if cuts is None:
         return _within_groups(rows, keys, order, measures)
     pieces = cuts.numbered(rows, "_piece", position)
-    return _across_pieces(pieces, pieces.where(cuts.is_hot), keys, order, measures)
+    return _across_pieces(pieces, cuts, order, measures)
 
 
 def trailing_sums(
@@ -110,39 +118,51 @@ def trailing_sums(
     timed = rows.withColumn("_at", F.unix_micros(time))
     cuts = find_cuts(timed, [key], F.col("_at"))
     if cuts is None:
-        summed = _within_groups(timed.withColumns({"_enters": F.lit(True), "_leaves": F.lit(True)}), [key], ["_at"], measures)
+        whole = timed.withColumns({"_enters": F.lit(True), "_leaves": F.lit(True)})
+        summed = _within_groups(whole, [key], ["_at"], measures)
     else:
-        entry, departure, piece = F.col("_entry"), F.col("_departure"), F.col("_piece")
-        pieces = (
-            timed.transform(cuts.numbered, "_entry", F.col("_at"))
-            .transform(cuts.numbered, "_departure", F.col("_at") + micros(span))
-            .withColumn("_piece", F.explode(F.when(entry == departure, F.array(entry)).otherwise(F.array(entry, departure))))
-            .withColumns({"_enters": piece == entry, "_leaves": piece == departure})
-        )
-        summed = _across_pieces(pieces, pieces.where(cuts.is_hot), [key], ["_at"], measures)
+        summed = _across_pieces(_entering_and_leaving(timed, cuts, span), cuts, ["_at"], measures)
     return summed.where(enters).select(*rows.columns, *values)
 
 
-def _within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _entering_and_leaving(timed: DataFrame, cuts: Cuts, span: timedelta) -> DataFrame:
+    """Each row in the piece where it enters the span and, if that is another, in the piece where it leaves."""
+    entry, departure, piece = F.col("_entry"), F.col("_departure"), F.col("_piece")
+    visited = F.when(entry == departure, F.array(entry)).otherwise(F.array(entry, departure))
+    return (
+        timed.transform(cuts.numbered, "_entry", F.col("_at"))
+        .transform(cuts.numbered, "_departure", F.col("_at") + micros(span))
+        .withColumn("_piece", F.explode(visited))
+        .withColumns({"_enters": piece == entry, "_leaves": piece == departure})
+    )
+
+
+def _within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
+    """Shuffling by the group itself, not its prefix, lets a later grouping by the same keys reuse the shuffle."""
     window = Window.partitionBy("_prefix", *group).orderBy(*order)
-    values = {name: measure.within_piece(window) for name, measure in measures.items()}
-    return rows.repartition(*group or [F.lit(True)]).withColumn("_prefix", sort_prefix(group)).withColumns(values).drop("_prefix")
+    return (
+        (rows.repartition(*group) if group else rows)
+        .withColumn("_prefix", sort_prefix(group))
+        .withColumns({name: measure.within_piece(window) for name, measure in measures.items()})
+        .drop("_prefix")
+    )
 
 
-def _across_pieces(
-    pieces: DataFrame, hot: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
+def _across_pieces(pieces: DataFrame, cuts: Cuts, order: Sequence[str], measures: Measures) -> DataFrame:
     """There are at most two summaries per cut, and the number of cuts is capped, so they are broadcast."""
-    group = ["_piece", *keys]
+    group = ["_piece", *cuts.keys]
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = hot.groupBy(*group).agg(*[measure.summarise_piece(place).alias(name) for name, measure in measures.items()])
-    window = Window.partitionBy(*keys).orderBy("_piece")
-    carried = summaries.select(
-        *group, *[measure.from_other_pieces(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items()]
-    )
-    joined = join_on_keys(_within_groups(pieces, group, order, measures), F.broadcast(carried), group, "left")
-    combined = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-    return joined.withColumns(combined).drop("_piece", *[f"_carried_{name}" for name in measures])
+    over_pieces = Window.partitionBy(*cuts.keys).orderBy("_piece")
+    summaries, carried, combined = [], {}, {}
+    for name, measure in measures.items():
+        carry = f"_carried_{name}"
+        summaries.append(measure.summarise_piece(place).alias(carry))
+        carried[carry] = measure.from_other_pieces(F.col(carry), over_pieces)
+        combined[name] = measure.combine(F.col(name), F.col(carry))
+
+    carries = pieces.where(cuts.is_hot).groupBy(*group).agg(*summaries).withColumns(carried)
+    local = _within_groups(pieces, group, order, measures)
+    return join_on_keys(local, F.broadcast(carries), group, "left").withColumns(combined).drop("_piece", *carried)
 
 
 def _running_sum(value: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Measure:

@@ -16,6 +16,9 @@ from tillwatch.session import shuffle_width
 # 2^14 registers give HyperLogLog a standard error of 0.8% in about 8 kB.
 HLL_PRECISION = 14
 
+# A frequent-items summary that tracks 6 / e ids overcounts by less than e / 2 of all rows.
+_TRACKED_IDS_PER_INVERSE_ERROR = 6
+
 # A block of the id filter has four 64-bit words and takes 16 ids, each setting two bits per word.
 # That is 2.5 bytes per id with the block's number, and about 0.15% false positives.
 _WORDS = tuple(f"word{index}" for index in range(4))
@@ -55,7 +58,9 @@ def rolling_users(sketches: DataFrame, day_counts: Sequence[int] = (7, 30)) -> D
     )
 
 
-def amount_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.0005) -> DataFrame:
+def amount_quantiles(
+    silver: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.0005
+) -> DataFrame:
     """Per country and channel, amounts whose rank is within `rank_error` of each percentile's."""
     estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return silver.groupBy("country", "channel").agg(
@@ -68,30 +73,27 @@ def amount_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 95, 99),
 def heavy_hitters(silver: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
     """Every user, merchant and device with at least `share` of all payments, from fixed-size summaries.
 
-    Counts are too high by at most `error` of all payments, so ids just under `share` may appear.
+    Counts are off by at most `error` of all payments, and ids up to that much under `share` may appear.
     The tasks' summaries are merged in two steps, so that no single task has to read them all.
     """
     if not 0 < error < share:
         raise ValueError(f"error must lie between 0 and share, got {error} and {share}")
-    reported = math.ceil(1 / (share - error))
-    tracked = F.lit(max(reported, math.ceil(3.5 / error)))
-    lane = F.spark_partition_id() % shuffle_width(silver.sparkSession)
-    lanes = (
-        silver.withColumn("lane", lane)
-        .groupBy("lane")
-        .agg(
-            F.count("*").alias("payments"),
-            *[F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(entity) for entity, column in ENTITY_COLUMNS.items()],
-        )
-    )
-    merged = lanes.agg(
-        F.sum("payments").alias("payments"),
-        *[F.call_function("approx_top_k_combine", F.col(entity), tracked).alias(entity) for entity in ENTITY_COLUMNS],
-    )
+    most = math.ceil(1 / (share - error))
+    tracked = F.lit(max(most, math.ceil(_TRACKED_IDS_PER_INVERSE_ERROR / error)))
+    summaries = [
+        F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(entity)
+        for entity, column in ENTITY_COLUMNS.items()
+    ]
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), tracked)
     return (
-        merged.unpivot("payments", list(ENTITY_COLUMNS), "entityType", "summary")
-        .select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(reported))))
-        .where(F.col("item").isNotNull() & (F.col("count") >= (share - error / 100) * F.col("payments")))
+        silver.withColumn("lane", F.spark_partition_id() % shuffle_width(silver.sparkSession))
+        .groupBy("lane")
+        .agg(F.count("*").alias("payments"), *summaries)
+        .unpivot("payments", list(ENTITY_COLUMNS), "entityType", "summary")
+        .groupBy("entityType")
+        .agg(F.sum("payments").alias("payments"), merged.alias("summary"))
+        .select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(most))))
+        .where(F.col("item").isNotNull() & (F.col("count") >= (share - error / 2) * F.col("payments")))
         .select("entityType", F.col("item").alias("entityId"), F.col("count").alias("approxCount"))
     )
 
@@ -112,7 +114,8 @@ def screen_ids(ids: DataFrame, id_filter: DataFrame, column: str = "transactionI
     any_block = id_filter.select("blockCount").first()
     block = F.pmod(F.xxhash64(column), F.lit(any_block["blockCount"] if any_block else 1))
     all_set = reduce(and_, (F.col(word).bitwiseAND(bits) == bits for word, bits in _filter_bits(column).items()))
-    return ids.join(id_filter, F.col("block") == block, "left").select(*ids.columns, all_set.eqNullSafe(True).alias("maybeSeen"))
+    probed = ids.join(id_filter, F.col("block") == block, "left")
+    return probed.select(*ids.columns, all_set.eqNullSafe(True).alias("maybeSeen"))
 
 
 def _distinct_sketch(column: str) -> Column:

@@ -79,11 +79,10 @@ class Layers:
                 return start_silver_by_arrival(bronze, lake, self.validation, self.delay, trigger)
             return start_silver(bronze, lake, self.validation, self.delay, self.copies is Copies.BOUNDED, trigger)
 
-        return {
-            "bronze": lambda: start_bronze(messages, lake, position, trigger),
-            "silver": silver,
-            "alerts": lambda: start_alerts(read_table_stream(spark, lake.silver), lake, self.rules, self.delay, trigger),
-        }
+        def alerts() -> StreamingQuery:
+            return start_alerts(read_table_stream(spark, lake.silver), lake, self.rules, self.delay, trigger)
+
+        return {"bronze": lambda: start_bronze(messages, lake, position, trigger), "silver": silver, "alerts": alerts}
 
 
 def run_pipeline(messages: DataFrame, layers: Layers) -> dict[str, StreamingQuery]:

@@ -71,7 +71,8 @@ def compact_by_date(silver: DataFrame, lake: Lake, dates: Sequence[date] | None
     replace_partitions(source, lake.silver_by_date)
 
     expected = dict(source.groupBy("eventDate").count().collect())
-    written = read_table_or_empty(silver.sparkSession, lake.silver_by_date).where(F.col("eventDate").isin(list(expected)))
+    stored = read_table_or_empty(silver.sparkSession, lake.silver_by_date)
+    written = stored.where(F.col("eventDate").isin(list(expected)))
     account = materialize(
         written.groupBy("eventDate").agg(
             F.count("*").alias("txCount"),

@@ -26,14 +26,11 @@ def refresh_dashboard(alerts: DataFrame, lake: Lake) -> dict[str, DataFrame]:
 
 def dashboard_account(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset, its rows and the alerts that it accounts for, which must be the same for all."""
-    accounts = [
-        rows.agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("rowCount"),
-            (F.coalesce(F.sum("anomalyCount"), F.lit(0)) if "anomalyCount" in rows.columns else F.count("*")).alias("alertCount"),
-        )
-        for name, rows in datasets.items()
-    ]
+    accounts = []
+    for name, rows in datasets.items():
+        alerts = F.coalesce(F.sum("anomalyCount"), F.lit(0)) if "anomalyCount" in rows.columns else F.count("*")
+        figures = [F.count("*").alias("rowCount"), alerts.alias("alertCount")]
+        accounts.append(rows.agg(F.lit(name).alias("dataset"), *figures))
     return reduce(DataFrame.unionByName, accounts)
 
 

@@ -21,7 +21,7 @@ class ModelScoring:
 
     @property
     def model_path(self) -> str:
-        """Where the model is kept."""
+        """The folder of the model's versions."""
         return self.lake.table("models", "anomaly_classifier").path
 
     @property
@@ -30,14 +30,14 @@ class ModelScoring:
         return self.lake.table("models", "anomaly_classifier_quality")
 
     def learn(self, silver: DataFrame) -> None:
-        """Train on all labelled payments, and replace the stored model."""
-        classifier.save_classifier(classifier.train_classifier(silver), self.model_path)
+        """Train on all labelled payments, and store the result as the current model."""
+        classifier.save_classifier(silver.sparkSession, classifier.train_classifier(silver), self.model_path)
 
     def backtest(self, silver: DataFrame) -> DataFrame:
         """Train and store the model without the most recent week, and return that week's scores."""
         training, test = classifier.split_by_time(silver)
         model = classifier.train_classifier(training)
-        classifier.save_classifier(model, self.model_path)
+        classifier.save_classifier(silver.sparkSession, model, self.model_path)
         scores = classifier.score_payments(test, model).select(
             "transactionId", "amount", "isInjectedAnomaly", "score", (F.col("score") >= 0.5).alias("predicted")
         )
@@ -49,5 +49,5 @@ class ModelScoring:
         """The stored model's score for every valid message of a table or stream, resends included."""
         position = ["partitionId", "sequenceNumber"]
         payments = valid_messages(messages, position, classifier.INPUTS, self.validation)
-        scored = classifier.score_payments(payments, classifier.load_classifier(self.model_path))
-        return scored.select(*position, "transactionId", "amount", "score")
+        model = classifier.load_classifier(messages.sparkSession, self.model_path)
+        return classifier.score_payments(payments, model).select(*position, "transactionId", "amount", "score")

@@ -14,7 +14,7 @@ def approx_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_alert_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one small summary of alerted users per date, and estimate from those the users of the last 7 and 30 days."""
+    """Estimate the alerted users of the last 7 and 30 days from one small stored summary per date."""
     archive = Archive(spark, data_dir)
     daily = sketches.daily_user_sketches(archive.alerts())
     return sketches.rolling_users(store(daily, archive.temporary_lake().table("gold", "daily_user_sketches")))

@@ -1,6 +1,5 @@
 """What late and repeated messages do to a live stream, and how long it is worth waiting for them."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +17,13 @@ DELIVERY = timedelta(hours=6)
 
 def late_rows_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that a live deduplication accepts when it drops late rows and never forgets an id."""
-
-    def accept(timely: DataFrame) -> DataFrame:
-        return clean.deduplicate(timely.select("transactionId", "deliveryStart", "eventTime", "amount"))
-
-    return _replay_deliveries(spark, data_dir, "accepted_payments", accept)
+    return _deduplicate_deliveries(Archive(spark, data_dir), bounded=False)
 
 
 def bounded_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies of each payment get through a deduplication that forgets ids behind the watermark."""
-
-    def accept(timely: DataFrame) -> DataFrame:
-        return clean.deduplicate(timely.select("transactionId", "deliveryStart", "eventTime"), bounded=True)
-
     return (
-        _replay_deliveries(spark, data_dir, "accepted_copies", accept)
+        _deduplicate_deliveries(Archive(spark, data_dir), bounded=True)
         .groupBy("transactionId")
         .agg(F.min("deliveryStart").alias("firstDelivery"), F.count("*").alias("keptCopies"))
     )
@@ -40,11 +31,11 @@ def bounded_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """User windows as a live stream emits them: an old row counts only while its window is still open."""
-
-    def profile(timely: DataFrame) -> DataFrame:
-        return detect.user_window_profile(timely).drop("stdAmount")
-
-    return _replay_deliveries(spark, data_dir, "closed_windows", profile)
+    archive = Archive(spark, data_dir)
+    replay = _in_deliveries(archive)
+    payments = clean.with_watermark(clean.valid_messages(replay.stream(), fields=["userId"]))
+    windows = detect.user_window_profile(payments).drop("stdAmount")
+    return replay.play_into(windows, archive.temporary_lake().table("gold", "closed_windows"))
 
 
 LATE_ROWS_WINDOWS_STREAM_SQL = f"""
@@ -90,10 +81,14 @@ SELECT delayMinutes,
 FROM (SELECT unnest([1, 5, 10, 30, 60, 360]) AS delayMinutes)"""
 
 
-def _replay_deliveries(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Feed `job` the valid messages under a watermark, delivery by delivery, and return the table it fills."""
-    archive = Archive(spark, data_dir)
-    replay = Replay(archive.messages(), by_span("enqueuedTime", DELIVERY))
-    valid = clean.valid_messages(replay.stream(), keep=["enqueuedTime"], fields=["userId"])
-    timely = clean.with_watermark(valid.withColumn("deliveryStart", span_start("enqueuedTime", DELIVERY)))
-    return replay.play_into(job(timely), archive.temporary_lake().table("silver", name))
+def _in_deliveries(archive: Archive) -> Replay:
+    return Replay(archive.messages().select("enqueuedTime", "body"), by_span("enqueuedTime", DELIVERY))
+
+
+def _deduplicate_deliveries(archive: Archive, bounded: bool) -> DataFrame:
+    replay, lake = _in_deliveries(archive), archive.temporary_lake()
+    payments = clean.valid_messages(replay.stream(), keep=["enqueuedTime"]).select(
+        "transactionId", span_start("enqueuedTime", DELIVERY).alias("deliveryStart"), "eventTime", "amount"
+    )
+    accepted = clean.deduplicate(clean.with_watermark(payments), bounded=bounded, thin=not lake.is_small)
+    return replay.play_into(accepted, lake.table("silver", "accepted_payments"))

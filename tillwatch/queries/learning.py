@@ -44,7 +44,8 @@ candidates AS (
     SELECT channel, amount AS bestLimit, count(positive) OVER higher AS flaggedCount,
         count(*) FILTER (positive) OVER higher AS caught
     FROM (SELECT * FROM labelled UNION ALL SELECT channel, 0, NULL FROM channels)
-    WINDOW higher AS (PARTITION BY channel ORDER BY amount RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP))
+    WINDOW higher AS (
+        PARTITION BY channel ORDER BY amount RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP))
 SELECT c.channel, txCount, positiveCount, bestLimit, flaggedCount,
     2 * caught / (flaggedCount + positiveCount) AS bestQuality,
     2 * fixedCaught / (fixedFlagged + positiveCount) AS fixedQuality

@@ -65,7 +65,7 @@ WHERE a.addedCount > 0 AND (a.alerts OR b.isAnomaly)"""
 
 
 def daily_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily statistics from the older half of the alerts, update them for the newer, and tell what was rewritten."""
+    """Store the older alerts' daily statistics, update them for the newer, and tell which dates were rewritten."""
     archive = Archive(spark, data_dir)
     alerts, lake = archive.alerts(), archive.temporary_lake()
     is_new = in_equal_parts(alerts, "windowStart", 2) == 1

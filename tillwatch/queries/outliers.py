@@ -33,7 +33,8 @@ SELECT transactionId, userId, eventTime, amount, count(*) OVER w AS historyCount
     avg(amount) OVER w + 3 * stddev_samp(amount) OVER w AS limitAmount
 FROM silver WHERE userId IS NOT NULL
 WINDOW w AS (
-    PARTITION BY userId ORDER BY eventTime RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+    PARTITION BY userId ORDER BY eventTime
+    RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 QUALIFY historyCount >= 10 AND amount > limitAmount + 0.000001"""
 
 

@@ -88,7 +88,8 @@ FROM steps GROUP BY ALL"""
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment ids are on the broker, in Bronze and in Silver, and where their amounts disagree."""
     archive = Archive(spark, data_dir)
-    parsed = ingest.parse_messages(ingest.decode_body(archive.messages()), fields_of(MESSAGE, ["transactionId", "amount"]))
+    needed = fields_of(MESSAGE, ["transactionId", "amount"])
+    parsed = ingest.parse_messages(ingest.decode_body(archive.messages()), needed)
     return quality.reconcile_layers(parsed, archive.bronze(), archive.silver())
 
 

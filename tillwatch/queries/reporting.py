@@ -23,7 +23,8 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_USERS_SQL = """
-SELECT userId, count(*) AS anomalyCount FROM alert_history GROUP BY ALL ORDER BY anomalyCount DESC, userId NULLS FIRST"""
+SELECT userId, count(*) AS anomalyCount FROM alert_history
+GROUP BY ALL ORDER BY anomalyCount DESC, userId NULLS FIRST"""
 
 
 def alert_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def alert_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_details(Archive(spark, data_dir).alerts())
 
 
-ALERT_DETAILS_SQL = f"WITH {sql.ALERTS} SELECT userId, avgAmount, maxAmount, txCount, windowStart, windowEnd FROM alerts"
+ALERT_DETAILS_SQL = f"""
+WITH {sql.ALERTS} SELECT userId, avgAmount, maxAmount, txCount, windowStart, windowEnd FROM alerts"""
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,8 @@ def alert_trend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_TREND_SPIKES_SQL = f"""
 WITH {sql.ALERTS},
 spans AS (
-    SELECT day + to_minutes(5 * unnest(range(288))) AS span FROM (SELECT DISTINCT windowStart::DATE AS day FROM alerts)),
+    SELECT day + to_minutes(5 * unnest(range(288))) AS span
+    FROM (SELECT DISTINCT windowStart::DATE AS day FROM alerts)),
 counts AS (
     SELECT span AS windowStart,
         (SELECT count(*) FROM alerts a WHERE a.windowStart = span) AS anomalyCount,
@@ -131,7 +134,8 @@ days AS (
     SELECT windowStart::DATE AS eventDate, userId, count(*) AS anomalyCount, max(maxAmount) AS maxAmount
     FROM alerts WHERE userId IS NOT NULL GROUP BY ALL)
 SELECT eventDate,
-    (row_number() OVER (PARTITION BY eventDate ORDER BY anomalyCount DESC, maxAmount DESC, userId))::INTEGER AS userRank,
+    (row_number() OVER (PARTITION BY eventDate ORDER BY anomalyCount DESC, maxAmount DESC, userId))::INTEGER
+        AS userRank,
     userId, anomalyCount, maxAmount,
     (SELECT count(*) FROM alerts a WHERE a.userId = days.userId AND a.windowStart::DATE < eventDate) AS earlierAlerts
 FROM days QUALIFY userRank <= 10"""

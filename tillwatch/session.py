@@ -12,10 +12,13 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Recording the Python call site of every column expression doubles the time taken to build a query.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults wherever neither `settings` nor the cluster has a value."""
-    builder = SparkSession.builder.appName("tillwatch").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tillwatch").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in not_yet_set(spark, SESSION_DEFAULTS).items():
         spark.conf.set(key, value)

@@ -7,6 +7,8 @@ from pyspark.sql.types import DateType, StructType
 from tillwatch.schemas import ALERT, DAILY_STATS, PAYMENT, WINDOW_STATS, record
 from tillwatch.sources.tables import Checkpoint, Table
 
+_SMALL_INPUT_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -25,6 +27,11 @@ class Lake:
         checkpoint = Checkpoint(f"{folder}/checkpoints/{name}", self.input_bytes)
         return Table(f"{folder}/{name}", self.format, schema, partition_by, checkpoint)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all input is known to be so little that no key can overload a task."""
+        return self.input_bytes is not None and self.input_bytes <= _SMALL_INPUT_BYTES
+
     @property
     def bronze(self) -> Table:
         """Every message, parsed and unchecked."""

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.session import not_yet_set, temporary_settings
 from tillwatch.sources import files
+from tillwatch.sources.literals import no_rows
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -55,12 +56,8 @@ class Table:
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """A snapshot of the table: rows appended afterwards are not part of it."""
-    reader = spark.read.format(table.format)
-    if table.schema is None:
-        return reader.load(table.path)
-    if table.is_plain_files:
-        reader = reader.schema(table.schema)
-    return reader.load(table.path).select(table.schema.names)
+    rows = _reader(spark, table).load(table.path)
+    return rows if table.schema is None else rows.select(table.schema.names)
 
 
 def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
@@ -68,11 +65,6 @@ def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
     return read_table(spark, table) if files.exists(spark, table.path) else no_rows(spark, table.schema)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame with the given columns."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
 def read_table_stream(spark: SparkSession, table: Table, **options: str) -> DataFrame:
     """The table's present rows and then everything appended to it, as a stream.
 
@@ -140,8 +132,15 @@ def upsert(changes: DataFrame, table: Table, keys: Sequence[str], keep: Column |
 
     replace_partitions(untouched.unionByName(changes.where(kept).select(stored.columns)), table)
     for value in emptied:
-        folder = Table(f"{table.path}/{table.partition_by}={value}", table.format)
-        overwrite_table(stored.drop(table.partition_by).where(F.lit(False)), folder)
+        _clear_partition(changes.sparkSession, table, value)
+
+
+def _clear_partition(spark: SparkSession, table: Table, value: object) -> None:
+    """Replacing partitions by their rows cannot reach one that has no rows left, so it is named outright."""
+    target = _reader(spark, table).option("partitionOverwriteMode", "static").load(table.path)
+    nothing = no_rows(spark, target.drop(table.partition_by).schema)
+    statement = f"INSERT OVERWRITE {{target}} PARTITION (`{table.partition_by}` = :value) SELECT * FROM {{nothing}}"
+    spark.sql(statement, {"value": str(value)}, target=target, nothing=nothing)
 
 
 def _partitions_with_rows(rows: DataFrame, partition: Column, candidates: set) -> set:
@@ -150,11 +149,17 @@ def _partitions_with_rows(rows: DataFrame, partition: Column, candidates: set) -
     return {value for (value,) in rows.where(partition.isin(candidates)).select(partition).distinct().collect()}
 
 
+def _reader(spark: SparkSession, table: Table) -> DataFrameReader:
+    reader = spark.read.format(table.format)
+    return reader.schema(table.schema) if table.schema is not None and table.is_plain_files else reader
+
+
 def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
     """Rebalancing gives each partition few files, and spreads a very large one over many tasks."""
     options["maxRecordsPerFile"] = str(MAX_ROWS_PER_FILE)
     if table.partition_by is None:
         rows.write.save(table.path, table.format, mode, **options)
         return
+    balanced = rows.hint("rebalance", table.partition_by)
     with temporary_settings(rows.sparkSession, not_yet_set(rows.sparkSession, _REBALANCING)):
-        rows.hint("rebalance", table.partition_by).write.save(table.path, table.format, mode, table.partition_by, **options)
+        balanced.write.save(table.path, table.format, mode, table.partition_by, **options)

@@ -10,10 +10,10 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 from tillwatch.operators.clean import validate
 from tillwatch.operators.joins import join_on_keys
 from tillwatch.operators.outliers import above_spending_limit, spending_limits
-from tillwatch.operators.skew import reusable
 from tillwatch.schemas import record
 from tillwatch.settings import VALIDATION, Validation
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import Table, overwrite_table, read_table, read_table_or_empty
 from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, for_each_batch
 
@@ -52,5 +52,7 @@ class BaselineScoring:
 
     def _apply(self, candidates: DataFrame, batch_id: int) -> None:
         spark = candidates.sparkSession
-        flagged = above_spending_limit(reusable(candidates.distinct()), read_table(spark, self._limits))
-        append_batch_once(join_on_keys(flagged, self.read(spark), _CHECKED.names, "left_anti"), self._flagged, batch_id)
+        with cached(candidates.distinct()) as payments:
+            flagged = above_spending_limit(payments, read_table(spark, self._limits))
+            new = join_on_keys(flagged, self.read(spark), _CHECKED.names, "left_anti")
+            append_batch_once(new, self._flagged, batch_id)

@@ -25,7 +25,8 @@ class Notifications:
 
     def start(self, alerts: DataFrame, trigger: Trigger = BACKLOG) -> StreamingQuery:
         """Append one verdict per alert. Batches must come in the order of their windows, as the alert stream's do."""
-        return for_each_batch(alerts.select(*NOTIFICATION.names, "maxAmount"), self._apply, self._verdicts.checkpoint, trigger)
+        needed = alerts.select(*NOTIFICATION.names, "maxAmount")
+        return for_each_batch(needed, self._apply, self._verdicts.checkpoint, trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All verdicts so far."""

@@ -20,10 +20,13 @@ def batch_metrics(spark: SparkSession, queries: Mapping[str, StreamingQuery]) ->
     """One row per recent batch of each named stream: input, duration, watermark, state and late rows.
 
     Spark keeps the reports of a stream's last 100 batches. The watermark is the one that the
-    batch ran under, and null while there is none.
+    batch ran under, and null while there is none. Late rows are counted where they reach the
+    state, after copies have been thinned out and windows partly aggregated.
     """
     reports = [
-        f'{{"stream": "{name}", "report": {progress.json}}}' for name, query in queries.items() for progress in query.recentProgress
+        f'{{"stream": "{name}", "report": {progress.json}}}'
+        for name, query in queries.items()
+        for progress in query.recentProgress
     ]
     parsed = F.from_json(F.lit(f"[{','.join(reports)}]"), f"array<struct<stream: string, report: struct<{_PROGRESS}>>>")
     watermark = F.col("eventTime.watermark")

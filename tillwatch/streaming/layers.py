@@ -17,7 +17,9 @@ from tillwatch.sources.lake import Lake
 from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, append_stream, for_each_batch
 
 
-def start_bronze(messages: DataFrame, lake: Lake, keep: Sequence[str] = (), trigger: Trigger = BACKLOG) -> StreamingQuery:
+def start_bronze(
+    messages: DataFrame, lake: Lake, keep: Sequence[str] = (), trigger: Trigger = BACKLOG
+) -> StreamingQuery:
     """Parse every message into Bronze, together with the envelope columns named in `keep`."""
     return append_stream(to_bronze(messages, keep), lake.bronze, trigger)
 
@@ -31,7 +33,8 @@ def start_silver(
     trigger: Trigger = BACKLOG,
 ) -> StreamingQuery:
     """Append one valid, timely row per payment to Silver. Of copies in one batch, any may be the one."""
-    return append_stream(to_silver(bronze.select(PAYMENT.names), validation, delay, bounded), lake.silver, trigger)
+    payments = to_silver(bronze.select(PAYMENT.names), validation, delay, bounded, thin=not lake.is_small)
+    return append_stream(payments, lake.silver, trigger)
 
 
 def start_silver_by_arrival(
@@ -79,7 +82,10 @@ def _first_arrivals(valid: DataFrame) -> DataFrame:
         valid.dropDuplicates([*ARRIVAL_ORDER, "eventTime"])
         .withColumn("batchTime", F.current_timestamp())
         .groupBy("transactionId")
-        .agg(F.min_by(details, F.struct(*ARRIVAL_ORDER)).alias("first"), (F.min("batchTime") == F.max("batchTime")).alias("isNew"))
+        .agg(
+            F.min_by(details, F.struct(*ARRIVAL_ORDER)).alias("first"),
+            (F.min("batchTime") == F.max("batchTime")).alias("isNew"),
+        )
         .where("isNew")
         .select("transactionId", "first.*")
     )

@@ -15,6 +15,7 @@ from tillwatch.operators.detect import aggregate_windows, flag_anomalies
 from tillwatch.schemas import ALERT, record
 from tillwatch.settings import LATENESS, RULES, Rules
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.literals import listed
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import Table, overwrite_table, read_table_or_empty, upsert
 from tillwatch.streaming.sinks import BACKLOG, Trigger, for_each_batch
@@ -42,7 +43,8 @@ class LiveAlerts:
             *amount_profile(),
             F.max(F.unix_micros("eventTime")).alias("newestMicros"),
         )
-        windows = flag_anomalies(profiles, self.rules).withColumn("period", F.unix_seconds(span_start("windowStart", self.period)))
+        period = F.unix_seconds(span_start("windowStart", self.period))
+        windows = flag_anomalies(profiles, self.rules).withColumn("period", period)
         return for_each_batch(windows, self._apply, self._alerts.checkpoint, trigger, mode="update")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -65,6 +67,10 @@ class LiveAlerts:
             # A quiet window with a single payment cannot have had an alert to withdraw.
             changes = windows.where(F.col("isAnomaly") | (F.col("txCount") > 1))
             upsert(changes, self._alerts, ["windowStart", "userId"], keep=F.col("isAnomaly"))
-            times = read_table_or_empty(spark, self._clock).unionByName(windows.select("newestMicros"))
-            newest = times.agg(F.max("newestMicros")).first()[0]
-        overwrite_table(spark.range(1, numPartitions=1).select(F.lit(newest).cast("long").alias("newestMicros")), self._clock)
+            (newest,) = windows.agg(F.max("newestMicros")).first()
+        if newest is not None:
+            self._advance_clock(spark, newest)
+
+    def _advance_clock(self, spark: SparkSession, newest: int) -> None:
+        if read_table_or_empty(spark, self._clock).where(F.col("newestMicros") >= newest).isEmpty():
+            overwrite_table(listed(spark, "newestMicros", [newest]).to(self._clock.schema), self._clock)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ingest import decode_body
 from tillwatch.schemas import ARRIVAL_ORDER
+from tillwatch.sources.literals import no_rows
 from tillwatch.sources.scratch import materialize, scratch_folder
-from tillwatch.sources.tables import Checkpoint, no_rows
+from tillwatch.sources.tables import Checkpoint
 from tillwatch.streaming.sinks import BACKLOG, every, finish, for_each_batch
 
 

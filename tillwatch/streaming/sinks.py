@@ -1,6 +1,7 @@
 """Starting streams that write tables exactly once, and waiting for them."""
 
 import time
+import uuid
 from collections.abc import Callable, Collection, Mapping
 from datetime import timedelta
 from types import MappingProxyType
@@ -12,14 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.functions.times import interval_text
 from tillwatch.session import temporary_settings
 from tillwatch.sources import files
-from tillwatch.sources.tables import (
-    MAX_ROWS_PER_FILE,
-    Checkpoint,
-    Table,
-    overwrite_table,
-    read_table,
-    read_table_or_empty,
-)
+from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Checkpoint, Table, append_table, read_table, read_table_or_empty
 from tillwatch.streaming.tuning import stream_settings
 
 Trigger = Mapping[str, object]
@@ -37,7 +31,7 @@ def every(interval: timedelta) -> Trigger:
 
 def append_stream(rows: DataFrame, table: Table, trigger: Trigger = BACKLOG) -> StreamingQuery:
     """Append a stream to a table. Started again, it resumes from the table's checkpoint."""
-    writer = rows.writeStream.format(table.format).option("path", table.path).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    writer = rows.writeStream.format(table.format).options(path=table.path, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     if table.partition_by is not None:
         writer = writer.partitionBy(table.partition_by)
     return _start(rows.sparkSession, writer.outputMode("append"), table.checkpoint, trigger)
@@ -76,8 +70,8 @@ def append_batch_once(rows: DataFrame, table: Table, batch_id: int) -> DataFrame
         # The stream's state only moves on if the batch is computed.
         rows.write.format("noop").mode("overwrite").save()
     else:
-        staged = Table(f"{table.path}/_staged/{batch_id}", table.format)
-        overwrite_table(rows, staged)
+        staged = Table(f"{table.path}/_staged/{uuid.uuid4().hex}", table.format)
+        append_table(rows, staged)
         files.publish_folder(spark, staged.path, folder.path)
     return read_table(spark, folder)
 
@@ -116,7 +110,9 @@ def _batch_folder(table: Table, batch_id: int) -> Table:
     return Table(f"{table.path}/batchId={batch_id}", table.format, table.schema)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint | None, trigger: Trigger) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint | None, trigger: Trigger
+) -> StreamingQuery:
     if checkpoint is None:
         raise ValueError("a stream needs a checkpoint folder of its own")
     with temporary_settings(spark, stream_settings(spark, checkpoint)):
