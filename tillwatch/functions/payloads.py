@@ -42,20 +42,22 @@ def json_object(text: Column, shape: DataType) -> Column:
     return F.get(F.transform(F.array(framed), unframe), 0)
 
 
-def json_field_types(text: Column) -> Column:
-    """An array with the `name` and JSON `type` of each top-level field, in order; null unless `text` is one object.
+def json_outline(text: Column) -> Column:
+    """An array of each top-level field's name and the first character of its value; null unless `text` is one object.
 
-    Read as text, the string "1" and the number 1 look alike, so every string is marked first.
+    Read as text, the string "1" and the number 1 look alike, so every string is given the
+    initial s first. `outlined_field` turns an element into the field's `name` and JSON `type`.
     """
     marked = json_object(F.regexp_replace(text, _JSON_STRING, '"s$1'), MapType(StringType(), StringType()))
+    return F.map_entries(F.transform_values(marked, lambda _, value: F.substring(value, 1, 1)))
 
-    def describe(field: Column) -> Column:
-        kind = F.when(field["value"].isNull(), "null")
-        for initial, name in _TYPE_BY_INITIAL.items():
-            kind = kind.when(field["value"].startswith(initial), name)
-        return F.struct(F.substr(field["key"], F.lit(2)).alias("name"), kind.otherwise("number").alias("type"))
 
-    return F.transform(F.map_entries(marked), describe)
+def outlined_field(element: Column) -> Column:
+    """The `name` and `type` (string, number, boolean, object, array or null) of an element of `json_outline`."""
+    kind = F.when(element["value"].isNull(), "null")
+    for initial, name in _TYPE_BY_INITIAL.items():
+        kind = kind.when(element["value"] == initial, name)
+    return F.struct(F.substr(element["key"], F.lit(2)).alias("name"), kind.otherwise("number").alias("type"))
 
 
 def iso_instant(text: Column) -> Column:

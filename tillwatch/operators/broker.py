@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillwatch.functions.payloads import evaluated_once, json_field_types, json_object, utf8_text
+from tillwatch.functions.payloads import evaluated_once, json_object, json_outline, outlined_field, utf8_text
 from tillwatch.functions.times import HOUR, MINUTE, micros, micros_between, shifted, span_start
 from tillwatch.operators.clean import valid_messages
 from tillwatch.operators.ingest import to_bronze
@@ -53,20 +53,25 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame, declared: StructType = MESSAGE) -> DataFrame:
     """Which top-level fields senders use, with which JSON types, how often and since when.
 
-    If an object has a name twice, its last value counts.
+    If an object has a name twice, its last value counts. Most messages share a few outlines, so
+    those are counted first and only then taken apart.
     """
-    backwards = evaluated_once(F.reverse(json_field_types(utf8_text("body"))))
+    totals = [
+        F.sum("messageCount").alias("messageCount"),
+        F.min("firstSeen").alias("firstSeen"),
+        F.max("lastSeen").alias("lastSeen"),
+    ]
+    field = outlined_field(F.col("element"))
     return (
-        messages.select("enqueuedTime", backwards.alias("fields"))
-        .select("enqueuedTime", F.col("fields.name").alias("names"), F.col("fields.type").alias("types"))
-        .select("*", F.posexplode("names").alias("index", "fieldName"))
-        .where(F.array_position("names", F.col("fieldName")) == F.col("index") + 1)
-        .groupBy("fieldName", F.get("types", "index").alias("valueType"))
-        .agg(
-            F.count("*").alias("messageCount"),
-            F.min("enqueuedTime").alias("firstSeen"),
-            F.max("enqueuedTime").alias("lastSeen"),
-        )
+        messages.withColumn("outline", evaluated_once(json_outline(utf8_text("body"))))
+        .withColumns({"messageCount": F.lit(1), "firstSeen": F.col("enqueuedTime"), "lastSeen": F.col("enqueuedTime")})
+        .groupBy("outline")
+        .agg(*totals)
+        .withColumn("backwards", F.reverse("outline"))
+        .select("*", F.posexplode("backwards").alias("index", "element"))
+        .where(F.array_position("backwards.key", F.col("element.key")) == F.col("index") + 1)
+        .groupBy(field["name"].alias("fieldName"), field["type"].alias("valueType"))
+        .agg(*totals)
         .withColumn("isDeclared", F.col("fieldName").isin(declared.names))
     )
 

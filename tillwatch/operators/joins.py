@@ -8,7 +8,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import SAMPLES_PER_PIECE, fits_broadcast, key_hash, sample_for_balance, sort_prefix
+from tillwatch.operators.skew import SAMPLES_PER_PIECE, is_small, key_hash, sample_for_balance, sort_prefix
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.sizes import fits_broadcast
 
 
 @dataclass
@@ -26,6 +28,9 @@ class SkewedRows:
         both sides are shuffled, and the rows of each hot key are dealt out over lanes that each get
         a copy of its lookup row. The lane is a hash of the row, so a retried task deals the same way.
         """
+        if not is_small(self.rows) and is_small(lookup) and not fits_broadcast(lookup):
+            # The estimate for a joined lookup is far too high; storing it tells its true size.
+            lookup = materialize(lookup)
         if fits_broadcast(lookup):
             return join_on_keys(self.rows, F.broadcast(lookup), self.keys, how)
         if self.lanes is None:

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_width
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.sizes import largest_source_bytes
 
 # Session setting: groups are not divided into pieces of fewer rows than this.
 MIN_PIECE_ROWS = "spark.tillwatch.minPieceRows"
@@ -31,9 +31,8 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 def is_small(rows: DataFrame) -> bool:
     """Whether each table that `rows` is read from is, by its size on disk, light work for one task."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [_size_in_bytes(sources.apply(index)) for index in range(sources.size())]
-    return max(sizes) <= _PIECES_PER_TASK * _min_piece_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    light_rows = _PIECES_PER_TASK * _min_piece_rows(rows.sparkSession)
+    return largest_source_bytes(rows) <= light_rows * _STORED_BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -69,11 +68,6 @@ def sort_prefix(keys: Sequence[Column | str]) -> Column:
     return F.hash(F.lit(0), *keys)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for `table`, the file size if it is stored, allows a broadcast."""
-    return _size_in_bytes(table._jdf.queryExecution().optimizedPlan()) <= _broadcast_threshold(table.sparkSession)
-
-
 def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Drop surplus copies of a key inside each task, before a stream is shuffled for deduplication.
 
@@ -95,13 +89,5 @@ def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return rows.where(is_first_or_latest.asNondeterministic()(key, F.unix_micros(time)))
 
 
-def _size_in_bytes(plan: JavaObject) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def _min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

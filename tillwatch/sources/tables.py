@@ -10,14 +10,12 @@ from pyspark.sql.types import StructType
 from tillwatch.session import not_yet_set, temporary_settings
 from tillwatch.sources import files
 from tillwatch.sources.literals import no_rows
+from tillwatch.sources.sizes import largest_source_bytes
 
 MAX_ROWS_PER_FILE = 5_000_000
 
-# Large partitions are cut into files of a good size, and many tiny ones are still written in parallel.
-_REBALANCING = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-}
+# The least and the most shuffled data that one task writes into a partitioned table.
+_TASK_BYTES = (32 * 2**20, 2**30)
 
 # Formats that are plain folders of files. Any other format keeps its own schema and log.
 FILE_FORMATS = ("parquet", "orc", "json", "text")
@@ -161,5 +159,15 @@ def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
         rows.write.save(table.path, table.format, mode, **options)
         return
     balanced = rows.hint("rebalance", table.partition_by)
-    with temporary_settings(rows.sparkSession, not_yet_set(rows.sparkSession, _REBALANCING)):
+    with temporary_settings(rows.sparkSession, not_yet_set(rows.sparkSession, _rebalancing(rows))):
         balanced.write.save(table.path, table.format, mode, table.partition_by, **options)
+
+
+def _rebalancing(rows: DataFrame) -> dict[str, str]:
+    """Settings for files as large as they can be while every core still has some to write."""
+    least, most = _TASK_BYTES
+    per_core = largest_source_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(per_core, least), most)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
