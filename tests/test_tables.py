@@ -88,6 +88,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_an_existing_folder_is_never_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+        files.TemporaryFolder(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
         files.publish_folder(spark, str(tmp_path / "staged"), str(tmp_path))

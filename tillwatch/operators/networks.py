@@ -74,7 +74,8 @@ def propagate_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) ->
     """Personalised PageRank over users and merchants, restarting at the users with labelled anomalies.
 
     Users only pass score to merchants and merchants to users, so one pass over the links can
-    carry two consecutive steps at once. That halves the work of updating both sides every step.
+    carry two consecutive steps at once: after pass n, the receiving side holds its `score` of step
+    n and, in `next`, that of step n + 1. That halves the work of updating both sides every step.
     """
     if steps < 1:
         raise ValueError(f"steps must be at least 1, got {steps}")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import sigma_rule, threshold_rule
-from tillwatch.functions.times import DAY, local_date, micros, micros_between, spans_of_day, utc_date
+from tillwatch.functions.times import DAY, local_date, micros, micros_between, span_start, spans_of_day, utc_date
 from tillwatch.operators.detect import flatten_window
 from tillwatch.operators.running import running, sum_before
 from tillwatch.operators.skew import reusable
@@ -93,7 +93,8 @@ def trend_spikes(alerts: DataFrame, window: timedelta = WINDOW, factor: int = 5,
     A window is a spike if it has `min_alerts` or more, and over `factor` times the mean of the
     24 hours before it. Each date is worked out by itself, from its own and the previous date's counts.
     """
-    counts = with_event_date(reusable(_count_alerts(alerts, "windowStart")))
+    spans = alerts.select(span_start("windowStart", window).alias("windowStart"))
+    counts = with_event_date(reusable(_count_alerts(spans, "windowStart")))
     date = F.col("eventDate")
     grid = counts.select(date).distinct().withColumn("windowStart", F.explode(spans_of_day(date, window)))
     own = grid.join(counts, ["eventDate", "windowStart"], "left").fillna({"anomalyCount": 0})

@@ -32,10 +32,10 @@ def bounded_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """User windows as a live stream emits them: an old row counts only while its window is still open."""
     archive = Archive(spark, data_dir)
-    replay = _in_deliveries(archive)
-    payments = clean.with_watermark(clean.valid_messages(replay.stream(), fields=["userId"]))
-    windows = detect.user_window_profile(payments).drop("stdAmount")
-    return replay.play_into(windows, archive.temporary_lake().table("gold", "closed_windows"))
+    with _in_deliveries(archive) as replay:
+        payments = clean.with_watermark(clean.valid_messages(replay.stream(), fields=["userId"]))
+        windows = detect.user_window_profile(payments).drop("stdAmount")
+        return replay.play_into(windows, archive.temporary_lake().table("gold", "closed_windows"))
 
 
 LATE_ROWS_WINDOWS_STREAM_SQL = f"""
@@ -86,9 +86,10 @@ def _in_deliveries(archive: Archive) -> Replay:
 
 
 def _deduplicate_deliveries(archive: Archive, bounded: bool) -> DataFrame:
-    replay, lake = _in_deliveries(archive), archive.temporary_lake()
-    payments = clean.valid_messages(replay.stream(), keep=["enqueuedTime"]).select(
-        "transactionId", span_start("enqueuedTime", DELIVERY).alias("deliveryStart"), "eventTime", "amount"
-    )
-    accepted = clean.deduplicate(clean.with_watermark(payments), bounded=bounded, thin=not lake.is_small)
-    return replay.play_into(accepted, lake.table("silver", "accepted_payments"))
+    lake = archive.temporary_lake()
+    with _in_deliveries(archive) as replay:
+        payments = clean.valid_messages(replay.stream(), keep=["enqueuedTime"]).select(
+            "transactionId", span_start("enqueuedTime", DELIVERY).alias("deliveryStart"), "eventTime", "amount"
+        )
+        accepted = clean.deduplicate(clean.with_watermark(payments), bounded=bounded, thin=not lake.is_small)
+        return replay.play_into(accepted, lake.table("silver", "accepted_payments"))

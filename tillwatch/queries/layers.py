@@ -1,10 +1,9 @@
 """The main flow, stage by stage and as a whole: messages, Bronze, Silver, alerts."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import DAY
 from tillwatch.operators import clean, detect, ingest, reports
 from tillwatch.plans.layers import Copies, Layers, record_health, run_pipeline
 from tillwatch.queries import common_sql as sql
@@ -84,13 +83,13 @@ def end_to_end_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse an outage: stop all streams halfway, resume them, and tell which run emitted each alert."""
     archive = Archive(spark, data_dir)
     messages = archive.messages()
-    replay = Replay(messages, in_equal_parts(messages, "enqueuedTime", 2))
     layers = Layers(archive.temporary_lake())
     snapshots = []
-    for half in (0, 1):
-        replay.deliver(half)
-        layers.catch_up(replay.stream())
-        snapshots.append(read_table(spark, layers.lake.alerts))
+    with Replay(messages, in_equal_parts(messages, "enqueuedTime", 2)) as replay:
+        for half in (0, 1):
+            replay.deliver(half)
+            layers.catch_up(replay.stream())
+            snapshots.append(read_table(spark, layers.lake.alerts))
     at_stop, at_end = snapshots
     return at_end.withColumn("emittedInRun", F.when(added_since(at_stop, at_end), 2).otherwise(1)).drop("isAnomaly")
 
@@ -150,8 +149,10 @@ def republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three streams on half a day of messages at a time, and return the metrics of every batch."""
     archive = Archive(spark, data_dir)
-    replay = Replay(archive.messages(), by_span("enqueuedTime", timedelta(hours=12)))
     layers = Layers(archive.temporary_lake(), copies=Copies.ANY)
-    with layers.following(replay.stream(), ON_DELIVERY) as streams:
+    with (
+        Replay(archive.messages().select("enqueuedTime", "body"), by_span("enqueuedTime", DAY / 2)) as replay,
+        layers.following(replay.stream(), ON_DELIVERY) as streams,
+    ):
         replay.play(*streams.values())
     return record_health(spark, streams, layers.lake)

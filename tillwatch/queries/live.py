@@ -19,9 +19,10 @@ BATCHES = 3
 def early_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alert table after Silver has been replayed: open windows included, cleared alerts gone."""
     archive = Archive(spark, data_dir)
-    replay = _in_time_order(archive.silver().select("userId", "eventTime", "amount"), "eventTime")
+    payments = archive.silver().select("userId", "eventTime", "amount")
     live = LiveAlerts(archive.temporary_lake())
-    replay.play(live.start(replay.stream(), ON_DELIVERY))
+    with _in_time_order(payments, "eventTime") as replay:
+        replay.play(live.start(replay.stream(), ON_DELIVERY))
     return live.read(spark).select("windowStart", "userId", "avgAmount", "maxAmount", "txCount", "isFinal")
 
 
@@ -48,9 +49,10 @@ FROM user_windows WHERE {sql.IS_CLOSED} GROUP BY windowStart"""
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alerts and mark each as notified or muted, with one notification per user and half hour."""
     archive = Archive(spark, data_dir)
-    replay = _in_time_order(archive.alerts().select("userId", "windowStart", "maxAmount"), "windowStart")
+    alerts = archive.alerts().select("userId", "windowStart", "maxAmount")
     notifications = Notifications(archive.temporary_lake())
-    replay.play(notifications.start(replay.stream(), ON_DELIVERY))
+    with _in_time_order(alerts, "windowStart") as replay:
+        replay.play(notifications.start(replay.stream(), ON_DELIVERY))
     return notifications.read(spark)
 
 
@@ -73,9 +75,9 @@ def user_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spending profile after Silver has been replayed into the profile table."""
     archive = Archive(spark, data_dir)
     payments = archive.silver().select("transactionId", "userId", "deviceId", "eventTime", "amount")
-    replay = _in_time_order(payments, "eventTime")
     profiles = UserProfiles(archive.temporary_lake())
-    replay.play(profiles.start(replay.stream(), ON_DELIVERY))
+    with _in_time_order(payments, "eventTime") as replay:
+        replay.play(profiles.start(replay.stream(), ON_DELIVERY))
     return profiles.read(spark)
 
 

@@ -1,10 +1,12 @@
 """The single steps of the main flow in batch, for looking at what each one does to the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from tillwatch.functions import rules
 from tillwatch.operators import clean, detect, ingest, reports
 from tillwatch.queries import common_sql as sql
+from tillwatch.schemas import record
 from tillwatch.sources.archive import Archive
 
 _POSITION = ("partitionId", "sequenceNumber")
@@ -42,6 +44,16 @@ def to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 TO_BRONZE_SQL = f"WITH {sql.PARSED} SELECT {sql.MESSAGE_COLUMNS}, eventTime FROM parsed"
 
 
+def normalize_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's amount read as text and then as a number, which also recovers amounts sent in quotes."""
+    as_text = ingest.parse_messages(decode_body(spark, data_dir), record(amount=StringType()))
+    return clean.normalize_amount(as_text)
+
+
+NORMALIZE_AMOUNT_SQL = f"""
+WITH {sql.PARSED} SELECT try_cast(object ->> 'amount' AS DOUBLE) AS amount, partitionId, sequenceNumber FROM parsed"""
+
+
 def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with its currency codes in upper case."""
     return clean.normalize_currency(Archive(spark, data_dir).bronze())
@@ -126,6 +138,14 @@ def threshold_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_RULE_SQL = f"{USER_WINDOW_PROFILE_SQL} WHERE {sql.THRESHOLD_HIT}"
 
 
+def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user window with its combined verdict, which is null for a single payment within the limit."""
+    return detect.flag_anomalies(user_window_profile(spark, data_dir))
+
+
+FLAG_ANOMALIES_SQL = f"WITH {sql.SILVER}, {sql.USER_WINDOWS} SELECT * FROM user_windows"
+
+
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user windows that either rule fires on."""
     return detect.detect_anomalies(Archive(spark, data_dir).silver())

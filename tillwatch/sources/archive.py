@@ -58,7 +58,7 @@ class Archive:
     def temporary_lake(self) -> Lake:
         """An empty lake on shared storage, sized for these exports, that lasts until the application ends."""
         size = sum(files.total_bytes(self.spark, self._export(name).path) for name in EXPORTS)
-        return Lake(scratch_folder(self.spark, "lake"), input_bytes=size)
+        return Lake(scratch_folder(self.spark, "lake").path, input_bytes=size)
 
     def _export(self, name: str) -> Table:
         return Table(f"{str(self.folder).rstrip('/')}/{name}.parquet", "parquet", EXPORTS[name])

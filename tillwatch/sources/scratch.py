@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import is_single_machine
-from tillwatch.sources import files
+from tillwatch.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,11 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tillwatch-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new, empty folder on shared storage that lasts at most until the application ends."""
+    return TemporaryFolder(spark, f"{shared_folder(spark).rstrip('/')}/tillwatch-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the result when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{scratch_folder(spark, 'step').path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

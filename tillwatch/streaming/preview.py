@@ -31,5 +31,6 @@ def preview_stream(messages: DataFrame, name: str, size: int = 100, listen: time
         materialize(newest).createOrReplaceTempView(name)
 
     trigger = BACKLOG if listen is None else every(timedelta(seconds=1))
-    finish(for_each_batch(payloads, refresh, Checkpoint(scratch_folder(spark, "preview")), trigger), listen)
+    checkpoint = Checkpoint(scratch_folder(spark, "preview").path)
+    finish(for_each_batch(payloads, refresh, checkpoint, trigger), listen)
     return spark.table(name)

@@ -1,6 +1,7 @@
 """Replaying stored rows as a stream in chosen deliveries, to see what a live run would have done."""
 
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,24 @@ ON_DELIVERY = every(timedelta(0))
 class Replay:
     """`rows`, written once and then shown to a stream one `delivery` number at a time, in ascending order.
 
-    A delivery is a folder of any number of files, so its size is not limited.
+    A delivery is a folder of any number of files, so its size is not limited. Leaving a `with`
+    block frees the copy.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
         self._spark = rows.sparkSession
-        folder = scratch_folder(self._spark, "replay")
-        self._waiting = f"{folder}/waiting"
-        self._inbox = Table(f"{folder}/inbox", schema=rows.schema)
+        self._folder = scratch_folder(self._spark, "replay")
+        self._waiting = f"{self._folder.path}/waiting"
+        self._inbox = Table(f"{self._folder.path}/inbox", schema=rows.schema)
         rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self._spark, self._inbox.path)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
+
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""
         return read_table_stream(self._spark, self._inbox)
