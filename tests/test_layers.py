@@ -1,5 +1,6 @@
 """The three chained streams and the reports, run as a whole."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -62,9 +63,11 @@ def test_a_silver_batch_that_is_run_again_adds_nothing_and_is_remembered(spark,
 
 def test_first_arrivals_need_the_broker_position(lake, hub):
     bodies = hub.stream.select("body")
-    assert (Copies.best_for(hub.stream), Copies.best_for(bodies)) == (Copies.FIRST_ARRIVAL, Copies.ANY)
+    assert Layers(lake).copies_for(hub.stream) is Copies.FIRST_ARRIVAL
+    assert Layers(lake).copies_for(bodies) is Copies.ANY
+    assert Layers(replace(lake, format="delta")).copies_for(hub.stream) is Copies.ANY
     with pytest.raises(ValueError, match="enqueuedTime"):
-        Layers(lake).catch_up(bodies)
+        Layers(lake, copies=Copies.FIRST_ARRIVAL).catch_up(bodies)
 
 
 def test_a_failure_is_raised_and_leaves_no_stream_running(spark, lake, hub):

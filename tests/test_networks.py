@@ -31,9 +31,9 @@ def tangled_dir(tmp_path_factory):
     return write_archive(folder, silver_transactions=silver, alert_history=[*recent, too_old])
 
 
-@pytest.fixture(params=["sample_dir", "tangled_dir"])
+@pytest.fixture(params=["sample_dir", "tangled_dir", "awkward_dir"])
 def folder(request):
-    if request.param == "tangled_dir":
+    if request.param == "awkward_dir":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 

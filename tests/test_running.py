@@ -16,11 +16,12 @@ from tillwatch.operators.quantiles import median, percentile, rank_tally, tally
 ORDER = ["eventTime", "transactionId"]
 
 
-@pytest.fixture(scope="module")
-def payments():
-    """Two hot users, one of them null, whose times tie often and bunch up, among many quiet users."""
+@pytest.fixture(scope="module", params=["bunched", "crowded"])
+def payments(request):
+    """Two hot users, one of them null, among many quiet ones. Half the times are in one minute, or at two instants."""
     chance = random.Random(3)
-    seconds = [chance.choice([chance.randrange(60), chance.randrange(3600)]) for _ in range(900)]
+    busy_seconds = range(60) if request.param == "bunched" else [1200, 1205]
+    seconds = [chance.choice([chance.choice(busy_seconds), chance.randrange(3600)]) for _ in range(900)]
     users = [chance.choice(["hot", None, f"user{chance.randrange(80)}"]) for _ in seconds]
     return [
         payment(chance.randrange(1, 200), at("10:00") + timedelta(seconds=second), userId=user)
@@ -93,3 +94,11 @@ def test_a_key_with_a_third_of_the_rows_is_cut_evenly_however_its_values_bunch(s
     rows = spark.range(90_000).withColumns({"key": F.when(number % 3 == 0, -1).otherwise(number), "x": number**8})
     pieces = find_cuts(rows, ["key"], F.col("x")).numbered(rows, "piece", F.col("x"))
     assert pieces.groupBy("key", "piece").count().agg(F.max("count")).first()[0] < 2000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_tie_in_key_and_position_are_cut_along_the_tie_breaker(spark):
+    rows = spark.range(90_000).selectExpr("'hot' AS key", "if(id % 3 = 0, 500, id) AS x", "concat('tx', id) AS name")
+    cuts = find_cuts(rows, ["key"], F.col("x"))
+    pieces = cuts.split_crowds(cuts.numbered(rows, "piece", F.col("x")), "piece", ["x", "name"])
+    assert pieces.groupBy("piece").count().agg(F.max("count")).first()[0] < 2000

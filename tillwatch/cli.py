@@ -34,7 +34,7 @@ def run(arguments: Arguments) -> None:
     spark = _session(arguments)
     messages = _messages(spark, arguments)
     validation = Validation(high=arguments.max_amount, currencies=tuple(code.upper() for code in arguments.currencies))
-    copies = Copies(arguments.copies) if arguments.copies else Copies.best_for(messages)
+    copies = Copies(arguments.copies) if arguments.copies else None
     layers = Layers(_lake(arguments), validation, _rules(arguments), arguments.delay_minutes, copies)
     if arguments.follow:
         follow_pipeline(messages, layers, duration=arguments.seconds)

@@ -76,14 +76,14 @@ def with_watermark(rows: DataFrame, delay: timedelta | None = LATENESS, time: st
 def deduplicate(
     rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY, bounded: bool = False, thin: bool = True
 ) -> DataFrame:
-    """Keep one whole row per key; which one is not defined.
+    """Keep one whole row per key. A table always gives the same one, a stream any of the first batch that has one.
 
     A stream also drops rows behind its watermark. It remembers keys for ever, unless `bounded`
     lets it forget those that the watermark has passed, so that a much later copy gets through.
     A stream's copies are thinned out before the shuffle; turn `thin` off for one known to be small.
     """
     if not rows.isStreaming:
-        return rows.dropDuplicates(list(keys))
+        return first_copies(rows, (), keys)
     if thin:
         rows = thin_copies(rows, keys, "eventTime")
     return rows.dropDuplicatesWithinWatermark(list(keys)) if bounded else rows.dropDuplicates(list(keys))

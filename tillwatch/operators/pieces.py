@@ -4,24 +4,30 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from math import inf, isfinite
+from math import inf, isfinite, nextafter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillwatch.operators.skew import SAMPLES_PER_PIECE, key_hash, sample_for_balance
+from tillwatch.operators.skew import EXACT_TIMES, SAMPLES_PER_PIECE, key_hash, sample_for_balance
+
+# The hash of a key, and a position within that key.
+Place = tuple[int, float]
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The places, each a key's hash and a position, at which a new piece of that key begins.
+    """The places at which a new piece of a key begins, and the `crowded` positions that many of its rows share.
 
     The places enter the plan as constants, so every task, retried or not, cuts in the same way.
+    A crowded position is a piece by itself, which may still be too large for one task.
     """
 
     keys: Sequence[str]
-    places: Sequence[tuple[int, float]]
+    places: frozenset[Place]
+    crowded: frozenset[Place]
 
     @property
     def is_hot(self) -> Column:
@@ -29,18 +35,38 @@ class Cuts:
         return key_hash(self.keys).isin(sorted({key for key, _ in self.places}))
 
     def numbered(self, rows: DataFrame, name: str, position: Column) -> DataFrame:
-        """Add the number of the piece that holds `position`. It never falls as the position grows.
+        """Add the number of the piece that holds `position`. Within a key it never falls as the position grows.
 
         The position's rank among all cuts is joined with half of the key's hash into one number
         that a double holds exactly, so that one more search finds the piece within the key.
         """
-        borders = sorted({border for _, border in self.places})
-        ranks = len(borders) + 1
+        borders = self._borders()
         ranked = _count_passed(rows, name, F.when(self.is_hot, position.cast("double")), borders)
-        code = F.shiftright(key_hash(self.keys), 32) * ranks + F.col(name)
-        cut_codes = {(key >> 32) * ranks + bisect_right(borders, border) for key, border in self.places}
-        piece = F.coalesce(F.col(name).cast("int"), F.lit(0))
-        return _count_passed(ranked, name, code, cut_codes).withColumn(name, piece)
+        code = F.shiftright(key_hash(self.keys), 32) * (len(borders) + 1) + F.col(name)
+        piece = F.coalesce(F.col(name).cast("long"), F.lit(0))
+        return _count_passed(ranked, name, code, self._codes(self.places)).withColumn(name, piece)
+
+    def split_crowds(self, pieces: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+        """Renumber the pieces so that each crowded one is cut further, along all columns of `order`."""
+        if not self.crowded or len(order) == 1:
+            return pieces
+        codes = self._codes(self.places)
+        is_crowded = F.col(name).isin([bisect_right(codes, code) for code in self._codes(self.crowded)])
+        place = F.struct(*order)
+        sample = sample_for_balance(pieces.where(is_crowded).select(place.alias("place")))
+        if sample is None:
+            return pieces
+        text, count = sample.agg(F.to_json(_evenly_spaced(), EXACT_TIMES), F.size(_evenly_spaced())).first()
+        borders = F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType), EXACT_TIMES)
+        part = F.when(is_crowded, _binary_search(borders, count, place)).otherwise(0)
+        return pieces.withColumn(name, F.col(name) * (count + 1) + part)
+
+    def _borders(self) -> list[float]:
+        return sorted({border for _, border in self.places})
+
+    def _codes(self, places: Iterable[Place]) -> list[int]:
+        borders = self._borders()
+        return sorted({(key >> 32) * (len(borders) + 1) + bisect_right(borders, border) for key, border in places})
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts | None:
@@ -48,15 +74,29 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts |
     sample = sample_for_balance(rows.select(F.struct(key_hash(keys), position.cast("double")).alias("place")))
     if sample is None:
         return None
-    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
-    (spaced_places,) = sample.agg(spaced).first()
-    candidates = [(key, border) for key, border in spaced_places if border is not None and isfinite(border)]
+    (spaced,) = sample.agg(_evenly_spaced()).first()
+    candidates = [(key, border) for key, border in spaced if border is not None and isfinite(border)]
     cuts_of_key = Counter(key for key, _ in candidates)
-    places = [(key, border) for key, border in candidates if cuts_of_key[key] > 1]
-    return Cuts(keys, places) if places else None
+    places = Counter((key, border) for key, border in candidates if cuts_of_key[key] > 1)
+    crowded = frozenset(place for place, times in places.items() if times > 1)
+    after_crowds = {(key, nextafter(border, inf)) for key, border in crowded}
+    return Cuts(keys, frozenset(places) | after_crowds, crowded) if places else None
+
 
+def _evenly_spaced() -> Column:
+    return F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % SAMPLES_PER_PIECE == 0)
 
-def _count_passed(rows: DataFrame, name: str, value: Column, borders: Iterable[float]) -> DataFrame:
-    """Set the column to the number of `borders` that are at most `value`, by binary search; null for null."""
-    search = Bucketizer(splits=[-inf, *sorted(borders), inf], inputCol="_value", outputCol=name, handleInvalid="keep")
+
+def _count_passed(rows: DataFrame, name: str, value: Column, borders: Sequence[float]) -> DataFrame:
+    """Set the column to the number of ascending `borders` that are at most `value`; null for null."""
+    search = Bucketizer(splits=[-inf, *borders, inf], inputCol="_value", outputCol=name, handleInvalid="keep")
     return search.transform(rows.withColumn("_value", value).drop(name)).drop("_value")
+
+
+def _binary_search(ascending: Column, length: int, value: Column) -> Column:
+    """As `_count_passed`, more slowly, for borders of any type."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length() + 1))]), F.lit(0), advance)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import micros
-from tillwatch.operators.joins import join_on_keys
+from tillwatch.operators.joins import join_on_keys, lookup_join
 from tillwatch.operators.pieces import Cuts, find_cuts
 from tillwatch.operators.skew import sort_prefix
+from tillwatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -79,15 +80,15 @@ def previous(value: Column) -> Measure:
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken over each key's rows in ascending `order`.
 
-    Without keys the whole table is one sequence. Keys are cut along the first column of `order`,
-    a number or a time, so a key's rows that tie in it stay together. `rows` is scanned a few
-    times: make it `reusable` first if it is costly to compute.
+    Without keys the whole table is one sequence. The first column of `order` must be a number or a
+    time, and the others should break its ties. `rows` is scanned a few times: make it `reusable`
+    first if it is costly to compute.
     """
     position = F.col(order[0])
     cuts = find_cuts(rows, keys, position)
     if cuts is None:
         return _within_groups(rows, keys, order, measures)
-    pieces = cuts.numbered(rows, "_piece", position)
+    pieces = cuts.split_crowds(cuts.numbered(rows, "_piece", position), "_piece", order)
     return _across_pieces(pieces, cuts, order, measures)
 
 
@@ -100,29 +101,43 @@ def trailing_sums(
     has entered the span minus what has left it, so the work is linear however many rows a span
     holds. A row that leaves in a later piece than it enters is also sent to that piece.
     """
-    enters, leaves, now = F.col("_enters"), F.col("_leaves"), 0 if include_now else -1
-
-    def trailing(value: Column) -> Measure:
-        def up_to(offset: int, counts: Column, window: WindowSpec) -> Column:
-            frame = window.rangeBetween(Window.unboundedPreceding, offset)
-            return F.coalesce(F.sum(F.when(counts, value)).over(frame), F.lit(0))
-
-        return Measure(
-            lambda window: up_to(now, enters, window) - up_to(now - micros(span), leaves, window),
-            lambda order: F.sum((enters.cast("int") - leaves.cast("int")) * value),
-            lambda summary, window: F.sum(summary).over(_before(window)),
-            _add,
-        )
-
-    measures = {name: trailing(value) for name, value in values.items()}
     timed = rows.withColumn("_at", F.unix_micros(time))
     cuts = find_cuts(timed, [key], F.col("_at"))
+    if cuts is None or not cuts.crowded:
+        summed = _sum_over_span(timed, key, cuts, span, values, include_now)
+    else:
+        # Rows at one instant share their sums, so those are worked out once per instant.
+        instants = materialize(timed.groupBy(key, "_at").agg(*[F.sum(values[name]).alias(name) for name in values]))
+        totals = {name: F.col(name) for name in values}
+        shared = _sum_over_span(instants, key, find_cuts(instants, [key], F.col("_at")), span, totals, include_now)
+        summed = lookup_join(timed, shared, [key, "_at"], rows.columns)
+    return summed.select(*rows.columns, *values)
+
+
+def _sum_over_span(
+    timed: DataFrame, key: str, cuts: Cuts | None, span: timedelta, values: Mapping[str, Column], include_now: bool
+) -> DataFrame:
+    measures = {name: _trailing_sum(value, span, include_now) for name, value in values.items()}
     if cuts is None:
         whole = timed.withColumns({"_enters": F.lit(True), "_leaves": F.lit(True)})
-        summed = _within_groups(whole, [key], ["_at"], measures)
-    else:
-        summed = _across_pieces(_entering_and_leaving(timed, cuts, span), cuts, ["_at"], measures)
-    return summed.where(enters).select(*rows.columns, *values)
+        return _within_groups(whole, [key], ["_at"], measures)
+    return _across_pieces(_entering_and_leaving(timed, cuts, span), cuts, ["_at"], measures).where("_enters")
+
+
+def _trailing_sum(value: Column, span: timedelta, include_now: bool) -> Measure:
+    enters, leaves = F.col("_enters"), F.col("_leaves")
+    now = 0 if include_now else -1
+
+    def up_to(offset: int, counts: Column, window: WindowSpec) -> Column:
+        frame = window.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum(F.when(counts, value)).over(frame), F.lit(0))
+
+    return Measure(
+        lambda window: up_to(now, enters, window) - up_to(now - micros(span), leaves, window),
+        lambda order: F.sum((enters.cast("int") - leaves.cast("int")) * value),
+        lambda summary, window: F.sum(summary).over(_before(window)),
+        _add,
+    )
 
 
 def _entering_and_leaving(timed: DataFrame, cuts: Cuts, span: timedelta) -> DataFrame:

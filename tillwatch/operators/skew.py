@@ -25,8 +25,8 @@ _PIECES_PER_TASK = 16
 _MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 16
 
-# Lets `to_json` write instants to the microsecond.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+# Lets JSON carry instants to the microsecond.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -85,7 +85,7 @@ def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         wanted[latest_first[np.unique(codes[latest_first], return_index=True)[1]]] = True
         return pa.array(wanted)
 
-    key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), _EXACT_TIMES)
+    key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), EXACT_TIMES)
     return rows.where(is_first_or_latest.asNondeterministic()(key, F.unix_micros(time)))
 
 

@@ -37,21 +37,19 @@ class Copies(Enum):
     BOUNDED = "bounded"
     """Keep any copy, and forget its id once the watermark has passed, so that state stays small."""
 
-    @classmethod
-    def best_for(cls, messages: DataFrame) -> "Copies":
-        """The first arrival if the source tells the order of arrival, else any copy."""
-        return cls.FIRST_ARRIVAL if set(ARRIVAL_ORDER) <= set(messages.columns) else cls.ANY
-
 
 @dataclass(frozen=True)
 class Layers:
-    """The three streams of a lake. They are joined by its tables, so each can stop and resume by itself."""
+    """The three streams of a lake. They are joined by its tables, so each can stop and resume by itself.
+
+    Unless `copies` says otherwise, Silver keeps a payment's first arrival where it can, else any copy.
+    """
 
     lake: Lake
     validation: Validation = VALIDATION
     rules: Rules = RULES
     delay: timedelta = LATENESS
-    copies: Copies = Copies.FIRST_ARRIVAL
+    copies: Copies | None = None
 
     def catch_up(self, messages: DataFrame) -> dict[str, StreamingQuery]:
         """Take the present backlog through each layer in turn, and return the ended streams by name."""
@@ -67,17 +65,23 @@ class Layers:
                 stack.callback(queries[name].stop)
             yield queries
 
+    def copies_for(self, messages: DataFrame) -> Copies:
+        """How Silver will treat the copies from this source."""
+        can_keep_first = self.lake.silver.is_plain_files and set(ARRIVAL_ORDER) <= set(messages.columns)
+        if self.copies is Copies.FIRST_ARRIVAL and not can_keep_first:
+            raise ValueError(f"keeping first arrivals needs tables of plain files and the columns {ARRIVAL_ORDER}")
+        return self.copies or (Copies.FIRST_ARRIVAL if can_keep_first else Copies.ANY)
+
     def _starters(self, messages: DataFrame, trigger: Trigger) -> dict[str, Callable[[], StreamingQuery]]:
         spark, lake = messages.sparkSession, self.lake
-        position = ARRIVAL_ORDER if self.copies is Copies.FIRST_ARRIVAL else ()
-        if not set(position) <= set(messages.columns):
-            raise ValueError(f"keeping the first arrival needs a source with the columns {', '.join(position)}")
+        copies = self.copies_for(messages)
+        position = ARRIVAL_ORDER if copies is Copies.FIRST_ARRIVAL else ()
 
         def silver() -> StreamingQuery:
             bronze = read_table_stream(spark, lake.bronze.holding(to_bronze(messages, position)))
             if position:
                 return start_silver_by_arrival(bronze, lake, self.validation, self.delay, trigger)
-            return start_silver(bronze, lake, self.validation, self.delay, self.copies is Copies.BOUNDED, trigger)
+            return start_silver(bronze, lake, self.validation, self.delay, copies is Copies.BOUNDED, trigger)
 
         def alerts() -> StreamingQuery:
             return start_alerts(read_table_stream(spark, lake.silver), lake, self.rules, self.delay, trigger)
