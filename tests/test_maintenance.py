@@ -73,6 +73,13 @@ def test_compacting_one_date_leaves_the_others_untouched(spark, lake):
     assert read_table(spark, lake.silver_by_date).count() == 2
 
 
+def test_dates_from_wrong_clocks_are_handled_like_any_other(spark, lake):
+    payments = table_of(spark, [payment(2500, at("10:00", day)) for day in ("0001-01-01", "1969-12-31", "9999-12-31")])
+    assert maintenance.compact_by_date(payments, lake, [date.min, date(1969, 12, 31), date.max]).count() == 3
+    maintenance.correct_alerts(payments, table_of(spark, []), lake)
+    assert read_table(spark, lake.alerts_by_date).count() == 3
+
+
 def test_compaction_notices_lost_rows(spark, lake, monkeypatch):
     monkeypatch.setattr(maintenance, "replace_partitions", lambda rows, table: replace_partitions(rows.limit(1), table))
     with pytest.raises(RuntimeError, match="2025-03-03"):

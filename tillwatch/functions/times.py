@@ -69,5 +69,6 @@ def on_dates(time: str, dates: Collection[date]) -> Column:
     """Whether `time` falls on one of the UTC `dates`. The plain range in it lets a scan skip other files."""
     if not dates:
         return F.lit(False)
-    begin, end = utc_midnight(F.lit(min(dates))), utc_midnight(F.lit(max(dates) + DAY))
-    return (F.col(time) >= begin) & (F.col(time) < end) & utc_date(time).isin(list(dates))
+    days = [F.lit(day.isoformat()).cast("date") for day in sorted(dates)]
+    begin, end = utc_midnight(days[0]), utc_midnight(F.date_add(days[-1], 1))
+    return (F.col(time) >= begin) & (F.col(time) < end) & utc_date(time).isin(days)

@@ -7,10 +7,11 @@ from tillwatch.functions.rules import amount_profile
 from tillwatch.functions.times import span_start
 from tillwatch.operators.clean import first_copies, validate
 from tillwatch.operators.detect import aggregate_windows, flag_anomalies
-from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.skew import reusable
+from tillwatch.operators.joins import join_on_keys
 from tillwatch.schemas import USER_WINDOW
 from tillwatch.settings import RULES, VALIDATION, Rules, Validation
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.sizes import fits_broadcast
 
 # Of a backlog's copies of one payment, the first in this order is taken.
 BACKLOG_ORDER = ("eventTime", "amount", "userId")
@@ -25,21 +26,23 @@ def missing_payments(bronze: DataFrame, silver: DataFrame, validation: Validatio
 def alert_changes(silver: DataFrame, added: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The alerts that the `added` payments raise, update or withdraw, with their figures afterwards.
 
-    Only windows that gain a payment are profiled. `isAnomaly` is false for a withdrawn alert.
+    `isAnomaly` is false for a withdrawn alert. A small backlog picks its windows out of Silver
+    before the shuffle; for a large one that would cost more than profiling all windows.
     """
     keys, amount = ["windowStart", "userId"], F.col("amount")
     columns = [span_start("eventTime", rules.window).alias("windowStart"), "userId", "eventTime", "amount"]
-    new = reusable(added.select(*columns, F.lit(True).alias("isAdded")))
+    new = materialize(added.select(*columns, F.lit(True).alias("isAdded")))
     stored = silver.select(*columns, F.lit(False).alias("isAdded"))
-    neighbours = lookup_join(stored, new.select(keys).distinct(), keys, ["eventTime", "amount"], "left_semi")
+    if fits_broadcast(touched := new.select(keys)):
+        stored = join_on_keys(stored, F.broadcast(touched), keys, "left_semi")
     windows = aggregate_windows(
-        new.unionByName(neighbours),
+        new.unionByName(stored),
         rules.window,
         ["userId"],
         F.count_if("isAdded").alias("addedCount"),
         F.struct(*amount_profile(F.when(~F.col("isAdded"), amount))).alias("before"),
         F.struct(*amount_profile()).alias("after"),
-    )
+    ).where(F.col("addedCount") > 0)
     alerts = F.col("isAnomaly").eqNullSafe(True)
     before = flag_anomalies(windows.select("*", "before.*"), rules)
     after = flag_anomalies(before.select(*USER_WINDOW.names, "addedCount", alerts.alias("alerted"), "after.*"), rules)

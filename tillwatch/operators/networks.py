@@ -16,24 +16,30 @@ from tillwatch.operators.skew import reusable
 from tillwatch.sources.scratch import materialize
 
 
-def shared_devices(silver: DataFrame) -> DataFrame:
-    """One row per user and device that has several users, with the device's least user as `anchor`.
+def device_uses(silver: DataFrame) -> DataFrame:
+    """The labelled anomalies per known user and device, payments without a device included."""
+    uses = silver.where(is_filled("userId")).groupBy("userId", "deviceId")
+    return materialize(uses.agg(F.count_if(known_anomaly()).alias("anomalies")))
+
+
+def shared_devices(uses: DataFrame) -> DataFrame:
+    """The uses of devices that have several users, with the device's least user as `anchor`.
 
     Linking each user to the anchor connects the same users as linking every pair would.
     """
-    uses = reusable(silver.where(is_filled("userId") & is_filled("deviceId")).select("userId", "deviceId").distinct())
-    devices = uses.groupBy("deviceId").agg(F.min("userId").alias("anchor"), F.count("*").alias("users"))
-    return lookup_join(uses, reusable(devices.where(F.col("users") > 1).drop("users")), ["deviceId"], ["userId"])
+    known = uses.where(is_filled("deviceId")).select("userId", "deviceId")
+    devices = known.groupBy("deviceId").agg(F.min("userId").alias("anchor"), F.count("*").alias("users"))
+    return lookup_join(known, reusable(devices.where(F.col("users") > 1).drop("users")), ["deviceId"], ["userId"])
 
 
 def device_rings(silver: DataFrame) -> DataFrame:
     """Per user, the ring of all users connected through shared devices, and its labelled anomalies."""
-    links = shared_devices(silver).select(F.col("userId").alias("node"), F.col("anchor").alias("neighbour"))
+    uses = device_uses(silver)
+    links = shared_devices(uses).select(F.col("userId").alias("node"), F.col("anchor").alias("neighbour"))
     components = connected_components(links).withColumnRenamed("node", "userId")
     members = materialize(
-        silver.where(is_filled("userId"))
-        .groupBy("userId")
-        .agg(F.count_if(known_anomaly()).alias("anomalies"))
+        uses.groupBy("userId")
+        .agg(F.sum("anomalies").alias("anomalies"))
         .join(components, "userId", "left")
         .withColumn("component", F.coalesce("component", "userId"))
     )
@@ -56,11 +62,12 @@ def device_hops(silver: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search from all sources at once, through devices rather than pairs of users.
     It runs until no user is left to reach. Sources without a payment are ignored.
     """
-    uses = materialize(shared_devices(silver).drop("anchor"))
-    by_user, by_device = SkewedRows(uses, ["userId"], ["deviceId"]), SkewedRows(uses, ["deviceId"], ["userId"])
+    uses = device_uses(silver)
+    shared = materialize(shared_devices(uses).drop("anchor"))
+    by_user, by_device = SkewedRows(shared, ["userId"], ["deviceId"]), SkewedRows(shared, ["deviceId"], ["userId"])
     nearest = F.min("nearestSource").alias("nearestSource")
-    payers = silver.where(is_filled("userId")).select("userId").distinct()
-    levels = [materialize(payers.join(sources, "userId").select("userId", F.col("userId").alias("nearestSource")))]
+    paying_sources = uses.select("userId").distinct().join(sources, "userId")
+    levels = [materialize(paying_sources.select("userId", F.col("userId").alias("nearestSource")))]
     while not levels[-1].isEmpty():
         devices = reusable(by_user.join(levels[-1]).groupBy("deviceId").agg(nearest))
         users = by_device.join(devices).groupBy("userId").agg(nearest)

@@ -72,7 +72,7 @@ def compact_by_date(silver: DataFrame, lake: Lake, dates: Sequence[date] | None
 
     expected = dict(source.groupBy("eventDate").count().collect())
     stored = read_table_or_empty(silver.sparkSession, lake.silver_by_date)
-    written = stored.where(F.col("eventDate").isin(list(expected)))
+    written = stored.where(F.col("eventDate").cast("string").isin([str(day) for day in expected]))
     account = materialize(
         written.groupBy("eventDate").agg(
             F.count("*").alias("txCount"),

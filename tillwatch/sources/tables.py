@@ -118,7 +118,7 @@ def upsert(changes: DataFrame, table: Table, keys: Sequence[str], keep: Column |
     changes nothing. `changes` is read several times, so it should be stored or cached.
     """
     kept = F.lit(True) if keep is None else keep.eqNullSafe(True)
-    partition = F.col(table.partition_by)
+    partition = F.col(table.partition_by).cast("string")
     gains_rows = dict(changes.groupBy(partition).agg(F.max(kept)).collect())
     if not gains_rows:
         return
@@ -133,15 +133,15 @@ def upsert(changes: DataFrame, table: Table, keys: Sequence[str], keep: Column |
         _clear_partition(changes.sparkSession, table, value)
 
 
-def _clear_partition(spark: SparkSession, table: Table, value: object) -> None:
+def _clear_partition(spark: SparkSession, table: Table, value: str) -> None:
     """Replacing partitions by their rows cannot reach one that has no rows left, so it is named outright."""
     target = _reader(spark, table).option("partitionOverwriteMode", "static").load(table.path)
     nothing = no_rows(spark, target.drop(table.partition_by).schema)
     statement = f"INSERT OVERWRITE {{target}} PARTITION (`{table.partition_by}` = :value) SELECT * FROM {{nothing}}"
-    spark.sql(statement, {"value": str(value)}, target=target, nothing=nothing)
+    spark.sql(statement, {"value": value}, target=target, nothing=nothing)
 
 
-def _partitions_with_rows(rows: DataFrame, partition: Column, candidates: set) -> set:
+def _partitions_with_rows(rows: DataFrame, partition: Column, candidates: set[str]) -> set[str]:
     if not candidates:
         return set()
     return {value for (value,) in rows.where(partition.isin(candidates)).select(partition).distinct().collect()}

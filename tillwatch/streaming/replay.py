@@ -29,7 +29,9 @@ class Replay:
         self._folder = scratch_folder(self._spark, "replay")
         self._waiting = f"{self._folder.path}/waiting"
         self._inbox = Table(f"{self._folder.path}/inbox", schema=rows.schema)
-        rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery").parquet(self._waiting)
+        writer = rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery")
+        # The copy is read once, so building dictionaries for it would not pay.
+        writer.option("parquet.enable.dictionary", False).parquet(self._waiting)
         files.make_folder(self._spark, self._inbox.path)
 
     def __enter__(self) -> Self:
