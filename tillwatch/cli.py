@@ -62,7 +62,8 @@ def backfill(arguments: Arguments) -> None:
 def compact(arguments: Arguments) -> None:
     """Rewrite Silver, or some of its dates, into a few files per date."""
     lake = _lake(arguments)
-    maintenance.compact_by_date(read_table(_session(arguments), lake.silver), lake, arguments.dates).show()
+    account = maintenance.compact_by_date(read_table(_session(arguments), lake.silver), lake, arguments.dates)
+    account.orderBy("eventDate", ascending=False).show()
 
 
 def generate(arguments: Arguments) -> None:

@@ -38,8 +38,9 @@ def generate_transactions(ticks: DataFrame, seed: int = 0, population: Populatio
     """One ordinary payment message per tick.
 
     `ticks` has the columns of Spark's `rate` source: a unique `value` and the instant `timestamp`.
+    Both go into the draws, so a generator that starts counting afresh does not repeat its ids.
     """
-    draws = Draws(F.col("value"), seed)
+    draws = Draws(F.concat_ws("@", "value", F.unix_micros("timestamp")), seed)
     low, high = AMOUNT_RANGE
     amount = F.least(F.greatest(F.exp(draws.normal("amount", *LOG_AMOUNT)), F.lit(low)), F.lit(high))
     utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -20,7 +20,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the library's defaults wherever neither `settings` nor the cluster has a value."""
     builder = SparkSession.builder.appName("tillwatch").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in not_yet_set(spark, SESSION_DEFAULTS).items():
+    defaults = dict(SESSION_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in not_yet_set(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
 

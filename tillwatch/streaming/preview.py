@@ -17,7 +17,8 @@ def preview_stream(messages: DataFrame, name: str, size: int = 100, listen: time
     """Keep the `size` newest payloads, as unparsed text, in the temporary view `name`, and return it.
 
     The tap reads the source's backlog, or stays open for `listen`. It is stopped afterwards, and
-    raises the stream's failure if there was one.
+    raises the stream's failure if there was one. From a source without broker positions it shows
+    some payloads of the latest batches.
     """
     spark = messages.sparkSession
     position = [column for column in ARRIVAL_ORDER if column in messages.columns]
