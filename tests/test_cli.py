@@ -28,6 +28,12 @@ def test_json_lines_become_alerts_reports_and_compacted_tables(spark, lake, tmp_
     main(["compact", "--lake", lake.root, "--dates", "2025-03-03"])
     assert read_table(spark, lake.silver_by_date).count() == 3
 
+    (inbox / "late.jsonl").write_bytes(message(payment(2500, "09:00", userId="cy"))["body"])
+    main(["run", "--lake", lake.root, *source, "--amount-limit", "800"])
+    main(["recover", "--lake", lake.root, "--amount-limit", "100"])
+    assert [read_table(spark, table).count() for table in (lake.silver, lake.silver_by_date)] == [3, 4]
+    assert column_of(read_table(spark, lake.alerts_by_date), "userId") == ["ann", "bob", "cy"]
+
 
 def test_generated_traffic_is_published(spark, tmp_path):
     sink = ["--format", "text", "--option", f"path={tmp_path / 'out'}", "--checkpoint", str(tmp_path / "checkpoint")]

@@ -36,6 +36,13 @@ def test_business_days_follow_summer_time(spark):
     assert (day["periodStart"], day["anomalyCount"], day["usersWithAnomalies"]) == (date(2024, 10, 27), 2, 1)
 
 
+def test_the_dashboard_is_delivered_in_order(spark, lake):
+    alerts = table_of(spark, [alert("10:10", "bob"), alert("10:05"), alert("10:00", "bob")], ALERT)
+    datasets = refresh_dashboard(alerts, lake)
+    assert [row["windowStart"] for row in rows_of(datasets["trend"])] == [at("10:00"), at("10:05"), at("10:10")]
+    assert [row["userId"] for row in rows_of(datasets["users"])] == ["bob", "ann"]
+
+
 def test_the_dashboard_of_no_alerts_is_all_zeros(spark, lake):
     refresh_dashboard(table_of(spark, [alert("10:00")], ALERT), lake)
     account = rows_of(dashboard_account(refresh_dashboard(table_of(spark, [], ALERT), lake)))

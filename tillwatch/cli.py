@@ -33,9 +33,8 @@ def run(arguments: Arguments) -> None:
     """Take messages through Bronze, Silver and alerts, and refresh the reports."""
     spark = _session(arguments)
     messages = _messages(spark, arguments)
-    validation = Validation(high=arguments.max_amount, currencies=tuple(code.upper() for code in arguments.currencies))
     copies = Copies(arguments.copies) if arguments.copies else None
-    layers = Layers(_lake(arguments), validation, _rules(arguments), arguments.delay_minutes, copies)
+    layers = Layers(_lake(arguments), _validation(arguments), _rules(arguments), arguments.delay_minutes, copies)
     if arguments.follow:
         follow_pipeline(messages, layers, duration=arguments.seconds)
     else:
@@ -66,6 +65,16 @@ def compact(arguments: Arguments) -> None:
     account.orderBy("eventDate", ascending=False).show()
 
 
+def recover(arguments: Arguments) -> None:
+    """After compact and backfill, add the payments that came too late for the stream, and correct the alerts."""
+    spark, lake, validation = _session(arguments), _lake(arguments), _validation(arguments)
+    bronze = read_table(spark, lake.bronze)
+    silver = read_table(spark, lake.silver_by_date)
+    changes = maintenance.correct_alerts(bronze, silver, lake, validation, _rules(arguments))
+    maintenance.merge_backlog(bronze, lake.silver_by_date, validation)
+    changes.groupBy("change").count().show()
+
+
 def generate(arguments: Arguments) -> None:
     """Publish invented, labelled payments at a steady rate."""
     ticks = _session(arguments).readStream.format("rate").option("rowsPerSecond", arguments.per_second).load()
@@ -102,17 +111,16 @@ def _parser() -> argparse.ArgumentParser:
             add_group(options)
         return options
 
-    options = add(run, _lake_options, _connector_options, _rule_options)
+    options = add(run, _lake_options, _connector_options, _validation_options, _rule_options)
     options.add_argument("--follow", action="store_true", help="keep running after the backlog")
     options.add_argument("--copies", choices=[mode.value for mode in Copies], help="which copy of a payment to keep")
     options.add_argument("--delay-minutes", type=_minutes, default=LATENESS, help="how long to wait for late rows")
-    options.add_argument("--max-amount", type=float, default=VALIDATION.high, help="least amount that is rejected")
-    options.add_argument("--currencies", nargs="+", default=VALIDATION.currencies, help="accepted currency codes")
 
     add(preview, _connector_options).add_argument("--rows", type=int, default=20)
     add(report, _lake_options)
     add(backfill, _lake_options, _rule_options)
     add(compact, _lake_options).add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    add(recover, _lake_options, _validation_options, _rule_options)
 
     options = add(generate, _connector_options)
     options.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its position")
@@ -141,6 +149,11 @@ def _connector_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--seconds", type=_seconds, help="stop listening or sending after this long")
 
 
+def _validation_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--max-amount", type=float, default=VALIDATION.high, help="least amount that is rejected")
+    options.add_argument("--currencies", nargs="+", default=VALIDATION.currencies, help="accepted currency codes")
+
+
 def _rule_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--window-minutes", type=_minutes, default=RULES.window)
     options.add_argument("--sigma-factor", type=float, default=RULES.sigma_factor)
@@ -170,6 +183,10 @@ def _lake(arguments: Arguments) -> Lake:
     return Lake(arguments.lake, arguments.table_format)
 
 
+def _validation(arguments: Arguments) -> Validation:
+    return Validation(high=arguments.max_amount, currencies=tuple(code.upper() for code in arguments.currencies))
+
+
 def _rules(arguments: Arguments) -> Rules:
     return Rules(arguments.window_minutes, arguments.sigma_factor, arguments.amount_limit)
 

@@ -28,12 +28,12 @@ def with_event_date(alerts: DataFrame) -> DataFrame:
 
 def alerts_over_time(alerts: DataFrame) -> DataFrame:
     """Alerts per window start, earliest first. Quiet windows are absent."""
-    return _count_alerts(flatten_window(alerts), "windowStart").orderBy("windowStart")
+    return in_dashboard_order("trend", _count_alerts(flatten_window(alerts), "windowStart"))
 
 
 def top_users(alerts: DataFrame, n: int | None = None) -> DataFrame:
     """Users by their number of alerts, most first and ties by id: all of them, or the first `n`."""
-    ranked = _count_alerts(alerts, "userId").orderBy(F.desc("anomalyCount"), "userId")
+    ranked = in_dashboard_order("users", _count_alerts(alerts, "userId"))
     return ranked if n is None else ranked.limit(n)
 
 
@@ -47,6 +47,12 @@ def dashboard_tables(alerts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def in_dashboard_order(dataset: str, rows: DataFrame) -> DataFrame:
+    """The rows of a dashboard dataset in the order that it is shown in, if it has one."""
+    order = {"trend": ["windowStart"], "users": [F.desc("anomalyCount"), "userId"]}.get(dataset)
+    return rows if order is None else rows.orderBy(*order)
+
+
 def daily_stats(alerts: DataFrame) -> DataFrame:
     """Per UTC date: alerts, distinct known users, and the mean and greatest of the alerts' largest amounts."""
     per_user = _sum_up_users(with_event_date(alerts), "eventDate")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import on_dates, utc_date
-from tillwatch.operators.reports import daily_stats, dashboard_tables
+from tillwatch.operators.reports import daily_stats, dashboard_tables, in_dashboard_order
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import read_table_or_empty, replace_partitions, store
 
@@ -19,7 +19,7 @@ def refresh_dashboard(alerts: DataFrame, lake: Lake) -> dict[str, DataFrame]:
     """
     snapshot = store(alerts, lake.dashboard("alerts"))
     return {
-        name: snapshot if rows is snapshot else store(rows, lake.dashboard(name))
+        name: snapshot if rows is snapshot else in_dashboard_order(name, store(rows, lake.dashboard(name)))
         for name, rows in dashboard_tables(snapshot).items()
     }
 
