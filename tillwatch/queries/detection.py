@@ -78,7 +78,7 @@ segments AS (
     FROM windowed)
 SELECT ['both', 'country', 'channel', 'all'][grouping(country, channel) + 1] AS grain, country, channel,
     count(*) AS txCount, sum(amount) AS totalAmount, count(*) FILTER (triggers) AS triggerCount,
-    count(*) FILTER (triggers) / count(*) AS triggerRate
+    count(*) FILTER (triggers) / nullif(count(*), 0) AS triggerRate
 FROM segments GROUP BY CUBE (country, channel)"""
 
 
