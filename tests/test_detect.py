@@ -71,6 +71,15 @@ def test_extra_rules_are_combined_with_the_standard_ones(spark):
     assert column_of(detect.keep_anomalies(flagged), "userId") == ["ann"]
 
 
+@pytest.mark.parametrize(("factor", "fewest"), [(0.5, 2), (1, 3), (2, 6), (3, 11), (4, 18)])
+def test_the_deviation_rule_needs_a_least_number_of_payments(spark, factor, fewest):
+    rules = Rules(sigma_factor=factor)
+    amounts = {size: [10] * (size - 1) + [900] for size in (fewest - 1, fewest)}
+    silver = table_of(spark, [payment(amount, userId=str(size)) for size in amounts for amount in amounts[size]])
+    assert column_of(detect.detect_anomalies(silver, rules), "txCount") == [rules.sigma_min_payments] == [fewest]
+
+
+@pytest.mark.usefixtures("as_if_large")
 def test_sliding_windows_catch_a_burst_across_a_border(spark):
     silver = table_of(spark, [payment(10, "10:04:30")] * 6 + [payment(10, "10:05:30")] * 6 + [payment(900, "10:05")])
     assert detect.detect_anomalies(silver).isEmpty()

@@ -30,11 +30,7 @@ def sigma_limit(factor: Column | float = RULES.sigma_factor) -> Column:
 
 
 def sigma_rule(factor: float = RULES.sigma_factor) -> Column:
-    """Whether the largest amount stands out from its own group; null for a single payment.
-
-    The largest amount counts in its own mean and deviation, so among n payments it is at most
-    (n - 1) / sqrt(n) deviations out: with a factor of 3 the rule needs 11 payments to fire.
-    """
+    """Whether the largest amount stands out from its own group; null for a single payment."""
     return (F.col("stdAmount") > 0) & (F.col("maxAmount") > sigma_limit(factor))
 
 

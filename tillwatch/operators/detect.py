@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import amount_profile, sigma_rule, threshold_rule
-from tillwatch.functions.times import MINUTE, interval_text
+from tillwatch.functions.times import MINUTE, interval_text, shifted, span_start
 from tillwatch.operators.clean import require_fields, with_watermark
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.skew import is_small, reusable
 from tillwatch.settings import LATENESS, RULES, WINDOW, Rules
 
 SESSION_GAP = timedelta(minutes=10)
@@ -77,6 +79,8 @@ def rule_verdicts(silver: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def sliding_alerts(silver: DataFrame, rules: Rules = RULES, slide: timedelta = MINUTE) -> DataFrame:
     """Alerts on windows that start every `slide`, so that no burst hides on a window border."""
+    if not silver.isStreaming and not is_small(silver):
+        silver = _near_possible_alerts(silver, rules)
     window = F.window("eventTime", interval_text(rules.window), interval_text(slide))
     profiles = flatten_window(silver.groupBy(window, "userId").agg(*amount_profile()))
     return keep_anomalies(flag_anomalies(profiles, rules)).drop("isAnomaly")
@@ -127,3 +131,18 @@ def payment_sessions(
         "maxAmount",
         F.col("isAnomaly").eqNullSafe(True).alias("isAnomaly"),
     )
+
+
+def _near_possible_alerts(silver: DataFrame, rules: Rules) -> DataFrame:
+    """All payments of every sliding window that could alert, so that the others need not be copied into theirs.
+
+    A sliding window lies within two neighbouring tumbling ones. It can only alert if one of those
+    has an amount over the limit, or half of the payments that the deviation rule needs.
+    """
+    keys = ["windowStart", "userId"]
+    is_busy = 2 * F.col("txCount") >= rules.sigma_min_payments
+    suspects = user_window_profile(silver, rules.window).where(threshold_rule(rules.amount_limit) | is_busy)
+    around = F.array([shifted("windowStart", step * rules.window) for step in (-1, 0, 1)])
+    near = reusable(suspects.select(F.explode(around).alias("windowStart"), "userId"))
+    payments = silver.withColumn("windowStart", span_start("eventTime", rules.window))
+    return lookup_join(payments, near, keys, ["transactionId"], "left_semi")

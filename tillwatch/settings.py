@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
+from math import inf
 
 # Length of a detection window, and how long a stream waits for rows that come out of order.
 WINDOW = timedelta(minutes=5)
@@ -33,8 +35,18 @@ class Rules:
     def __post_init__(self) -> None:
         if self.window <= timedelta(0):
             raise ValueError(f"window must be positive, got {self.window}")
-        if self.sigma_factor <= 0:
-            raise ValueError(f"sigma_factor must be positive, got {self.sigma_factor}")
+        if not 0 < self.sigma_factor < inf:
+            raise ValueError(f"sigma_factor must be positive and finite, got {self.sigma_factor}")
+
+    @property
+    def sigma_min_payments(self) -> int:
+        """The fewest payments on which the deviation rule can fire.
+
+        The largest of n amounts counts in its own mean and deviation, so it is at most
+        (n - 1) / sqrt(n) deviations out.
+        """
+        square = self.sigma_factor**2
+        return next(n for n in count(int(square) + 2) if (n - 1) ** 2 >= square * n)
 
 
 VALIDATION = Validation()

@@ -64,8 +64,8 @@ class LiveAlerts:
     def _apply(self, batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         with cached(batch) as windows:
-            # A quiet window with a single payment cannot have had an alert to withdraw.
-            changes = windows.where(F.col("isAnomaly") | (F.col("txCount") > 1))
+            # Only an alert of the deviation rule can be withdrawn, and a small window never had one.
+            changes = windows.where(F.col("isAnomaly") | (F.col("txCount") >= self.rules.sigma_min_payments))
             upsert(changes, self._alerts, ["windowStart", "userId"], keep=F.col("isAnomaly"))
             (newest,) = windows.agg(F.max("newestMicros")).first()
         if newest is not None:
