@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.support import Feed, alert, at, column_of, forget_last_commit, payment, rows_of, table_of
+from tests.support import Feed, alert, at, column_of, forget_last_commit, mapping_of, payment, rows_of, table_of
+from tillwatch.operators.cooldown import NOTIFICATION, apply_cooldown
 from tillwatch.schemas import ALERT
+from tillwatch.settings import WINDOW
 from tillwatch.streaming.baselines import BaselineScoring
 from tillwatch.streaming.cooldown import Notifications
 from tillwatch.streaming.live_alerts import LiveAlerts
@@ -50,6 +52,15 @@ def test_a_pause_outlasts_batches_and_restarts_and_is_not_extended(spark, lake,
     ]
 
 
+@pytest.mark.parametrize("windows_per_pause", [6, 700])
+def test_a_user_who_never_stops_alerting_is_notified_once_per_pause(spark, windows_per_pause):
+    starts = [at("00:00") + index * WINDOW for index in range(3000)]
+    alerts, earlier = table_of(spark, map(alert, reversed(starts)), ALERT), table_of(spark, [], NOTIFICATION)
+    verdicts = apply_cooldown(alerts, earlier, windows_per_pause * WINDOW)
+    expected = {start: starts[index - index % windows_per_pause] for index, start in enumerate(starts)}
+    assert mapping_of(verdicts, "windowStart", "notifiedStart") == expected
+
+
 def test_no_payment_counts_twice_in_a_profile(spark, lake, feed):
     profiles = UserProfiles(lake)
     for delivery in ([payment(200, "10:01"), payment(100, "10:00"), payment(7, userId="bob")], [payment(30, "10:02")]):

@@ -12,6 +12,8 @@ from tillwatch.schemas import record
 
 PAUSE = timedelta(minutes=30)
 
+_STRETCH = 256
+
 NOTIFICATION = record(userId=StringType(), windowStart=TimestampType())
 VERDICT = record(NOTIFICATION, maxAmount=DoubleType(), notified=BooleanType(), notifiedStart=TimestampType())
 
@@ -35,7 +37,8 @@ def apply_cooldown(alerts: DataFrame, earlier: DataFrame, pause: timedelta = PAU
         entries.repartition("userId")
         .groupBy(sort_prefix(["userId"]).alias("prefix"), "userId")
         .agg(F.collect_list(F.struct(start, "maxAmount", kind)).alias("entries"))
-        .withColumn("marks", F.transform(_spaced_out(F.sort_array("entries.windowStart"), pause), as_mark))
+        .withColumn("starts", F.sort_array("entries.windowStart"))
+        .withColumn("marks", F.transform(_spaced_out(F.col("starts"), pause), as_mark))
         .select("prefix", "userId", F.inline(F.concat("entries", "marks")))
         .withColumn("notifiedStart", latest_mark)
         .where(kind == "alert")
@@ -51,10 +54,20 @@ def running_pauses(notifications: DataFrame, pause: timedelta = PAUSE) -> DataFr
 
 
 def _spaced_out(ascending: Column, pause: timedelta) -> Column:
-    """The first of the instants, and each that is at least `pause` after the last one chosen."""
+    """The first of the instants, and each that is at least `pause` after the last one chosen.
+
+    Appending to an array copies it, so the instants are taken in stretches that each start from
+    the last choice of the one before.
+    """
 
     def consider(chosen: Column, instant: Column) -> Column:
         too_soon = micros_between(F.try_element_at(chosen, F.lit(-1)), instant) < micros(pause)
         return F.when(too_soon, chosen).otherwise(F.array_append(chosen, instant))
 
-    return F.aggregate(ascending, F.array().cast("array<timestamp_ltz>"), consider)
+    def add_stretch(stretches: Column, offset: Column) -> Column:
+        last_choice = F.slice(F.element_at(stretches, -1), -1, 1)
+        return F.array_append(stretches, F.aggregate(F.slice(ascending, offset, _STRETCH), last_choice, consider))
+
+    offsets = F.sequence(F.lit(1), F.size(ascending), F.lit(_STRETCH))
+    nothing_yet = F.array(F.array()).cast("array<array<timestamp_ltz>>")
+    return F.array_distinct(F.flatten(F.aggregate(offsets, nothing_yet, add_stretch)))
