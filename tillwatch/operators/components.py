@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,12 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         rank = F.struct(F.xxhash64(F.lit(f"order {len(merges) // 2}"), "choice"), "choice")
         merged = materialize(edges.select("node", choice).groupBy("node").agg(F.min(rank)["choice"].alias("component")))
         merges.append(merged)
-        one_way = edges.where(F.col("node") < F.col("neighbour"))
+        contracted, one_way = edges, edges.where(F.col("node") < F.col("neighbour"))
         edges = _simple_edges(_relabel(_relabel(one_way, "node", "neighbour", merged), "neighbour", "node", merged))
+        release(contracted)
 
-    labels = edges.toDF("node", "component")
-    for merged in reversed(merges):
+    if not merges:
+        return edges.toDF("node", "component")
+    labels = merges[-1]
+    for merged in reversed(merges[:-1]):
         labels = _relabel(merged, "component", "node", labels)
+    labels = materialize(labels)
+    release(edges, *merges)
     return labels
 
 

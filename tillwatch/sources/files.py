@@ -1,6 +1,7 @@
 """The few folder operations that Spark has no public call for, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -37,6 +38,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 class TemporaryFolder:
     """A folder that this object creates, and that goes away on `discard` or when the application ends."""
 

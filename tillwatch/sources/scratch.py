@@ -4,12 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.session import is_single_machine
+from tillwatch.session import is_single_machine, temporary_settings
 from tillwatch.sources.files import TemporaryFolder
 
+# Once a result is stored, nothing reads the shuffles that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -19,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}/tillwatch-{uuid.uuid4().hex}").path)
     return context.getCheckpointDir()
 
 
@@ -35,9 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the result when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step').path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    with temporary_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the scratch tables behind results of `materialize`. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            folder.discard()
 
 
 @contextmanager
