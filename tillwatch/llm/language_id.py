@@ -141,15 +141,15 @@ def _measure_trust(sample: DataFrame, languages: list[str], code: np.ndarray, we
 def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row per n of the features that start at each byte of the padded words, and the offsets between words.
 
-    Feature 0 stands for no n-gram, and never has a weight.
+    N-grams start where a character does and stay within a word. Feature 0 stands for none, and has no weight.
     """
     data, offsets = flat_bytes(pc.binary_join_element_wise("", lower_case(words).cast(pa.string()), "", " "))
     letters = np.append(_LETTERS_ONLY[data], np.full(_LONGEST_NGRAM, _SPACE, np.uint8))
-    is_letter = letters != _SPACE
+    is_letter, starts_character = letters != _SPACE, data >> 6 != 0b10
     features, packed = np.empty((_LONGEST_NGRAM, len(data)), np.int32), np.zeros(len(data), np.uint32)
     for last in range(_LONGEST_NGRAM):
         packed = packed << np.uint32(8) | letters[last : last + len(data)]
-        valid = is_letter[: len(data)] | is_letter[min(last, 1) :][: len(data)]
+        valid = starts_character & (is_letter[: len(data)] | is_letter[min(last, 1) :][: len(data)])
         for inner in range(1, last):
             valid &= is_letter[inner : inner + len(data)]
         features[last] = np.maximum(packed * _MULTIPLIER >> np.uint32(32 - _FEATURE_BITS), 1) * valid
