@@ -34,7 +34,7 @@ def test_validation_reaches_the_scan(archive):
 
 def test_a_body_is_parsed_once_however_many_checks_follow(archive):
     plan = physical_plan(detect.detect_anomalies(clean.valid_messages(archive.messages(), fields=["userId"])))
-    assert plan.count('"frameEnd":true') == 1
+    assert plan.count('"frameEnd":') == 1
     assert plan.count("try_cast(CASE WHEN RLIKE") == 1
 
 

@@ -1,14 +1,19 @@
 """Reading message bodies. Whatever cannot be read becomes null; nothing here raises on bad data."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from tillwatch.schemas import record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 _ERROR = record(_error=StringType())
 
+# No sender can know this value, so no body can close the frame around it by itself.
+_FRAME_END = secrets.token_hex(8)
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 # The types of JSON values by their first character, once every string has been made to start with s.
@@ -31,12 +36,13 @@ def json_object(text: Column, shape: DataType) -> Column:
     the first object, so the text is read inside a frame that must come out intact. Its error
     recovery can also step over broken syntax, so the few texts with an error are read again.
     """
-    frame = record(_ERROR, items=ArrayType(shape), frameEnd=BooleanType())
-    framed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"frameEnd":true}')), frame, _STRICT_JSON)
+    frame = record(_ERROR, items=ArrayType(shape), frameEnd=StringType())
+    opening, closing = F.lit('{"items":['), F.lit(f'],"frameEnd":"{_FRAME_END}"}}')
+    framed = F.from_json(F.concat(opening, text, closing), frame, _STRICT_JSON)
 
     def unframe(parsed: Column) -> Column:
         well_formed = parsed["_error"].isNull() | F.from_json(text, _ERROR, _STRICT_JSON)["_error"].isNull()
-        intact = parsed["frameEnd"] & (F.size(parsed["items"]) == 1)
+        intact = (parsed["frameEnd"] == _FRAME_END) & (F.size(parsed["items"]) == 1)
         return F.when(intact & well_formed, F.get(parsed["items"], 0))
 
     return F.get(F.transform(F.array(framed), unframe), 0)
