@@ -164,3 +164,18 @@ def test_rarity_is_the_surprise_in_bits(spark):
     assert len(scores) == 8
     assert scores[strange["transactionId"]] == pytest.approx(np.log2(8 * 8 * 7))
     assert scores[anonymous["transactionId"]] == pytest.approx(2 * np.log2(8 / 7))
+
+
+def test_a_rare_country_among_hundreds_still_gets_its_weight(spark):
+    rows = [payment(amount, country=f"C{code}") for code in range(320) for amount in [10, 100] * 40]
+    rows += [payment(10, country="ZZ", isInjectedAnomaly=True) for _ in range(60)]
+    model = classifier.train_classifier(table_of(spark, rows))
+    scored = classifier.score_payments(table_of(spark, [payment(country="ZZ"), payment(country="C7")]), model)
+    scores = mapping_of(scored, "country", "score")
+    assert scores["ZZ"] > 0.5 > 10 * scores["C7"]
+
+
+@pytest.mark.parametrize("fit", [classifier.train_classifier, find_peer_groups])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, sample_dir, fit):
+    with pytest.warns(UserWarning, match="not converged"):
+        fit(Archive(spark, sample_dir).silver(), max_iterations=1)

@@ -1,11 +1,12 @@
 """A supervised model that gives single payments a probability of being an anomaly."""
 
 import uuid
+import warnings
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillwatch.operators.running import running, sum_before
 from tillwatch.operators.skew import reusable
 from tillwatch.sources import files
 from tillwatch.sources.literals import listed
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, release
 
 LABEL = "isInjectedAnomaly"
 INPUTS = ("amount", "country", "channel")
@@ -30,11 +31,8 @@ _FACTS = {
 }
 _TRAITS = (["band"], ["scale"], ["place"], ["route"], ["scale", "place"], ["scale", "route"])
 
-# Only the most frequent traits get a weight of their own; the others count like unseen ones.
-_VOCABULARY_SIZE = 512
-
 _PENALTY = 1e-3
-_ITERATIONS = 20
+_TOLERANCE = 1e-4
 
 
 def split_by_time(silver: DataFrame, held_out: timedelta = WEEK) -> tuple[DataFrame, DataFrame]:
@@ -45,11 +43,13 @@ def split_by_time(silver: DataFrame, held_out: timedelta = WEEK) -> tuple[DataFr
     return silver.where(~is_recent), silver.where(is_recent)
 
 
-def train_classifier(payments: DataFrame) -> PipelineModel:
+def train_classifier(payments: DataFrame, weights: int = 2**18, max_iterations: int = 200) -> PipelineModel:
     """Fit a logistic regression to the labelled payments; the result includes its feature preparation.
 
     Payments with equal traits are counted first and fitted as one weighted row. That gives the
     same model as fitting them one by one, but reads the payments once instead of once per iteration.
+    Every trait, however rare, is hashed to one of `weights` weights, which bounds the model. It warns
+    if the fit ends by `max_iterations` rather than by converging.
     """
     prepare = _preparation()
     alike = (
@@ -62,11 +62,13 @@ def train_classifier(payments: DataFrame) -> PipelineModel:
     described = prepare.transform(alike.unionByName(prior, allowMissingColumns=True))
     examples = materialize(described.select("traits", F.col(LABEL).cast("double").alias("label"), "weight"))
 
-    traits = examples.withColumn("trait", F.explode("traits")).groupBy("trait").agg(F.sum("weight").alias("weight"))
-    vocabulary = [row["trait"] for row in traits.orderBy(F.desc("weight"), "trait").take(_VOCABULARY_SIZE)]
-    encode = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=_ITERATIONS)
-    return PipelineModel([prepare, encode, regression.fit(encode.transform(examples))])
+    encode = HashingTF(numFeatures=weights, inputCol="traits", outputCol="features")
+    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=max_iterations, tol=_TOLERANCE)
+    fitted = regression.fit(encode.transform(examples))
+    release(examples)
+    if fitted.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the classifier had not converged after {max_iterations} iterations", stacklevel=2)
+    return PipelineModel([prepare, encode, fitted])
 
 
 def save_classifier(spark: SparkSession, model: PipelineModel, folder: str) -> None:

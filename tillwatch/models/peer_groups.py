@@ -1,5 +1,6 @@
 """Peer groups: users clustered by how much they spend and through which channels."""
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -36,8 +37,11 @@ def spending_features(silver: DataFrame, min_payments: int = 5) -> DataFrame:
     )
 
 
-def find_peer_groups(silver: DataFrame, clusters: int = 5, seed: int = 0) -> PeerGroups:
-    """Cluster users by k-means on standardised features, and measure each one's distance from their peers."""
+def find_peer_groups(silver: DataFrame, clusters: int = 5, seed: int = 0, max_iterations: int = 200) -> PeerGroups:
+    """Cluster users by k-means on standardised features, and measure each one's distance from their peers.
+
+    It warns if the centres are still moving after `max_iterations`.
+    """
     users = materialize(spending_features(silver))
     scaling = _measure_scaling(users)
     standardised = [
@@ -45,8 +49,10 @@ def find_peer_groups(silver: DataFrame, clusters: int = 5, seed: int = 0) -> Pee
         for name, mean, deviation in zip(FEATURES, scaling["featureMeans"], scaling["featureDeviations"], strict=True)
     ]
     points = users.withColumn("point", F.array(standardised))
-    users_differ = max(scaling["featureDeviations"]) > _NO_SPREAD
-    assigned = _assign_clusters(points, clusters, seed) if users_differ else points.withColumn("clusterId", F.lit(0))
+    if max(scaling["featureDeviations"]) > _NO_SPREAD:
+        assigned = _assign_clusters(points, clusters, seed, max_iterations)
+    else:
+        assigned = points.withColumn("clusterId", F.lit(0))
 
     axes = range(len(FEATURES))
     centre = F.array([F.avg(F.col("point")[axis]) for axis in axes])
@@ -69,7 +75,9 @@ def _measure_scaling(users: DataFrame) -> dict[str, list]:
     return {"featureNames": list(FEATURES), **users.agg(*figures).first().asDict()}
 
 
-def _assign_clusters(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign_clusters(points: DataFrame, clusters: int, seed: int, max_iterations: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector("point"))
-    means = KMeans(k=clusters, seed=seed, predictionCol="clusterId", maxIter=50, tol=0.01)
-    return means.fit(vectors).transform(vectors)
+    means = KMeans(k=clusters, seed=seed, predictionCol="clusterId", maxIter=max_iterations, tol=0.01).fit(vectors)
+    if means.summary.numIter >= max_iterations:
+        warnings.warn(f"the peer groups had not converged after {max_iterations} iterations", stacklevel=3)
+    return means.transform(vectors)
