@@ -41,24 +41,32 @@ BROKEN_BODIES = [
     b'{"transactionId": "cut off", "amount": 1',
     b'{"transactionId": "first"}{"transactionId": "second"}',
     b'{"transactionId": "trailing"} text',
+    b'{"transactionId": "forged frame"}],"frameEnd":true} text',
+    b'{"transactionId": "guessed frame"}],"frameEnd":"0123456789abcdef"}',
 ]
 
 
 def write_awkward_archive(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
-    silver = _payments(chance, 900, days=20)
+    silver = _payments(chance, 900, days=20) + _from_reset_clocks()
     resent = [{**row, "amount": 77.0} for row in chance.sample(silver, 20)]
     late = [payment(chance.choice([9.0, 900.0, 2500.0]), row["eventTime"], userId=row["userId"]) for row in silver[::9]]
-    not_finite = [payment(float(amount)) for amount in ("nan", "nan", "inf", "-inf")]
+    oddities = [payment(float(amount)) for amount in ("nan", "nan", "inf", "-inf")] + _from_reset_clocks()
     return write_archive(
         folder,
-        hub_messages=_messages(chance, _dirty(chance, _payments(chance, 400, days=1)) + resent),
-        bronze_transactions=_dirty(chance, _payments(chance, 400, days=3)) + resent + late + not_finite,
+        hub_messages=_messages(chance, _dirty(chance, _payments(chance, 400, days=1)) + resent + _from_reset_clocks()),
+        bronze_transactions=_dirty(chance, _payments(chance, 400, days=3)) + resent + late + oddities,
         silver_transactions=silver,
         alert_history=_alerts(chance),
     )
 
 
+def _from_reset_clocks() -> list[dict]:
+    """Probes and large payments at the start of 1970 and just before it."""
+    before = [payment(amount, at(clock, "1969-12-31")) for amount, clock in [(1, "23:51"), (2500, "23:52"), (2, "23:59")]]
+    return [*before, payment(3000, at("00:00", "1970-01-01")), payment(2500, at("12:00", "1969-07-20"))]
+
+
 def _party(chance: random.Random, prefix: str, count: int) -> str | None:
     candidates = [f"{prefix}-hot", f"{prefix}-{chance.randrange(count)}", chance.choice(ODD_IDS)]
     return chance.choices(candidates, weights=[4, 5, 2])[0]
@@ -101,6 +109,8 @@ def _messages(chance: random.Random, payments: list[dict]) -> list[dict]:
     for row in chance.sample(payments, len(payments)):
         sent = max(row["eventTime"] or at("03:00"), at("00:00"))
         enqueued = min(sent + timedelta(minutes=chance.choice([-3, 0, 0, 1, 10, 30, 500])), at("23:59:59"))
+        if row["eventTime"] and row["eventTime"].year <= 1970:
+            enqueued = sent - timedelta(minutes=3)
         rows.append(message(row, enqueued, partition=chance.choice([0, 0, 1])))
     for oddity in ({"amount": "12.50"}, {"isInjectedAnomaly": 1}, {"merchantId": 42}, {"fee": {"amount": [1]}}):
         rows.append(message(json.dumps({**json.loads(message(payment())["body"]), **oddity}, indent=1)))

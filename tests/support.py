@@ -17,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import MESSAGE, PAYMENT
+from tillwatch.sources import files
 from tillwatch.sources.archive import EXPORTS
+from tillwatch.sources.scratch import shared_folder
 from tillwatch.sources.tables import Checkpoint, Table, read_table_stream
 
 _numbers = count()
@@ -85,6 +87,11 @@ def data_files(table: Table) -> set[str]:
     return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("*.parquet")}
 
 
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The scratch tables and other working folders that the session has now."""
+    return set(files.children(spark, shared_folder(spark)))
+
+
 def table_of(spark: SparkSession, rows: Iterable[dict], schema: StructType = PAYMENT) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema), schema)
 

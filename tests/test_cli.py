@@ -31,14 +31,12 @@ def test_json_lines_become_alerts_reports_and_compacted_tables(spark, lake, tmp_
     (inbox / "late.jsonl").write_bytes(message(payment(2500, "09:00", userId="cy"))["body"])
     main(["run", "--lake", lake.root, *source, "--amount-limit", "800"])
     main(["recover", "--lake", lake.root, "--amount-limit", "100"])
+    for later_commands in ([], [["compact"], ["backfill", "--amount-limit", "100"]]):
+        for command in [*later_commands, ["report"]]:
+            main([*command, "--lake", lake.root])
+        assert column_of(read_table(spark, lake.alerts_by_date), "userId") == ["ann", "bob", "cy"]
+        assert column_of(read_table(spark, lake.daily_stats), "anomalyCount") == [3]
     assert [read_table(spark, table).count() for table in (lake.silver, lake.silver_by_date)] == [3, 4]
-    assert column_of(read_table(spark, lake.alerts_by_date), "userId") == ["ann", "bob", "cy"]
-
-
-def test_generated_traffic_is_published(spark, tmp_path):
-    sink = ["--format", "text", "--option", f"path={tmp_path / 'out'}", "--checkpoint", str(tmp_path / "checkpoint")]
-    main(["generate", *sink, "--per-second", "50", "--seconds", "8"])
-    assert '"currency":"CHF"' in spark.read.text(str(tmp_path / "out")).first()["value"]
 
 
 def test_a_named_query_can_be_stored(spark, sample_dir, tmp_path):

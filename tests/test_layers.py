@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     Feed,
+    at,
     column_of,
     data_files,
     forget_last_commit,
@@ -18,10 +19,17 @@ from tests.support import (
     read_export,
     rows_of,
 )
-from tillwatch.plans.layers import Copies, Layers, follow_pipeline, record_health, run_pipeline
+from tillwatch.plans.layers import Copies, Layers, follow_pipeline, run_pipeline
 from tillwatch.queries.layers import stream_health_metrics
 from tillwatch.schemas import ENVELOPE
+from tillwatch.session import temporary_settings
+from tillwatch.sources.archive import Archive
+from tillwatch.sources.messages import read_message_stream
 from tillwatch.sources.tables import read_table
+from tillwatch.streaming.batches import stored_batches
+from tillwatch.streaming.health import HealthLog
+from tillwatch.streaming.layers import start_bronze
+from tillwatch.streaming.sinks import finish
 
 
 @pytest.fixture
@@ -83,18 +91,52 @@ def test_following_ends_after_its_duration_with_every_batch_recorded_once(spark,
     follow_pipeline(hub.stream, Layers(lake), duration=timedelta(seconds=1))
     assert not spark.streams.active
     assert column_of(read_table(spark, lake.daily_stats), "anomalyCount") == [1]
-    busy_batches = record_health(spark, {}, lake).where("inputRows > 0")
+    busy_batches = HealthLog(spark, lake).record({}).where("inputRows > 0")
     assert column_of(busy_batches, "streamName") == ["alerts", "bronze", "silver"]
 
 
-def test_health_metrics_account_for_every_message(spark, sample_dir):
+def test_health_metrics_account_for_every_message(spark, sample_dir, lake, monkeypatch):
+    monkeypatch.setattr(Archive, "temporary_lake", lambda _: lake)
     metrics = rows_of(stream_health_metrics(spark, sample_dir).orderBy("batchId"))
     streams = grouped(metrics, lambda row: row["streamName"])
     assert streams.keys() == {"bronze", "silver", "alerts"}
     assert sum(row["inputRows"] for row in streams["bronze"]) == len(read_export(sample_dir, "hub_messages"))
-    assert streams["silver"][-1]["stateRows"] == sum(row["inputRows"] for row in streams["alerts"])
+    state = spark.read.format("statestore").load(lake.silver.checkpoint.path)
+    assert streams["silver"][-1]["stateRows"] == state.count()
+    assert state.where("key._lane = 0").count() == sum(row["inputRows"] for row in streams["alerts"])
     assert sum(row["lateRowsDropped"] for row in streams["silver"]) > 0
     for batches in streams.values():
         watermarks = [row["watermark"] for row in batches if row["watermark"]]
         assert watermarks == sorted(watermarks)
         assert [row["batchId"] for row in batches] == list(range(len(batches)))
+
+
+@pytest.mark.parametrize(("copies", "input_bytes"), [(Copies.FIRST_ARRIVAL, 1), (Copies.ANY, 1), (Copies.ANY, 10**12)])
+def test_every_late_copy_is_counted_at_any_size(spark, lake, hub, copies, input_bytes):
+    layers = Layers(replace(lake, input_bytes=input_bytes), copies=copies)
+    hub.add(message(payment(5, "11:00")))
+    layers.catch_up(hub.stream)
+    hub.add(*map(message, [payment(5, "10:00")] * 1_000))
+    with HealthLog(spark, lake) as health:
+        (batch,) = rows_of(health.record(layers.catch_up(hub.stream)).where("streamName = 'silver'"))
+    assert (batch["inputRows"], batch["lateRowsDropped"], batch["watermark"]) == (1_000, 1_000, at("10:50"))
+
+
+def test_batches_that_spark_no_longer_remembers_are_recorded_too(spark, lake, hub, tmp_path):
+    for _ in range(12):
+        hub.add(message(payment()))
+    stream = read_message_stream(spark, "parquet", {"path": str(tmp_path / "messages"), "maxFilesPerTrigger": "1"})
+    with temporary_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "5"}), HealthLog(spark, lake) as health:
+        streams = {"bronze": finish(start_bronze(stream, lake))}
+        assert len(streams["bronze"].recentProgress) <= 5
+        assert [column_of(health.record(streams), "batchId") for _ in range(2)] == [list(range(12))] * 2
+
+
+def test_first_arrivals_keep_only_ids_as_state_and_no_folder_for_an_empty_batch(spark, lake, hub):
+    resent = payment()
+    for _ in range(2):
+        hub.add(message(resent))
+        Layers(lake).catch_up(hub.stream)
+    assert stored_batches(spark, lake.silver) == [0]
+    (state,) = spark.read.format("statestore").load(lake.silver.checkpoint.path).collect()
+    assert [value for value in (*state["key"], *state["value"]) if value] == [resent["transactionId"]]

@@ -1,11 +1,26 @@
 """Streams that keep a table current: they resume after a stop, and a replayed batch changes nothing."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Feed, alert, at, column_of, forget_last_commit, mapping_of, payment, rows_of, table_of
+from tests.support import (
+    Feed,
+    alert,
+    at,
+    column_of,
+    data_files,
+    forget_last_commit,
+    mapping_of,
+    payment,
+    rows_of,
+    table_of,
+)
 from tillwatch.operators.cooldown import NOTIFICATION, apply_cooldown
 from tillwatch.schemas import ALERT
 from tillwatch.settings import WINDOW
+from tillwatch.sources.tables import Table
 from tillwatch.streaming.baselines import BaselineScoring
 from tillwatch.streaming.cooldown import Notifications
 from tillwatch.streaming.live_alerts import LiveAlerts
@@ -61,8 +76,9 @@ def test_a_user_who_never_stops_alerting_is_notified_once_per_pause(spark, windo
     assert mapping_of(verdicts, "windowStart", "notifiedStart") == expected
 
 
-def test_no_payment_counts_twice_in_a_profile(spark, lake, feed):
-    profiles = UserProfiles(lake)
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_no_payment_counts_twice_in_a_profile(spark, lake, feed, compact_every):
+    profiles = UserProfiles(lake, compact_every=compact_every)
     for delivery in ([payment(200, "10:01"), payment(100, "10:00"), payment(7, userId="bob")], [payment(30, "10:02")]):
         feed.add(*delivery)
         finish(profiles.start(feed.stream))
@@ -87,3 +103,29 @@ def test_payments_are_flagged_once_against_their_own_or_the_overall_limit(spark,
     flagged = scoring.read(spark)
     assert column_of(flagged, "amount") == [11, 500]
     assert column_of(flagged.where("baseline = 'user'"), "limitAmount") == [10]
+
+
+@pytest.mark.parametrize("kind", [UserProfiles, LiveAlerts])
+def test_a_small_batch_after_a_long_history_writes_only_its_own_rows(spark, lake, feed, kind):
+    job, everything = kind(lake), Table(lake.root)
+    feed.add(*[payment(2500, "08:00", userId=f"user{number}") for number in range(500)], payment(5, "09:00"))
+    finish(job.start(feed.stream))
+    before = data_files(everything)
+    feed.add(payment(2500, "09:01"))
+    finish(job.start(feed.stream))
+    assert {name for name in before if "_open" not in name and "_staged" not in name} <= data_files(everything)
+    assert sum(pq.read_metadata(Path(lake.root, name)).num_rows for name in data_files(everything) - before) <= 2
+    assert job.read(spark).count() == 501
+
+
+def test_flagging_does_not_read_the_dates_that_a_batch_lacks(spark, lake, feed):
+    scoring, flagged = BaselineScoring(lake), lake.table("gold", "flagged_payments")
+    scoring.learn(table_of(spark, [payment(10), payment(11)]))
+    feed.add(payment(500, at("10:00", "2025-03-01")))
+    finish(scoring.start(feed.stream))
+    (old_file,) = data_files(flagged)
+    # Deliberately corrupted, so that reading it would fail.
+    Path(flagged.path, old_file).write_bytes(b"not Parquet")
+    feed.add(payment(600))
+    finish(scoring.start(feed.stream))
+    assert len(data_files(flagged)) == 2

@@ -2,12 +2,24 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import alert, assert_same_rows, at, column_of, data_files, rows_of, table_of
 from tillwatch.operators import reports
-from tillwatch.plans.reporting import dashboard_account, refresh_daily_stats, refresh_dashboard, update_daily_stats
+from tillwatch.plans.reporting import (
+    dashboard_account,
+    extend_reports,
+    last_reported,
+    publish_reports,
+    read_reports,
+    refresh_daily_stats,
+    refresh_dashboard,
+    update_daily_stats,
+)
 from tillwatch.schemas import ALERT
+from tillwatch.sources import files
+from tillwatch.sources.tables import read_table
 
 
 def test_daily_stats_count_windows_by_their_start_and_leave_out_the_null_user(spark):
@@ -64,3 +76,46 @@ def test_an_update_rewrites_only_the_dates_of_new_alerts_and_can_be_repeated(spa
         stats = update_daily_stats(old.union(new), new, lake)
         assert_same_rows(rows_of(stats), rows_of(reports.daily_stats(old.union(new))))
         assert kept_file in data_files(lake.daily_stats_by_date)
+
+
+def test_readers_get_the_old_reports_until_all_new_ones_are_stored(spark, lake):
+    def alerts(count):
+        return table_of(spark, [alert("10:00", f"user{number}") for number in range(count)], ALERT)
+
+    def counts(shown):
+        return column_of(dashboard_account(shown), "alertCount")
+
+    def look_and_fail(_):
+        assert counts(read_reports(spark, lake)) == [1] * 5
+        raise ConnectionError("store went away")
+
+    publish_reports(alerts(1), lake)
+    begun_earlier = read_reports(spark, lake)
+    with pytest.raises(ConnectionError):
+        publish_reports(alerts(2), lake, look_and_fail)
+    assert counts(read_reports(spark, lake)) == [1] * 5
+    publish_reports(alerts(3), lake)
+    assert (counts(begun_earlier), counts(read_reports(spark, lake))) == ([1] * 5, [3] * 5)
+
+
+def test_old_versions_do_not_pile_up_and_a_torn_manifest_is_passed_over(spark, lake):
+    for amount in range(2001, 2006):
+        refresh_daily_stats(table_of(spark, [alert("10:00", amount=float(amount))], ALERT), lake)
+    assert len(files.children(spark, lake.daily_stats.path)) == 3
+    # Cut off on purpose, as by a crash while the sixth version was being recorded.
+    files.write_file(spark, f"{lake.report_manifest}/0.json", b'{"turns": {"daily')
+    assert column_of(read_table(spark, lake.daily_stats), "maxAnomalyAmount") == [2005]
+
+
+def test_extended_reports_equal_rebuilt_ones_and_leave_the_history_untouched(spark, lake):
+    rows = [alert(at("10:00", "2025-03-02")), alert("10:00", None)]
+    publish_reports(table_of(spark, rows, ALERT), lake)
+    history = data_files(lake.dashboard("alerts"))
+    for new in ([alert("10:05"), alert("10:05", None)], [], [alert(at("10:00", "2025-03-04"), "bob")]):
+        rows += new
+        extend_reports(table_of(spark, rows, ALERT), lake, last_reported(spark, lake))
+    assert history <= data_files(lake.dashboard("alerts"))
+    alerts = table_of(spark, rows, ALERT)
+    rebuilt = reports.dashboard_tables(alerts) | {"daily": reports.daily_stats(alerts)}
+    for name, shown in read_reports(spark, lake).items():
+        assert_same_rows(rows_of(shown), rows_of(rebuilt[name]))

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column_of, payment, physical_plan, rows_of, table_of
+from tests.support import assert_same_rows, column_of, mapping_of, payment, physical_plan, rows_of, table_of
 from tillwatch.operators.joins import SkewedRows, lookup_join
-from tillwatch.operators.skew import thin_copies
+from tillwatch.operators.skew import surplus_lane
 from tillwatch.session import temporary_settings
 
 
@@ -45,8 +45,21 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
 
 
 @pytest.mark.parametrize("keys", [["transactionId"], ["transactionId", "userId"]])
-def test_thinning_keeps_the_first_and_the_latest_copy(spark, keys):
+def test_only_the_first_and_the_latest_copy_compete_and_the_others_are_spread(spark, keys):
     clocks = {1: "10:05", 2: "10:00", 3: "10:30", 4: "10:10"}
     copies = [payment(amount, clock, transactionId="hot", userId=None) for amount, clock in clocks.items()]
-    rows = table_of(spark, [*copies, payment(5)]).coalesce(1)
-    assert column_of(thin_copies(rows, keys, "eventTime"), "amount") == [1, 3, 5]
+    rows = table_of(spark, [*copies, payment(5)]).coalesce(1).withColumn("lane", surplus_lane(keys, "eventTime"))
+    assert mapping_of(rows, "amount", "lane") == {1: 0, 2: 2, 3: 0, 4: 4, 5: 0}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_are_counted_and_sampled_in_one_scan(spark, facts):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    assert SkewedRows(facts.mapInArrow(counting, facts.schema), ["key"], ["id"]).lanes is not None
+    assert scanned.value == 9000

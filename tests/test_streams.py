@@ -1,15 +1,29 @@
 """Watermarks, late rows and restarts of the single streams."""
 
+from datetime import timedelta
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import Feed, at, column_of, grouped, message, payment, rows_of, run_sql, write_archive
-from tillwatch.operators import broker, detect, ingest, patterns
+from tests.support import (
+    Feed,
+    at,
+    column_of,
+    grouped,
+    message,
+    payment,
+    rows_of,
+    run_sql,
+    scratch_folders,
+    table_of,
+    write_archive,
+)
+from tillwatch.operators import broker, detect, ingest
 from tillwatch.queries import common_sql, lateness
 from tillwatch.schemas import ENVELOPE
+from tillwatch.settings import Rules
 from tillwatch.sources.messages import read_message_stream
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming.layers import start_aggregates, start_silver
@@ -52,7 +66,6 @@ def test_an_old_row_counts_until_its_window_closes(spark, lake, feed):
         (detect.detect_anomalies, "txCount", [2]),
         (detect.activity_trend, "txCount", [2]),
         (detect.payment_sessions, "txCount", [2]),
-        (patterns.probes_then_large, "largeAmount", [2500]),
     ],
 )
 def test_open_state_is_carried_across_a_stop_and_emitted_once(lake, feed, job, column, expected):
@@ -62,6 +75,15 @@ def test_open_state_is_carried_across_a_stop_and_emitted_once(lake, feed, job, c
     assert column_of(stored, column) == expected
 
 
+def test_windows_of_any_length_and_century_are_those_of_the_table(spark, lake, feed):
+    rules = Rules(window=timedelta(minutes=11))
+    rows = [payment(2500, at("00:00", day)) for day in ("0001-01-02", "1970-01-01", "2025-03-01")]
+    feed.add(*rows, payment())
+    streamed = drain_into(detect.detect_anomalies(feed.stream, rules), lake.alerts)
+    in_batch = detect.detect_anomalies(table_of(spark, rows), rules)
+    assert column_of(streamed, "windowStart") == column_of(in_batch, "windowStart")
+
+
 def test_dead_letters_are_stored_byte_for_byte_and_once(lake, hub):
     # Bytes made up to be invalid UTF-8.
     hub.add(message(b"\x1f\x8b\xff"), message(payment()))
@@ -83,7 +105,9 @@ def test_the_preview_holds_the_newest_payloads_of_all_batches(spark, hub, tmp_pa
     hub.add(message("newest", "12:09"), message("old", "12:00"))
     hub.add(message("second", "12:05"), message("oldest", "11:00"))
     stream = read_message_stream(spark, "parquet", {"path": str(tmp_path / "messages"), "maxFilesPerTrigger": "1"})
+    before = scratch_folders(spark)
     preview_stream(stream, "tap", size=2)
+    assert len(scratch_folders(spark) - before) == 1
     assert column_of(spark.table("tap"), "json") == ["newest", "second"]
     assert not spark.streams.active
 

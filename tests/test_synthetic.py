@@ -1,67 +1,25 @@
-"""Generated traffic has the stated shape and is repeatable."""
+"""Planted anomalies have the stated shape and are repeatable."""
 
 import math
 import re
-import statistics
-import uuid
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column_of, read_export, rows_of
-from tillwatch.operators import synthetic
-from tillwatch.operators.clean import validate
-from tillwatch.operators.ingest import encode_messages, to_bronze
+from tests.support import assert_same_rows, payment, read_export, rows_of, table_of
+from tillwatch.operators.synthetic import inject_anomalies
 from tillwatch.queries import rehearsal
-from tillwatch.schemas import MESSAGE
-from tillwatch.session import temporary_settings
 
 
-def ticks(spark, count, partitions=4):
-    time = F.timestamp_millis(1_741_500_000_000 + F.col("id") * 500)
-    return spark.range(count, numPartitions=partitions).select(F.col("id").alias("value"), time.alias("timestamp"))
+def test_anomalies_depend_on_the_seed_but_not_on_the_partitioning(spark):
+    payments = table_of(spark, [payment() for _ in range(300)])
 
-
-def test_ordinary_traffic_has_the_stated_shape(spark):
-    rows = rows_of(synthetic.generate_transactions(ticks(spark, 40_000)))
-    assert list(rows[0]) == MESSAGE.names
-    for column, weights in {"country": synthetic.COUNTRY_WEIGHTS, "channel": synthetic.CHANNEL_WEIGHTS}.items():
-        percents = {value: count / 400 for value, count in Counter(row[column] for row in rows).items()}
-        assert percents == pytest.approx(weights, abs=1)
-    amounts = [row["amount"] for row in rows]
-    logs = list(map(math.log, amounts))
-    assert (statistics.mean(logs), statistics.stdev(logs)) == pytest.approx(synthetic.LOG_AMOUNT, abs=0.02)
-    assert min(amounts) >= 2.5 and max(amounts) <= 250
-    assert {row["userId"] for row in rows} == {f"user{number:03d}" for number in range(1, 51)}
-    assert {row["deviceId"] for row in rows} == {f"dev{number:04d}" for number in range(1, 201)}
-    assert len({uuid.UUID(row["transactionId"]) for row in rows}) == len(rows)
-
-
-def test_a_large_population_gets_longer_ids(spark):
-    payments = synthetic.generate_transactions(ticks(spark, 200), population=synthetic.Population(users=10**9))
-    assert len(set(column_of(payments, "userId"))) == 200
-
-
-def test_traffic_depends_on_the_seed_but_not_on_the_partitioning(spark):
     def traffic(partitions, seed):
-        payments = synthetic.generate_transactions(ticks(spark, 300, partitions), seed)
-        return rows_of(synthetic.inject_anomalies(payments, seed=seed))
+        return rows_of(inject_anomalies(payments.repartition(partitions), seed=seed).orderBy("transactionId"))
 
     assert traffic(1, seed=7) == traffic(5, seed=7) != traffic(5, seed=8)
 
 
-def test_generated_messages_are_valid_and_keep_their_instants_when_the_clocks_change(spark):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        messages = encode_messages(synthetic.inject_anomalies(synthetic.generate_transactions(ticks(spark, 9000))))
-        assert column_of(validate(to_bronze(messages)), "eventTime") == column_of(ticks(spark, 9000), "timestamp")
-
-
-def test_shadow_traffic_has_one_payment_per_message(spark, any_dir):
-    ids = column_of(rehearsal.generate_transactions(spark, any_dir), "transactionId")
-    assert len(set(ids)) == len(ids) == len(read_export(any_dir, "hub_messages"))
-
-
 def test_planted_anomalies_have_the_stated_shape_and_other_rows_stay(spark, any_dir):
     silver = {row["transactionId"]: row for row in read_export(any_dir, "silver_transactions")}
     rows = rows_of(rehearsal.inject_test_anomalies(spark, any_dir))

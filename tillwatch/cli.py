@@ -8,17 +8,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import MINUTE
-from tillwatch.operators import ingest, synthetic
-from tillwatch.plans import maintenance
-from tillwatch.plans.layers import Copies, Layers, follow_pipeline, record_health, refresh_reports, run_pipeline
+from tillwatch.plans.layers import Copies, Layers, follow_pipeline, refresh_reports, run_pipeline
+from tillwatch.plans.repairs import Repairs
 from tillwatch.queries import catalogue
 from tillwatch.session import build_session
 from tillwatch.settings import LATENESS, RULES, VALIDATION, Rules, Validation
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.messages import read_message_stream
-from tillwatch.sources.tables import Checkpoint, read_table
+from tillwatch.streaming.health import HealthLog
 from tillwatch.streaming.preview import preview_stream
-from tillwatch.streaming.sinks import every, finish, publish_messages
 
 Arguments = argparse.Namespace
 
@@ -38,7 +36,8 @@ def run(arguments: Arguments) -> None:
     if arguments.follow:
         follow_pipeline(messages, layers, duration=arguments.seconds)
     else:
-        record_health(spark, run_pipeline(messages, layers), layers.lake)
+        with HealthLog(spark, layers.lake) as health:
+            health.record(run_pipeline(messages, layers))
 
 
 def preview(arguments: Arguments) -> None:
@@ -48,40 +47,25 @@ def preview(arguments: Arguments) -> None:
 
 
 def report(arguments: Arguments) -> None:
-    """Rebuild the dashboard's datasets and the daily statistics from the lake's alerts."""
+    """Rebuild the dashboard's datasets and the daily statistics from the lake's alerts, repairs included."""
     refresh_reports(_session(arguments), _lake(arguments))
 
 
 def backfill(arguments: Arguments) -> None:
-    """Recompute the table of alerts by date from all of Silver, for example under new rules."""
-    lake = _lake(arguments)
-    maintenance.backfill_alerts(read_table(_session(arguments), lake.silver), lake.alerts_by_date, _rules(arguments))
+    """Recompute all alerts from Silver and the recovered payments, for example under new rules."""
+    Repairs(_lake(arguments), rules=_rules(arguments), delay=arguments.delay_minutes).backfill(_session(arguments))
 
 
 def compact(arguments: Arguments) -> None:
-    """Rewrite Silver, or some of its dates, into a few files per date."""
-    lake = _lake(arguments)
-    account = maintenance.compact_by_date(read_table(_session(arguments), lake.silver), lake, arguments.dates)
+    """Rewrite Silver and the recovered payments, or some of their dates, into a few files per date."""
+    account = Repairs(_lake(arguments)).compact(_session(arguments), arguments.dates)
     account.orderBy("eventDate", ascending=False).show()
 
 
 def recover(arguments: Arguments) -> None:
-    """After compact and backfill, add the payments that came too late for the stream, and correct the alerts."""
-    spark, lake, validation = _session(arguments), _lake(arguments), _validation(arguments)
-    bronze = read_table(spark, lake.bronze)
-    silver = read_table(spark, lake.silver_by_date)
-    changes = maintenance.correct_alerts(bronze, silver, lake, validation, _rules(arguments))
-    maintenance.merge_backlog(bronze, lake.silver_by_date, validation)
-    changes.groupBy("change").count().show()
-
-
-def generate(arguments: Arguments) -> None:
-    """Publish invented, labelled payments at a steady rate."""
-    ticks = _session(arguments).readStream.format("rate").option("rowsPerSecond", arguments.per_second).load()
-    payments = synthetic.generate_transactions(ticks, arguments.seed)
-    bodies = ingest.encode_messages(synthetic.inject_anomalies(payments, arguments.anomaly_rate, arguments.seed))
-    checkpoint, trigger = Checkpoint(arguments.checkpoint), every(timedelta(seconds=1))
-    finish(publish_messages(bodies, arguments.format, dict(arguments.option), checkpoint, trigger), arguments.seconds)
+    """Add the payments that came too late for the stream, and correct the alerts for them."""
+    repairs = Repairs(_lake(arguments), _validation(arguments), _rules(arguments), arguments.delay_minutes)
+    repairs.recover(_session(arguments)).groupBy("change").count().show()
 
 
 def query(arguments: Arguments) -> None:
@@ -114,7 +98,6 @@ def _parser() -> argparse.ArgumentParser:
     options = add(run, _lake_options, _connector_options, _validation_options, _rule_options)
     options.add_argument("--follow", action="store_true", help="keep running after the backlog")
     options.add_argument("--copies", choices=[mode.value for mode in Copies], help="which copy of a payment to keep")
-    options.add_argument("--delay-minutes", type=_minutes, default=LATENESS, help="how long to wait for late rows")
 
     add(preview, _connector_options).add_argument("--rows", type=int, default=20)
     add(report, _lake_options)
@@ -122,12 +105,6 @@ def _parser() -> argparse.ArgumentParser:
     add(compact, _lake_options).add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     add(recover, _lake_options, _validation_options, _rule_options)
 
-    options = add(generate, _connector_options)
-    options.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its position")
-    options.add_argument("--per-second", type=int, default=2)
-    options.add_argument("--anomaly-rate", type=float, default=synthetic.ANOMALY_RATE)
-    options.add_argument("--seed", type=int, default=0)
-
     options = add(query)
     options.add_argument("name", choices=catalogue(), metavar="NAME")
     options.add_argument("data_dir", metavar="ARCHIVE")
@@ -146,7 +123,7 @@ def _lake_options(options: argparse.ArgumentParser) -> None:
 def _connector_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--format", required=True, help="Spark connector, such as kafka, text or parquet")
     options.add_argument("--option", action="append", default=[], type=_pair, metavar="KEY=VALUE")
-    options.add_argument("--seconds", type=_seconds, help="stop listening or sending after this long")
+    options.add_argument("--seconds", type=_seconds, help="stop listening after this long")
 
 
 def _validation_options(options: argparse.ArgumentParser) -> None:
@@ -158,6 +135,7 @@ def _rule_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--window-minutes", type=_minutes, default=RULES.window)
     options.add_argument("--sigma-factor", type=float, default=RULES.sigma_factor)
     options.add_argument("--amount-limit", type=float, default=RULES.amount_limit)
+    options.add_argument("--delay-minutes", type=_minutes, default=LATENESS, help="how long streams wait for late rows")
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -4,7 +4,6 @@ Every draw is a hash of a row's key, a seed and the name of the thing drawn. Unl
 gives the same value whatever the partitioning, and again when a lost task is retried.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
@@ -27,24 +26,9 @@ class Draws:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{self.seed}/{purpose}"), self.key), 64 - _FRACTION_BITS)
         return low + (high - low) * (bits / float(2**_FRACTION_BITS))
 
-    def number(self, purpose: str, count: int) -> Column:
-        """A whole number from 1 to `count`, all equally likely."""
-        return F.floor(self.uniform(purpose, 0, count)) + 1
-
-    def normal(self, purpose: str, mean: float, deviation: float) -> Column:
-        """Normally distributed, by the Box-Muller transform."""
-        radius = F.sqrt(-2 * F.log(1 - self.uniform(f"{purpose}/radius")))
-        return mean + deviation * radius * F.cos(self.uniform(f"{purpose}/angle", 0, math.tau))
-
     def choice(self, purpose: str, weights: Mapping[str, float]) -> Column:
         """One of the keys of `weights`, in proportion to its weight."""
         *borders, total = accumulate(weights.values())
         point = self.uniform(purpose, 0, total)
         passed = sum(((point >= border).cast("int") for border in borders), F.lit(0))
         return F.get(F.lit(list(weights)), passed)
-
-    def uuid(self, purpose: str) -> Column:
-        """Text in the form of a version 4 UUID."""
-        digits = F.md5(F.concat(F.lit(f"{self.seed}/{purpose}/"), self.key.cast("string")))
-        version, variant = F.concat(F.lit("4"), digits.substr(14, 3)), F.concat(F.lit("8"), digits.substr(18, 3))
-        return F.concat_ws("-", digits.substr(1, 8), digits.substr(9, 4), version, variant, digits.substr(21, 12))

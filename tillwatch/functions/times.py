@@ -22,6 +22,11 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def instant(epoch_micros: int) -> Column:
+    """A constant time, which a scan can use to skip files."""
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
 def shifted(time: Column | str, duration: timedelta) -> Column:
     """`time` plus elapsed time: a day is 24 hours even when the clocks change."""
     return F.timestamp_micros(F.unix_micros(time) + micros(duration))

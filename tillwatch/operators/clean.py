@@ -8,14 +8,19 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import interval_text
+from tillwatch.functions.times import interval_text, shifted
 from tillwatch.operators.ingest import to_bronze
-from tillwatch.operators.skew import thin_copies
+from tillwatch.operators.skew import surplus_lane
 from tillwatch.settings import LATENESS, VALIDATION, Validation
 
 REQUIRED_FIELDS = ("transactionId", "eventTime", "amount")
 PAYMENT_KEY = ("transactionId",)
 
+# Spark's watermark starts at 1970, which would make that instant and all before it late from the
+# outset. So streams keep time by a copy of `eventTime` that runs 2,000 Gregorian years ahead.
+CLOCK = "streamClock"
+CLOCK_LEAD = timedelta(days=730_485)
+
 
 def normalize_amount(rows: DataFrame) -> DataFrame:
     """Make `amount` a double; what is no number becomes null."""
@@ -62,31 +67,37 @@ def valid_messages(
     return validate(to_bronze(messages, keep, ["transactionId", "amount", "currency", *fields]), validation)
 
 
-def with_watermark(rows: DataFrame, delay: timedelta | None = LATENESS, time: str = "eventTime") -> DataFrame:
-    """Let a stream wait `delay` behind the latest time it has seen; a table is left as it is.
+def with_watermark(rows: DataFrame, delay: timedelta | None = LATENESS) -> DataFrame:
+    """Let a stream wait `delay` behind the latest `eventTime` it has seen; a table is left as it is.
 
-    Pass None for a stream that has its watermark already. One row dated far ahead moves the
-    watermark for all users, and makes the honest rows after it late.
+    The stream gains the column `CLOCK`, which windows go by and which should not be stored. Pass
+    None for a stream that has its watermark already. One row dated far ahead moves the watermark
+    for all users, and makes the honest rows after it late.
     """
     if delay is None or not rows.isStreaming:
         return rows
-    return rows.withWatermark(time, interval_text(delay))
+    return rows.withColumn(CLOCK, shifted("eventTime", CLOCK_LEAD)).withWatermark(CLOCK, interval_text(delay))
 
 
-def deduplicate(
-    rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY, bounded: bool = False, thin: bool = True
-) -> DataFrame:
+def deduplicate(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY, bounded: bool = False) -> DataFrame:
     """Keep one whole row per key. A table always gives the same one, a stream any of the first batch that has one.
 
     A stream also drops rows behind its watermark. It remembers keys for ever, unless `bounded`
     lets it forget those that the watermark has passed, so that a much later copy gets through.
-    A stream's copies are thinned out before the shuffle; turn `thin` off for one known to be small.
+
+    Streaming deduplication has no step before its shuffle, so a message resent millions of times
+    would land in one task. Surplus copies therefore travel under a few stand-in keys: they spread
+    over all tasks, are still counted if they are late, and are discarded afterwards.
     """
     if not rows.isStreaming:
         return first_copies(rows, (), keys)
-    if thin:
-        rows = thin_copies(rows, keys, "eventTime")
-    return rows.dropDuplicatesWithinWatermark(list(keys)) if bounded else rows.dropDuplicates(list(keys))
+    competes = F.col("_lane") == 0
+    stand_ins = {f"_key{index}": F.when(competes, F.col(key)) for index, key in enumerate(keys)}
+    dealt = rows.withColumn("_lane", surplus_lane(keys, "eventTime")).withColumns(stand_ins)
+    drop_duplicates = dealt.dropDuplicatesWithinWatermark if bounded else dealt.dropDuplicates
+    # Always true, but unless something after it uses the clock, deduplication loses that column and accepts late rows.
+    uses_clock = ~F.unix_micros(CLOCK).eqNullSafe(-(2**63)) if CLOCK in rows.columns else F.lit(True)
+    return drop_duplicates([*stand_ins, "_lane"]).where(competes & uses_clock).select(rows.columns)
 
 
 def first_copies(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = PAYMENT_KEY) -> DataFrame:
@@ -104,7 +115,6 @@ def to_silver(
     validation: Validation = VALIDATION,
     delay: timedelta | None = LATENESS,
     bounded: bool = False,
-    thin: bool = True,
 ) -> DataFrame:
     """One valid row per payment. Validation comes first, so a damaged copy never hides a good one."""
-    return deduplicate(with_watermark(validate(bronze, validation), delay), bounded=bounded, thin=thin)
+    return deduplicate(with_watermark(validate(bronze, validation), delay), bounded=bounded)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import amount_profile, sigma_rule, threshold_rule
 from tillwatch.functions.times import MINUTE, interval_text, shifted, span_start
-from tillwatch.operators.clean import require_fields, with_watermark
+from tillwatch.operators.clean import CLOCK, CLOCK_LEAD, require_fields, with_watermark
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.skew import is_small, reusable
 from tillwatch.settings import LATENESS, RULES, WINDOW, Rules
@@ -26,22 +26,28 @@ SESSION_GAP = timedelta(minutes=10)
 ENTITY_COLUMNS = {"user": "userId", "merchant": "merchantId", "device": "deviceId"}
 
 
-def tumbling_window(duration: timedelta = WINDOW) -> Column:
-    """The epoch-aligned span `[start, end)` that holds `eventTime`, as a struct named `window`."""
-    return F.window("eventTime", interval_text(duration))
+def time_window(payments: DataFrame, duration: timedelta = WINDOW, slide: timedelta | None = None) -> Column:
+    """The epoch-aligned span `[start, end)` that holds a payment, as a struct named `window`.
+
+    Spans tumble, unless one starts every `slide`. On a stream from `with_watermark` they are in the
+    time of its clock, which `flatten_window` turns back.
+    """
+    time, lead = _time_of(payments)
+    slide = slide or duration
+    return F.window(time, interval_text(duration), interval_text(slide), interval_text(lead % slide))
 
 
-def flatten_window(rows: DataFrame) -> DataFrame:
-    """Replace a `window` struct by `windowStart` and `windowEnd`; rows without one pass unchanged."""
+def flatten_window(rows: DataFrame, payments: DataFrame | None = None) -> DataFrame:
+    """Replace a `window` struct over `payments` by `windowStart` and `windowEnd`; rows without one pass unchanged."""
     if "window" not in rows.columns:
         return rows
-    bounds = [F.col("window.start").alias("windowStart"), F.col("window.end").alias("windowEnd")]
-    return rows.select(*bounds, *[name for name in rows.columns if name != "window"])
+    start, end = _bounds("window", rows if payments is None else payments)
+    return rows.select(start.alias("windowStart"), end.alias("windowEnd"), *rows.drop("window").columns)
 
 
 def aggregate_windows(payments: DataFrame, window: timedelta, keys: Sequence[str], *measures: Column) -> DataFrame:
     """`measures` per tumbling window and key. A null key is a key like any other."""
-    return flatten_window(payments.groupBy(tumbling_window(window), *keys).agg(*measures))
+    return flatten_window(payments.groupBy(time_window(payments, window), *keys).agg(*measures), payments)
 
 
 def user_window_stats(payments: DataFrame, window: timedelta = WINDOW, key: str = "userId") -> DataFrame:
@@ -81,8 +87,8 @@ def sliding_alerts(silver: DataFrame, rules: Rules = RULES, slide: timedelta = M
     """Alerts on windows that start every `slide`, so that no burst hides on a window border."""
     if not silver.isStreaming and not is_small(silver):
         silver = _near_possible_alerts(silver, rules)
-    window = F.window("eventTime", interval_text(rules.window), interval_text(slide))
-    profiles = flatten_window(silver.groupBy(window, "userId").agg(*amount_profile()))
+    window = time_window(silver, rules.window, slide)
+    profiles = flatten_window(silver.groupBy(window, "userId").agg(*amount_profile()), silver)
     return keep_anomalies(flag_anomalies(profiles, rules)).drop("isAnomaly")
 
 
@@ -99,7 +105,8 @@ def entity_alerts(
 
 def activity_trend(silver: DataFrame, rules: Rules = RULES, delay: timedelta | None = LATENESS) -> DataFrame:
     """Payments, active users and alerts per window, and the share of active users who alerted."""
-    profiles = with_watermark(silver, delay).groupBy(tumbling_window(rules.window), "userId").agg(*amount_profile())
+    payments = with_watermark(silver, delay)
+    profiles = payments.groupBy(time_window(payments, rules.window), "userId").agg(*amount_profile())
     totals = (
         flag_anomalies(profiles, rules)
         .groupBy("window")
@@ -110,22 +117,21 @@ def activity_trend(silver: DataFrame, rules: Rules = RULES, delay: timedelta | N
         )
     )
     rate = F.col("anomalyCount") / F.col("activeUsers")
-    return flatten_window(totals).drop("windowEnd").withColumn("alertRate", rate)
+    return flatten_window(totals, payments).drop("windowEnd").withColumn("alertRate", rate)
 
 
 def payment_sessions(
     silver: DataFrame, gap: timedelta = SESSION_GAP, rules: Rules = RULES, delay: timedelta | None = LATENESS
 ) -> DataFrame:
     """Each user's runs of payments at most `gap` apart, with the rules applied to the whole run."""
-    sessions = (
-        with_watermark(silver, delay)
-        .groupBy("userId", F.session_window("eventTime", interval_text(gap)))
-        .agg(*amount_profile(), F.sum("amount").alias("totalAmount"))
-    )
+    payments = with_watermark(silver, delay)
+    session = F.session_window(_time_of(payments)[0], interval_text(gap))
+    sessions = payments.groupBy("userId", session).agg(*amount_profile(), F.sum("amount").alias("totalAmount"))
+    start, end = _bounds("session_window", payments)
     return flag_anomalies(sessions, rules).select(
         "userId",
-        F.col("session_window.start").alias("sessionStart"),
-        F.col("session_window.end").alias("sessionEnd"),
+        start.alias("sessionStart"),
+        end.alias("sessionEnd"),
         "txCount",
         "totalAmount",
         "maxAmount",
@@ -133,6 +139,16 @@ def payment_sessions(
     )
 
 
+def _time_of(payments: DataFrame) -> tuple[str, timedelta]:
+    """The column that windows go by, and how far it runs ahead of `eventTime`."""
+    return (CLOCK, CLOCK_LEAD) if CLOCK in payments.columns else ("eventTime", timedelta(0))
+
+
+def _bounds(window: str, payments: DataFrame) -> list[Column]:
+    _, lead = _time_of(payments)
+    return [shifted(bound, -lead) if lead else bound for bound in (F.col(window)["start"], F.col(window)["end"])]
+
+
 def _near_possible_alerts(silver: DataFrame, rules: Rules) -> DataFrame:
     """All payments of every sliding window that could alert, so that the others need not be copied into theirs.
 

@@ -42,11 +42,12 @@ class SkewedRows:
     @cached_property
     def lanes(self) -> Column | None:
         """The number of lanes of a row's key, a power of two near its number of pieces; None if no key is hot."""
-        sample = sample_for_balance(self.rows.select(key_hash(self.keys).alias("key")))
-        if sample is None:
-            return None
+        with sample_for_balance(self.rows.select(key_hash(self.keys).alias("key"))) as sample:
+            if sample is None:
+                return None
+            hot_keys = sample.groupBy("key").count().where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect()
         keys_by_lanes = defaultdict(list)
-        for key, count in sample.groupBy("key").count().where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect():
+        for key, count in hot_keys:
             keys_by_lanes[2 ** (count // SAMPLES_PER_PIECE).bit_length()].append(key)
         cases = [F.when(key_hash(self.keys).isin(keys), lanes) for lanes, keys in keys_by_lanes.items()]
         return F.coalesce(*cases, F.lit(1)) if cases else None

@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.codes import clean_channel, clean_country, is_filled
 from tillwatch.functions.moments import Moments
 from tillwatch.functions.rules import clearly_above, threshold_rule
-from tillwatch.functions.times import MINUTE, WEEK, micros, micros_between, span_start
-from tillwatch.operators.clean import require_fields, with_watermark
+from tillwatch.functions.times import MINUTE, WEEK, micros, micros_between
+from tillwatch.operators.clean import require_fields
 from tillwatch.operators.detect import aggregate_windows
 from tillwatch.operators.running import min_before, previous, running, sum_before, trailing_sums
 from tillwatch.operators.skew import reusable, sort_prefix
-from tillwatch.settings import LATENESS, RULES, Rules
+from tillwatch.settings import RULES, Rules
 
 PAYMENT_ORDER = ("eventTime", "transactionId")
 IN_PERSON_CHANNELS = ("pos", "atm")
 
 TRAVEL_TIME = timedelta(minutes=30)
-PROBE_LEAD = timedelta(minutes=10)
-PROBE_LIMIT = 5.0
 
 
 def velocity_bursts(silver: DataFrame, span: timedelta = MINUTE, min_payments: int = 10) -> DataFrame:
@@ -93,37 +91,3 @@ def new_device_payments(silver: DataFrame, established_after: timedelta = WEEK)
         .where(micros_between("firstSeen", "eventTime") >= micros(established_after))
         .select(*payments.columns, "earlierPayments", "knownDevices")
     )
-
-
-def probes_then_large(
-    silver: DataFrame,
-    probe_limit: float = PROBE_LIMIT,
-    large_limit: float = RULES.amount_limit,
-    within: timedelta = PROBE_LEAD,
-    delay: timedelta | None = LATENESS,
-) -> DataFrame:
-    """Pairs of a tiny payment and a large one that the same user makes at most `within` later.
-
-    The join is on user and time slot, so a busy user's payments only meet their neighbours in
-    time. On a stream, payments are forgotten once the watermark rules out a further match.
-    """
-    amount = F.col("amount")
-    payments = require_fields(silver, ["userId"]).withColumn("slot", F.unix_micros(span_start("eventTime", within)))
-    probes = _in_role(payments.where(amount <= probe_limit), "probe", delay)
-    large = _in_role(payments.where(amount > large_limit), "large", delay)
-    probes = probes.withColumn("probeSlot", F.explode(F.array("probeSlot", F.col("probeSlot") + micros(within))))
-    follows = [
-        F.col("largeUser") == F.col("probeUser"),
-        F.col("largeSlot") == F.col("probeSlot"),
-        F.col("largeTime") > F.col("probeTime"),
-        F.col("largeTime") <= F.col("probeTime") + F.expr(f"INTERVAL {micros(within)} MICROSECONDS"),
-    ]
-    return probes.join(large, follows).select(
-        "probeId", "largeId", F.col("probeUser").alias("userId"), "probeTime", "largeTime", "probeAmount", "largeAmount"
-    )
-
-
-def _in_role(payments: DataFrame, role: str, delay: timedelta | None) -> DataFrame:
-    names = {"transactionId": "Id", "userId": "User", "slot": "Slot", "eventTime": "Time", "amount": "Amount"}
-    renamed = payments.select([F.col(column).alias(role + suffix) for column, suffix in names.items()])
-    return with_watermark(renamed, delay, f"{role}Time")

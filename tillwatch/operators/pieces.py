@@ -53,10 +53,10 @@ class Cuts:
         codes = self._codes(self.places)
         is_crowded = F.col(name).isin([bisect_right(codes, code) for code in self._codes(self.crowded)])
         place = F.struct(*order)
-        sample = sample_for_balance(pieces.where(is_crowded).select(place.alias("place")))
-        if sample is None:
-            return pieces
-        text, count = sample.agg(F.to_json(_evenly_spaced(), EXACT_TIMES), F.size(_evenly_spaced())).first()
+        with sample_for_balance(pieces.where(is_crowded).select(place.alias("place"))) as sample:
+            if sample is None:
+                return pieces
+            text, count = sample.agg(F.to_json(_evenly_spaced(), EXACT_TIMES), F.size(_evenly_spaced())).first()
         borders = F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType), EXACT_TIMES)
         part = F.when(is_crowded, _binary_search(borders, count, place)).otherwise(0)
         return pieces.withColumn(name, F.col(name) * (count + 1) + part)
@@ -71,10 +71,10 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> Cuts | None:
     """Evenly spaced places of a sorted sample, for the keys that get several; None if no key does."""
-    sample = sample_for_balance(rows.select(F.struct(key_hash(keys), position.cast("double")).alias("place")))
-    if sample is None:
-        return None
-    (spaced,) = sample.agg(_evenly_spaced()).first()
+    with sample_for_balance(rows.select(F.struct(key_hash(keys), position.cast("double")).alias("place"))) as sample:
+        if sample is None:
+            return None
+        (spaced,) = sample.agg(_evenly_spaced()).first()
     candidates = [(key, border) for key, border in spaced if border is not None and isfinite(border)]
     cuts_of_key = Counter(key for key, _ in candidates)
     places = Counter((key, border) for key, border in candidates if cuts_of_key[key] > 1)

@@ -1,6 +1,6 @@
-"""A spending profile per user that can be brought up to date from new payments alone."""
+"""A spending profile per user, built from summaries of consecutive stretches of their payments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
@@ -10,46 +10,24 @@ from tillwatch.operators.running import running, sum_overall, sum_so_far
 from tillwatch.operators.skew import sort_prefix
 from tillwatch.schemas import record
 
-PROFILE = record(
+# `weighted` is the moving average that the stretch would reach if it started from zero.
+SUMMARY = record(
     userId=StringType(),
-    txCount=LongType(),
-    avgAmount=DoubleType(),
-    maxAmount=DoubleType(),
+    payments=LongType(),
+    total=DoubleType(),
+    largest=DoubleType(),
+    firstAmount=DoubleType(),
     lastTime=TimestampType(),
     lastDeviceId=StringType(),
-    smoothedAmount=DoubleType(),
+    weighted=DoubleType(),
 )
 
 # Weight of the newest payment in the smoothed amount.
 SMOOTHING = 0.1
 
 
-def updated_profiles(profiles: DataFrame, payments: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """The new profiles of the users in `payments`, which must be later than those already counted.
-
-    `smoothedAmount` is an exponential moving average that starts at the user's first amount.
-    """
-    stored = profiles.select("userId", F.struct(*PROFILE.names).alias("old"))
-    old_count, new_count = F.coalesce("old.txCount", F.lit(0)), F.col("payments")
-    old_total = F.coalesce(F.col("old.avgAmount") * old_count, F.lit(0.0))
-    faded = F.coalesce("old.smoothedAmount", "firstAmount") * F.pow(1 - smoothing, new_count)
-    return (
-        _summarise(payments, smoothing)
-        .join(stored, "userId", "left")
-        .select(
-            "userId",
-            (old_count + new_count).alias("txCount"),
-            ((old_total + F.col("total")) / (old_count + new_count)).alias("avgAmount"),
-            F.greatest("old.maxAmount", "largest").alias("maxAmount"),
-            "lastTime",
-            "lastDeviceId",
-            (faded + F.col("weighted")).alias("smoothedAmount"),
-        )
-    )
-
-
-def _summarise(payments: DataFrame, smoothing: float) -> DataFrame:
-    """A payment's weight in the moving average depends only on how many follow it, so this is a plain sum."""
+def summarise(payments: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """One summary per known user. A payment's weight depends only on how many follow it, so this is a plain sum."""
     amount, place, count = F.col("amount"), F.col("place"), F.col("payments")
     known = require_fields(payments, ["userId"]).select("userId", *PAYMENT_ORDER, "amount", "deviceId")
     return (
@@ -64,4 +42,38 @@ def _summarise(payments: DataFrame, smoothing: float) -> DataFrame:
             F.max(F.when(place == count, F.col("deviceId"))).alias("lastDeviceId"),
             F.sum(smoothing * F.pow(1 - smoothing, count - place) * amount).alias("weighted"),
         )
+        .select(SUMMARY.names)
+    )
+
+
+def merge_summaries(summaries: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """One summary per user, from those of stretches that do not overlap in time."""
+    newer = Window.partitionBy("userId").orderBy(F.desc("lastTime")).rowsBetween(Window.unboundedPreceding, -1)
+    later = F.col("laterPayments")
+    return (
+        summaries.withColumn("laterPayments", F.coalesce(F.sum("payments").over(newer), F.lit(0)))
+        .groupBy("userId")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("total").alias("total"),
+            F.max("largest").alias("largest"),
+            F.max_by("firstAmount", later).alias("firstAmount"),
+            F.max("lastTime").alias("lastTime"),
+            F.min_by("lastDeviceId", later).alias("lastDeviceId"),
+            F.sum(F.col("weighted") * F.pow(1 - smoothing, later)).alias("weighted"),
+        )
+    )
+
+
+def as_profiles(summaries: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+    """Profiles from one summary per user. `smoothedAmount` is a moving average that starts at the first amount."""
+    payments = F.col("payments")
+    return summaries.select(
+        "userId",
+        payments.alias("txCount"),
+        (F.col("total") / payments).alias("avgAmount"),
+        F.col("largest").alias("maxAmount"),
+        "lastTime",
+        "lastDeviceId",
+        (F.col("firstAmount") * F.pow(1 - smoothing, payments) + F.col("weighted")).alias("smoothedAmount"),
     )

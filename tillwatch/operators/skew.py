@@ -4,7 +4,8 @@ The samples taken here only decide how work is divided. Every row is always proc
 result depends on them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_width
-from tillwatch.sources.scratch import materialize
-from tillwatch.sources.sizes import largest_source_bytes
+from tillwatch.sources.scratch import cached, materialize
+from tillwatch.sources.sizes import UNKNOWN_BYTES, largest_source_bytes
 
 # Session setting: groups are not divided into pieces of fewer rows than this.
 MIN_PIECE_ROWS = "spark.tillwatch.minPieceRows"
@@ -24,6 +25,9 @@ _STORED_BYTES_PER_ROW = 24
 _PIECES_PER_TASK = 16
 _MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 16
+_OVERSAMPLING = 32
+
+_SURPLUS_LANES = 1024
 
 # Lets JSON carry instants to the microsecond.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
@@ -40,19 +44,25 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def sample_for_balance(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_PIECE` rows per piece of `rows`, or None if one task can take all.
+@contextmanager
+def sample_for_balance(rows: DataFrame) -> Iterator[DataFrame | None]:
+    """Inside the block, about `SAMPLES_PER_PIECE` rows per piece of `rows`, or None if one task can take all.
 
-    The number of pieces follows the cluster's size, not the data's, so the sample is bounded.
+    The number of pieces follows the cluster's size, not the data's, so the sample is bounded. One
+    scan draws a generous sample, at a rate guessed from the stored size, which also tells how many
+    rows there are. Only rows of unknown size are counted first.
     """
     if is_small(rows):
-        return None
-    spark = rows.sparkSession
-    total = rows.count()
-    pieces = min(total // _min_piece_rows(spark), _PIECES_PER_TASK * shuffle_width(spark), _MAX_PIECES)
-    if pieces < 2:
-        return None
-    return rows.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / total), seed=0)
+        yield None
+        return
+    spark, size = rows.sparkSession, largest_source_bytes(rows)
+    most_pieces = min(_PIECES_PER_TASK * shuffle_width(spark), _MAX_PIECES)
+    guessed_rows = rows.count() if size >= UNKNOWN_BYTES else size / _STORED_BYTES_PER_ROW
+    rate = min(1.0, _OVERSAMPLING * most_pieces * SAMPLES_PER_PIECE / max(guessed_rows, 1))
+    with cached(rows.sample(fraction=rate, seed=0)) as generous:
+        drawn = generous.count()
+        pieces = min(int(drawn / rate) // _min_piece_rows(spark), most_pieces)
+        yield generous.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / drawn), seed=1) if pieces > 1 else None
 
 
 def key_hash(keys: Sequence[Column | str]) -> Column:
@@ -68,25 +78,23 @@ def sort_prefix(keys: Sequence[Column | str]) -> Column:
     return F.hash(F.lit(0), *keys)
 
 
-def thin_copies(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Drop surplus copies of a key inside each task, before a stream is shuffled for deduplication.
+def surplus_lane(keys: Sequence[str], time: str) -> Column:
+    """0 for the first and the latest copy of a key within an Arrow batch; other copies are dealt over lanes from 1.
 
-    Streaming deduplication has no map-side step, so a message resent millions of times would
-    land in one task. Of the copies within an Arrow batch only the first and the latest go on:
-    the latest is on time if any copy is, and moves the watermark as far as all of them would.
+    The latest copy is on time if any is, so deduplication loses no key by choosing among lane 0 alone.
     """
 
-    @F.arrow_udf("boolean")
-    def is_first_or_latest(key: pa.Array, instant: pa.Array) -> pa.Array:
+    @F.arrow_udf("int")
+    def lane(key: pa.Array, instant: pa.Array) -> pa.Array:
         codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
         latest_first = np.argsort(instant.fill_null(np.iinfo(np.int64).min).to_numpy(), kind="stable")[::-1]
-        wanted = np.zeros(len(codes), dtype=bool)
-        wanted[np.unique(codes, return_index=True)[1]] = True
-        wanted[latest_first[np.unique(codes[latest_first], return_index=True)[1]]] = True
-        return pa.array(wanted)
+        lanes = np.arange(len(codes), dtype=np.int32) % _SURPLUS_LANES + 1
+        lanes[np.unique(codes, return_index=True)[1]] = 0
+        lanes[latest_first[np.unique(codes[latest_first], return_index=True)[1]]] = 0
+        return pa.array(lanes)
 
     key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys), EXACT_TIMES)
-    return rows.where(is_first_or_latest.asNondeterministic()(key, F.unix_micros(time)))
+    return lane.asNondeterministic()(key, F.unix_micros(time))
 
 
 def _min_piece_rows(spark: SparkSession) -> int:

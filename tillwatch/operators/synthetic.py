@@ -1,20 +1,10 @@
-"""Labelled test traffic at any scale, for tables and streams. Equal seeds give equal data."""
+"""Planting labelled anomalies in a copy of real traffic, on tables and streams. Equal seeds give equal data."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.draws import Draws
 
-# The shape of ordinary traffic: percentages by country and channel, and a log-normal amount
-# (mean and deviation of its logarithm) held within a range.
-COUNTRY_WEIGHTS = {"CH": 50, "DE": 12, "FR": 10, "IT": 8, "PL": 8, "GB": 6, "US": 6}
-CHANNEL_WEIGHTS = {"pos": 60, "ecom": 35, "atm": 5}
-LOG_AMOUNT = (3.4, 0.6)
-AMOUNT_RANGE = (2.5, 250.0)
-CURRENCY = "CHF"
-
 # The shape of a planted anomaly: how often it occurs, where, and its uniform amount.
 ANOMALY_RATE = 0.05
 ANOMALY_COUNTRY_WEIGHTS = {"US": 1, "GB": 1}
@@ -22,42 +12,6 @@ ANOMALY_CHANNEL_WEIGHTS = {"ecom": 1, "atm": 1}
 ANOMALY_AMOUNT_RANGE = (800.0, 5000.0)
 
 
-@dataclass(frozen=True)
-class Population:
-    """How many users, merchants and devices the generated payments are spread over, evenly."""
-
-    users: int = 50
-    merchants: int = 30
-    devices: int = 200
-
-
-POPULATION = Population()
-
-
-def generate_transactions(ticks: DataFrame, seed: int = 0, population: Population = POPULATION) -> DataFrame:
-    """One ordinary payment message per tick.
-
-    `ticks` has the columns of Spark's `rate` source: a unique `value` and the instant `timestamp`.
-    Both go into the draws, so a generator that starts counting afresh does not repeat its ids.
-    """
-    draws = Draws(F.concat_ws("@", "value", F.unix_micros("timestamp")), seed)
-    low, high = AMOUNT_RANGE
-    amount = F.least(F.greatest(F.exp(draws.normal("amount", *LOG_AMOUNT)), F.lit(low)), F.lit(high))
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return ticks.select(
-        draws.uuid("transaction").alias("transactionId"),
-        _padded_id("user", 3, draws.number("user", population.users)).alias("userId"),
-        _padded_id("merchant", 3, draws.number("merchant", population.merchants)).alias("merchantId"),
-        F.round(amount, 2).alias("amount"),
-        F.lit(CURRENCY).alias("currency"),
-        draws.choice("country", COUNTRY_WEIGHTS).alias("country"),
-        draws.choice("channel", CHANNEL_WEIGHTS).alias("channel"),
-        F.concat(F.translate(utc_clock.cast("string"), " ", "T"), F.lit("+00:00")).alias("timestamp"),
-        _padded_id("dev", 4, draws.number("device", population.devices)).alias("deviceId"),
-        F.lit(False).alias("isInjectedAnomaly"),
-    )
-
-
 def inject_anomalies(payments: DataFrame, rate: float = ANOMALY_RATE, seed: int = 0) -> DataFrame:
     """Turn a share of the payments into labelled anomalies, and say in `planted` which.
 
@@ -73,8 +27,3 @@ def inject_anomalies(payments: DataFrame, rate: float = ANOMALY_RATE, seed: int
     return payments.withColumn("planted", draws.uniform("planted") < rate).withColumns(
         {name: F.when(F.col("planted"), value).otherwise(F.col(name)) for name, value in anomaly.items()}
     )
-
-
-def _padded_id(prefix: str, width: int, number: Column) -> Column:
-    digits = number.cast("string")
-    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0")))

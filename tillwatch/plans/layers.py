@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.ingest import to_bronze
-from tillwatch.plans.reporting import refresh_daily_stats, refresh_dashboard
+from tillwatch.plans.repairs import current_alerts, repaired_span
+from tillwatch.plans.reporting import extend_reports, last_reported, publish_reports
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.settings import LATENESS, RULES, VALIDATION, Rules, Validation
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import append_table, read_table, read_table_or_empty, read_table_stream
-from tillwatch.streaming.health import batch_metrics
+from tillwatch.sources.tables import read_table_stream
+from tillwatch.streaming.health import HealthLog
 from tillwatch.streaming.layers import start_alerts, start_bronze, start_silver, start_silver_by_arrival
 from tillwatch.streaming.sinks import BACKLOG, Trigger, every, finish, keep_running
 
@@ -105,29 +106,31 @@ def follow_pipeline(
 ) -> None:
     """Catch up, then keep the streams running for `duration` or for ever, and raise if one fails.
 
-    Meanwhile the reports are refreshed and the streams' health is recorded at intervals.
+    Meanwhile the reports are brought up to date and the streams' health is recorded at intervals.
     """
     spark, lake = messages.sparkSession, layers.lake
-    record_health(spark, run_pipeline(messages, layers), lake)
-    with layers.following(messages, every(batch_every)) as queries:
-        deadline = math.inf if duration is None else time.monotonic() + duration.total_seconds()
-        is_running = True
-        while is_running and time.monotonic() < deadline:
-            is_running = keep_running(queries.values(), min(deadline, time.monotonic() + report_every.total_seconds()))
-            refresh_reports(spark, lake)
-            record_health(spark, queries, lake)
+    with HealthLog(spark, lake) as health:
+        health.record(run_pipeline(messages, layers))
+        with layers.following(messages, every(batch_every)) as queries:
+            deadline = math.inf if duration is None else time.monotonic() + duration.total_seconds()
+            is_running = True
+            while is_running and time.monotonic() < deadline:
+                next_report = min(deadline, time.monotonic() + report_every.total_seconds())
+                is_running = keep_running(queries.values(), next_report)
+                update_reports(spark, lake)
+                health.record(queries)
+        health.record(queries)
 
 
 def refresh_reports(spark: SparkSession, lake: Lake) -> None:
-    """Rebuild the dashboard's datasets and the daily statistics from one snapshot of the lake's alerts."""
-    alerts = read_table(spark, lake.alerts)
-    refresh_dashboard(alerts, lake)
-    refresh_daily_stats(alerts, lake)
-
-
-def record_health(spark: SparkSession, queries: Mapping[str, StreamingQuery], lake: Lake) -> DataFrame:
-    """Add the streams' batches that are not yet recorded to the lake's health table, and return it."""
-    metrics = batch_metrics(spark, queries)
-    table = lake.table("gold", "stream_health").holding(metrics)
-    append_table(metrics.join(read_table_or_empty(spark, table), ["runId", "batchId"], "left_anti"), table)
-    return read_table(spark, table)
+    """Rebuild the dashboard's datasets and the daily statistics from the lake's alerts, repairs included."""
+    publish_reports(current_alerts(spark, lake), lake)
+
+
+def update_reports(spark: SparkSession, lake: Lake) -> None:
+    """Bring published reports up to date with just the stream's new alerts; after a repair, rebuild them."""
+    reported, repair = last_reported(spark, lake), repaired_span(spark, lake)
+    if reported is None or (repair is not None and reported < repair.end):
+        refresh_reports(spark, lake)
+    else:
+        extend_reports(current_alerts(spark, lake), lake, reported)

@@ -1,27 +1,72 @@
 """Delivering the dashboard's datasets and the daily statistics."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import on_dates, utc_date
+from tillwatch.functions.times import instant, on_dates, utc_date
 from tillwatch.operators.reports import daily_stats, dashboard_tables, in_dashboard_order
+from tillwatch.sources.editions import Edition
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import read_table_or_empty, replace_partitions, store
+from tillwatch.sources.scratch import cached
+from tillwatch.sources.tables import read_table, read_table_or_empty, replace_partitions
 
+DATASETS = ("alerts", "trend", "users", "details")
 
-def refresh_dashboard(alerts: DataFrame, lake: Lake) -> dict[str, DataFrame]:
-    """Store the four datasets and return them by name, read back.
 
-    The other three are made from the stored alert list, so all agree even if the source changes meanwhile.
+def publish_reports(
+    alerts: DataFrame, lake: Lake, check: Callable[[Mapping[str, DataFrame]], None] | None = None
+) -> None:
+    """Replace the dashboard's datasets and the daily statistics, all at once and from one snapshot of `alerts`.
+
+    Until all five are stored, and if anything fails, readers get the old ones. `check` is shown the
+    stored datasets before the statistics are made, and can stop the refresh by raising.
     """
-    snapshot = store(alerts, lake.dashboard("alerts"))
-    return {
-        name: snapshot if rows is snapshot else in_dashboard_order(name, store(rows, lake.dashboard(name)))
-        for name, rows in dashboard_tables(snapshot).items()
-    }
+    with Edition(alerts.sparkSession, lake.report_manifest) as edition:
+        datasets = _store_dashboard(alerts, lake, edition)
+        if check is not None:
+            check(datasets)
+        edition.replace(daily_stats(datasets["alerts"]), lake.daily_stats)
+
+
+def extend_reports(alerts: DataFrame, lake: Lake, reported: int) -> None:
+    """Add the alerts that start after `reported`, in microseconds, to the published reports, all at once.
+
+    The lists and the trend only grow, users' counts are added up, and only the new alerts' dates are counted afresh.
+    """
+    spark = alerts.sparkSession
+    with cached(alerts.where(F.col("windowStart") > instant(reported))) as new:
+        if not (dates := _dates_of(new)):
+            return
+        old, added = read_reports(spark, lake), dashboard_tables(new)
+        users = old["users"].union(added.pop("users")).groupBy("userId").agg(F.sum("anomalyCount").alias("anomalyCount"))
+        recounted = daily_stats(alerts.where(on_dates("windowStart", dates)))
+        with Edition(spark, lake.report_manifest) as edition:
+            for name, rows in added.items():
+                edition.extend(rows, lake.dashboard(name))
+            edition.replace(in_dashboard_order("users", users), lake.dashboard("users"))
+            edition.replace(old["daily"].join(recounted, "eventDate", "left_anti").union(recounted), lake.daily_stats)
+
+
+def last_reported(spark: SparkSession, lake: Lake) -> int | None:
+    """The latest window start in the published reports, in microseconds."""
+    return read_table(spark, lake.dashboard("trend")).agg(F.unix_micros(F.max("windowStart"))).first()[0]
+
+
+def read_reports(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    """The dashboard's datasets and the `daily` statistics by name, all of the same version."""
+    tables = {name: lake.dashboard(name) for name in DATASETS} | {"daily": lake.daily_stats}
+    edition = Edition(spark, lake.report_manifest)
+    return {name: in_dashboard_order(name, edition.read(table)) for name, table in tables.items()}
+
+
+def refresh_dashboard(alerts: DataFrame, lake: Lake) -> dict[str, DataFrame]:
+    """Replace the four datasets at once, and return them by name, read back."""
+    with Edition(alerts.sparkSession, lake.report_manifest) as edition:
+        return _store_dashboard(alerts, lake, edition)
 
 
 def dashboard_account(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,7 +81,8 @@ def dashboard_account(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def refresh_daily_stats(alerts: DataFrame, lake: Lake) -> DataFrame:
     """Replace the daily statistics by those of `alerts`, and return the stored table."""
-    return store(daily_stats(alerts), lake.daily_stats)
+    with Edition(alerts.sparkSession, lake.report_manifest) as edition:
+        return edition.replace(daily_stats(alerts), lake.daily_stats)
 
 
 def update_daily_stats(alerts: DataFrame, new_alerts: DataFrame, lake: Lake) -> DataFrame:
@@ -45,6 +91,19 @@ def update_daily_stats(alerts: DataFrame, new_alerts: DataFrame, lake: Lake) ->
     `alerts` is the whole alert table, the new alerts included. Distinct users cannot be added up,
     so those dates are counted afresh.
     """
-    dates = [date for (date,) in new_alerts.select(utc_date("windowStart")).distinct().collect()]
+    dates = _dates_of(new_alerts)
     replace_partitions(daily_stats(alerts.where(on_dates("windowStart", dates))), lake.daily_stats_by_date)
     return read_table_or_empty(alerts.sparkSession, lake.daily_stats_by_date)
+
+
+def _store_dashboard(alerts: DataFrame, lake: Lake, edition: Edition) -> dict[str, DataFrame]:
+    """The other three are made from the stored alert list, so all agree even if the source changes meanwhile."""
+    snapshot = edition.replace(alerts, lake.dashboard("alerts"))
+    return {
+        name: snapshot if rows is snapshot else in_dashboard_order(name, edition.replace(rows, lake.dashboard(name)))
+        for name, rows in dashboard_tables(snapshot).items()
+    }
+
+
+def _dates_of(alerts: DataFrame) -> list[date]:
+    return [day for (day,) in alerts.select(utc_date("windowStart")).distinct().collect()]

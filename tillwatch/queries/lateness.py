@@ -86,10 +86,9 @@ def _in_deliveries(archive: Archive) -> Replay:
 
 
 def _deduplicate_deliveries(archive: Archive, bounded: bool) -> DataFrame:
-    lake = archive.temporary_lake()
     with _in_deliveries(archive) as replay:
         payments = clean.valid_messages(replay.stream(), keep=["enqueuedTime"]).select(
             "transactionId", span_start("enqueuedTime", DELIVERY).alias("deliveryStart"), "eventTime", "amount"
         )
-        accepted = clean.deduplicate(clean.with_watermark(payments), bounded=bounded, thin=not lake.is_small)
-        return replay.play_into(accepted, lake.table("silver", "accepted_payments"))
+        accepted = clean.deduplicate(clean.with_watermark(payments), bounded=bounded).drop(clean.CLOCK)
+        return replay.play_into(accepted, archive.temporary_lake().table("silver", "accepted_payments"))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import DAY
+from tillwatch.functions.times import DAY, utc_date
 from tillwatch.operators import clean, detect, ingest, reports
-from tillwatch.plans.layers import Copies, Layers, record_health, run_pipeline
+from tillwatch.plans.layers import Copies, Layers, refresh_reports, run_pipeline
+from tillwatch.plans.repairs import Repairs
 from tillwatch.queries import common_sql as sql
+from tillwatch.queries.lateness import DELIVERY
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.tables import added_since, read_table
+from tillwatch.sources.tables import added_since, file_list, read_table, read_table_or_empty
+from tillwatch.streaming.health import HealthLog
 from tillwatch.streaming.layers import start_aggregates, start_alerts, start_bronze, start_silver
 from tillwatch.streaming.preview import preview_stream
 from tillwatch.streaming.replay import ON_DELIVERY, Replay, by_span, in_equal_parts
@@ -84,14 +87,15 @@ def end_to_end_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     messages = archive.messages()
     layers = Layers(archive.temporary_lake())
-    snapshots = []
     with Replay(messages, in_equal_parts(messages, "enqueuedTime", 2)) as replay:
-        for half in (0, 1):
+
+        def alerts_after(half: int) -> DataFrame:
             replay.deliver(half)
             layers.catch_up(replay.stream())
-            snapshots.append(read_table(spark, layers.lake.alerts))
-    at_stop, at_end = snapshots
-    return at_end.withColumn("emittedInRun", F.when(added_since(at_stop, at_end), 2).otherwise(1)).drop("isAnomaly")
+            return read_table(spark, layers.lake.alerts)
+
+        alerts = added_since(file_list(alerts_after(0)), alerts_after(1))
+    return alerts.withColumn("emittedInRun", F.when(F.col("isAdded"), 2).otherwise(1)).drop("isAnomaly", "isAdded")
 
 
 END_TO_END_RESTART_SQL = f"""
@@ -112,6 +116,49 @@ SELECT * EXCLUDE (isAnomaly),
 FROM user_windows WHERE isAnomaly AND {sql.IS_CLOSED}"""
 
 
+def end_to_end_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streams live, recover what they dropped as late, and account per date for the repaired tables."""
+    archive = Archive(spark, data_dir)
+    lake = archive.temporary_lake()
+    with (
+        Replay(archive.messages(), by_span("enqueuedTime", DELIVERY)) as replay,
+        Layers(lake).following(replay.stream(), ON_DELIVERY) as streams,
+    ):
+        replay.play(*streams.values())
+    repairs = Repairs(lake)
+    # Maintenance runs on a schedule, so a second pass must leave everything as it is.
+    for _ in range(2):
+        repairs.recover(spark)
+        payments = repairs.compact(spark).select("eventDate", "txCount")
+        repairs.backfill(spark)
+        refresh_reports(spark, lake)
+    recovered = read_table_or_empty(spark, lake.recovered).groupBy(utc_date("eventTime").alias("eventDate"))
+    return (
+        payments.join(recovered.agg(F.count("*").alias("recoveredCount")), "eventDate", "left")
+        .join(read_table(spark, lake.daily_stats), "eventDate", "left")
+        .fillna(0, ["recoveredCount", "anomalyCount", "usersWithAnomalies"])
+    )
+
+
+END_TO_END_REPAIR_SQL = f"""
+WITH {sql.DELIVERED},
+judged AS (SELECT *, coalesce(eventTime <= watermark, false) AS isLate FROM delivered),
+silver AS (
+    SELECT * FROM judged WHERE NOT isLate
+    QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY {sql.ARRIVAL}) = 1
+    UNION ALL
+    SELECT * FROM judged
+    QUALIFY bool_and(isLate) OVER (PARTITION BY transactionId)
+        AND row_number() OVER (PARTITION BY transactionId ORDER BY eventTime, amount, userId NULLS FIRST) = 1),
+{sql.USER_WINDOWS},
+payments AS (
+    SELECT eventTime::DATE AS eventDate, count(*) AS txCount, count(*) FILTER (isLate) AS recoveredCount
+    FROM silver GROUP BY ALL),
+stats AS (SELECT windowStart::DATE AS eventDate, {sql.PERIOD_STATS} FROM user_windows WHERE isAnomaly GROUP BY ALL)
+SELECT * REPLACE (coalesce(anomalyCount, 0) AS anomalyCount, coalesce(usersWithAnomalies, 0) AS usersWithAnomalies)
+FROM payments LEFT JOIN stats USING (eventDate)"""
+
+
 def replay_messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from stored raw messages to all their anomalous user windows in one batch, storing nothing."""
     valid = clean.valid_messages(Archive(spark, data_dir).messages(), keep=ARRIVAL_ORDER, fields=["userId"])
@@ -151,8 +198,9 @@ def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     layers = Layers(archive.temporary_lake(), copies=Copies.ANY)
     with (
+        HealthLog(spark, layers.lake) as health,
         Replay(archive.messages().select("enqueuedTime", "body"), by_span("enqueuedTime", DAY / 2)) as replay,
         layers.following(replay.stream(), ON_DELIVERY) as streams,
     ):
         replay.play(*streams.values())
-    return record_health(spark, streams, layers.lake)
+        return health.record(streams)

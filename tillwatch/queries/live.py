@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import detect, patterns
+from tillwatch.operators import detect
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
 from tillwatch.streaming.baselines import BaselineScoring
 from tillwatch.streaming.cooldown import Notifications
 from tillwatch.streaming.live_alerts import LiveAlerts
+from tillwatch.streaming.probes import ProbeMatches
 from tillwatch.streaming.profiles import UserProfiles
 from tillwatch.streaming.replay import ON_DELIVERY, Replay, in_equal_parts
 from tillwatch.streaming.sinks import drain_into, finish
@@ -132,8 +133,9 @@ FROM sessions WHERE sessionEnd <= (SELECT date_trunc('millisecond', max(eventTim
 def probe_then_large_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiny test payments that the same user follows with a large one within ten minutes."""
     archive = Archive(spark, data_dir)
-    pairs = patterns.probes_then_large(archive.silver_stream())
-    return drain_into(pairs, archive.temporary_lake().table("gold", "probe_matches"))
+    matches = ProbeMatches(archive.temporary_lake())
+    finish(matches.start(archive.silver_stream()))
+    return matches.read(spark)
 
 
 PROBE_THEN_LARGE_STREAM_SQL = f"""

@@ -8,7 +8,7 @@ from tillwatch.plans import maintenance
 from tillwatch.plans.reporting import update_daily_stats
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.tables import added_since, store
+from tillwatch.sources.tables import added_since, file_list, store
 from tillwatch.streaming.replay import in_equal_parts
 
 
@@ -25,9 +25,9 @@ def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the Bronze backlog into a copy of Silver, and tell for each payment whether it was inserted."""
     archive = Archive(spark, data_dir)
     table = archive.temporary_lake().silver
-    before = store(archive.silver(), table)
-    merged = maintenance.merge_backlog(archive.bronze(), table)
-    origin = F.when(added_since(before, merged), "inserted").otherwise("stored")
+    before = file_list(store(archive.silver(), table))
+    merged = added_since(before, maintenance.merge_backlog(archive.bronze(), table))
+    origin = F.when(F.col("isAdded"), "inserted").otherwise("stored")
     return merged.select("transactionId", "userId", "amount", "eventTime", origin.alias("origin"))
 
 
@@ -70,11 +70,11 @@ def daily_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts, lake = archive.alerts(), archive.temporary_lake()
     is_new = in_equal_parts(alerts, "windowStart", 2) == 1
     old = alerts.where(~is_new)
-    before = update_daily_stats(old, old, lake)
-    after = update_daily_stats(alerts, alerts.where(is_new), lake)
+    before = file_list(update_daily_stats(old, old, lake))
+    after = added_since(before, update_daily_stats(alerts, alerts.where(is_new), lake))
     existed = F.col("eventDate") <= old.agg(utc_date(F.max("windowStart"))).scalar()
-    status = F.when(~added_since(before, after), "kept").when(existed, "updated").otherwise("inserted")
-    return after.withColumn("status", status)
+    status = F.when(~F.col("isAdded"), "kept").when(existed, "updated").otherwise("inserted")
+    return after.withColumn("status", status).drop("isAdded")
 
 
 DAILY_STATS_INCREMENTAL_SQL = f"""

@@ -1,7 +1,6 @@
 """Labelled test traffic, to rehearse detection without waiting for real fraud."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.operators import synthetic
 from tillwatch.sources.archive import Archive
@@ -13,11 +12,3 @@ def inject_test_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.inject_anomalies(
         payments.select("transactionId", "userId", "eventTime", "amount", "country", "channel", "isInjectedAnomaly")
     )
-
-
-def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shadow traffic for load tests: one invented payment, free of real data, at the time of each real message."""
-    ticks = Archive(spark, data_dir).messages().select(
-        F.concat_ws("/", "partitionId", "sequenceNumber").alias("value"), F.col("enqueuedTime").alias("timestamp")
-    )
-    return synthetic.inject_anomalies(synthetic.generate_transactions(ticks)).drop("planted")

@@ -1,11 +1,23 @@
 """Reports on the alerts of the past."""
 
+from collections.abc import Mapping
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import reports
-from tillwatch.plans.reporting import dashboard_account, refresh_daily_stats, refresh_dashboard
+from tillwatch.plans.reporting import (
+    dashboard_account,
+    publish_reports,
+    read_reports,
+    refresh_daily_stats,
+    refresh_dashboard,
+)
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
+from tillwatch.sources.scratch import materialize
+from tillwatch.streaming.replay import in_equal_parts
 
 
 def alerts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +71,40 @@ DAILY_STATS_REFRESH_SQL = f"""
 WITH {sql.ALERTS} SELECT windowStart::DATE AS eventDate, {sql.PERIOD_STATS} FROM alerts GROUP BY ALL"""
 
 
+def reports_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a refresh of the reports that fails midway, and account for what readers get before, then and after."""
+    archive = Archive(spark, data_dir)
+    alerts, lake = archive.alerts(), archive.temporary_lake()
+
+    def seen(stage: str) -> DataFrame:
+        account = dashboard_account(read_reports(spark, lake)).withColumnRenamed("dataset", "report")
+        return materialize(account.select(F.lit(stage).alias("stage"), "*"))
+
+    def outage(_: Mapping[str, DataFrame]) -> None:
+        raise InterruptedError("rehearsed outage after the dashboard's datasets")
+
+    publish_reports(alerts.where(in_equal_parts(alerts, "windowStart", 2) == 0), lake)
+    first = seen("first")
+    with suppress(InterruptedError):
+        publish_reports(alerts, lake, check=outage)
+    failed = seen("failed")
+    publish_reports(alerts, lake)
+    return first.union(failed).union(seen("retried"))
+
+
+REPORTS_ATOMIC_PUBLISH_SQL = f"""
+WITH {sql.ALERTS},
+stages AS (SELECT unnest(['first', 'failed', 'retried']) AS stage),
+shown AS (
+    SELECT * FROM stages, alerts WHERE stage = 'retried'
+        OR 2 * epoch_us(windowStart) < (SELECT epoch_us(min(windowStart)) + epoch_us(max(windowStart)) FROM alerts))
+SELECT stage, unnest(['alerts', 'trend', 'users', 'details', 'daily']) AS report,
+    unnest([count(windowStart), count(DISTINCT windowStart), count(DISTINCT [userId]) FILTER (windowStart IS NOT NULL),
+        count(windowStart), count(DISTINCT windowStart::DATE)]) AS rowCount,
+    count(windowStart) AS alertCount
+FROM stages LEFT JOIN shown USING (stage) GROUP BY stage"""
+
+
 def alert_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert statistics by local business day, week, month and overall."""
     return reports.calendar_rollup(Archive(spark, data_dir).alerts())

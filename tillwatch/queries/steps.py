@@ -96,7 +96,7 @@ def to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute window that each payment falls in."""
     payments = Archive(spark, data_dir).silver()
-    return detect.flatten_window(payments.select(detect.tumbling_window(), "transactionId", "eventTime"))
+    return detect.flatten_window(payments.select(detect.time_window(payments), "transactionId", "eventTime"))
 
 
 TUMBLING_WINDOW_SQL = f"""

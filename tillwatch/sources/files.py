@@ -1,7 +1,9 @@
 """The few folder operations that Spark has no public call for, on any Hadoop file system."""
 
+import json
 import re
 from contextlib import closing
+from operator import itemgetter
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,13 +40,42 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small file, which must not exist yet."""
-    system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
+    system, location = _locate_without_checksums(spark, path)
+    with closing(system.create(location, True)) as stream:
         stream.write(content)
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a few values as a JSON file."""
+    write_file(spark, path, json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What `write_note` stored; None if the file is missing or was not written to its end."""
+    system, location = _locate_without_checksums(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+
+
+def publish_note(spark: SparkSession, folder: str, note: dict) -> None:
+    """Store the next version of a note. Versions alternate between two files, so one of them is always whole."""
+    version = (latest_note(spark, folder) or {"version": 0})["version"] + 1
+    write_note(spark, f"{folder}/{version % 2}.json", {**note, "version": version})
+
+
+def latest_note(spark: SparkSession, folder: str) -> dict | None:
+    """The last note that `publish_note` stored in full, if any."""
+    notes = (read_note(spark, f"{folder}/{copy}.json") for copy in range(2))
+    return max(filter(None, notes), key=itemgetter("version"), default=None)
+
+
 class TemporaryFolder:
     """A folder that this object creates, and that goes away on `discard` or when the application ends."""
 
@@ -63,7 +94,7 @@ class TemporaryFolder:
 
 
 def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a finished folder its final name, so that readers see all of it or nothing."""
+    """Give a finished folder its final name. Except on object stores, readers see all of it or nothing."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
@@ -71,10 +102,16 @@ def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
         raise OSError(f"cannot rename {staged} to {path}")
 
 
+def finish_moving(spark: SparkSession, staged: str, path: str) -> None:
+    """Move over the files that an interrupted `publish_folder` left behind, if any."""
+    for name in set(children(spark, staged)) - set(children(spark, path)):
+        publish_folder(spark, f"{staged}/{name}", f"{path}/{name}")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside the folder."""
+    """Names of the entries directly inside the folder; none if there is no such folder."""
     system, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
 def as_pattern(path: str) -> str:
@@ -86,3 +123,9 @@ def as_pattern(path: str) -> str:
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _locate_without_checksums(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A mounted file system keeps checksums in a second file, which a reader could catch out of step."""
+    system, location = _locate(spark, path)
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system, location

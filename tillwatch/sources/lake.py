@@ -1,14 +1,12 @@
 """The layout of the Bronze, Silver and Gold tables under one storage root."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DateType, StructType
 
 from tillwatch.schemas import ALERT, DAILY_STATS, PAYMENT, WINDOW_STATS, record
 from tillwatch.sources.tables import Checkpoint, Table
 
-_SMALL_INPUT_BYTES = 32 * 2**20
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -27,11 +25,6 @@ class Lake:
         checkpoint = Checkpoint(f"{folder}/checkpoints/{name}", self.input_bytes)
         return Table(f"{folder}/{name}", self.format, schema, partition_by, checkpoint)
 
-    @property
-    def is_small(self) -> bool:
-        """Whether all input is known to be so little that no key can overload a task."""
-        return self.input_bytes is not None and self.input_bytes <= _SMALL_INPUT_BYTES
-
     @property
     def bronze(self) -> Table:
         """Every message, parsed and unchecked."""
@@ -42,9 +35,14 @@ class Lake:
         """Valid payments, each once."""
         return self.table("silver", "transactions_clean", PAYMENT)
 
+    @property
+    def recovered(self) -> Table:
+        """Valid payments that came too late for the Silver stream, and were added afterwards."""
+        return self.table("silver", "transactions_recovered", PAYMENT)
+
     @property
     def silver_by_date(self) -> Table:
-        """Silver, compacted into one folder per UTC date."""
+        """Silver and the recovered payments, compacted into one folder per UTC date."""
         return self.table("silver", "transactions_by_date", record(PAYMENT, eventDate=DateType()), "eventDate")
 
     @property
@@ -57,15 +55,25 @@ class Lake:
         """Alerts in one folder per UTC date, so that single dates can be corrected."""
         return self.table("gold", "anomaly_alerts_by_date", record(ALERT, eventDate=DateType()), "eventDate")
 
+    @property
+    def repair_log(self) -> str:
+        """The folder that records how far the alerts by date supersede those of the stream."""
+        return self.table("gold", "repair_log").path
+
     @property
     def aggregates(self) -> Table:
         """Mean amount and payment count of every user window."""
         return self.table("gold", "aggregates", WINDOW_STATS)
 
+    @property
+    def report_manifest(self) -> str:
+        """The folder that records the current version of the daily statistics and the dashboard's datasets."""
+        return self.table("gold", "report_manifest").path
+
     @property
     def daily_stats(self) -> Table:
-        """Alert statistics per date, rebuilt whole."""
-        return self.table("gold", "daily_stats", DAILY_STATS)
+        """Alert statistics per date."""
+        return replace(self.table("gold", "daily_stats", DAILY_STATS), manifest=self.report_manifest)
 
     @property
     def daily_stats_by_date(self) -> Table:
@@ -74,4 +82,4 @@ class Lake:
 
     def dashboard(self, dataset: str) -> Table:
         """One of the datasets behind the dashboard."""
-        return self.table("gold", f"dashboard/{dataset}")
+        return replace(self.table("gold", f"dashboard/{dataset}"), manifest=self.report_manifest)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tillwatch.sources.files import TemporaryFolder
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _scratch_tables[stored] = folder
+    _made_in_block.get([]).append(stored)
     return stored
 
 
@@ -56,6 +59,18 @@ def release(*tables: DataFrame) -> None:
             folder.discard()
 
 
+@contextmanager
+def releasing() -> Iterator[None]:
+    """At the end of the block, release all that was materialised inside it, also by the operators that it calls."""
+    made: list[DataFrame] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        release(*made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block. What a lost executor held is computed again."""

@@ -3,9 +3,12 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# What Spark assumes of a source that does not tell its size.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def largest_source_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that `rows` is read from; huge if one has no known size."""
+    """The stored size of the largest table that `rows` is read from; `UNKNOWN_BYTES` if one does not tell."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(_size_in_bytes(sources.apply(index)) for index in range(sources.size()))
 

@@ -1,7 +1,8 @@
 """Tables addressed by path: reading them whole or as a stream, and writing them in batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from tillwatch.session import not_yet_set, temporary_settings
 from tillwatch.sources import files
 from tillwatch.sources.literals import no_rows
+from tillwatch.sources.manifest import Manifest
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.sizes import largest_source_bytes
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -33,7 +36,8 @@ class Checkpoint:
 class Table:
     """A stored table, with the checkpoint of the stream that writes it, if one does.
 
-    Declaring `schema` saves a look at the files and lets a table be read while it is empty.
+    Declaring `schema` saves a look at the files and lets a table be read while it is empty. A table
+    with a `manifest` is read from the folders that this names, and is written through an `Edition`.
     """
 
     path: str
@@ -41,6 +45,7 @@ class Table:
     schema: StructType | None = None
     partition_by: str | None = None
     checkpoint: Checkpoint | None = None
+    manifest: str | None = None
 
     def holding(self, rows: DataFrame) -> "Table":
         """This table, declared to have the columns of `rows`."""
@@ -54,13 +59,33 @@ class Table:
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """A snapshot of the table: rows appended afterwards are not part of it."""
-    rows = _reader(spark, table).load(table.path)
-    return rows if table.schema is None else rows.select(table.schema.names)
+    folders = Manifest(spark, table.manifest).folders(table.path) if table.manifest else [table.path]
+    return read_folders(spark, table, folders)
 
 
 def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
     """As `read_table`, but a table with a declared schema that was never written has no rows."""
-    return read_table(spark, table) if files.exists(spark, table.path) else no_rows(spark, table.schema)
+    is_there = Manifest(spark, table.manifest).folders(table.path) if table.manifest else files.exists(spark, table.path)
+    return read_table(spark, table) if is_there else no_rows(spark, table.schema)
+
+
+def read_partitions(spark: SparkSession, table: Table, values: Iterable[object]) -> DataFrame:
+    """The rows of some partitions, named by numbers or ISO dates, without listing the files of the others."""
+    values = list(map(str, values))
+    if not table.is_plain_files:
+        return read_table_or_empty(spark, table).where(F.col(table.partition_by).cast("string").isin(values))
+    folders = [f"{table.path}/{table.partition_by}={value}" for value in values]
+    folders = [folder for folder in folders if files.exists(spark, folder)]
+    return read_folders(spark, table, folders, basePath=table.path) if folders else no_rows(spark, table.schema)
+
+
+def read_folders(spark: SparkSession, table: Table, folders: list[str], **options: str) -> DataFrame:
+    """The rows in some folders that have the table's format and schema."""
+    if not folders:
+        raise FileNotFoundError(f"nothing has been published at {table.path}")
+    sources = [folders] if table.is_plain_files else folders
+    rows = reduce(DataFrame.union, (_reader(spark, table).load(source, **options) for source in sources))
+    return rows if table.schema is None else rows.select(table.schema.names)
 
 
 def read_table_stream(spark: SparkSession, table: Table, **options: str) -> DataFrame:
@@ -77,10 +102,16 @@ def read_table_stream(spark: SparkSession, table: Table, **options: str) -> Data
     return reader.option("recursiveFileLookup", table.partition_by is None).load(table.path)
 
 
-def added_since(snapshot: DataFrame, current: DataFrame) -> Column:
-    """Whether a row of `current` was appended after `snapshot` of the same table was taken."""
-    added = set(current.inputFiles()) - set(snapshot.inputFiles())
-    return F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in added])
+def file_list(snapshot: DataFrame) -> DataFrame:
+    """The files that hold the rows of a table's snapshot, stored so that the list outlasts them."""
+    return materialize(snapshot.select(F.col("_metadata.file_path").alias("_file")).distinct())
+
+
+def added_since(known_files: DataFrame, current: DataFrame) -> DataFrame:
+    """`current` with `isAdded`: whether a row was written after the `file_list` of the same table was taken."""
+    rows = current.select("*", F.col("_metadata.file_path").alias("_source"))
+    matched = rows.join(known_files, F.col("_source") == F.col("_file"), "left")
+    return matched.select(*current.columns, F.isnull("_file").alias("isAdded"))
 
 
 def overwrite_table(rows: DataFrame, table: Table) -> None:
@@ -154,6 +185,8 @@ def _reader(spark: SparkSession, table: Table) -> DataFrameReader:
 
 def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
     """Rebalancing gives each partition few files, and spreads a very large one over many tasks."""
+    if table.manifest is not None:
+        raise ValueError(f"{table.path} can only be written through an Edition")
     options["maxRecordsPerFile"] = str(MAX_ROWS_PER_FILE)
     if table.partition_by is None:
         rows.write.save(table.path, table.format, mode, **options)

@@ -5,17 +5,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StringType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, StringType, TimestampType
 
+from tillwatch.functions.times import utc_date
 from tillwatch.operators.clean import validate
 from tillwatch.operators.joins import join_on_keys
 from tillwatch.operators.outliers import above_spending_limit, spending_limits
 from tillwatch.schemas import record
 from tillwatch.settings import VALIDATION, Validation
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import Table, overwrite_table, read_table, read_table_or_empty
-from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, for_each_batch
+from tillwatch.sources.scratch import cached, materialize, releasing
+from tillwatch.sources.tables import (
+    Table,
+    append_table,
+    overwrite_table,
+    read_partitions,
+    read_table,
+    read_table_or_empty,
+)
+from tillwatch.streaming.sinks import BACKLOG, Trigger, for_each_batch
 
 _CHECKED = record(transactionId=StringType(), userId=StringType(), eventTime=TimestampType(), amount=DoubleType())
 
@@ -39,7 +47,7 @@ class BaselineScoring:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The payments flagged so far, each with its limit and whether that was the user's or the overall one."""
-        return read_table_or_empty(spark, self._flagged)
+        return read_table_or_empty(spark, self._flagged).drop("eventDate")
 
     @property
     def _limits(self) -> Table:
@@ -47,12 +55,15 @@ class BaselineScoring:
 
     @property
     def _flagged(self) -> Table:
-        schema = record(_CHECKED, limitAmount=DoubleType(), baseline=StringType())
-        return self.lake.table("gold", "flagged_payments", schema)
+        schema = record(_CHECKED, limitAmount=DoubleType(), baseline=StringType(), eventDate=DateType())
+        return self.lake.table("gold", "flagged_payments", schema, "eventDate")
 
-    def _apply(self, candidates: DataFrame, batch_id: int) -> None:
+    def _apply(self, candidates: DataFrame, _: int) -> None:
+        """Only the batch's dates are searched for repeats. A batch that comes again finds its own rows there."""
         spark = candidates.sparkSession
-        with cached(candidates.distinct()) as payments:
-            flagged = above_spending_limit(payments, read_table(spark, self._limits))
-            new = join_on_keys(flagged, self.read(spark), _CHECKED.names, "left_anti")
-            append_batch_once(new, self._flagged, batch_id)
+        with cached(candidates.distinct()) as payments, releasing():
+            over = above_spending_limit(payments, read_table(spark, self._limits))
+            flagged = materialize(over.withColumn("eventDate", utc_date("eventTime")))
+            dates = [day for (day,) in flagged.select(F.col("eventDate").cast("string")).distinct().collect()]
+            known = read_partitions(spark, self._flagged, dates)
+            append_table(join_on_keys(flagged, known, _CHECKED.names, "left_anti"), self._flagged)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.operators.cooldown import NOTIFICATION, PAUSE, VERDICT, apply_cooldown, running_pauses
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Table, read_table_or_empty
-from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, for_each_batch, read_batch
+from tillwatch.streaming.batches import Handover, append_batch_once
+from tillwatch.streaming.sinks import BACKLOG, Trigger, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,11 @@ class Notifications:
         return self.lake.table("gold", "notifications", VERDICT)
 
     @property
-    def _pauses(self) -> Table:
-        return self.lake.table("gold", "notification_pauses", NOTIFICATION)
+    def _pauses(self) -> Handover:
+        return Handover(self.lake.table("gold", "notification_pauses", NOTIFICATION))
 
     def _apply(self, alerts: DataFrame, batch_id: int) -> None:
-        earlier = read_batch(alerts.sparkSession, self._pauses, batch_id - 1)
+        earlier = self._pauses.rows(alerts.sparkSession, batch_id - 1)
         verdicts = append_batch_once(apply_cooldown(alerts, earlier, self.pause), self._verdicts, batch_id)
         notified = earlier.unionByName(verdicts.where("notified").select(NOTIFICATION.names))
-        append_batch_once(running_pauses(notified, self.pause), self._pauses, batch_id)
+        self._pauses.leave(alerts.sparkSession, batch_id, rows=running_pauses(notified, self.pause))

@@ -1,56 +1,116 @@
 """Recording how streams are doing, batch by batch."""
 
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Iterable, Mapping
+from itertools import batched
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryProgress
+
+from tillwatch.functions.times import shifted
+from tillwatch.operators.clean import CLOCK_LEAD
+from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import append_table, read_table_or_empty
+
+_REPORTS_PER_WRITE = 1_000
 
 # The parts of Spark's progress report that are recorded.
 _PROGRESS = """
     runId string, batchId bigint, timestamp timestamp_ltz,
-    durationMs struct<triggerExecution: bigint, addBatch: bigint>,
+    durationMs struct<triggerExecution: bigint>,
     eventTime struct<watermark: timestamp_ltz>,
+    observedMetrics struct<input: struct<rows: bigint>>,
     sources array<struct<numInputRows: bigint, inputRowsPerSecond: double, processedRowsPerSecond: double>>,
-    stateOperators array<struct<numRowsTotal: bigint, memoryUsedBytes: bigint, numRowsDroppedByWatermark: bigint>>
+    stateOperators array<struct<
+        operatorName: string, numRowsTotal: bigint, memoryUsedBytes: bigint, numRowsDroppedByWatermark: bigint>>
 """
 
 
-def batch_metrics(spark: SparkSession, queries: Mapping[str, StreamingQuery]) -> DataFrame:
-    """One row per recent batch of each named stream: input, duration, watermark, state and late rows.
+def counted_as_input(rows: DataFrame) -> DataFrame:
+    """Have `rows` recorded as the input of a stream that reads its source twice, which Spark would count twice."""
+    return rows.observe("input", F.count("*").alias("rows"))
+
+
+class HealthLog(StreamingQueryListener):
+    """The health table of a lake. Inside a `with` block it receives the report of every batch as that ends.
 
-    Spark keeps the reports of a stream's last 100 batches. The watermark is the one that the
-    batch ran under, and null while there is none. Late rows are counted where they reach the
-    state, after copies have been thinned out and windows partly aggregated.
+    There is one row per stream and batch, with its input, duration, state size and watermark (the
+    one that it ran under, null while there is none). `lateRowsDropped` counts the rows that
+    deduplication refused, every copy included. Windows are summed up inside each task before their
+    lateness is judged, so `lateUpdatesDropped` counts such sums.
     """
-    reports = [
-        f'{{"stream": "{name}", "report": {progress.json}}}'
-        for name, query in queries.items()
-        for progress in query.recentProgress
-    ]
+
+    def __init__(self, spark: SparkSession, lake: Lake) -> None:
+        self._session, self._table = spark, lake.table("gold", "stream_health")
+        self._received: deque[StreamingQueryProgress] = deque()
+        self._last_recorded: dict[str, int] = {}
+
+    def __enter__(self) -> Self:
+        self._session.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._session.streams.removeListener(self)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Hold a batch's report until the next `record`."""
+        self._received.append(event.progress)
+
+    def onQueryStarted(self, event: object) -> None:
+        """Only batches are recorded."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """Only batches are recorded."""
+
+    def record(self, queries: Mapping[str, StreamingQuery]) -> DataFrame:
+        """Store the batches that the named streams have run since the last call, and return the whole table."""
+        # Reports reach a listener with a delay, so the latest are taken from the streams themselves.
+        reports = [progress for query in queries.values() for progress in query.recentProgress]
+        reports += [self._received.popleft() for _ in range(len(self._received))]
+        names, new = {query.runId: name for name, query in queries.items()}, []
+        for report in sorted(reports, key=lambda report: report.batchId):
+            run = str(report.runId)
+            if run in names and "addBatch" in report.durationMs and report.batchId > self._last_recorded.get(run, -1):
+                self._last_recorded[run] = report.batchId
+                new.append(f'{{"stream": "{names[run]}", "report": {report.json}}}')
+        for some in batched(new, _REPORTS_PER_WRITE):
+            append_table(_batch_metrics(self._session, some), self._table)
+        return read_table_or_empty(self._session, self._table.holding(_batch_metrics(self._session, [])))
+
+
+def _batch_metrics(spark: SparkSession, reports: Iterable[str]) -> DataFrame:
     parsed = F.from_json(F.lit(f"[{','.join(reports)}]"), f"array<struct<stream: string, report: struct<{_PROGRESS}>>>")
-    watermark = F.col("eventTime.watermark")
+    watermark, rows_read = F.col("eventTime.watermark"), _total("sources.numInputRows")
+    input_rows = F.coalesce("observedMetrics.input.rows", rows_read)
+    rates = [
+        (_total(f"sources.{name}", "double") * input_rows / F.greatest(rows_read, F.lit(1))).alias(name)
+        for name in ("inputRowsPerSecond", "processedRowsPerSecond")
+    ]
+    deduplication = F.filter("stateOperators", lambda operator: operator["operatorName"].startswith("dedupe"))
+    late_rows = _total(deduplication["numRowsDroppedByWatermark"])
     return (
         spark.range(1, numPartitions=1)
         .select(F.inline(parsed))
         .select("stream", "report.*")
-        .where(F.col("durationMs.addBatch").isNotNull())
         .select(
             F.col("stream").alias("streamName"),
             "runId",
             "batchId",
             F.col("timestamp").alias("batchTime"),
-            _total("sources.numInputRows", "bigint").alias("inputRows"),
-            _total("sources.inputRowsPerSecond", "double").alias("inputRowsPerSecond"),
-            _total("sources.processedRowsPerSecond", "double").alias("processedRowsPerSecond"),
+            input_rows.alias("inputRows"),
+            *rates,
             F.col("durationMs.triggerExecution").alias("durationMillis"),
-            F.when(F.unix_micros(watermark) > 0, watermark).alias("watermark"),
-            _total("stateOperators.numRowsTotal", "bigint").alias("stateRows"),
-            _total("stateOperators.memoryUsedBytes", "bigint").alias("stateBytes"),
-            _total("stateOperators.numRowsDroppedByWatermark", "bigint").alias("lateRowsDropped"),
+            F.when(F.unix_micros(watermark) > 0, shifted(watermark, -CLOCK_LEAD)).alias("watermark"),
+            _total("stateOperators.numRowsTotal").alias("stateRows"),
+            _total("stateOperators.memoryUsedBytes").alias("stateBytes"),
+            late_rows.alias("lateRowsDropped"),
+            (_total("stateOperators.numRowsDroppedByWatermark") - late_rows).alias("lateUpdatesDropped"),
         )
     )
 
 
-def _total(values: str, kind: str) -> Column:
+def _total(values: Column | str, kind: str = "bigint") -> Column:
     return F.aggregate(F.array_compact(values), F.lit(0).cast(kind), lambda total, value: total + value)

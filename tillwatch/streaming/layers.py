@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.clean import to_silver, validate, with_watermark
+from tillwatch.operators.clean import CLOCK, REQUIRED_FIELDS, to_silver, validate, with_watermark
 from tillwatch.operators.detect import detect_anomalies, user_window_stats
 from tillwatch.operators.ingest import to_bronze
 from tillwatch.schemas import ARRIVAL_ORDER, PAYMENT
 from tillwatch.settings import LATENESS, RULES, VALIDATION, WINDOW, Rules, Validation
 from tillwatch.sources import files
 from tillwatch.sources.lake import Lake
-from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, append_stream, for_each_batch
+from tillwatch.sources.scratch import cached
+from tillwatch.streaming.batches import Handover, append_batch_once, is_passed, newest_time
+from tillwatch.streaming.health import counted_as_input
+from tillwatch.streaming.sinks import BACKLOG, Trigger, append_stream, for_each_batch
 
 
 def start_bronze(
@@ -33,8 +36,8 @@ def start_silver(
     trigger: Trigger = BACKLOG,
 ) -> StreamingQuery:
     """Append one valid, timely row per payment to Silver. Of copies in one batch, any may be the one."""
-    payments = to_silver(bronze.select(PAYMENT.names), validation, delay, bounded, thin=not lake.is_small)
-    return append_stream(payments, lake.silver, trigger)
+    payments = to_silver(bronze.select(PAYMENT.names), validation, delay, bounded)
+    return append_stream(payments.drop(CLOCK), lake.silver, trigger)
 
 
 def start_silver_by_arrival(
@@ -46,15 +49,24 @@ def start_silver_by_arrival(
 ) -> StreamingQuery:
     """As `start_silver`, but the copy that reached the broker first is the one, so reruns agree.
 
-    `bronze` must have the broker position. This costs a second shuffle and keeps whole rows as state.
+    `bronze` must have the broker position. The state holds only ids, and tells which of them are new;
+    their copies are then compared within the batch.
     """
     files.make_folder(bronze.sparkSession, lake.silver.path)
-    payments = _first_arrivals(with_watermark(validate(bronze, validation), delay))
+    new_ids = to_silver(bronze.select(*REQUIRED_FIELDS, "currency"), validation, delay).select("transactionId")
+    copies = validate(counted_as_input(bronze), validation)
+    clock = Handover(lake.table("silver", "transactions_clock"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch_once(batch, lake.silver, batch_id)
+        spark = batch.sparkSession
+        is_late = is_passed("eventTime", clock.newest(spark, batch_id - 1), delay)
+        with cached(_first_arrivals(batch, is_late)) as ids:
+            newest = newest_time(ids, "newestTime")
+            if newest is not None:
+                append_batch_once(ids.where("isNew").select("transactionId", "first.*"), lake.silver, batch_id)
+        clock.leave(spark, batch_id, newest)
 
-    return for_each_batch(payments, append, lake.silver.checkpoint, trigger, mode="update")
+    return for_each_batch(copies.unionByName(new_ids, allowMissingColumns=True), append, lake.silver.checkpoint, trigger)
 
 
 def start_alerts(
@@ -71,21 +83,12 @@ def start_aggregates(
     return append_stream(user_window_stats(with_watermark(silver, delay), window), lake.aggregates, trigger)
 
 
-def _first_arrivals(valid: DataFrame) -> DataFrame:
-    """An update stream of the payments that are new in each batch.
-
-    Deduplicating by position drops late rows and redeliveries. The aggregate then remembers every
-    id and reports those that a batch touches; an id is new if all its copies came in one batch.
-    """
+def _first_arrivals(batch: DataFrame, is_late: Column) -> DataFrame:
+    """Per id of a batch: its `first` timely copy, its newest time, and whether a bare id row marks it as new."""
     details = F.struct(*[name for name in PAYMENT.names if name != "transactionId"])
-    return (
-        valid.dropDuplicates([*ARRIVAL_ORDER, "eventTime"])
-        .withColumn("batchTime", F.current_timestamp())
-        .groupBy("transactionId")
-        .agg(
-            F.min_by(details, F.struct(*ARRIVAL_ORDER)).alias("first"),
-            (F.min("batchTime") == F.max("batchTime")).alias("isNew"),
-        )
-        .where("isNew")
-        .select("transactionId", "first.*")
+    place = F.when(F.isnotnull("eventTime"), F.struct(is_late, *ARRIVAL_ORDER))
+    return batch.groupBy("transactionId").agg(
+        F.min_by(details, place).alias("first"),
+        F.max("eventTime").alias("newestTime"),
+        F.bool_or(F.isnull("eventTime")).alias("isNew"),
     )

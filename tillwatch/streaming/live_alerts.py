@@ -6,18 +6,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
 
 from tillwatch.functions.rules import amount_profile
-from tillwatch.functions.times import DAY, micros, span_start
 from tillwatch.operators.clean import with_watermark
-from tillwatch.operators.detect import aggregate_windows, flag_anomalies
-from tillwatch.schemas import ALERT, record
+from tillwatch.operators.detect import aggregate_windows, flag_anomalies, keep_anomalies
+from tillwatch.operators.joins import join_on_keys
+from tillwatch.schemas import ALERT
 from tillwatch.settings import LATENESS, RULES, Rules
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.literals import listed
 from tillwatch.sources.scratch import cached
-from tillwatch.sources.tables import Table, overwrite_table, read_table_or_empty, upsert
+from tillwatch.sources.tables import Table
+from tillwatch.streaming.batches import Handover, append_batch_once, is_passed, newest_time, read_batches
 from tillwatch.streaming.sinks import BACKLOG, Trigger, for_each_batch
 
 
@@ -25,52 +24,44 @@ from tillwatch.streaming.sinks import BACKLOG, Trigger, for_each_batch
 class LiveAlerts:
     """The live alert table of a lake.
 
-    A batch rewrites the folders of the periods that it touches. The busier the stream, the
-    shorter `period` should be; it must stay the same for the life of the table.
+    Alerts that can no longer change are appended and never touched again. A batch rewrites only
+    those of the windows that are still open, so its cost does not depend on the history.
     """
 
     lake: Lake
     rules: Rules = RULES
     delay: timedelta = LATENESS
-    period: timedelta = DAY
 
     def start(self, silver: DataFrame, trigger: Trigger = BACKLOG) -> StreamingQuery:
         """Upsert the alerts of every window that a batch changes, and delete those that it clears."""
-        profiles = aggregate_windows(
-            with_watermark(silver, self.delay),
-            self.rules.window,
-            ["userId"],
-            *amount_profile(),
-            F.max(F.unix_micros("eventTime")).alias("newestMicros"),
-        )
-        period = F.unix_seconds(span_start("windowStart", self.period))
-        windows = flag_anomalies(profiles, self.rules).withColumn("period", period)
-        return for_each_batch(windows, self._apply, self._alerts.checkpoint, trigger, mode="update")
+        measures = [*amount_profile(), F.max("eventTime").alias("newestTime")]
+        profiles = aggregate_windows(with_watermark(silver, self.delay), self.rules.window, ["userId"], *measures)
+        windows = flag_anomalies(profiles, self.rules)
+        return for_each_batch(windows, self._apply, self._settled.checkpoint, trigger, mode="update")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current alerts. `isFinal` says that the window has closed, so the alert will stay as it is."""
-        newest = read_table_or_empty(spark, self._clock).agg(F.max("newestMicros")).scalar()
-        is_final = F.unix_micros("windowEnd") <= newest - micros(self.delay)
-        return read_table_or_empty(spark, self._alerts).select(*ALERT.names, is_final.eqNullSafe(True).alias("isFinal"))
+        last = self._open.last_batch(spark)
+        alerts = read_batches(spark, self._settled, last=last).union(self._open.rows(spark, last))
+        return alerts.withColumn("isFinal", is_passed("windowEnd", self._open.newest(spark, last), self.delay))
 
     @property
-    def _alerts(self) -> Table:
-        return self.lake.table("gold", "live_alerts", record(ALERT, period=LongType()), "period")
+    def _settled(self) -> Table:
+        return self.lake.table("gold", "live_alerts", ALERT)
 
     @property
-    def _clock(self) -> Table:
-        return self.lake.table("gold", "live_alerts_clock", record(newestMicros=LongType()))
+    def _open(self) -> Handover:
+        return Handover(self.lake.table("gold", "live_alerts_open", ALERT))
 
-    def _apply(self, batch: DataFrame, _: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Spark judges the next batch's rows by the watermark from before this one.
+        is_settled = is_passed("windowEnd", self._open.newest(spark, batch_id - 1), self.delay)
         with cached(batch) as windows:
             # Only an alert of the deviation rule can be withdrawn, and a small window never had one.
             changes = windows.where(F.col("isAnomaly") | (F.col("txCount") >= self.rules.sigma_min_payments))
-            upsert(changes, self._alerts, ["windowStart", "userId"], keep=F.col("isAnomaly"))
-            (newest,) = windows.agg(F.max("newestMicros")).first()
-        if newest is not None:
-            self._advance_clock(spark, newest)
-
-    def _advance_clock(self, spark: SparkSession, newest: int) -> None:
-        if read_table_or_empty(spark, self._clock).where(F.col("newestMicros") >= newest).isEmpty():
-            overwrite_table(listed(spark, "newestMicros", [newest]).to(self._clock.schema), self._clock)
+            before = self._open.rows(spark, batch_id - 1)
+            unchanged = join_on_keys(before, changes, ["windowStart", "userId"], "left_anti")
+            alerts = unchanged.union(keep_anomalies(changes).select(ALERT.names))
+            append_batch_once(alerts.where(is_settled), self._settled, batch_id)
+            self._open.leave(spark, batch_id, newest_time(windows, "newestTime"), alerts.where(~is_settled))

@@ -1,46 +1,66 @@
 """Keeping the table of user spending profiles current from the Silver stream."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import LongType
 
-from tillwatch.operators.profiles import PROFILE, SMOOTHING, updated_profiles
+from tillwatch.operators.profiles import SMOOTHING, SUMMARY, as_profiles, merge_summaries, summarise
 from tillwatch.schemas import record
+from tillwatch.sources.editions import Edition
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import Table, read_table_or_empty, upsert
-from tillwatch.streaming.sinks import BACKLOG, Trigger, append_batch_once, for_each_batch
+from tillwatch.sources.scratch import releasing
+from tillwatch.sources.tables import Table, read_table_or_empty
+from tillwatch.streaming.batches import append_batch_once, read_batches
+from tillwatch.streaming.sinks import BACKLOG, Trigger, for_each_batch
 
 
 @dataclass(frozen=True)
 class UserProfiles:
-    """The profile table of a lake, in `buckets` folders by user; their number must stay the same.
+    """The profile table of a lake, whose upserts are merged on reading.
 
-    Each batch first records its new profiles in a history table, exactly once, and then upserts
-    them. A batch that comes again finds its record and upserts the same rows, so no payment
-    counts twice.
+    A batch appends one summary per user in it, exactly once, and reads nothing that is stored. Every
+    `compact_every` batches the summaries are folded into a base with one row per user, provided that
+    they have come to outnumber it. So compaction, too, costs no more than the batches before it.
     """
 
     lake: Lake
     smoothing: float = SMOOTHING
-    buckets: int = 8
+    compact_every: int = 100
 
     def start(self, silver: DataFrame, trigger: Trigger = BACKLOG) -> StreamingQuery:
         """Fold every batch into the profiles. Batches must come in the order of their event times."""
         payments = silver.select("transactionId", "userId", "deviceId", "eventTime", "amount")
-        return for_each_batch(payments, self._apply, self._profiles.checkpoint, trigger)
+        return for_each_batch(payments, self._apply, self._changes.checkpoint, trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current profile of every user."""
-        return read_table_or_empty(spark, self._profiles).select(PROFILE.names)
+        base, changes = self._base_and_changes(spark)
+        return as_profiles(merge_summaries(base.union(changes), self.smoothing), self.smoothing)
 
     @property
-    def _profiles(self) -> Table:
-        return self.lake.table("gold", "user_profiles", record(PROFILE, bucket=IntegerType()), "bucket")
+    def _changes(self) -> Table:
+        return self.lake.table("gold", "user_profiles", SUMMARY)
+
+    @property
+    def _base(self) -> Table:
+        table = self.lake.table("gold", "user_profiles_base", record(SUMMARY, lastBatch=LongType()))
+        return replace(table, manifest=f"{table.path}/_manifest")
+
+    def _base_and_changes(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        base = read_table_or_empty(spark, self._base)
+        (folded,) = base.select("lastBatch").first() or [-1]
+        return base.drop("lastBatch"), read_batches(spark, self._changes, first=folded + 1)
 
     def _apply(self, payments: DataFrame, batch_id: int) -> None:
-        changes = updated_profiles(self.read(payments.sparkSession), payments, self.smoothing)
-        recorded = append_batch_once(changes, Table(self.lake.table("gold", "user_profile_history").path), batch_id)
-        upsert(recorded.withColumn("bucket", F.pmod(F.hash("userId"), self.buckets)), self._profiles, ["userId"])
+        spark = payments.sparkSession
+        with releasing():
+            append_batch_once(summarise(payments, self.smoothing), self._changes, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            base, changes = self._base_and_changes(spark)
+            if changes.count() >= base.count():
+                merged = merge_summaries(base.union(changes), self.smoothing)
+                with Edition(spark, self._base.manifest) as edition:
+                    edition.replace(merged.withColumn("lastBatch", F.lit(batch_id).cast("long")), self._base)

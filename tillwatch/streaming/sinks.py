@@ -1,7 +1,6 @@
 """Starting streams that write tables exactly once, and waiting for them."""
 
 import time
-import uuid
 from collections.abc import Callable, Collection, Mapping
 from datetime import timedelta
 from types import MappingProxyType
@@ -12,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.functions.times import interval_text
 from tillwatch.session import temporary_settings
-from tillwatch.sources import files
-from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Checkpoint, Table, append_table, read_table, read_table_or_empty
+from tillwatch.sources.tables import MAX_ROWS_PER_FILE, Checkpoint, Table, read_table
 from tillwatch.streaming.tuning import stream_settings
 
 Trigger = Mapping[str, object]
@@ -58,29 +56,6 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle).outputMode(mode), checkpoint, trigger)
 
 
-def append_batch_once(rows: DataFrame, table: Table, batch_id: int) -> DataFrame:
-    """Add a batch to a table of plain files as a folder of its own, and return the stored rows.
-
-    The folder appears whole and is never written again, so a batch that comes a second time
-    reaches neither the table nor the streams that read it twice.
-    """
-    spark = rows.sparkSession
-    folder = _batch_folder(table.holding(rows), batch_id)
-    if files.exists(spark, folder.path):
-        # The stream's state only moves on if the batch is computed.
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        staged = Table(f"{table.path}/_staged/{uuid.uuid4().hex}", table.format)
-        append_table(rows, staged)
-        files.publish_folder(spark, staged.path, folder.path)
-    return read_table(spark, folder)
-
-
-def read_batch(spark: SparkSession, table: Table, batch_id: int) -> DataFrame:
-    """The rows that `append_batch_once` added for one batch; none if there was no such batch."""
-    return read_table_or_empty(spark, _batch_folder(table, batch_id))
-
-
 def finish(query: StreamingQuery, timeout: timedelta | None = None) -> StreamingQuery:
     """Wait until the stream ends or `timeout` has passed, stop it, and raise its failure if it had one."""
     try:
@@ -104,12 +79,6 @@ def drain_into(rows: DataFrame, table: Table) -> DataFrame:
     return read_table(rows.sparkSession, table.holding(rows))
 
 
-def _batch_folder(table: Table, batch_id: int) -> Table:
-    if not table.is_plain_files:
-        raise ValueError(f"batches cannot be kept as folders in a table of format {table.format}")
-    return Table(f"{table.path}/batchId={batch_id}", table.format, table.schema)
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: Checkpoint | None, trigger: Trigger
 ) -> StreamingQuery:
