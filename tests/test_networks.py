@@ -7,7 +7,17 @@ from operator import itemgetter
 
 import pytest
 
-from tests.support import alert, assert_same_rows, at, grouped, payment, read_export, rows_of, write_archive
+from tests.support import (
+    alert,
+    assert_same_rows,
+    at,
+    grouped,
+    payment,
+    read_export,
+    rows_of,
+    scratch_folders,
+    write_archive,
+)
 from tillwatch.queries import networks
 
 
@@ -69,7 +79,9 @@ def test_device_rings(spark, folder):
         {"userId": user, "ringId": min(ring), "ringSize": len(ring), "ringAnomalies": count_anomalies(ring)}
         for user, ring in rings.items()
     ]
+    before = scratch_folders(spark)
     assert_same_rows(rows_of(networks.device_sharing_rings(spark, folder)), expected)
+    assert len(scratch_folders(spark) - before) <= 4
 
 
 def test_hops_to_the_nearest_recently_alerted_user(spark, folder):
@@ -81,7 +93,9 @@ def test_hops_to_the_nearest_recently_alerted_user(spark, folder):
             routes.setdefault(user, []).append((hops, source))
     best = {user: min(found) for user, found in routes.items()}
     expected = [{"userId": user, "hops": hops, "nearestSource": source} for user, (hops, source) in best.items()]
+    before = scratch_folders(spark)
     assert_same_rows(rows_of(networks.alert_proximity_hops(spark, folder)), expected)
+    assert len(scratch_folders(spark) - before) == 1
 
 
 def test_risk_propagation(spark, folder):

@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from tillwatch.functions.codes import is_filled
 from tillwatch.functions.rules import known_anomaly
@@ -13,7 +15,11 @@ from tillwatch.operators.clean import require_fields
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import SkewedRows, lookup_join
 from tillwatch.operators.skew import reusable
-from tillwatch.sources.scratch import materialize
+from tillwatch.schemas import record
+from tillwatch.sources.scratch import materialize, release, releasing, scratch_folder
+from tillwatch.sources.tables import Table, read_table, store
+
+_REACHED = record(userId=StringType(), hops=IntegerType(), nearestSource=StringType())
 
 
 def device_uses(silver: DataFrame) -> DataFrame:
@@ -60,21 +66,36 @@ def device_hops(silver: DataFrame, sources: DataFrame) -> DataFrame:
     """How many shared devices lie between each user and the nearest of `sources`; ties go to the least id.
 
     A breadth-first search from all sources at once, through devices rather than pairs of users.
-    It runs until no user is left to reach. Sources without a payment are ignored.
+    It runs until no user is left to reach, and each hop drops the devices that it has used, and with
+    them the users reached before, from the links. Sources without a payment are ignored.
     """
-    uses = device_uses(silver)
-    shared = materialize(shared_devices(uses).drop("anchor"))
-    by_user, by_device = SkewedRows(shared, ["userId"], ["deviceId"]), SkewedRows(shared, ["deviceId"], ["userId"])
-    nearest = F.min("nearestSource").alias("nearestSource")
-    paying_sources = uses.select("userId").distinct().join(sources, "userId")
-    levels = [materialize(paying_sources.select("userId", F.col("userId").alias("nearestSource")))]
-    while not levels[-1].isEmpty():
-        devices = reusable(by_user.join(levels[-1]).groupBy("deviceId").agg(nearest))
-        users = by_device.join(devices).groupBy("userId").agg(nearest)
-        # A neighbour that was reached before is at most one level back.
-        levels.append(materialize(users.join(reduce(DataFrame.unionByName, levels[-2:]), "userId", "left_anti")))
-    numbered = [level.select("userId", F.lit(hops).alias("hops"), "nearestSource") for hops, level in enumerate(levels)]
-    return reduce(DataFrame.unionByName, numbered)
+    spark = silver.sparkSession
+    reached = Table(scratch_folder(spark, "hops").path, schema=_REACHED, partition_by="hops")
+    # The links take turns between two tables, one read and one written.
+    spare = scratch_folder(spark, "links")
+    with releasing():
+        uses = device_uses(silver)
+        users = uses.select("userId").distinct().join(sources, "userId").withColumn("nearestSource", F.col("userId"))
+        links = shared_devices(uses).drop("anchor")
+        for hops in count():
+            with releasing():
+                if hops:
+                    users, links = _next_hop(links)
+                users = store(users.select("userId", "nearestSource"), Table(f"{reached.path}/hops={hops}"))
+                if users.isEmpty():
+                    break
+                marked = lookup_join(links, users, ["userId"], ["deviceId"], "left")
+                links = store(marked, Table(f"{spare.path}/{hops % 2}"))
+    spare.discard()
+    return read_table(spark, reached)
+
+
+def _next_hop(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From links whose users have a `nearestSource` if just reached: the next users, and the links of unused devices."""
+    has_source, nearest = F.isnotnull("nearestSource"), F.min("nearestSource").alias("nearestSource")
+    devices = reusable(links.where(has_source).groupBy("deviceId").agg(nearest))
+    offers = lookup_join(links.where(~has_source).drop("nearestSource"), devices, ["deviceId"], ["userId"], "left")
+    return offers.where(has_source).groupBy("userId").agg(nearest), offers.where(~has_source).drop("nearestSource")
 
 
 def propagate_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
@@ -106,6 +127,8 @@ def propagate_risk(silver: DataFrame, steps: int = 10, damping: float = 0.85) ->
     scores = {sender: links.groupBy(sender).agg(strength, base[sender].alias("score"), restart(sender).alias("next"))}
     for _ in range(steps):
         scores[sender] = materialize(scores[sender])
+        if receiver in scores:
+            release(scores[receiver])
         offers = links_from[sender].join(scores[sender])
         updated = [(restart(receiver) + received(step)).alias(step) for step in ("score", "next")]
         scores[receiver] = offers.groupBy(receiver).agg(strength, *updated)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.ingest import decode_body
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources.literals import no_rows
-from tillwatch.sources.scratch import materialize, scratch_folder
+from tillwatch.sources.scratch import materialize, release, scratch_folder
 from tillwatch.sources.tables import Checkpoint
 from tillwatch.streaming.sinks import BACKLOG, every, finish, for_each_batch
 
@@ -23,15 +23,21 @@ def preview_stream(messages: DataFrame, name: str, size: int = 100, listen: time
     spark = messages.sparkSession
     position = [column for column in ARRIVAL_ORDER if column in messages.columns]
     payloads = decode_body(messages, keep=position)
-    no_rows(spark, payloads.schema).createOrReplaceTempView(name)
+    shown = no_rows(spark, payloads.schema)
+    shown.createOrReplaceTempView(name)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        shown = spark.table(name).withColumn("isFresh", F.lit(False))
-        candidates = shown.unionByName(batch.withColumn("isFresh", F.lit(True)))
+        nonlocal shown
+        candidates = shown.withColumn("isFresh", F.lit(False)).unionByName(batch.withColumn("isFresh", F.lit(True)))
         newest = candidates.orderBy([*position, "isFresh"], ascending=False).limit(size).drop("isFresh")
-        materialize(newest).createOrReplaceTempView(name)
+        outdated, shown = shown, materialize(newest)
+        shown.createOrReplaceTempView(name)
+        release(outdated)
 
     trigger = BACKLOG if listen is None else every(timedelta(seconds=1))
-    checkpoint = Checkpoint(scratch_folder(spark, "preview").path)
-    finish(for_each_batch(payloads, refresh, checkpoint, trigger), listen)
-    return spark.table(name)
+    checkpoint = scratch_folder(spark, "preview")
+    try:
+        finish(for_each_batch(payloads, refresh, Checkpoint(checkpoint.path), trigger), listen)
+    finally:
+        checkpoint.discard()
+    return shown
