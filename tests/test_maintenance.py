@@ -7,10 +7,11 @@ import pytest
 from tests.support import assert_same_rows, at, column_of, data_files, mapping_of, payment, rows_of, table_of
 from tillwatch.operators.detect import detect_anomalies
 from tillwatch.plans import maintenance
+from tillwatch.plans.star import StarExport
 from tillwatch.schemas import ALERT, PAYMENT
 from tillwatch.settings import Rules
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.tables import read_table, replace_partitions, store
+from tillwatch.sources.tables import Table, read_table, replace_partitions, store
 
 
 def test_a_second_backfill_replaces_the_first(spark, lake):
@@ -84,3 +85,13 @@ def test_compaction_notices_lost_rows(spark, lake, monkeypatch):
     monkeypatch.setattr(maintenance, "replace_partitions", lambda rows, table: replace_partitions(rows.limit(1), table))
     with pytest.raises(RuntimeError, match="2025-03-03"):
         maintenance.compact_by_date(table_of(spark, [payment(), payment()]), lake)
+
+
+def test_star_keys_stay_and_repeated_loads_add_nothing(spark, lake):
+    star, first = StarExport(lake), [payment(1, "10:01", userId="cy"), payment(2, userId=None), payment(3, userId="di")]
+    star.load(table_of(spark, first), 0)
+    stored = {name for name in data_files(Table(lake.root)) if "_staged" not in name}
+    for _ in range(2):
+        star.load(table_of(spark, [*first, payment(4, "09:00", userId="cy"), payment(5, "09:00", userId="")]), 1)
+    assert mapping_of(star.read(spark), "amount", "userKey") == {1: 2, 2: 0, 3: 1, 4: 2, 5: 3}
+    assert stored <= data_files(Table(lake.root))

@@ -1,7 +1,8 @@
 """Pieces shared by the queries' SQL statements. Times are plain timestamps in UTC.
 
 `HUB`, `PARSED`, `BRONZE`, `SILVER`, `ALERTS` and `DELIVERED` define relations of those names for
-a WITH clause. `USER_WINDOWS` defines `user_windows` from a relation named `silver`.
+a WITH clause. `USER_WINDOWS` defines `user_windows` from a relation named `silver`, which
+`FIRST_ARRIVALS` makes from the messages.
 """
 
 HUB = "hub AS (SELECT * REPLACE (make_timestamp(epoch_us(enqueuedTime)) AS enqueuedTime) FROM hub_messages)"
@@ -48,6 +49,11 @@ IS_VALID = """coalesce(transactionId IS NOT NULL AND eventTime IS NOT NULL AND a
 
 ARRIVAL = "enqueuedTime, partitionId, sequenceNumber"
 
+FIRST_ARRIVALS = f"""{PARSED},
+silver AS (
+    SELECT * FROM parsed WHERE {IS_VALID}
+    QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY {ARRIVAL}) = 1)"""
+
 WINDOW_START = "time_bucket(INTERVAL 5 MINUTE, eventTime)"
 
 PROFILE = """avg(amount) AS avgAmount,

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import span_start
-from tillwatch.operators import broker, clean, detect
+from tillwatch.operators import broker, clean, detect, latency
 from tillwatch.queries import common_sql as sql
+from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources.archive import Archive
+from tillwatch.sources.scratch import materialize
 from tillwatch.streaming.replay import Replay, by_span
 
 # The messages are replayed in batches that each hold this much of the broker's time.
@@ -81,6 +83,32 @@ SELECT delayMinutes,
 FROM (SELECT unnest([1, 5, 10, 30, 60, 360]) AS delayMinutes)"""
 
 
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each alert must wait for its window to close, and how much more its user pays meanwhile."""
+    valid = clean.valid_messages(Archive(spark, data_dir).messages(), keep=ARRIVAL_ORDER, fields=["userId"])
+    needed = valid.select("transactionId", "userId", "eventTime", "amount", *ARRIVAL_ORDER)
+    return latency.alert_latencies(materialize(clean.first_copies(needed, ARRIVAL_ORDER)))
+
+
+ALERT_LATENCY_SQL = f"""
+WITH {sql.FIRST_ARRIVALS}, {sql.USER_WINDOWS},
+alerts AS (
+    SELECT windowStart, windowEnd, userId,
+        (SELECT min(eventTime) FROM silver s WHERE s.userId IS NOT DISTINCT FROM w.userId
+            AND {sql.WINDOW_START} = windowStart AND amount = maxAmount) AS peakTime,
+        (SELECT min(enqueuedTime) FROM silver WHERE eventTime >= windowEnd + INTERVAL 10 MINUTE) AS closedAt
+    FROM user_windows w WHERE isAnomaly),
+pairs AS (
+    SELECT a.*, amount, {sql.WINDOW_START} = windowStart AND enqueuedTime > closedAt AS isLate,
+        eventTime > peakTime AND eventTime <= closedAt AS isExposed
+    FROM alerts a JOIN silver s ON s.userId IS NOT DISTINCT FROM a.userId)
+SELECT windowStart, userId, peakTime, closedAt, epoch_us(closedAt) - epoch_us(peakTime) AS latencyMicros,
+    CASE WHEN closedAt IS NOT NULL THEN count(*) FILTER (isLate) END AS lateCount,
+    CASE WHEN closedAt IS NOT NULL THEN count(*) FILTER (isExposed) END AS exposedCount,
+    CASE WHEN closedAt IS NOT NULL THEN coalesce(sum(amount) FILTER (isExposed), 0) END AS exposedAmount
+FROM pairs GROUP BY windowStart, userId, peakTime, closedAt"""
+
+
 def _in_deliveries(archive: Archive) -> Replay:
     return Replay(archive.messages().select("enqueuedTime", "body"), by_span("enqueuedTime", DELIVERY))
 

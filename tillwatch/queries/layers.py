@@ -18,11 +18,6 @@ from tillwatch.streaming.preview import preview_stream
 from tillwatch.streaming.replay import ON_DELIVERY, Replay, by_span, in_equal_parts
 from tillwatch.streaming.sinks import finish, publish_messages
 
-_FIRST_ARRIVALS = f"""{sql.PARSED},
-silver AS (
-    SELECT * FROM parsed WHERE {sql.IS_VALID}
-    QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY {sql.ARRIVAL}) = 1)"""
-
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into Bronze, one typed row each, and return the table."""
@@ -77,7 +72,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 END_TO_END_RUN_SQL = f"""
-WITH {_FIRST_ARRIVALS}, {sql.USER_WINDOWS}
+WITH {sql.FIRST_ARRIVALS}, {sql.USER_WINDOWS}
 SELECT windowStart::DATE AS eventDate, {sql.PERIOD_STATS}
 FROM user_windows WHERE isAnomaly AND {sql.IS_CLOSED} GROUP BY ALL"""
 
@@ -167,7 +162,7 @@ def replay_messages_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLAY_MESSAGES_TO_ALERTS_SQL = f"""
-WITH {_FIRST_ARRIVALS}, {sql.USER_WINDOWS}
+WITH {sql.FIRST_ARRIVALS}, {sql.USER_WINDOWS}
 SELECT userId, avgAmount, maxAmount, txCount, windowStart, windowEnd FROM user_windows WHERE isAnomaly"""
 
 

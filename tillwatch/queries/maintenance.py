@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import utc_date
 from tillwatch.plans import maintenance
 from tillwatch.plans.reporting import update_daily_stats
+from tillwatch.plans.star import KEYS, StarExport
 from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
 from tillwatch.sources.tables import added_since, file_list, store
@@ -99,3 +100,29 @@ WITH {sql.SILVER}
 SELECT eventTime::DATE AS eventDate, count(*) AS txCount, count(DISTINCT userId) AS userCount,
     sum(amount) AS totalAmount, min(eventTime) AS firstTime, max(eventTime) AS lastTime
 FROM silver GROUP BY eventDate"""
+
+
+def bi_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export Silver as a star schema in two loads, and return the stored facts with the ids behind their keys."""
+    archive = Archive(spark, data_dir)
+    silver, star = archive.silver(), StarExport(archive.temporary_lake())
+    half = in_equal_parts(silver, "eventTime", 2)
+    for number in (0, 1):
+        star.load(silver.where(half == number), number)
+    return star.read(spark).select("transactionId", "eventTime", "amount", *KEYS.values(), *KEYS)
+
+
+_DIMENSIONS = ", ".join(
+    f"""{key}s AS (
+    SELECT {column} AS id, CASE WHEN {column} IS NULL THEN 0
+        ELSE row_number() OVER (ORDER BY {column} IS NULL, min(eventTime), {column}) END AS {key}
+    FROM silver GROUP BY {column})"""
+    for column, key in KEYS.items()
+)
+
+BI_STAR_EXPORT_SQL = f"""
+WITH {sql.SILVER}, {_DIMENSIONS}
+SELECT transactionId, eventTime, amount, userKey, merchantKey, deviceKey, userId, merchantId, deviceId
+FROM silver JOIN userKeys u ON userId IS NOT DISTINCT FROM u.id
+    JOIN merchantKeys m ON merchantId IS NOT DISTINCT FROM m.id
+    JOIN deviceKeys d ON deviceId IS NOT DISTINCT FROM d.id"""

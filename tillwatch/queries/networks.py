@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import networks
+from tillwatch.operators import leaks, networks
+from tillwatch.queries import common_sql as sql
 from tillwatch.sources.archive import Archive
 
 
@@ -20,3 +21,25 @@ def alert_proximity_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk score for every user and merchant, spread from the users with known anomalies."""
     return networks.propagate_risk(Archive(spark, data_dir).silver())
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, how many customers had a known anomaly elsewhere within three days of buying there."""
+    return leaks.compromised_merchants(Archive(spark, data_dir).silver())
+
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH {sql.SILVER},
+purchases AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM silver a
+        WHERE a.isInjectedAnomaly AND a.userId = p.userId AND a.merchantId IS DISTINCT FROM p.merchantId
+            AND a.eventTime > p.eventTime AND a.eventTime <= p.eventTime + INTERVAL 72 HOUR) AS isFollowed
+    FROM silver p WHERE userId <> '' AND merchantId IS NOT NULL AND isInjectedAnomaly IS NOT TRUE),
+merchants AS (
+    SELECT merchantId, count(DISTINCT userId) AS customerCount,
+        count(DISTINCT userId) FILTER (isFollowed) AS victimCount,
+        min(eventTime) FILTER (isFollowed) AS firstExposure, max(eventTime) FILTER (isFollowed) AS lastExposure
+    FROM purchases GROUP BY merchantId)
+SELECT *, victimCount / customerCount / nullif(sum(victimCount) OVER () / sum(customerCount) OVER (), 0) AS lift
+FROM merchants"""
