@@ -35,6 +35,8 @@ from tillwatch.session import shuffle_width
 from tillwatch.sources.scratch import materialize, release
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
+# In a block, a node weighs at least so many shingles, which bounds the number of tiny ones.
+_LEAST_WEIGHT = 100
 _LINK = "node long, neighbour long"
 
 
@@ -187,7 +189,9 @@ def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 def _stray_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components that meet in a bucket, enough of them to connect all that are linked."""
     parts = members.groupBy("bucket", "component").agg(
-        F.sum("n_shingles").alias("shingles"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+        F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("shingles"),
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("nodes"),
     )
 
     def blocks(shingles: Column) -> Column:
