@@ -134,4 +134,5 @@ def _landmark_features(forest: Forest, prose: np.ndarray) -> Iterator[np.ndarray
         yield forest.depth - forest.depth[shared]
         yield forest.depth[landmark] - forest.depth[shared]
         yield np.sign(forest.index - landmark)
+        yield forest.kind[shared]
     yield is_headline[headline]

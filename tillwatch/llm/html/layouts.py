@@ -5,6 +5,7 @@ cover them: parts that are named by class only, misleadingly, or not at all.
 """
 
 import random
+import re
 import string
 from collections.abc import Callable
 
@@ -19,6 +20,7 @@ _SEMANTIC_TAGS = {
     "content": "main",
     "article": "article",
 }
+_ANONYMOUS_BOX = re.compile(r"^<(div|section)(?: class=x\d+)?>(.*)</\1>$")
 
 
 def composed_page(seed: int) -> tuple[str, set[str]]:
@@ -34,8 +36,9 @@ class _Layout(random.Random):
         self._words = ["".join(self.choices(string.ascii_lowercase, k=self.randint(2, 9))) for _ in range(80)]
         self._semantic = self.choice([0, 0, 0.5, 1])
         self._named = self.choice([0, 0.6, 1, 1])
-        self._paragraph_tag = self.choices(["p", "div"], [6, 1])[0]
-        self._paragraph_words = self.choice([12, 25, 50, 90])
+        self._in_table = self._chance(0.1 if self._named else 0.4)
+        self._paragraph = self.choices(["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", None], [12, 2, 1, 1])[0]
+        self._paragraph_words = self.choices([4, 12, 25, 50, 90], [1, 3, 3, 3, 3])[0]
 
     def page(self) -> str:
         article = self._article() + self._some(
@@ -43,19 +46,21 @@ class _Layout(random.Random):
         )
         columns = [self._box("content", article) if self._chance(0.5) else article]
         for _ in range(self.choice([0, 0, 1, 1, 2])):
-            columns.insert(self.randint(0, len(columns)), self._sidebar())
-        if self._chance(0.12):
-            middle = f"<table><tr>{self._each('td', columns)}</tr></table>"
-        else:
-            middle = self._wrapped("".join(columns))
+            columns.insert(self.randint(0, len(columns)), self._sidebar() if self._chance(0.8) else self._advert())
         top = self._some((0.3, self._notice), (0.6, self._header), (0.6, self._menu), (0.4, self._advert))
         bottom = self._some((0.2, self._advert), (0.15, self._form), (0.85, self._footer), (0.2, self._notice))
-        return f"<html><body>{self._wrapped(top + middle + bottom)}</body></html>"
+        if self._in_table:
+            body = f"<table>{self._each('tr', [self._cells(row) for row in ([top], columns, [bottom])])}</table>"
+        else:
+            body = top + self._wrapped("".join(columns)) + bottom
+        return f"<html><body>{self._wrapped(body)}</body></html>"
 
     def _article(self) -> str:
         blocks = []
-        for _ in range(self.choice([1, 1, 2, 3, 5, 8, 12, 25])):
-            blocks.append(self._each(self._paragraph_tag, [self._main(self._prose(self._paragraph_words))]))
+        paragraphs = [self._prose(self._paragraph_words) for _ in range(self.choice([1, 1, 2, 3, 5, 8, 12, 25]))]
+        # Without paragraph markup, as when lines are only broken, the whole text is one block.
+        for paragraph in paragraphs if self._paragraph else [" ".join(paragraphs)]:
+            blocks.append((self._paragraph or "{}").format(self._main(paragraph)))
             blocks.append(self._some((0.2, self._structure), (0.06, self._interruption)))
         body = "".join(blocks)
         if self._chance(0.1):
@@ -120,9 +125,12 @@ class _Layout(random.Random):
     def _sidebar(self) -> str:
         def teasers() -> str:
             entries = [f"<h4>{self._link(self._phrase(3, 8))}</h4><p>{self._prose(20)}</p>" for _ in range(3)]
-            return self._each("div", entries[: self.randint(1, 3)])
+            return self._each(self.choice(["div", "article"]), entries[: self.randint(1, 3)])
 
-        widgets = [lambda: self._links(1, 8), teasers, lambda: f"<p>{self._prose(30)}</p>{self._links(1, 3)}"]
+        def blurb() -> str:
+            return self._each(self.choice(["p", "span"]), [self._prose(25)]) + self._some((0.5, self._extra))
+
+        widgets = [lambda: self._links(1, 8), teasers, blurb]
         parts = [self._some((0.7, self._caption)) + self.choice(widgets)() for _ in range(self.randint(1, 2))]
         return self._box("sidebar", "".join(map(self._wrapped, parts)))
 
@@ -142,6 +150,10 @@ class _Layout(random.Random):
             return self._hinted(role, inner, tag)
         return f"<{tag}{self.choice(['', f' class=x{self.randrange(1000)}'])}>{inner}</{tag}>"
 
+    def _cells(self, parts: list[str]) -> str:
+        """Table cells, which may take the place of the anonymous box around their contents."""
+        return self._each("td", [_ANONYMOUS_BOX.sub(r"\2", part) if self._chance(0.7) else part for part in parts])
+
     def _hinted(self, role: str, inner: str, tag: str = "div") -> str:
         pattern = self.choices(["{}", "site-{}", "post-{}", "{}-content", "main-{}"], [10, 2, 1, 1, 1])[0]
         return f'<{tag} class="{pattern.format(self.choice(HINT_WORDS[role].split()))}">{inner}</{tag}>'
