@@ -172,17 +172,17 @@ def _count_ngrams(chunk: pa.RecordBatch) -> Columns:
 
 
 def _margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text and bit, the log odds. Overlapping n-grams overstate those, so they are damped and squashed."""
+    """Per text and bit, the log odds, damped because n-grams overlap and where few of them are known to the model."""
     words = Words(texts)
     distinct, codes = words.vocabulary
     features, offsets = _ngrams(distinct)
-    by_word = np.zeros((len(weights), len(distinct)))
+    tables = [*weights, weights.any(axis=0), np.arange(weights.shape[1]) > 0]
+    by_word = np.zeros((len(tables), len(distinct)))
     for of_one_length in features:
         places = of_one_length.astype(np.intp)
-        by_word += [sums(row.take(places), offsets, np.float32) for row in weights]
-    odds = np.array([sums(row[codes], words.offsets, np.float64) for row in by_word])
-    size = np.maximum(sums(np.diff(offsets)[codes], words.offsets), 1)
-    return _MAX_MARGIN * np.tanh(odds / np.sqrt(_LONGEST_NGRAM * size) / _MAX_MARGIN).T
+        by_word += [sums(table.take(places), offsets, np.float32) for table in tables]
+    *odds, known, size = (sums(row[codes], words.offsets, np.float64) for row in by_word)
+    return _MAX_MARGIN * np.tanh(np.array(odds) * known / np.maximum(size, 1) ** 1.5 / _MAX_MARGIN).T
 
 
 def _predict_bits(weights: np.ndarray, texts: pa.Array) -> Columns:
