@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tillwatch.llm.documents import other_columns
 from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.near_dedup import drop_near_copies
+from tillwatch.llm.packing import assign_sequences
 from tillwatch.llm.quality import fit_references, judge_quality
-from tillwatch.llm.queries import packing_manifest, read_documents
+from tillwatch.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_documents
 from tillwatch.llm.substring_dedup import remove_repeated_passages
 from tillwatch.sources.scratch import materialize, release
 
@@ -44,8 +45,8 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_manifest(docs)
+    """Cut the documents into pieces of token ids, and give each its place in a sequence of 2,048 tokens."""
+    return assign_sequences(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -100,4 +100,4 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_manifest(documents_of(spark, [])).collect() == []
+    assert assign_sequences(queries.checksummed_pieces(documents_of(spark, []))).collect() == []

@@ -3,7 +3,7 @@
 A document is cut only if it is longer than a sequence. The pieces are counted by size, a linear
 program over that histogram decides how many sequences follow each pattern of sizes, and the n-th
 piece of a size takes the n-th place that the patterns have for it. Only the histogram leaves the
-executors, and it has at most one entry per size.
+executors, and its size does not depend on the data.
 """
 
 from collections import Counter
@@ -26,8 +26,8 @@ from tillwatch.session import shuffle_width
 from tillwatch.sources.scratch import materialize
 
 _TOKEN = np.dtype("<u4")
-# With one row per size and lane, this bounds the broadcast table of ranks.
-_MAX_LANES = 4096
+# With one row per size and lane, this bounds the histogram and the broadcast table of ranks.
+_MAX_LANES = 1024
 # A tokenizer that encodes this text like its separate words ignores white space.
 _PROBE = "It's  a\ttest,\n\n of 12 3 words. "
 
@@ -69,33 +69,25 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, max_sizes: int = 5
     ranked by a hash of the piece, repeated pieces get a place each, and no pieces give no rows.
     """
     spark, grain = pieces.sparkSession, -(-capacity // max_sizes)
-    full = capacity // grain
-    sized = materialize(
+    full, length = capacity // grain, F.col("length")
+    size = F.when(length.between(1, capacity), F.least(F.ceil(length / grain), F.lit(full)))
+    # The plan is made on narrow columns, so that the pieces' ids are moved at most once.
+    stored = materialize(
         pieces.select(
             F.struct(*other_columns(pieces, ("sequence_id", "offset"))).alias("piece"),
-            F.when(F.col("length").between(1, capacity), F.least(F.ceil(F.col("length") / grain), F.lit(full)))
-            .otherwise(F.raise_error(f"pieces must hold 1 to {capacity} tokens"))
-            .alias("size"),
-            F.pmod(F.xxhash64("doc_id", "start"), F.lit(min(shuffle_width(spark), _MAX_LANES))).alias("lane"),
+            F.monotonically_increasing_id().alias("number"),
+            F.xxhash64("doc_id", "start").alias("draw"),
+            size.otherwise(F.raise_error(f"pieces must hold 1 to {capacity} tokens")).alias("size"),
+            length,
         )
     )
-    counts = materialize(sized.groupBy("size", "lane").count())
-    demand = np.zeros(full + 1, np.int64)
-    for size, count in counts.groupBy("size").sum("count").collect():
-        demand[size] = count
-
-    # Each lane ranks its own share of a size, so that a common size is not sorted by one task.
-    before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
-    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("piece.doc_id", "piece.start", "piece.length"))
-    ranked = sized.join(F.broadcast(counts.select("size", "lane", before.alias("before"))), ["size", "lane"]).select(
-        "piece", "size", (F.col("before") + in_lane - 1).alias("rank")
-    )
+    ranked, demand = _rank_within_sizes(stored.drop("piece"), full)
     places = F.broadcast(spark.createDataFrame(_places(plan_bins(demand))))
     placed = ranked.join(places, "size").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
     sequence_id = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
-    filled = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    offset = (filled - F.col("piece.length")).alias("offset")
-    return placed.withColumn("sequence_id", sequence_id).select("piece.*", "sequence_id", offset)
+    offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")) - length
+    positions = placed.withColumn("sequence_id", sequence_id).select("number", "sequence_id", offset.alias("offset"))
+    return stored.join(positions, "number").select("piece.*", "sequence_id", "offset")
 
 
 def build_sequences(assigned: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -111,6 +103,22 @@ def build_sequences(assigned: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return grouped.select("sequence_id", F.col("pieces.length").alias("piece_lengths"), ids.alias("ids"))
 
 
+def _rank_within_sizes(pieces: DataFrame, largest: int) -> tuple[DataFrame, np.ndarray]:
+    """The pieces with their `rank` from 0 within their size, and the number of pieces of each size.
+
+    Each lane ranks its own share of a size, so that a common size is not sorted by one task.
+    """
+    spark = pieces.sparkSession
+    counts = np.zeros((largest + 1, min(shuffle_width(spark), _MAX_LANES)), np.int64)
+    dealt = pieces.withColumn("lane", F.pmod("draw", F.lit(counts.shape[1])))
+    size, lane, count = (column.to_numpy() for column in dealt.groupBy("size", "lane").count().toArrow().columns)
+    counts[size, lane] = count
+    starts = pa.table({"size": size, "lane": lane, "before": counts.cumsum(axis=1)[size, lane] - count})
+    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("draw", "number"))
+    with_starts = dealt.join(F.broadcast(spark.createDataFrame(starts)), ["size", "lane"])
+    return with_starts.withColumn("rank", F.col("before") + in_lane - 1), counts.sum(axis=1)
+
+
 def _places(plan: Counter[tuple[int, ...]]) -> pa.Table:
     """For each size in each pattern, the ranks that it takes and the sequences that they go to."""
     rows, taken, first_sequence = [], Counter(), 0

@@ -33,7 +33,7 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return assign_sequences(checksummed_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +136,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The pieces of `documents` with their places in sequences, and a checksum in place of their ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The token pieces of `documents`, each with a checksum before its ids."""
     pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return assign_sequences(described, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _sha256(data: Column | str) -> Column:
