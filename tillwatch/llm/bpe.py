@@ -67,6 +67,18 @@ def decode(encoded: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     return with_computed(encoded, decoded, [F.col("token_ids")], "decoded string", CHUNK_BYTES // 8)
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str | Path) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    text, context = read_spec(tokenizer_path), documents.sparkSession.sparkContext
+    spec, table = context.broadcast(text), context.broadcast(Decoder(text))
+
+    def both(texts: pa.Array) -> Columns:
+        ids = _encoder(spec.value).encode(texts)
+        return {"token_ids": ids, "decoded": table.value.decode(ids)}
+
+    return with_computed(documents, both, [text_of()], "token_ids array<int>, decoded string")
+
+
 def read_spec(path: str | Path) -> str:
     """The text of a tokenizer file. Raises ValueError unless it describes plain byte-level BPE."""
     text = Path(path).read_text(encoding="utf-8")

@@ -83,8 +83,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), path), path).select(
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.llm.arrays import changes, list_lengths
 from tillwatch.llm.documents import other_columns
+from tillwatch.session import not_yet_set
 from tillwatch.sources import files
 from tillwatch.sources.scratch import scratch_folder
 
@@ -26,17 +27,20 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 CHUNK_BYTES = 2 << 20
 # What a row is charged besides its contents, which bounds the rows of a chunk as well.
 _ROW_BYTES = 256
+# Spark's default of 64 MB a batch is held several times over, in the JVM and in the worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
 
 
 def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """`batch` in slices of about `size` bytes. A row is never divided."""
+    """`batch` in even slices of about `size` bytes. A row is never divided."""
     weights = np.full(batch.num_rows, _ROW_BYTES)
     for column in batch.columns:
         if pa.types.is_list(column.type):
             weights += list_lengths(column)
         elif column.type in (pa.string(), pa.large_string()):
             weights += pc.binary_length(column).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(changes(np.cumsum(weights) // size))
+    before, total = np.cumsum(weights) - weights, max(weights.sum(), 1)
+    cuts = np.flatnonzero(changes(before * round(total / size) // total))
     for start, end in pairwise([*cuts, batch.num_rows]):
         yield batch.slice(start, end - start)
 
@@ -59,7 +63,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `function` makes of each partition's batches, as named columns."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_as_batch(columns, layout) for columns in function(batches)), schema)
 
@@ -78,7 +82,7 @@ def with_computed(
 
     Only the inputs travel to Python, so the other columns may be of any type.
     """
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -96,6 +100,13 @@ def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name]).cast(field.type) for field in layout], schema=layout)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """The batch size is read when a query runs, so it is set for the session, unless its owner has chosen one."""
+    _ship_library(spark.sparkContext)
+    for key, value in not_yet_set(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
