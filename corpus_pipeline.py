@@ -8,6 +8,7 @@ nothing goes as well. Of repeated rows one survives the third stage, a null id c
 smallest, other columns pass through whatever their names, and no rows give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from tillwatch.llm.documents import other_columns
 from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.near_dedup import drop_near_copies
-from tillwatch.llm.packing import assign_sequences
+from tillwatch.llm.packing import assign_sequences, build_sequences
 from tillwatch.llm.quality import fit_references, judge_quality
 from tillwatch.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_documents
 from tillwatch.llm.substring_dedup import remove_repeated_passages
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.session import build_session
+from tillwatch.sources.scratch import release, releasing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +64,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents in `sf_dir` through all stages, storing each stage's result as Parquet for the next."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with releasing() as keep:
+            previous, docs = docs, keep(stage(spark, docs, sf_dir))
         release(previous)
     return docs
 
 
+def main() -> None:
+    """Write the padded training sequences of a folder's documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    build_sequences(run(build_session(), arguments.data_dir), SEQUENCE_TOKENS).write.parquet(arguments.output)
+
+
 def _rewrite(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], losses: str) -> DataFrame:
     """Apply an operator that shortens texts and counts what each has lost in the column `losses`."""
     changed = F.col(losses) > 0
@@ -83,3 +95,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restore(rows: DataFrame, docs: DataFrame, updated: dict[str, Column]) -> DataFrame:
     return rows.select([updated.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
+
+
+if __name__ == "__main__":
+    main()

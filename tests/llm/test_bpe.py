@@ -13,7 +13,7 @@ from tillwatch.llm import bpe, queries
 from tillwatch.llm.tokens import tokenizer_file
 
 SPACES = [char for char in map(chr, range(sys.maxunicode)) if char.isspace()]
-FRAGMENTS = [*SPACES, " ", "  ", "\n\n", "'s", "'ll", "'", "a", "the", "ing", "0", "==", "é", "à", "<|endoftext|>", "<|"]
+FRAGMENTS = [*SPACES, " ", "  ", "\n\n", *"'s 'll ' a the ing 0 == é à <|endoftext|> <|".split()]
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,8 @@ def test_digests_of_the_sample_documents(spark, sample_dir, library):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), document["text"]))
         return document["doc_id"], len(ids), *digests
 
-    assert tuples_of(queries.bpe_round_trip(spark, sample_dir), "*") == Counter(map(expected, sample_documents(sample_dir)))
+    result = queries.bpe_round_trip(spark, sample_dir)
+    assert tuples_of(result, "*") == Counter(map(expected, sample_documents(sample_dir)))
 
 
 def test_other_kinds_of_tokenizer_are_refused():

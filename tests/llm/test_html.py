@@ -44,7 +44,8 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td colspan=2>{LEGAL}</table>",
     "interrupted": f"<article>{BODY.replace('<p>Traffic', f'<div class=ad-slot>{BLURB}</div><p>Traffic')}"
     f"<form><p>Get our newsletter.</p><input></form><div class=comments>{COMMENTS}</div></article>",
-    "in a form": f"<form id=aspnetForm><div><ul>{LINKS}</ul></div><div id=content>{BODY}</div><div>{LEGAL}</div></form>",
+    "in a form": f"<form id=aspnetForm><div><ul>{LINKS}</ul></div><div id=content>{BODY}</div>"
+    f"<div>{LEGAL}</div></form>",
     "bare": BODY,
 }
 
@@ -71,10 +72,11 @@ def blocks_of(page):
         ("<title>t</title><SCRIPT>x='</p><p>no'</SCRIPT><style>p{}</style><!-- <p>no --><p>yes", ["yes"]),
         ("<p title='a>b' class=\"c>d\">x<span hidden>no</span><button>no</button>", ["x"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><div style='display: none'><p>no</div>", ["a", "b", "c"]),
+        (f"<p>&#{'9' * 5_000};&amp;", ["\ufffd&"]),
         ("<p>cut off <a href='", ["cut off"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_parsing(page, blocks):
     assert blocks_of(page) == blocks

@@ -50,7 +50,8 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("lang", "expected"), [("en", ("en", 1.0)), (None, ("und", 0.0))])
 def test_one_language_or_none(spark, lang, expected):
     documents = documents_of(spark, [(1, prose(1))]).withColumn("lang", F.lit(lang))
-    assert tuples_of(identify_languages(documents, fit_languages(documents)), "lang_pred", "score") == Counter([expected])
+    predicted = identify_languages(documents, fit_languages(documents))
+    assert tuples_of(predicted, "lang_pred", "score") == Counter([expected])
 
 
 @pytest.mark.parametrize(("languages", "wrong_bits"), [(4, 1), (6, 7), (40, 7)])

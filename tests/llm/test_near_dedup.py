@@ -39,7 +39,8 @@ def brute_force(rows, size, percent):
                 for member in (merged := groups[one] | groups[other]):
                     groups[member] = merged
     firsts = [min((rows[member][0] for member in group), key=id_order) for group in groups]
-    return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts, strict=True))
+    described = zip(rows, sets, firsts, strict=True)
+    return Counter((doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in described)
 
 
 def test_sample_documents_match_all_pairs(spark, sample_dir):

@@ -83,7 +83,8 @@ def test_sample_documents_are_packed_whole_with_little_padding(spark, sample_dir
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows(spark, name):
     rows = odd_documents() + [(number, "a " * number) for number in (98, 99, 100, 199)]
-    assigned = assign_sequences(token_pieces(documents_of(spark, rows), tokenizer_file(name), 1, 100), 100, max_sizes=16)
+    cut = token_pieces(documents_of(spark, rows), tokenizer_file(name), end_id=1, capacity=100)
+    assigned = assign_sequences(cut, capacity=100, max_sizes=16)
     pieces = rows_of(assigned)
     assert Counter(map(itemgetter(*assigned.columns[:5]), pieces)) == Counter(expected_pieces(rows, name, 100))
     sequence_lengths(pieces, 100)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, documents_of, edited, odd_documents, prose, tuples_of, words_of
+from tests.support import scratch_folders
 from tillwatch.sources.scratch import materialize
 
 FOOTER, PASSAGE = prose(100, 15), " ".join(words_of(prose(101, 60)))
@@ -46,7 +47,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 
 def test_the_whole_run_packs_the_survivors(spark, tmp_path):
     table(spark, (CLEAN | FLAWED).items()).write.parquet(str(tmp_path / "documents.parquet"))
+    before = scratch_folders(spark)
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sum("step" in name for name in scratch_folders(spark) - before) == 1
+    assert all(len(row["ids"]) == 4 * row["length"] for row in packed.collect())
     assert {doc_id for (doc_id,) in tuples_of(packed, "doc_id")} == {*CLEAN, *range(50, 55), 70, 71}
 
 

@@ -1,16 +1,12 @@
 """The corpus queries that have an SQL statement return what the statement does."""
 
-import duckdb
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 from tillwatch.llm import queries
 from tillwatch.queries import sql_of
 
 
 @pytest.mark.parametrize("query", [queries.exact_dedup, queries.line_dedup, queries.substring_dedup])
 def test_on_sample_data(spark, sample_dir, query):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{sample_dir}/documents.parquet'")
-        expected = connection.sql(sql_of(query)).to_arrow_table().to_pylist()
-    assert_same_rows(rows_of(query(spark, sample_dir)), expected)
+    assert_same_rows(rows_of(query(spark, sample_dir)), run_sql(sql_of(query), sample_dir))

@@ -40,8 +40,10 @@ def test_parts_of_a_common_passage_in_changing_surroundings(spark):
         start = draw.randrange(40)
         return " ".join(passage[start : start + draw.choice([12, 13, 14, 40])])
 
-    ids = draw.sample(range(1, 1_000), 150)
-    rows = [(number, f"{prose(number, draw.randrange(20))} {excerpt()} {prose(-number, 3)} {excerpt()}") for number in ids]
+    rows = [
+        (number, f"{prose(number, draw.randrange(20))} {excerpt()} {prose(-number, 3)} {excerpt()}")
+        for number in draw.sample(range(1, 1_000), 150)
+    ]
     assert outcome(spark, rows, 13) == brute_force(rows, 13)
 
 

@@ -9,6 +9,8 @@ is compatible. A place that leads nowhere is never tried twice, which makes the
 import json
 import re
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -120,7 +122,7 @@ class Encoder:
             for word in spellings
         ]
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        # An automaton reports matches by their end, so it reads backwards to report them by their start.
+        # An automaton reports matches by their end, longest first, so it reads backwards to give their starts.
         self._backwards = ahocorasick.Automaton()
         for token, spelling in enumerate(spellings):
             self._backwards.add_word(spelling[::-1], token)
@@ -152,7 +154,7 @@ class Encoder:
     def _backtrack(self, piece: str) -> list[int]:
         """The tokens of one piece. Places count backwards, from its length less one down to 0."""
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest = dict(reversed(list(self._backwards.iter(piece[::-1]))))
+        longest = [next(matches)[1] for _, matches in groupby(self._backwards.iter(piece[::-1]), itemgetter(0))]
         tokens, dead_ends = [], set()
         place = len(piece) - 1
         token = longest[place]

@@ -3,6 +3,9 @@
 Either may be null, and ids may repeat. A null text is empty. Null ids count as one id, less than
 all others. Rows that share an id are told apart by a hash of their text, the `variant`, so that
 a result computed away from the texts finds its way back to exactly the rows it belongs to.
+
+Most operators scan their input more than once, and a retried task must find its rows as they were.
+So pass a stored table, or store the rows first with `materialize`.
 """
 
 from collections.abc import Callable, Iterable

@@ -66,6 +66,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -175,7 +176,7 @@ class _Builder:
     def _end_run(self, closing: bool) -> None:
         if not self._run:
             return
-        place, text = self._stack[-1], " ".join("".join(map(unescape, self._run)).split())
+        place, text = self._stack[-1], " ".join("".join(map(_decode, self._run)).split())
         node = self.nodes[place]
         if text and not node.unread:
             if not closing or place != len(self.nodes) - 1:
@@ -185,6 +186,11 @@ class _Builder:
         self._run, self._link_chars = [], 0
 
 
+def _decode(text: str) -> str:
+    """Decode character references. Python refuses to read a number of thousands of digits, which is no character."""
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[int, str, bool]:
     """An element's hints, a signature that it shares with its look-alikes, and whether it is hidden."""

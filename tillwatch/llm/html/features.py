@@ -70,7 +70,8 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(forest.below(own * (forest.kind == KINDS["paragraph"])), length),
     ]
     shape = [forest.kind, link_density, page_share, controls, _ratio(length, blocks), _look_alikes(forest)]
-    lineage = [feature[node] for node in (forest.index, forest.parent, forest.parent[forest.parent]) for feature in shape]
+    generations = (forest.index, forest.parent, forest.parent[forest.parent])
+    lineage = [feature[node] for node in generations for feature in shape]
     before = offsets_of(own)[:-1]
     place = [forest.depth, _ratio(before - before[forest.root], length[forest.root])]
     groups = (

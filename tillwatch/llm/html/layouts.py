@@ -20,6 +20,7 @@ _SEMANTIC_TAGS = {
     "content": "main",
     "article": "article",
 }
+_AUTHOR_MARKUP = ("<b>{}</b>", "<div><a href=u>{}</a></div>", "<span>{}</span>", "<h4>{}</h4>", "<p>{}</p>", "")
 _ANONYMOUS_BOX = re.compile(r"^<(div|section)(?: class=x\d+)?>(.*)</\1>$")
 
 
@@ -93,8 +94,8 @@ class _Layout(random.Random):
 
     def _interruption(self) -> str:
         if self._chance(0.6):
-            text = self._prose(14)
-            return self._hinted(self.choice(["advert", "advert", "notice", "sidebar"]), self.choice([text, f"<p>{text}"]))
+            text, role = self._prose(14), self.choice(["advert", "advert", "notice", "sidebar"])
+            return self._hinted(role, self.choice([text, f"<p>{text}"]))
         return self.choice([self._form, self._extra, lambda: self._box("sidebar", self._links(3, 9))])()
 
     def _menu(self) -> str:
@@ -135,8 +136,8 @@ class _Layout(random.Random):
         return self._box("sidebar", "".join(map(self._wrapped, parts)))
 
     def _comments(self) -> str:
-        frame, words = self._box("comment", "{}", self.choice(["div", "div", "li", "article"])), self.choice([12, 30, 70])
-        author = self.choice(["<b>{}</b>", "<div><a href=u>{}</a></div>", "<span>{}</span>", "<h4>{}</h4>", "<p>{}</p>", ""])
+        frame = self._box("comment", "{}", self.choice(["div", "div", "li", "article"]))
+        words, author = self.choice([12, 30, 70]), self.choice(_AUTHOR_MARKUP)
         entry = frame.format(author + "<p>{text}</p>" + self.choice(["", "<a href=r>reply</a>"]))
         thread = "".join(entry.format(self._phrase(1, 4), text=self._prose(words)) for _ in range(self.randint(1, 7)))
         thread = f"<ol>{thread}</ol>" if frame.startswith("<li") else thread

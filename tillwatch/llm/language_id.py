@@ -130,7 +130,8 @@ def _fit_bits(sample: DataFrame, languages: list[str], code: np.ndarray) -> np.n
 def _measure_trust(sample: DataFrame, languages: list[str], code: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each bit's accuracy on each language's training texts, scaled to a sum of 1 per language."""
     bits = with_computed(sample, partial(_predict_bits, weights), [F.col("text")], "bits array<int>")
-    rates = bits.select("lang", F.posexplode("bits")).groupBy("lang", "pos").agg((F.sum("col") + 1) / (F.count("*") + 2))
+    smoothed_mean = (F.sum("is_set") + 1) / (F.count("*") + 2)
+    rates = bits.select("lang", F.posexplode("bits").alias("bit", "is_set")).groupBy("lang", "bit").agg(smoothed_mean)
     set_rate = np.zeros(code.shape)
     for lang, bit, rate in rates.collect():
         set_rate[languages.index(lang), bit] = rate

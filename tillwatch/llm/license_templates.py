@@ -16,7 +16,8 @@ _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software"""
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met"""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is

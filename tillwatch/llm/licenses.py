@@ -92,7 +92,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         raise ValueError(f"one scan takes 1 to {MAX_TEMPLATE_CHARS} characters of templates")
     rows = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(rows).alias("template", "fields"))
-    return numbered.select("template", *(F.col("fields")[index].alias(name) for index, name in enumerate(Template._fields)))
+    fields = [F.col("fields")[index].alias(name) for index, name in enumerate(Template._fields)]
+    return numbered.select("template", *fields)
 
 
 def _words(text: str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, list_lengths, lists, mix, offsets_of, owners, ranges, sums
-from tillwatch.llm.documents import IDENTITY, apply_results, doc_id_of, identified, identity, unused_name
+from tillwatch.llm.documents import IDENTITY, doc_id_of, identified, identity, unused_name
 from tillwatch.llm.tasks import Columns, map_chunks, map_partitions, whole_groups
 from tillwatch.llm.text import Words, sequence_hashes
 from tillwatch.operators.components import connected_components

@@ -6,6 +6,7 @@ piece of a size takes the n-th place that the patterns have for it. Only the his
 executors, and its size does not depend on the data.
 """
 
+import os
 from collections import Counter
 from functools import lru_cache
 from pathlib import Path
@@ -135,6 +136,8 @@ class _Encoder:
     """Any `tokenizers` model, fed word by word if white space means nothing to it, and otherwise text by text."""
 
     def __init__(self, spec_text: str) -> None:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(spec_text)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -38,7 +38,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    return extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet")).select("page_id", "url", "text", "n_chars")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
