@@ -63,7 +63,8 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> str:
 
 def _from_reset_clocks() -> list[dict]:
     """Probes and large payments at the start of 1970 and just before it."""
-    before = [payment(amount, at(clock, "1969-12-31")) for amount, clock in [(1, "23:51"), (2500, "23:52"), (2, "23:59")]]
+    amounts = {"23:51": 1, "23:52": 2500, "23:59": 2}
+    before = [payment(amount, at(clock, "1969-12-31")) for clock, amount in amounts.items()]
     return [*before, payment(3000, at("00:00", "1970-01-01")), payment(2500, at("12:00", "1969-07-20"))]
 
 

@@ -150,10 +150,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def run_sql(statement: str, folder: str) -> list[dict]:
-    """The result of a DuckDB statement over the exports of an archive folder."""
+    """The result of a DuckDB statement over the Parquet files of a folder."""
     with duckdb.connect() as connection:
-        for name in EXPORTS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return _plain(connection.sql(statement).to_arrow_table())
 
 

@@ -126,7 +126,8 @@ def test_batches_that_spark_no_longer_remembers_are_recorded_too(spark, lake, hu
     for _ in range(12):
         hub.add(message(payment()))
     stream = read_message_stream(spark, "parquet", {"path": str(tmp_path / "messages"), "maxFilesPerTrigger": "1"})
-    with temporary_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "5"}), HealthLog(spark, lake) as health:
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "5"}
+    with temporary_settings(spark, short_memory), HealthLog(spark, lake) as health:
         streams = {"bronze": finish(start_bronze(stream, lake))}
         assert len(streams["bronze"].recentProgress) <= 5
         assert [column_of(health.record(streams), "batchId") for _ in range(2)] == [list(range(12))] * 2

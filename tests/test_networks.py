@@ -81,7 +81,7 @@ def test_device_rings(spark, folder):
     ]
     before = scratch_folders(spark)
     assert_same_rows(rows_of(networks.device_sharing_rings(spark, folder)), expected)
-    assert len(scratch_folders(spark) - before) <= 4
+    assert len(scratch_folders(spark) - before) <= 2
 
 
 def test_hops_to_the_nearest_recently_alerted_user(spark, folder):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, column_of, payment, rows_of, table_of
 from tillwatch.functions.moments import Moments
-from tillwatch.operators import outliers, patterns
+from tillwatch.operators import outliers, patterns, probes
 from tillwatch.operators.clipping import sigma_clipped_baselines
 
 
@@ -95,5 +95,5 @@ def test_an_online_payment_does_not_interrupt_travel(spark):
 
 def test_a_large_payment_must_follow_its_probe_within_ten_minutes(spark):
     large = [payment(2500, clock) for clock in ("10:05", "10:05:01", "10:15", "10:15:00.000001")]
-    pairs = patterns.probes_then_large(table_of(spark, [payment(5, "10:05"), *large]))
+    pairs = probes.probes_then_large(table_of(spark, [payment(5, "10:05"), *large]))
     assert column_of(pairs, "largeTime") == [at("10:05:01"), at("10:15")]

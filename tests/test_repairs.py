@@ -19,7 +19,7 @@ def test_streams_that_go_on_neither_erase_nor_double_a_repair(spark, lake, tmp_p
         update_reports(spark, lake)
         return mapping_of(read_table(spark, lake.dashboard("alerts")), "userId", "txCount")
 
-    hub.add(message(payment(2500, "10:00")), message(payment(2500, "10:53", userId="bob")), message(payment(5, "11:02")))
+    hub.add(*map(message, [payment(2500, "10:00"), payment(2500, "10:53", userId="bob"), payment(5, "11:02")]))
     run_pipeline(hub.stream, layers)
     in_closed_window, in_open_window = payment(2500, "09:00", userId="cy"), payment(7, "10:51", userId="bob")
     deliver(in_closed_window, in_open_window)

@@ -31,6 +31,8 @@ _FACTS = {
 }
 _TRAITS = (["band"], ["scale"], ["place"], ["route"], ["scale", "place"], ["scale", "route"])
 
+# So much room makes it rare for two traits to share a weight.
+_WEIGHTS_PER_TRAIT = 128
 _PENALTY = 1e-3
 _TOLERANCE = 1e-4
 
@@ -43,12 +45,12 @@ def split_by_time(silver: DataFrame, held_out: timedelta = WEEK) -> tuple[DataFr
     return silver.where(~is_recent), silver.where(is_recent)
 
 
-def train_classifier(payments: DataFrame, weights: int = 2**18, max_iterations: int = 200) -> PipelineModel:
+def train_classifier(payments: DataFrame, max_weights: int = 2**20, max_iterations: int = 200) -> PipelineModel:
     """Fit a logistic regression to the labelled payments; the result includes its feature preparation.
 
     Payments with equal traits are counted first and fitted as one weighted row. That gives the
     same model as fitting them one by one, but reads the payments once instead of once per iteration.
-    Every trait, however rare, is hashed to one of `weights` weights, which bounds the model. It warns
+    Every trait, however rare, is hashed to one of at most `max_weights` weights. It warns
     if the fit ends by `max_iterations` rather than by converging.
     """
     prepare = _preparation()
@@ -62,6 +64,8 @@ def train_classifier(payments: DataFrame, weights: int = 2**18, max_iterations:
     described = prepare.transform(alike.unionByName(prior, allowMissingColumns=True))
     examples = materialize(described.select("traits", F.col(LABEL).cast("double").alias("label"), "weight"))
 
+    traits = examples.select(F.explode("traits")).distinct().count()
+    weights = min(_WEIGHTS_PER_TRAIT * traits, max_weights)
     encode = HashingTF(numFeatures=weights, inputCol="traits", outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=max_iterations, tol=_TOLERANCE)
     fitted = regression.fit(encode.transform(examples))

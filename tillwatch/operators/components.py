@@ -1,10 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.sources.literals import no_rows
+from tillwatch.sources.scratch import materialize, release, releasing
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,23 +18,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant share each time, so even a chain of n nodes takes about log n steps. The hash
     changes only every second step, which lets all neighbours of a hub follow it in the next.
     """
-    edges = _simple_edges(links)
+    edges = materialize(_simple_edges(links))
     merges = []
     while not edges.isEmpty():
         choice = F.explode(F.array("node", "neighbour")).alias("choice")
         rank = F.struct(F.xxhash64(F.lit(f"order {len(merges) // 2}"), "choice"), "choice")
         merged = materialize(edges.select("node", choice).groupBy("node").agg(F.min(rank)["choice"].alias("component")))
         merges.append(merged)
-        contracted, one_way = edges, edges.where(F.col("node") < F.col("neighbour"))
-        edges = _simple_edges(_relabel(_relabel(one_way, "node", "neighbour", merged), "neighbour", "node", merged))
-        release(contracted)
+        one_way = edges.where(F.col("node") < F.col("neighbour"))
+        contracted = _relabel(_relabel(one_way, "node", "neighbour", merged), "neighbour", "node", merged)
+        finished, edges = edges, materialize(_simple_edges(contracted))
+        release(finished)
 
     if not merges:
-        return edges.toDF("node", "component")
-    labels = merges[-1]
-    for merged in reversed(merges[:-1]):
-        labels = _relabel(merged, "component", "node", labels)
-    labels = materialize(labels)
+        release(edges)
+        return no_rows(links.sparkSession, edges.toDF("node", "component").schema)
+    with releasing() as keep:
+        labels = keep(reduce(lambda later, merged: _relabel(merged, "component", "node", later), reversed(merges)))
     release(edges, *merges)
     return labels
 
@@ -39,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _simple_edges(links: DataFrame) -> DataFrame:
     """Each link once in each direction, without loops."""
     both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
-    return materialize(links.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct())
+    return links.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct()
 
 
 def _relabel(rows: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def compromised_merchants(silver: DataFrame, within: timedelta = INCUBATION) ->
     is_purchase = ~F.col("isAnomaly") & F.isnotnull("merchantId")
 
     def count_following(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return trailing_sums(rows, key, "mirroredTime", within, {name: F.col("isAnomaly").cast("int")}, include_now=False)
+        anomalies = {name: F.col("isAnomaly").cast("int")}
+        return trailing_sums(rows, key, "mirroredTime", within, anomalies, include_now=False)
 
     followed = reusable(count_following(payments, "userId", "anywhere").where("isAnomaly OR anywhere > 0"))
     compared = count_following(followed.withColumn("account", F.struct("userId", "merchantId")), "account", "here")

@@ -40,15 +40,16 @@ def shared_devices(uses: DataFrame) -> DataFrame:
 
 def device_rings(silver: DataFrame) -> DataFrame:
     """Per user, the ring of all users connected through shared devices, and its labelled anomalies."""
-    uses = device_uses(silver)
-    links = shared_devices(uses).select(F.col("userId").alias("node"), F.col("anchor").alias("neighbour"))
-    components = connected_components(links).withColumnRenamed("node", "userId")
-    members = materialize(
-        uses.groupBy("userId")
-        .agg(F.sum("anomalies").alias("anomalies"))
-        .join(components, "userId", "left")
-        .withColumn("component", F.coalesce("component", "userId"))
-    )
+    with releasing() as keep:
+        uses = device_uses(silver)
+        links = shared_devices(uses).select(F.col("userId").alias("node"), F.col("anchor").alias("neighbour"))
+        components = connected_components(links).withColumnRenamed("node", "userId")
+        members = keep(
+            uses.groupBy("userId")
+            .agg(F.sum("anomalies").alias("anomalies"))
+            .join(components, "userId", "left")
+            .withColumn("component", F.coalesce("component", "userId"))
+        )
     rings = members.groupBy("component").agg(
         F.min("userId").alias("ringId"), F.count("*").alias("ringSize"), F.sum("anomalies").alias("ringAnomalies")
     )
@@ -91,7 +92,7 @@ def device_hops(silver: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _next_hop(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From links whose users have a `nearestSource` if just reached: the next users, and the links of unused devices."""
+    """The next users and the links of unused devices, from links with a `nearestSource` for the users just reached."""
     has_source, nearest = F.isnotnull("nearestSource"), F.min("nearestSource").alias("nearestSource")
     devices = reusable(links.where(has_source).groupBy("deviceId").agg(nearest))
     offers = lookup_join(links.where(~has_source).drop("nearestSource"), devices, ["deviceId"], ["userId"], "left")

@@ -65,7 +65,8 @@ def probes_then_large(silver: DataFrame, pattern: ProbePattern = PATTERN, is_new
     """
     numbered = reusable(_numbered_marks(silver.where(pattern.is_candidate), pattern, is_new))
     number = F.col("number")
-    large = numbered.where(~F.col("isProbe")).select(*_in_role("large"), number, F.floor(number / _BLOCK).alias("block"))
+    block = F.floor(number / _BLOCK).alias("block")
+    large = numbered.where(~F.col("isProbe")).select(*_in_role("large"), number, block)
     blocks = F.sequence(F.floor(F.col("first") / _BLOCK), F.floor(F.col("last") / _BLOCK))
     probes = (
         numbered.where("isProbe")

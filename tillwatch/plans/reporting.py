@@ -42,7 +42,8 @@ def extend_reports(alerts: DataFrame, lake: Lake, reported: int) -> None:
         if not (dates := _dates_of(new)):
             return
         old, added = read_reports(spark, lake), dashboard_tables(new)
-        users = old["users"].union(added.pop("users")).groupBy("userId").agg(F.sum("anomalyCount").alias("anomalyCount"))
+        counts = old["users"].union(added.pop("users"))
+        users = counts.groupBy("userId").agg(F.sum("anomalyCount").alias("anomalyCount"))
         recounted = daily_stats(alerts.where(on_dates("windowStart", dates)))
         with Edition(spark, lake.report_manifest) as edition:
             for name, rows in added.items():

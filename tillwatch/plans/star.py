@@ -22,7 +22,7 @@ FACT = record(fields_of(PAYMENT, set(PAYMENT.names) - set(KEYS)), **dict.fromkey
 
 @dataclass(frozen=True)
 class StarExport:
-    """A fact table and three dimensions in a lake. A missing id has key 0; the others count from 1 as they first pay."""
+    """A fact table and three dimensions in a lake. A missing id has key 0; others count from 1 by first payment."""
 
     lake: Lake
 
@@ -37,7 +37,8 @@ class StarExport:
             facts = payments = reusable(silver.join(loaded, "transactionId", "left_anti"))
             for column in KEYS:
                 self._add_ids(payments, column, number)
-                facts = lookup_join(facts, read_batches(spark, self._dimension(column)), [column], ["transactionId"], "left")
+                dimension = read_batches(spark, self._dimension(column))
+                facts = lookup_join(facts, dimension, [column], ["transactionId"], "left")
             self._check_keys(append_batch_once(facts.select(FACT.names), self._facts, number))
 
     def read(self, spark: SparkSession) -> DataFrame:

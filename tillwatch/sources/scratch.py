@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -60,12 +60,21 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def releasing() -> Iterator[None]:
-    """At the end of the block, release all that was materialised inside it, also by the operators that it calls."""
-    made: list[DataFrame] = []
+def releasing() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of the block, release all that was materialised inside it, also by the operators that it calls.
+
+    The block is given a form of `materialize` whose results outlast it.
+    """
+    outer, made = _made_in_block.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        materialize(rows)
+        outer.append(made.pop())
+        return outer[-1]
+
     token = _made_in_block.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_block.reset(token)
         release(*made)

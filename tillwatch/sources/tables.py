@@ -65,8 +65,8 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
     """As `read_table`, but a table with a declared schema that was never written has no rows."""
-    is_there = Manifest(spark, table.manifest).folders(table.path) if table.manifest else files.exists(spark, table.path)
-    return read_table(spark, table) if is_there else no_rows(spark, table.schema)
+    found = Manifest(spark, table.manifest).folders(table.path) if table.manifest else files.exists(spark, table.path)
+    return read_table(spark, table) if found else no_rows(spark, table.schema)
 
 
 def read_partitions(spark: SparkSession, table: Table, values: Iterable[object]) -> DataFrame:

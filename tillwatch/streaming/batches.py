@@ -68,7 +68,9 @@ class Handover:
 
     table: Table
 
-    def leave(self, spark: SparkSession, batch_id: int, newest: int | None = None, rows: DataFrame | None = None) -> None:
+    def leave(
+        self, spark: SparkSession, batch_id: int, newest: int | None = None, rows: DataFrame | None = None
+    ) -> None:
         """Record a batch's newest event time in microseconds, if it has any, and the rows that it hands on."""
         if self._note(spark, batch_id).get("batch") == batch_id:
             return

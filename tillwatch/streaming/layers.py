@@ -66,7 +66,8 @@ def start_silver_by_arrival(
                 append_batch_once(ids.where("isNew").select("transactionId", "first.*"), lake.silver, batch_id)
         clock.leave(spark, batch_id, newest)
 
-    return for_each_batch(copies.unionByName(new_ids, allowMissingColumns=True), append, lake.silver.checkpoint, trigger)
+    both = copies.unionByName(new_ids, allowMissingColumns=True)
+    return for_each_batch(both, append, lake.silver.checkpoint, trigger)
 
 
 def start_alerts(
