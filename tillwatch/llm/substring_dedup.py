@@ -25,17 +25,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import changes, covered, list_lengths, mix, owners
+from tillwatch.llm.arrays import changes, covered, list_lengths, lists, mix, owners
 from tillwatch.llm.documents import IDENTITY, apply_results, identified, text_of
 from tillwatch.llm.tasks import CHUNK_BYTES, Columns, map_chunks, map_partitions, with_computed
 from tillwatch.llm.text import Words, as_bytes, sequence_hashes
 from tillwatch.session import shuffle_width
 from tillwatch.sources.scratch import materialize, release
 
-# A shard holds the first occurrences that start within so many words of one document.
-_SHARD_WORDS = 4096
+# A shard holds the first occurrences within one stretch of text, which has at most so many windows.
+_STRETCH_WINDOWS = 4096
 _SPANS_PER_BATCH = 10_000
-_STRETCH = [*IDENTITY, "start"]
+_ORIGIN = [*IDENTITY, "start"]
 _LOW_HALF = np.uint64(2**32 - 1)
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -73,11 +73,13 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     id has too; they may overlap. Words are split at white space and compared unchanged. Repeats
     within one document, or between rows that share an id, do not count. A null id is the smallest.
     """
-    stretches = materialize(_candidate_stretches(identified(documents), window))
-    passages = _recurring_passages(stretches, window)
+    stretches = _candidate_stretches(identified(documents), window)
+    recurring = _recurring_runs(stretches, window)
+    schema = "shard long, id long, variant long, start int, text string"
+    passages = map_chunks(stretches.join(recurring, "stretch"), partial(_passages, window), schema)
     shards = passages.repartition(shuffle_width(documents.sparkSession), "shard").sortWithinPartitions("shard", "id")
     spans = materialize(map_partitions(shards, partial(_scan, window), "id long, variant long, start int, end int"))
-    release(stretches)
+    release(stretches, recurring)
     return spans
 
 
@@ -99,38 +101,41 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
 
 def _candidate_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The `start` and `text` of each run of windows whose anchors are in another document too."""
+    """A stored, numbered `stretch` of text for each run of windows whose anchors are in another document too."""
     texts = texts.withColumn("document", F.xxhash64(*IDENTITY))
     schema = "key long, document long, position int, windows int"
     anchors = map_chunks(texts.select("document", "text"), partial(_anchors, window), schema, 2 * CHUNK_BYTES)
     meeting = Window.partitionBy("key")
-    places = (
+    places = materialize(
         anchors.withColumn("shared", F.min("document").over(meeting) < F.max("document").over(meeting))
         .where("shared")
         .repartition("document")
         .groupBy("document")
-        .agg(F.collect_set(F.struct("position", "windows")).alias("places"))
+        .agg(F.sort_array(F.collect_set(F.struct("position", "windows"))).alias("places"))
     )
     schema = "id long, variant long, start int, text string"
-    return map_chunks(texts.join(places, "document"), partial(_stretches, window), schema).distinct()
+    cut = map_chunks(texts.join(places, "document"), partial(_stretches, window), schema)
+    stretches = materialize(cut.distinct().withColumn("stretch", F.monotonically_increasing_id()))
+    release(places)
+    return stretches
 
 
-def _recurring_passages(stretches: DataFrame, window: int) -> DataFrame:
-    """The runs of windows that are in several documents, each with the `shard` of their first occurrence."""
-    windows = map_chunks(stretches, partial(_windows, window), "key long, id long, variant long, start int, offset int")
-    meeting = Window.partitionBy("key").orderBy(*_STRETCH, "offset")
+def _recurring_runs(stretches: DataFrame, window: int) -> DataFrame:
+    """Stored per `stretch`: the `runs` of its windows that recur, each with the `shard` that has them first."""
+    schema = "key long, id long, stretch long, offset short"
+    windows = map_chunks(stretches.select("id", "stretch", "text"), partial(_windows, window), schema)
+    meeting = Window.partitionBy("key").orderBy("id", "stretch")
     meeting = meeting.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own_shard = F.xxhash64(*IDENTITY, F.floor((F.col("start") + F.col("offset")) / _SHARD_WORDS))
     recurs = F.first("id").over(meeting) < F.last("id").over(meeting)
     places = (
-        windows.withColumns({"shard": F.first(own_shard).over(meeting), "recurs": recurs})
+        windows.withColumns({"shard": F.first("stretch").over(meeting), "recurs": recurs})
         .where("recurs")
-        .repartition(*_STRETCH)
-        .groupBy(_STRETCH)
+        .repartition("stretch")
+        .groupBy("stretch")
         .agg(F.collect_list(F.struct("offset", "shard")).alias("places"))
     )
-    schema = "shard long, id long, variant long, start int, text string"
-    return map_chunks(stretches.join(places, _STRETCH), partial(_passages, window), schema)
+    schema = "stretch long, runs array<struct<offset: short, windows: short, shard: long>>"
+    return materialize(map_chunks(places, _merge_into_runs, schema, CHUNK_BYTES // 4))
 
 
 def _meetings(hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,12 +174,12 @@ def _anchors(window: int, chunk: pa.RecordBatch) -> Columns:
 
 def _stretches(window: int, chunk: pa.RecordBatch) -> Columns:
     words = Words(chunk["text"])
-    position, windows = (field.to_numpy() for field in chunk["places"].flatten().flatten())
+    position, windows = _fields(chunk["places"])
     begins = words.offsets[owners(list_lengths(chunk["places"]))] + position
     is_candidate = covered(np.minimum(begins, len(words)), np.minimum(begins + windows, len(words)), len(words))
     row, starts = words.window_starts(window)
     row, starts = row[is_candidate[starts]], starts[is_candidate[starts]]
-    runs, lengths = _runs(starts, row)
+    runs, lengths = _runs(starts, row, (starts - words.offsets[row]) // _STRETCH_WINDOWS)
     return {
         **{name: chunk[name].take(row[runs]) for name in IDENTITY},
         "start": starts[runs] - words.offsets[row[runs]],
@@ -186,24 +191,36 @@ def _windows(window: int, chunk: pa.RecordBatch) -> Columns:
     words = Words(chunk["text"])
     row, starts = words.window_starts(window)
     sent, keys = _meetings(sequence_hashes(words.hashes, window)[starts], chunk["id"].to_numpy()[row])
-    place = {name: chunk[name].take(row[sent]) for name in _STRETCH}
+    place = {name: chunk[name].take(row[sent]) for name in ("id", "stretch")}
     return {"key": keys, **place, "offset": starts[sent] - words.offsets[row[sent]]}
 
 
-def _passages(window: int, chunk: pa.RecordBatch) -> Columns:
-    words, row = Words(chunk["text"]), owners(list_lengths(chunk["places"]))
-    offset, shard = (field.to_numpy() for field in chunk["places"].flatten().flatten())
+def _merge_into_runs(chunk: pa.RecordBatch) -> Columns:
+    row = owners(list_lengths(chunk["places"]))
+    offset, shard = _fields(chunk["places"])
     order = np.lexsort((offset, shard, row))
-    runs, lengths = _runs(offset[order], shard[order], row[order])
-    row, offset, shard = (column[order[runs]] for column in (row, offset, shard))
+    begins, lengths = _runs(offset[order], shard[order], row[order])
+    first = order[begins]
+    runs = pa.StructArray.from_arrays([offset[first], lengths, shard[first]], ["offset", "windows", "shard"])
+    return {"stretch": chunk["stretch"], "runs": lists(runs, np.bincount(row[first]))}
+
+
+def _passages(window: int, chunk: pa.RecordBatch) -> Columns:
+    words, row = Words(chunk["text"]), owners(list_lengths(chunk["runs"]))
+    offset, windows, shard = _fields(chunk["runs"])
     return {
         "shard": shard,
         **{name: chunk[name].take(row) for name in IDENTITY},
         "start": chunk["start"].to_numpy()[row] + offset,
-        "text": words.phrases(words.offsets[row] + offset, lengths + window - 1),
+        "text": words.phrases(words.offsets[row] + offset, windows + window - 1),
     }
 
 
+def _fields(structs: pa.ListArray) -> list[np.ndarray]:
+    """Each integer field of the structs in all lists."""
+    return [field.to_numpy().astype(np.int64) for field in structs.flatten().flatten()]
+
+
 def _runs(positions: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of consecutive positions within a group begins, and its length."""
     begins = np.flatnonzero(changes(positions - np.arange(len(positions)), *groups))
@@ -215,7 +232,7 @@ def _scan(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
     def passages() -> Iterator[tuple[int, int, int, int, bytes]]:
         for batch in batches:
-            numbers = (batch[name].to_numpy().tolist() for name in ("shard", *_STRETCH))
+            numbers = (batch[name].to_numpy().tolist() for name in ("shard", *_ORIGIN))
             yield from zip(*numbers, as_bytes(batch["text"]), strict=True)
 
     def matches() -> Iterator[tuple[int, int, int, int]]:
@@ -227,14 +244,14 @@ def _scan(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                     yield from ((identifier, variant, start + low, start + high) for low, high in automaton.spans(text))
 
     for spans in batched(matches(), _SPANS_PER_BATCH):
-        yield dict(zip((*_STRETCH, "end"), np.array(spans).T, strict=True))
+        yield dict(zip((*_ORIGIN, "end"), np.array(spans).T, strict=True))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> Columns:
     rewritten, removed = as_bytes(texts), np.zeros(len(texts), np.int64)
     for row in np.flatnonzero(list_lengths(spans)):
         words = _WORD_AND_SPACE.findall(rewritten[row])
-        goes = covered(*(field.to_numpy() for field in spans[row].values.flatten()), len(words))
+        goes = covered(*_fields(spans.slice(row, 1)), len(words))
         rewritten[row], removed[row] = b"".join(compress(words, (~goes).tolist())), goes.sum()
     text = pa.array(rewritten, pa.binary()).view(pa.string())
     return {"text": text, "n_words": Words(texts).counts, "n_removed": removed}
