@@ -58,6 +58,12 @@ def test_junk_is_rejected_and_prose_kept_whatever_its_label(spark):
     assert sorted(doc_id for (doc_id,) in tuples_of(kept, "doc_id")) == list(range(1, 80))
 
 
+def test_one_long_number_does_not_sink_a_short_text(spark):
+    references = fit_references(documents_of(spark, [(number, prose(number)) for number in range(30)]))
+    short = documents_of(spark, [(1, f"{prose(1, 20)} {'1234567890' * 4}")])
+    assert tuples_of(judge_quality(short, references), "kept") == Counter([(True,)])
+
+
 def test_references_count_every_document_that_passes(spark):
     rows = [(number, prose(number)) for number in range(30)] + [(99, "the " * 1_000)]
     (reference,) = fit_references(documents_of(spark, rows), common_words=3)

@@ -173,13 +173,15 @@ def _judge(references: list[Reference], rules: QualityRules, texts: pa.Array) ->
     nearest = (by_chars + by_words).argmin(axis=0)
     by_chars, by_words = (values[nearest, np.arange(len(texts))] for values in (by_chars, by_words))
 
-    def too_far(divergence: np.ndarray, limit: float, bins: np.ndarray | int, size: np.ndarray, least: int):
-        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(size, 1))
-        return (size >= least) & (divergence > limit**2 + rules.noise_allowance * by_chance)
+    def too_far(divergence: np.ndarray, limit: float, bins: np.ndarray | int) -> np.ndarray:
+        # The characters of a word go together, so words count as the independent draws for both histograms.
+        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(words.counts, 1))
+        return divergence > limit**2 + rules.noise_allowance * by_chance
 
+    n_chars = classes.sum(axis=1)
     word_bins = np.array([len(reference.word_shares) for reference in references])[nearest]
-    odd_chars = too_far(by_chars, rules.max_char_distance, _CLASSES, classes.sum(axis=1), rules.min_chars_to_compare)
-    odd_words = too_far(by_words, rules.max_word_distance, word_bins, words.counts, rules.min_words_to_compare)
+    odd_chars = (n_chars >= rules.min_chars_to_compare) & too_far(by_chars, rules.max_char_distance, _CLASSES)
+    odd_words = (words.counts >= rules.min_words_to_compare) & too_far(by_words, rules.max_word_distance, word_bins)
     return {
         **result,
         "kept": ~(base_failed | odd_chars | odd_words),
