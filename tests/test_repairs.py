@@ -6,6 +6,8 @@ from tillwatch.plans.layers import Copies, Layers, run_pipeline, update_reports
 from tillwatch.plans.repairs import Repairs, current_alerts, current_payments
 from tillwatch.schemas import ENVELOPE
 from tillwatch.sources.tables import read_table
+from tillwatch.streaming.layers import start_bronze
+from tillwatch.streaming.sinks import finish
 
 
 def test_streams_that_go_on_neither_erase_nor_double_a_repair(spark, lake, tmp_path):
@@ -35,3 +37,14 @@ def test_streams_that_go_on_neither_erase_nor_double_a_repair(spark, lake, tmp_p
     assert mapping_of(repairs.recover(spark), "userId", "change") == {"di": "updated"}
     assert_same_rows(rows_of(current_alerts(spark, lake)), rows_of(detect_anomalies(current_payments(spark, lake))))
     assert reported() == {"ann": 1, "bob": 3, "cy": 1, "di": 2}
+
+
+def test_a_repair_that_runs_ahead_of_the_silver_stream_hides_none_of_its_alerts(spark, lake, tmp_path):
+    hub = Feed(spark, tmp_path / "messages", ENVELOPE)
+    hub.add(message(payment(5, "12:00")))
+    finish(start_bronze(hub.stream, lake))
+    Repairs(lake).recover(spark)
+    hub.add(message(payment(2500, "09:00")))
+    Layers(lake, copies=Copies.ANY).catch_up(hub.stream)
+    assert column_of(current_payments(spark, lake), "amount") == [5, 2500]
+    assert column_of(current_alerts(spark, lake), "maxAmount") == [2500]

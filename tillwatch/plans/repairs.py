@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import instant, micros, shifted, span_start
+from tillwatch.operators.clean import CLOCK_LEAD
 from tillwatch.operators.corrections import missing_payments
 from tillwatch.operators.detect import detect_anomalies, flag_anomalies, user_window_profile
 from tillwatch.operators.reports import with_event_date
@@ -77,20 +78,21 @@ class Repairs:
 
         The alerts go first, so that a run which fails halfway finds the same payments missing again.
         """
+        settled = self._settled(spark)
         bronze, payments = read_table(spark, self.lake.bronze), current_payments(spark, self.lake)
         self._catch_up(payments, repaired_span(spark, self.lake))
         changes = maintenance.correct_alerts(bronze, payments, self.lake, self.validation, self.rules)
         with cached(missing_payments(bronze, payments, self.validation)) as missing:
-            self._record(payments, payments.unionByName(missing))
+            self._record(settled, payments.unionByName(missing))
             if not missing.isEmpty():
                 append_table(missing, self.lake.recovered)
         return changes
 
     def backfill(self, spark: SparkSession) -> None:
         """Recompute all alerts from the current payments, open windows included, for example under new rules."""
-        payments = current_payments(spark, self.lake)
+        settled, payments = self._settled(spark), current_payments(spark, self.lake)
         maintenance.backfill_alerts(payments, self.lake.alerts_by_date, self.rules)
-        self._record(payments, payments)
+        self._record(settled, payments)
 
     def compact(self, spark: SparkSession, dates: Sequence[date] | None = None) -> DataFrame:
         """Lay the current payments, or those of some dates, out by date, and return an account of them."""
@@ -106,15 +108,18 @@ class Repairs:
         with cached(with_event_date(flag_anomalies(recent, self.rules).where(may_have_alerted))) as windows:
             upsert(windows, self.lake.alerts_by_date, ["windowStart", "userId"], keep=F.col("isAnomaly"))
 
-    def _record(self, before: DataFrame, after: DataFrame) -> None:
-        def border(payments: DataFrame, offset: timedelta) -> int | None:
-            return payments.agg(self._window_start(shifted(F.max("eventTime"), offset))).first()[0]
+    def _settled(self, spark: SparkSession) -> int:
+        """The start of the first window that the Silver stream can still add to."""
+        border = self._border(read_table_or_empty(spark, self.lake.silver), -self.delay)
+        return -micros(CLOCK_LEAD) if border is None else border
 
-        settled, end = border(before, -self.delay), border(after, self.rules.window)
-        if end is not None:
+    def _record(self, settled: int, payments: DataFrame) -> None:
+        if (end := self._border(payments, self.rules.window)) is not None:
             limits = asdict(self.rules)
-            reach = {"settled": end if settled is None else settled, "end": end, "window": micros(limits.pop("window"))}
-            files.publish_note(before.sparkSession, self.lake.repair_log, {**reach, "limits": limits})
+            reach = {"settled": settled, "end": end, "window": micros(limits.pop("window"))}
+            files.publish_note(payments.sparkSession, self.lake.repair_log, {**reach, "limits": limits})
 
-    def _window_start(self, time: Column) -> Column:
-        return F.unix_micros(span_start(time, self.rules.window))
+    def _border(self, payments: DataFrame, offset: timedelta) -> int | None:
+        """The start of the window that lies `offset` from the newest payment."""
+        start = span_start(shifted(F.max("eventTime"), offset), self.rules.window)
+        return payments.agg(F.unix_micros(start)).first()[0]
