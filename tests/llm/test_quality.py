@@ -72,6 +72,11 @@ def test_references_count_every_document_that_passes(spark):
     assert reference.word_shares[:-1] == pytest.approx([counts[word] / counts.total() for word in reference.words])
 
 
+def test_a_language_without_common_words_is_judged_by_its_characters(spark):
+    rows = [(number, " ".join(f"word{number}x{place}" for place in range(600))) for number in range(2)]
+    assert tuples_of(judge_quality(documents_of(spark, rows)), "kept", "word_distance") == {(True, 0.0): 2}
+
+
 def test_without_references_the_base_rules_decide(spark):
     result = judge_quality(documents_of(spark, [(1, prose(1)), (2, "short")]), [])
     assert tuples_of(result, "doc_id", "kept", "word_distance") == Counter([(1, True, None), (2, False, None)])

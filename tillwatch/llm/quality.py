@@ -10,11 +10,13 @@ import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, covered, list_lengths, owners, sums
@@ -32,6 +34,9 @@ _SENTENCE_MARKS = ".,;:'’-。、，،।"
 _SYMBOLS = b"#*$%&|<>"
 _WORD_EDGES = ".,;:!?\"'()[]«»“”„¿¡"
 
+# A common word makes up at least one in so many words, so a language cannot have more than that many.
+_COMMON_ONE_IN = 500
+
 _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, reference_lang string, char_distance double, word_distance double"""
 
@@ -80,21 +85,14 @@ def fit_references(
     labelled = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), text_of().alias("text"))
     schema = "lang string, word string, slot int, count long"
     counts = map_chunks(labelled, partial(_count, rules), schema, 2 * CHUNK_BYTES)
-    totals = counts.groupBy("lang", "word", "slot").agg(F.sum("count").alias("count"))
-    by_count = Window.partitionBy("lang", "slot").orderBy(F.desc("count"), "word")
-    leading = materialize(totals.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= common_words))
-    largest = leading.where(F.col("slot") == _CLASSES).orderBy(F.desc("count"), "lang").limit(max_languages)
-    histograms = leading.join(largest, "lang", "semi").groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.when(F.isnull("word"), F.struct("slot", "count"))))["count"],
-        F.sort_array(F.collect_list(F.when(F.isnull("slot"), F.struct("word", "count")))),
+    totals = materialize(counts.groupBy("lang", "word", "slot").agg(F.sum("count").alias("count")))
+    sizes = totals.where(F.col("slot") == _CLASSES).select("lang", F.col("count").alias("size"))
+    needed = totals.join(F.broadcast(sizes.orderBy(F.desc("size"), "lang").limit(max_languages)), "lang").where(
+        F.isnull("word") | (F.col("count") * _COMMON_ONE_IN >= F.col("size"))
     )
-    references = []
-    for name, (*classes, n_words), common in sorted(histograms.collect()):
-        words, frequencies = zip(*common, strict=True)
-        word_shares = np.array([*frequencies, n_words - sum(frequencies)]) / n_words
-        references.append(Reference(name, np.array(classes) / sum(classes), list(words), word_shares))
-    release(leading)
-    return references
+    rows = sorted(needed.collect(), key=itemgetter("lang"))
+    release(totals)
+    return [_reference(name, list(own), common_words) for name, own in groupby(rows, itemgetter("lang"))]
 
 
 def judge_quality(
@@ -126,6 +124,15 @@ def js_divergence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.clip(entropy((observed + shares) / 2) - (entropy(observed) + entropy(shares)) / 2, 0, 1)
 
 
+def _reference(lang: str, rows: list[Row], common_words: int) -> Reference:
+    slots = {row["slot"]: row["count"] for row in rows if row["word"] is None}
+    classes, n_words = np.array([slots[slot] for slot in range(_CLASSES)]), slots[_CLASSES]
+    common = sorted((-row["count"], row["word"]) for row in rows if row["word"] is not None)[:common_words]
+    counts = [-negated for negated, _ in common]
+    word_shares = np.array([*counts, n_words - sum(counts)]) / n_words
+    return Reference(lang, classes / classes.sum(), [word for _, word in common], word_shares)
+
+
 def _count(rules: QualityRules, chunk: pa.RecordBatch) -> Columns:
     """Per language, a row for each word, and numbered slots for the character classes and the number of words."""
     words = Words(chunk["text"])
@@ -219,7 +226,7 @@ def _plain_forms(words: Words) -> tuple[pa.Array, np.ndarray]:
 
 
 def _word_divergences(words: Words, references: list[Reference]) -> np.ndarray:
-    known = pa.array(sorted({word for reference in references for word in reference.words}))
+    known = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
     forms, codes = _plain_forms(words)
     place = pc.index_in(forms, known).fill_null(-1).to_numpy()[codes]
     row, place = owners(words.counts)[place >= 0], place[place >= 0]
@@ -227,7 +234,7 @@ def _word_divergences(words: Words, references: list[Reference]) -> np.ndarray:
     np.add.at(counts.reshape(-1), row * len(known) + place, np.int32(1))
     divergences = []
     for reference in references:
-        common = counts[:, pc.index_in(reference.words, known).to_numpy()]
+        common = counts[:, pc.index_in(pa.array(reference.words, pa.string()), known).to_numpy()]
         histogram = np.column_stack([common, words.counts - common.sum(axis=1)])
         divergences.append(js_divergence(histogram, reference.word_shares))
     return np.array(divergences)
