@@ -12,8 +12,14 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Recording the Python call site of every column expression doubles the time taken to build a query.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression doubles the time taken to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own, which would start new Python workers and compile all code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and batches repeat their plans, and the default cache is too small to hold one turn's code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
