@@ -19,7 +19,8 @@ def plan_bins(demand: np.ndarray, gap: float = 2e-4, max_pricings: int = 5_000)
     """How many bins to fill with each pattern, a tuple of sizes, so that every item has exactly one place.
 
     `demand[size]` is the number of items of that size, and its last index is the capacity. The
-    program's solution is rounded down, then up where items remain; the last few go in largest first.
+    program is solved to within the share `gap` or one bin. Its solution is rounded down, then up
+    where items remain; the last few go in largest first.
     """
     plan: Counter[tuple[int, ...]] = Counter()
     left = demand.astype(np.int64)
@@ -31,7 +32,8 @@ def plan_bins(demand: np.ndarray, gap: float = 2e-4, max_pricings: int = 5_000)
             left[:] -= bins * pattern
 
     if left.any():
-        patterns, amounts = solve_relaxation(demand, gap, max_pricings)
+        one_bin = (len(demand) - 1) / (left @ np.arange(len(demand), dtype=float))
+        patterns, amounts = solve_relaxation(demand, max(gap, one_bin), max_pricings)
         for pattern, amount in zip(patterns, amounts, strict=True):
             use(pattern, amount)
         for index in np.argsort(-(amounts % 1), kind="stable"):
