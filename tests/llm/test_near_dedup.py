@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     tuples_of,
     words_of,
 )
-from tillwatch.llm import queries
+from tillwatch.llm import near_dedup, queries
 from tillwatch.llm.near_dedup import Similarity, drop_near_copies, near_copies, shingle_sets, signatures
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -43,6 +43,20 @@ def brute_force(rows, size, percent):
     return Counter((doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in described)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each run deals into tiles."""
+    counts, deal = [], near_dedup._deal_into_tiles
+
+    def counting(members, similarity):
+        dealt = deal(members, similarity)
+        counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(near_dedup, "_deal_into_tiles", counting)
+    return counts
+
+
 def test_sample_documents_match_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents(sample_dir)]
     expected = brute_force(rows, 3, 85)
@@ -62,6 +76,27 @@ def test_no_link_is_lost_in_a_crowd_of_borderline_copies(spark):
     assert tuples_of(result, *RESULT) == expected
 
 
+def test_filled_in_templates_and_edits_of_one_original_need_no_tiles(spark, tile_rows):
+    templates = [f"{prose(1_001, 200)} {prose(seed, 30)}" for seed in range(200)]
+    edits = [edited(prose(1_002, 200), 4, seed) for seed in range(200)]
+    rows = list(enumerate([*templates, *edits[:77], prose(1_002, 200), *edits[77:]]))
+    expected = brute_force(rows, 5, 80)
+    assert sum(kept for *_, kept in expected) == len(templates) + 1
+    assert tuples_of(near_copies(documents_of(spark, rows), Similarity(crowded_nodes=2)), *RESULT) == expected
+    assert tile_rows == [0]
+
+
+@pytest.mark.parametrize("crowded_nodes", [2, 20])
+def test_bounds_lose_no_link_among_excerpts_of_uneven_length(spark, crowded_nodes):
+    words, draw = words_of(prose(4, 120)), random.Random(crowded_nodes)
+    excerpts = [" ".join(words[draw.randrange(25) : 120 - draw.randrange(25)]) for _ in range(150)]
+    rows = [(seed, edited(text, draw.randint(1, 3), seed)) for seed, text in enumerate(excerpts)]
+    expected = brute_force(rows, 5, 80)
+    assert 20 < sum(kept for *_, kept in expected) < len(rows) - 10
+    result = near_copies(documents_of(spark, rows), Similarity(crowded_nodes=crowded_nodes, block_shingles=3_000))
+    assert tuples_of(result, *RESULT) == expected
+
+
 def test_odd_rows_chains_and_the_exact_limit(spark):
     chain = [prose(2, 400)]
     for seed in range(6):

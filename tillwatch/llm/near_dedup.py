@@ -4,12 +4,14 @@
    (Li, Owen and Zhang, 2012). Empty bins are filled by optimal densification (Shrivastava, 2017).
 2. Documents with equal sets become one node, so that copies cost nothing further.
 3. Nodes that agree on a whole band of bins share a bucket. Each is compared, on the full sets, with
-   the bucket's centre only: n - 1 edges for n nodes.
+   the bucket's centre only: n - 1 edges for n nodes. The centre is its most typical member.
 4. A star misses links between two of its tips. So where a bucket is still not one component, each
    stray, a node outside its largest component, is the centre of one more star. Those stars are
    evaluated in tiles of bounded size, which return a spanning forest instead of pairs.
+5. Filled-in templates crowd a bucket with strays. There, the shingles that a node shares with no other
+   bound its similarity from above, which rules out most of those stars without comparing anything.
 
-Every pair that shares a bucket is thus either compared or known to be connected; nothing is capped.
+Every pair that shares a bucket is thus compared, known to be connected or proven too far apart; nothing is capped.
 """
 
 import math
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, list_lengths, lists, mix, offsets_of, owners, ranges, sums
@@ -32,11 +34,14 @@ from tillwatch.llm.text import Words, sequence_hashes
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
 from tillwatch.session import shuffle_width
-from tillwatch.sources.scratch import materialize, release
+from tillwatch.sources.scratch import materialize, release, releasing
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 # In a block, a node weighs at least so many shingles, which bounds the number of tiny ones.
 _LEAST_WEIGHT = 100
+# A block of tips is so many times as heavy as the centres that are copied to it, if that makes it smaller.
+_TIPS_PER_CENTRE = 4
+_MAX_BLOCK_CUTS = 32
 _LINK = "node long, neighbour long"
 
 
@@ -46,8 +51,9 @@ class Similarity:
 
     Their sets of `shingle_words`-word shingles must have a Jaccard similarity of at least
     `min_percent`. There are so many bands of `band_bins` bins that a pair right at that limit shares
-    none with a probability of about `miss_probability`. A tile compares two blocks of about
-    `block_shingles` shingles each.
+    none with a probability of about `miss_probability`. A tile compares two blocks of up to about
+    `block_shingles` shingles each. In buckets of over `crowded_nodes` nodes, bounding similarities first
+    is cheaper than comparing at once. Neither of these two changes the result.
     """
 
     shingle_words: int = 5
@@ -55,6 +61,7 @@ class Similarity:
     band_bins: int = 6
     miss_probability: float = 1e-5
     block_shingles: int = 500_000
+    crowded_nodes: int = 32
 
     @property
     def bands(self) -> int:
@@ -62,7 +69,7 @@ class Similarity:
         miss = 1 - (self.min_percent / 100) ** self.band_bins
         return math.ceil(math.log(self.miss_probability, miss)) if miss else 1
 
-    def links(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def links[Counts: (np.ndarray, Column)](self, shared: Counts, sizes: Counts) -> Counts:
         """Whether two sets are linked, given their intersection and the sum of their sizes."""
         return 100 * shared >= self.min_percent * (sizes - shared)
 
@@ -146,9 +153,10 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sets = map_chunks(wanted.dropDuplicates(IDENTITY), partial(_sets, similarity), "node long, shingles array<long>")
     sets = materialize(sets)
 
-    by_stars = connected_components(_star_links(members, sets, similarity))
-    placed = materialize(_in_components(members, by_stars))
-    by_strays = connected_components(_stray_links(placed, sets, similarity))
+    edges = _star_edges(members)
+    by_stars = connected_components(_star_links(edges, sets, similarity))
+    contenders = _contenders(_in_components(members, by_stars), sets, similarity)
+    by_strays = connected_components(_stray_links(contenders, sets, similarity))
     merged = lookup_join(
         _in_components(nodes.select("digest", "first", "node"), by_stars),
         by_strays.toDF("component", "merged"),
@@ -161,55 +169,105 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     by_digest = lookup_join(labelled.drop("first"), firsts, ["component"], ["digest"])
     rows = lookup_join(signed.drop("buckets"), by_digest, ["digest"], IDENTITY, "left")
     result = materialize(rows.select(*IDENTITY, "n_shingles", F.coalesce("first", F.struct(*IDENTITY)).alias("first")))
-    release(signed, nodes, members, sets, by_stars, placed, by_strays, labelled)
+    release(signed, nodes, members, sets, edges, by_stars, contenders, by_strays, labelled)
     return result
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The `bucket`, `node`, `n_shingles` and `centre` of the members of all buckets that have more than one."""
+    """Stored: the `node` and `n_shingles` of the members of each `bucket` whose `size` is more than one."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    centres = materialize(shared.drop("size"))
-    members = materialize(lookup_join(entries, centres, ["bucket"], ["node"]))
-    release(centres)
-    return members
+    with releasing() as keep:
+        sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+        return keep(lookup_join(entries, sizes, ["bucket"], ["node"]))
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed edges between the members of buckets and their centres."""
-    edges = members.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
+def _star_edges(members: DataFrame) -> DataFrame:
+    """Stored: each `node` with the `centre` of each of its buckets.
+
+    That is the member which meets the most others over all bands. Among edited copies it is the
+    original, or the nearest to it, which links more of them than an arbitrary one would.
+    """
+    ranked = members.withColumn("meetings", F.sum(F.col("size") - 1).over(Window.partitionBy("node")))
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("centre"))
+    with releasing() as keep:
+        stars = lookup_join(members, materialize(centres), ["bucket"], ["node"])
+        return keep(stars.where(F.col("node") != F.col("centre")).select("node", "centre").distinct())
+
+
+def _star_links(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The edges that the full sets confirm."""
     pairs = lookup_join(edges, sets.toDF("centre", "centre_shingles"), ["centre"], ["node"]).join(sets, "node")
     return map_chunks(pairs, partial(_confirm, similarity), _LINK)
 
 
+def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stored: the members that may still have a link, of the buckets in which several components meet.
+
+    A node's private shingles count in every union and in no intersection. With too many of them,
+    not even the bucket's smallest set can be linked to it. It `is_close` if it could be linked to a
+    node with as many as its own; the end of a link that has fewer always is.
+    """
+    with releasing() as keep:
+        # The only pair in a bucket of two was its star. Buckets with the same members are one job.
+        members = materialize(members.where("size > 2"))
+        unsettled = materialize(
+            members.groupBy("bucket", "size")
+            .agg(
+                (F.min("component") < F.max("component")).alias("is_divided"),
+                F.min("n_shingles").alias("smallest"),
+                F.bit_xor(F.xxhash64("node")).alias("nodes"),
+            )
+            .where("is_divided")
+            .groupBy("nodes", "size", "smallest")
+            .agg(F.min("bucket").alias("bucket"))
+            .select("bucket", "smallest")
+        )
+        members = lookup_join(members, unsettled, ["bucket"], ["node"])
+        is_crowded, own = F.col("size") > similarity.crowded_nodes, F.col("n_shingles")
+        counted = members.join(_private_shingles(sets.join(members.where(is_crowded), "node", "semi")), "node", "left")
+        public = own - F.coalesce(F.when(is_crowded, F.col("private")), F.lit(0))
+        may_link = similarity.links(public, own + F.greatest(public, "smallest"))
+        is_close = similarity.links(public, 2 * own).alias("is_close")
+        return keep(counted.where(may_link).select("bucket", "node", "n_shingles", "component", is_close))
+
+
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """Per `node` that has any: the number of `private` shingles, which are in no other of these sets."""
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    return alone.groupBy("node").agg(F.count("*").alias("private"))
+
+
 def _stray_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components that meet in a bucket, enough of them to connect all that are linked."""
+    tiled = _deal_into_tiles(members, similarity).join(sets, "node")
+    tiled = tiled.repartition(shuffle_width(sets.sparkSession), "tile").sortWithinPartitions("tile")
+    return map_partitions(tiled, partial(_link_tiles, similarity), _LINK)
+
+
+def _deal_into_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `node` and `component` in each `tile`, and whether it `is_centre` there.
+
+    Every missing link has a stray at one end and a close node at one end, so whichever of those
+    two kinds weighs less in a bucket supplies its centres. Few centres are cheap to copy, so their
+    tips are cut finer and keep more tasks busy.
+    """
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
     parts = members.groupBy("bucket", "component").agg(
-        F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("shingles"),
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("node")).alias("nodes"),
+        F.sum(weight).alias("weight"), F.sum(weight * F.col("is_close").cast("int")).alias("close")
     )
-
-    def blocks(shingles: Column) -> Column:
-        return F.ceil(shingles / similarity.block_shingles)
-
-    # The only pair in a bucket of two was its star. Buckets with the same members are one job.
-    unsettled = (
-        parts.groupBy("bucket")
-        .agg(
-            F.max(F.struct("shingles", "component"))["component"].alias("largest"),
-            blocks(F.sum("shingles") - F.max("shingles")).alias("stray_blocks"),
-            blocks(F.sum("shingles")).alias("blocks"),
-            F.sum("size").alias("size"),
-            F.bit_xor("nodes").alias("nodes"),
-        )
-        .where((F.col("stray_blocks") > 0) & (F.col("size") > 2))
-        .groupBy("nodes", "size", "largest", "stray_blocks", "blocks")
-        .agg(F.min("bucket").alias("bucket"))
+    strays, close, full = F.sum("weight") - F.max("weight"), F.sum("close"), F.lit(similarity.block_shingles)
+    centres = F.least(strays, close)
+    tip_block = F.least(F.greatest(_TIPS_PER_CENTRE * centres, full / _MAX_BLOCK_CUTS), full)
+    layouts = parts.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        (close < strays).alias("around_close"),
+        F.ceil(centres / full).alias("centre_blocks"),
+        F.ceil(F.sum("weight") / tip_block).alias("blocks"),
     )
 
     def tiles(own: str, others: str, as_centre: bool) -> Column:
@@ -221,11 +279,11 @@ def _stray_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
         return F.transform(F.sequence(F.lit(0).cast("long"), F.col(others) - 1), tile)
 
-    as_tip, as_centre = tiles("blocks", "stray_blocks", False), tiles("stray_blocks", "blocks", True)
-    roles = F.when(F.col("component") == F.col("largest"), as_tip).otherwise(F.concat(as_tip, as_centre))
-    dealt = lookup_join(members, unsettled, ["bucket"], ["node"]).select("node", "component", F.inline(roles))
-    tiled = dealt.join(sets, "node").repartition(shuffle_width(sets.sparkSession), "tile").sortWithinPartitions("tile")
-    return map_partitions(tiled, partial(_link_tiles, similarity), _LINK)
+    as_tip, as_centre = tiles("blocks", "centre_blocks", False), tiles("centre_blocks", "blocks", True)
+    is_centre = F.when(F.col("around_close"), F.col("is_close")).otherwise(F.col("component") != F.col("largest"))
+    roles = F.when(is_centre, F.concat(as_tip, as_centre)).otherwise(as_tip)
+    dealt = lookup_join(members, layouts.where("centre_blocks > 0"), ["bucket"], ["node"])
+    return dealt.select("node", "component", F.inline(roles))
 
 
 def _sign(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
