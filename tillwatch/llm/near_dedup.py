@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, list_lengths, lists, mix, offsets_of, owners, ranges, sums
 from tillwatch.llm.documents import IDENTITY, doc_id_of, identified, identity, unused_name
-from tillwatch.llm.tasks import Columns, map_chunks, map_partitions, whole_groups
+from tillwatch.llm.tasks import CHUNK_BYTES, Columns, map_chunks, map_partitions, whole_groups
 from tillwatch.llm.text import Words, sequence_hashes
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
@@ -237,9 +237,9 @@ def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 def _private_shingles(sets: DataFrame) -> DataFrame:
     """Per `node` that has any: the number of `private` shingles, which are in no other of these sets."""
-    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    return alone.groupBy("node").agg(F.count("*").alias("private"))
+    by_chunk = map_chunks(sets, _count_holders, "shingle long, node long, holders long", CHUNK_BYTES // 8)
+    overall = by_chunk.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+    return overall.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
 
 
 def _stray_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -305,6 +305,13 @@ def _sets(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     return {"node": chunk["node"], "shingles": lists(shingles.view(np.int64), sizes)}
 
 
+def _count_holders(sets: pa.RecordBatch) -> Columns:
+    """One row per distinct shingle of a chunk, so that the text which a crowd shares leaves it only once."""
+    shingles, first, holders = np.unique(sets["shingles"].flatten(), return_index=True, return_counts=True)
+    node = sets["node"].take(owners(list_lengths(sets["shingles"]))[first])
+    return {"shingle": shingles, "node": node, "holders": holders}
+
+
 def _confirm(similarity: Similarity, pairs: pa.RecordBatch) -> Columns:
     sides = pairs["shingles"], pairs["centre_shingles"]
     both = zip(*(side.to_numpy(zero_copy_only=False) for side in sides), strict=True)
