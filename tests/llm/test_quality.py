@@ -72,6 +72,15 @@ def test_references_count_every_document_that_passes(spark):
     assert reference.word_shares[:-1] == pytest.approx([counts[word] / counts.total() for word in reference.words])
 
 
+def test_languages_beyond_the_largest_share_one_reference(spark):
+    documents = documents_of(spark, [(number, prose(number)) for number in range(30)])
+    lang = F.when(F.col("doc_id") < 10, "en").when(F.col("doc_id") < 25, "mul").otherwise(F.hex("doc_id"))
+    own, pooled = fit_references(documents.withColumn("lang", lang), max_languages=1)
+    (rest,) = fit_references(documents.where("doc_id >= 10"))
+    assert (own.lang, pooled.lang, pooled.words) == ("en", "mul", rest.words)
+    assert [*pooled.char_shares, *pooled.word_shares] == [*rest.char_shares, *rest.word_shares]
+
+
 def test_a_language_without_common_words_is_judged_by_its_characters(spark):
     rows = [(number, " ".join(f"word{number}x{place}" for place in range(600))) for number in range(2)]
     assert tuples_of(judge_quality(documents_of(spark, rows)), "kept", "word_distance") == {(True, 0.0): 2}

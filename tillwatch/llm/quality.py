@@ -36,6 +36,8 @@ _WORD_EDGES = ".,;:!?\"'()[]«»“”„¿¡"
 
 # A common word makes up at least one in so many words, so a language cannot have more than that many.
 _COMMON_ONE_IN = 500
+# The ISO 639 code for several languages at once.
+_POOLED = "mul"
 
 _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, reference_lang string, char_distance double, word_distance double"""
@@ -78,16 +80,17 @@ def fit_references(
 ) -> list[Reference]:
     """A reference per `lang`, from exact counts over all documents that pass the base rules.
 
-    Documents without a `lang` form the language `und`. Only the `max_languages` with the most text
-    get a reference, which bounds the model however many labels there are.
+    Documents without a `lang` form the language `und`. The `max_languages` with the most text get a
+    reference each, and all others share the reference `mul`, so the model is bounded and no text is left out.
     """
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None)
     labelled = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), text_of().alias("text"))
     schema = "lang string, word string, slot int, count long"
     counts = map_chunks(labelled, partial(_count, rules), schema, 2 * CHUNK_BYTES)
     totals = materialize(counts.groupBy("lang", "word", "slot").agg(F.sum("count").alias("count")))
-    sizes = totals.where(F.col("slot") == _CLASSES).select("lang", F.col("count").alias("size"))
-    needed = totals.join(F.broadcast(sizes.orderBy(F.desc("size"), "lang").limit(max_languages)), "lang").where(
+    pooled = _pool_small_languages(totals, max_languages)
+    sizes = pooled.where(F.col("slot") == _CLASSES).select("lang", F.col("count").alias("size"))
+    needed = pooled.join(F.broadcast(sizes), "lang").where(
         F.isnull("word") | (F.col("count") * _COMMON_ONE_IN >= F.col("size"))
     )
     rows = sorted(needed.collect(), key=itemgetter("lang"))
@@ -124,6 +127,15 @@ def js_divergence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.clip(entropy((observed + shares) / 2) - (entropy(observed) + entropy(shares)) / 2, 0, 1)
 
 
+def _pool_small_languages(totals: DataFrame, max_languages: int) -> DataFrame:
+    """The counts of the largest languages as they are, and those of all others added up as `mul`."""
+    sizes = totals.where((F.col("slot") == _CLASSES) & (F.col("lang") != _POOLED))
+    largest = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    is_large = F.col("lang").isin([row["lang"] for row in largest])
+    others = totals.where(~is_large).groupBy("word", "slot").agg(F.sum("count").alias("count"))
+    return totals.where(is_large).unionByName(others.withColumn("lang", F.lit(_POOLED)))
+
+
 def _reference(lang: str, rows: list[Row], common_words: int) -> Reference:
     slots = {row["slot"]: row["count"] for row in rows if row["word"] is None}
     classes, n_words = np.array([slots[slot] for slot in range(_CLASSES)]), slots[_CLASSES]
