@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tillwatch.llm.documents import other_columns
 from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.near_dedup import drop_near_copies
-from tillwatch.llm.packing import assign_sequences, build_sequences
+from tillwatch.llm.packing import build_sequences
 from tillwatch.llm.quality import fit_references, judge_quality
-from tillwatch.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_documents
+from tillwatch.llm.queries import SEQUENCE_TOKENS, packed_pieces, read_documents
 from tillwatch.llm.substring_dedup import remove_repeated_passages
 from tillwatch.session import build_session
 from tillwatch.sources.scratch import release, releasing
@@ -48,7 +48,7 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids, and give each its place in a sequence of 2,048 tokens."""
-    return assign_sequences(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed_pieces(docs)
 
 
 STAGES = [

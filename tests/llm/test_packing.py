@@ -90,6 +90,23 @@ def test_odd_rows(spark, name):
     sequence_lengths(pieces, 100)
 
 
+@pytest.mark.parametrize(
+    ("lengths", "capacity"),
+    [([1_100] * 300, 2048), (range(550, 900), 2048), ([1_030] * 200 + [1, 2, 3, 700, 2_046, 2_047] * 10, 2047)],
+    ids=["copies", "narrow range", "mixed"],
+)
+def test_lengths_that_cannot_fill_a_sequence_are_cut_once_more(spark, lengths, capacity):
+    ids = {doc_id: np.arange(doc_id, doc_id + length, dtype="<u4").tobytes() for doc_id, length in enumerate(lengths)}
+    rows = [(doc_id, 0, length, ids[doc_id], "mine") for doc_id, length in enumerate(lengths)]
+    whole = spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary, place string")
+    pieces = rows_of(assign_sequences(whole, capacity))
+    assert len(sequence_lengths(pieces, capacity)) <= 1.01 * sum(lengths) / capacity + 1
+    documents = grouped(sorted(pieces, key=itemgetter("start")), itemgetter("doc_id"))
+    assert {doc_id: b"".join(piece["ids"] for piece in own) for doc_id, own in documents.items()} == ids
+    assert all([piece["start"] for piece in own] in ([0], [0, own[0]["length"]]) for own in documents.values())
+    assert all(0 < 4 * piece["length"] == len(piece["ids"]) and piece["place"] == "mine" for piece in pieces)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def ids(*values):
         return np.array(values, "<u4").tobytes()
@@ -101,4 +118,4 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 
 def test_an_empty_table(spark):
-    assert assign_sequences(queries.checksummed_pieces(documents_of(spark, []))).collect() == []
+    assert queries.packed_pieces(documents_of(spark, [])).collect() == []

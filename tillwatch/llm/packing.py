@@ -1,19 +1,24 @@
 """Packing documents into training sequences as a cutting-stock problem.
 
-A document is cut only if it is longer than a sequence. The pieces are counted by size, a linear
+Documents longer than a sequence are cut into pieces. The pieces are counted by size, a linear
 program over that histogram decides how many sequences follow each pattern of sizes, and the n-th
 piece of a size takes the n-th place that the patterns have for it. Only the histogram leaves the
 executors, and its size does not depend on the data.
+
+Some sizes cannot fill a sequence however they are combined, such as many copies of a text of just
+over half its length. The emptiest patterns are then closed up: laid end to end, with a cut
+wherever a sequence ends.
 """
 
 import os
 from collections import Counter
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -33,6 +38,14 @@ _MAX_LANES = 1024
 _PROBE = "It's  a\ttest,\n\n of 12 3 words. "
 
 
+class _Run(NamedTuple):
+    """So many `copies` of a `pattern` of sizes, each starting `stride` after the one before."""
+
+    pattern: tuple[int, ...]
+    copies: int
+    stride: int
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str | Path, end_id: int, capacity: int = 2048) -> DataFrame:
     """Per piece: `doc_id`, `start`, `length`, `doc_tokens`, and its `ids` as little-endian unsigned 32-bit numbers.
 
@@ -61,13 +74,18 @@ def token_pieces(documents: DataFrame, tokenizer_path: str | Path, end_id: int,
     return map_chunks(texts, pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def assign_sequences(pieces: DataFrame, capacity: int = 2048, max_sizes: int = 512) -> DataFrame:
-    """Every piece with its `sequence_id`, numbered from 0, and its `offset` there, gapless from 0.
+def assign_sequences(
+    pieces: DataFrame, capacity: int = 2048, max_sizes: int = 512, max_padding: float = 0.005
+) -> DataFrame:
+    """The `token_pieces`, each with its `sequence_id`, numbered from 0, and its `offset` there, gapless from 0.
+
+    Lengths are rounded up to at most `max_sizes` sizes, which trades a little padding against the
+    time of the linear program. Pieces stay whole as long as that takes at most the share
+    `max_padding` more sequences than those sizes would fill. Beyond it, just enough of them are cut
+    once more, into two rows with their own `start`, `length` and `ids`.
 
-    `pieces` has `doc_id`, `start` and a `length` of 1 to `capacity`; other columns are carried
-    along, except those that the result replaces. Lengths are rounded up to at most `max_sizes`
-    sizes, which trades a little padding against the time of the linear program. Equal sizes are
-    ranked by a hash of the piece, repeated pieces get a place each, and no pieces give no rows.
+    Other columns are carried along, except those that the result replaces. Equal sizes are ranked by
+    a hash of the piece, repeated pieces get a place each, and no pieces give no rows.
     """
     spark, grain = pieces.sparkSession, -(-capacity // max_sizes)
     full, length = capacity // grain, F.col("length")
@@ -83,12 +101,23 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, max_sizes: int = 5
         )
     )
     ranked, demand = _rank_within_sizes(stored.drop("piece"), full)
-    places = F.broadcast(spark.createDataFrame(_places(plan_bins(demand))))
-    placed = ranked.join(places, "size").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-    sequence_id = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
-    offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")) - length
-    positions = placed.withColumn("sequence_id", sequence_id).select("number", "sequence_id", offset.alias("offset"))
-    return stored.join(positions, "number").select("piece.*", "sequence_id", "offset")
+    places = F.broadcast(spark.createDataFrame(_places(_close_up(plan_bins(demand), full, max_padding))))
+    nth = "(rank - first_rank)"
+    parts = (
+        ranked.join(places, "size")
+        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+        .withColumn("place", F.expr(f"first_place + ({nth} div per_copy) * stride + ({nth} % per_copy) * size"))
+        .select("number", "place", F.inline(_parts(full, grain)))
+        .withColumn("offset", F.sum(length).over(Window.partitionBy("sequence_id").orderBy("place")) - length)
+    )
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + F.col("skipped"))
+        .withField("length", length)
+        .withField("ids", F.substr("piece.ids", F.col("skipped") * _TOKEN.itemsize + 1, length * _TOKEN.itemsize))
+    )
+    located = stored.select("number", "piece").join(parts, "number")
+    return located.withColumn("piece", part).select("piece.*", "sequence_id", "offset")
 
 
 def build_sequences(assigned: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -120,18 +149,47 @@ def _rank_within_sizes(pieces: DataFrame, largest: int) -> tuple[DataFrame, np.n
     return with_starts.withColumn("rank", F.col("before") + in_lane - 1), counts.sum(axis=1)
 
 
-def _places(plan: Counter[tuple[int, ...]]) -> pa.Table:
-    """For each size in each pattern, the ranks that it takes and the sequences that they go to."""
-    rows, taken, first_sequence = [], Counter(), 0
-    for pattern, sequences in sorted(plan.items(), reverse=True):
-        for size, per_sequence in Counter(pattern).items():
-            rows.append((size, taken[size], taken[size] + sequences * per_sequence - 1, per_sequence, first_sequence))
-            taken[size] += sequences * per_sequence
-        first_sequence += sequences
-    names = ["size", "first_rank", "last_rank", "per_sequence", "first_sequence"]
+def _close_up(plan: Counter[tuple[int, ...]], full: int, max_padding: float) -> list[_Run]:
+    """The runs of a plan: first those with a sequence per copy, then the fewest closed-up ones that meet the limit."""
+    filled = sum(sum(pattern) * copies for pattern, copies in plan.items())
+    allowed = -(-filled // full) + int(max_padding * filled / full)
+    excess = (plan.total() - allowed) * full
+    spaced, closed = [], []
+    for pattern in sorted(plan, key=lambda pattern: (sum(pattern), pattern)):
+        free = full - sum(pattern)
+        copies = min(plan[pattern], -(-excess // free)) if excess > 0 else 0
+        excess -= copies * free
+        spaced.append(_Run(pattern, plan[pattern] - copies, full))
+        closed.append(_Run(pattern, copies, sum(pattern)))
+    return [run for run in spaced[::-1] + closed if run.copies]
+
+
+def _places(runs: list[_Run]) -> pa.Table:
+    """For each size in each run, the ranks that it takes and where they go, all sequences being laid end to end."""
+    rows, taken, run_start = [], Counter(), 0
+    for pattern, copies, stride in runs:
+        place = run_start
+        for size, per_copy in Counter(pattern).items():
+            rows.append((size, taken[size], taken[size] + copies * per_copy - 1, per_copy, place, stride))
+            taken[size] += copies * per_copy
+            place += size * per_copy
+        run_start += copies * stride
+    names = ["size", "first_rank", "last_rank", "per_copy", "first_place", "stride"]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
+def _parts(full: int, grain: int) -> Column:
+    """A placed piece as one part, or as two if its sequence ends inside it; `skipped` ids precede a part."""
+    sequence_id, room, length = F.expr(f"place div {full}"), full - F.col("place") % full, F.col("length")
+
+    def part(sequence_id: Column, skipped: Column, length: Column) -> Column:
+        return F.struct(sequence_id.alias("sequence_id"), skipped.alias("skipped"), length.alias("length"))
+
+    head, nothing = room * grain, F.lit(0).cast("long")
+    in_two = F.array(part(sequence_id, nothing, head), part(sequence_id + 1, head, length - head))
+    return F.when(F.col("size") > room, in_two).otherwise(F.array(part(sequence_id, nothing, length)))
+
+
 class _Encoder:
     """Any `tokenizers` model, fed word by word if white space means nothing to it, and otherwise text by text."""
 

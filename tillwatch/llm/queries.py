@@ -33,7 +33,7 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return assign_sequences(checksummed_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
+    return packed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +136,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def checksummed_pieces(documents: DataFrame) -> DataFrame:
-    """The token pieces of `documents`, each with a checksum before its ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The token pieces of `documents`, each with its place in a sequence and a checksum of its ids."""
     pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return assign_sequences(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def _sha256(data: Column | str) -> Column:
