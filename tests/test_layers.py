@@ -86,6 +86,17 @@ def test_a_failure_is_raised_and_leaves_no_stream_running(spark, lake, hub):
     assert not spark.streams.active
 
 
+def test_the_batches_before_a_failure_are_recorded(spark, lake, hub, tmp_path):
+    hub.add(message(payment(5)))
+    hub.add(message(payment(666.25)))
+    stream = read_message_stream(spark, "parquet", {"path": str(tmp_path / "messages"), "maxFilesPerTrigger": "1"})
+    outage = F.when(F.col("body").cast("string").contains("666.25"), F.raise_error(F.lit("source is down")))
+    with pytest.raises(StreamingQueryException, match="source is down"):
+        follow_pipeline(stream.withColumn("body", outage.otherwise(F.col("body"))), Layers(lake))
+    (batch,) = rows_of(HealthLog(spark, lake).record({}))
+    assert (batch["streamName"], batch["batchId"], batch["inputRows"]) == ("bronze", 0, 1)
+
+
 def test_following_ends_after_its_duration_with_every_batch_recorded_once(spark, lake, hub):
     hub.add(message(payment(2500)), message(payment(5, "11:00")))
     follow_pipeline(hub.stream, Layers(lake), duration=timedelta(seconds=1))

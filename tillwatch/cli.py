@@ -37,7 +37,7 @@ def run(arguments: Arguments) -> None:
         follow_pipeline(messages, layers, duration=arguments.seconds)
     else:
         with HealthLog(spark, layers.lake) as health:
-            health.record(run_pipeline(messages, layers))
+            run_pipeline(messages, layers, health)
 
 
 def preview(arguments: Arguments) -> None:

@@ -52,9 +52,15 @@ class Layers:
     delay: timedelta = LATENESS
     copies: Copies | None = None
 
-    def catch_up(self, messages: DataFrame) -> dict[str, StreamingQuery]:
+    def catch_up(self, messages: DataFrame, health: HealthLog | None = None) -> dict[str, StreamingQuery]:
         """Take the present backlog through each layer in turn, and return the ended streams by name."""
-        return {name: finish(start()) for name, start in self._starters(messages, BACKLOG).items()}
+        queries = {}
+        for name, start in self._starters(messages, BACKLOG).items():
+            queries[name] = start()
+            if health is not None:
+                health.watch(name, queries[name])
+            finish(queries[name])
+        return queries
 
     @contextmanager
     def following(self, messages: DataFrame, trigger: Trigger) -> Iterator[dict[str, StreamingQuery]]:
@@ -90,9 +96,9 @@ class Layers:
         return {"bronze": lambda: start_bronze(messages, lake, position, trigger), "silver": silver, "alerts": alerts}
 
 
-def run_pipeline(messages: DataFrame, layers: Layers) -> dict[str, StreamingQuery]:
+def run_pipeline(messages: DataFrame, layers: Layers, health: HealthLog | None = None) -> dict[str, StreamingQuery]:
     """Take the backlog through all layers, then refresh the dashboard and the daily statistics."""
-    queries = layers.catch_up(messages)
+    queries = layers.catch_up(messages, health)
     refresh_reports(messages.sparkSession, layers.lake)
     return queries
 
@@ -110,8 +116,9 @@ def follow_pipeline(
     """
     spark, lake = messages.sparkSession, layers.lake
     with HealthLog(spark, lake) as health:
-        health.record(run_pipeline(messages, layers))
+        run_pipeline(messages, layers, health)
         with layers.following(messages, every(batch_every)) as queries:
+            health.record(queries)
             deadline = math.inf if duration is None else time.monotonic() + duration.total_seconds()
             is_running = True
             while is_running and time.monotonic() < deadline:
@@ -119,7 +126,6 @@ def follow_pipeline(
                 is_running = keep_running(queries.values(), next_report)
                 update_reports(spark, lake)
                 health.record(queries)
-        health.record(queries)
 
 
 def refresh_reports(spark: SparkSession, lake: Lake) -> None:

@@ -41,11 +41,14 @@ class HealthLog(StreamingQueryListener):
     one that it ran under, null while there is none). `lateRowsDropped` counts the rows that
     deduplication refused, every copy included. Windows are summed up inside each task before their
     lateness is judged, so `lateUpdatesDropped` counts such sums.
+
+    What is not yet stored is stored when the block is left, so a failed run keeps the batches that led up to it.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake) -> None:
         self._session, self._table = spark, lake.table("gold", "stream_health")
         self._received: deque[StreamingQueryProgress] = deque()
+        self._watched: dict[StreamingQuery, str] = {}
         self._last_recorded: dict[str, int] = {}
 
     def __enter__(self) -> Self:
@@ -54,6 +57,7 @@ class HealthLog(StreamingQueryListener):
 
     def __exit__(self, *_: object) -> None:
         self._session.streams.removeListener(self)
+        self._store()
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         """Hold a batch's report until the next `record`."""
@@ -65,12 +69,22 @@ class HealthLog(StreamingQueryListener):
     def onQueryTerminated(self, event: object) -> None:
         """Only batches are recorded."""
 
+    def watch(self, name: str, query: StreamingQuery) -> None:
+        """Have the batches of a stream recorded under `name`."""
+        self._watched[query] = name
+
     def record(self, queries: Mapping[str, StreamingQuery]) -> DataFrame:
-        """Store the batches that the named streams have run since the last call, and return the whole table."""
+        """Watch the named streams too, store the batches run since the last call, and return the whole table."""
+        for name, query in queries.items():
+            self.watch(name, query)
+        self._store()
+        return read_table_or_empty(self._session, self._table.holding(_batch_metrics(self._session, [])))
+
+    def _store(self) -> None:
         # Reports reach a listener with a delay, so the latest are taken from the streams themselves.
-        reports = [progress for query in queries.values() for progress in query.recentProgress]
+        reports = [progress for query in self._watched for progress in query.recentProgress]
         reports += [self._received.popleft() for _ in range(len(self._received))]
-        names, new = {query.runId: name for name, query in queries.items()}, []
+        names, new = {query.runId: name for query, name in self._watched.items()}, []
         for report in sorted(reports, key=lambda report: report.batchId):
             run = str(report.runId)
             if run in names and "addBatch" in report.durationMs and report.batchId > self._last_recorded.get(run, -1):
@@ -78,7 +92,6 @@ class HealthLog(StreamingQueryListener):
                 new.append(f'{{"stream": "{names[run]}", "report": {report.json}}}')
         for some in batched(new, _REPORTS_PER_WRITE):
             append_table(_batch_metrics(self._session, some), self._table)
-        return read_table_or_empty(self._session, self._table.holding(_batch_metrics(self._session, [])))
 
 
 def _batch_metrics(spark: SparkSession, reports: Iterable[str]) -> DataFrame:
