@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents_of, odd_documents, sample_documents, tuples_of
@@ -107,6 +108,16 @@ def test_lengths_that_cannot_fill_a_sequence_are_cut_once_more(spark, lengths, c
     assert all(0 < 4 * piece["length"] == len(piece["ids"]) and piece["place"] == "mine" for piece in pieces)
 
 
+def test_checksums_are_those_of_the_final_pieces(spark):
+    lengths = [1_100] * 20 + [2_048, 1_024, 1_024]
+    ids = [np.arange(doc_id, doc_id + length, dtype="<u4") for doc_id, length in enumerate(lengths)]
+    rows = [(doc_id, 0, len(own), own.tobytes()) for doc_id, own in enumerate(ids)]
+    whole = spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary")
+    pieces = tuples_of(assign_sequences(whole, condense=F.crc32), "doc_id", "start", "length", "ids")
+    assert len(pieces) > len(rows)
+    assert all(checksum == zlib.crc32(ids[doc_id][start:][:length]) for doc_id, start, length, checksum in pieces)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def ids(*values):
         return np.array(values, "<u4").tobytes()

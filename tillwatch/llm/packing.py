@@ -12,6 +12,7 @@ wherever a sequence ends.
 
 import os
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -75,7 +76,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str | Path, end_id: int,
 
 
 def assign_sequences(
-    pieces: DataFrame, capacity: int = 2048, max_sizes: int = 512, max_padding: float = 0.005
+    pieces: DataFrame,
+    capacity: int = 2048,
+    max_sizes: int = 512,
+    max_padding: float = 0.005,
+    condense: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
     """The `token_pieces`, each with its `sequence_id`, numbered from 0, and its `offset` there, gapless from 0.
 
@@ -84,6 +89,9 @@ def assign_sequences(
     `max_padding` more sequences than those sizes would fill. Beyond it, just enough of them are cut
     once more, into two rows with their own `start`, `length` and `ids`.
 
+    The result's `ids` are what `condense` makes of them, a checksum for instance. Pieces of the sizes
+    that stay whole are condensed before they are shuffled.
+
     Other columns are carried along, except those that the result replaces. Equal sizes are ranked by
     a hash of the piece, repeated pieces get a place each, and no pieces give no rows.
     """
@@ -101,7 +109,8 @@ def assign_sequences(
         )
     )
     ranked, demand = _rank_within_sizes(stored.drop("piece"), full)
-    places = F.broadcast(spark.createDataFrame(_places(_close_up(plan_bins(demand), full, max_padding))))
+    runs = _close_up(plan_bins(demand), full, max_padding)
+    places = F.broadcast(spark.createDataFrame(_places(runs)))
     nth = "(rank - first_rank)"
     parts = (
         ranked.join(places, "size")
@@ -110,14 +119,8 @@ def assign_sequences(
         .select("number", "place", F.inline(_parts(full, grain)))
         .withColumn("offset", F.sum(length).over(Window.partitionBy("sequence_id").orderBy("place")) - length)
     )
-    part = (
-        F.col("piece")
-        .withField("start", F.col("piece.start") + F.col("skipped"))
-        .withField("length", length)
-        .withField("ids", F.substr("piece.ids", F.col("skipped") * _TOKEN.itemsize + 1, length * _TOKEN.itemsize))
-    )
-    located = stored.select("number", "piece").join(parts, "number")
-    return located.withColumn("piece", part).select("piece.*", "sequence_id", "offset")
+    may_be_cut = F.col("size").isin(sorted({size for run in runs if run.stride < full for size in run.pattern}))
+    return _fill_parts(parts, stored, may_be_cut, condense)
 
 
 def build_sequences(assigned: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -190,6 +193,26 @@ def _parts(full: int, grain: int) -> Column:
     return F.when(F.col("size") > room, in_two).otherwise(F.array(part(sequence_id, nothing, length)))
 
 
+def _fill_parts(
+    parts: DataFrame, stored: DataFrame, may_be_cut: Column, condense: Callable[[Column], Column]
+) -> DataFrame:
+    """Each part with the columns of its piece, narrowed to its own ids."""
+    ids, length, skipped = F.col("piece.ids"), F.col("length"), F.col("skipped")
+    pieces = stored.select(
+        "number",
+        F.col("piece").withField("ids", F.when(~may_be_cut, condense(ids))).alias("piece"),
+        F.when(may_be_cut, ids).alias("uncut"),
+    )
+    own_ids = F.substr("uncut", skipped * _TOKEN.itemsize + 1, length * _TOKEN.itemsize)
+    part = (
+        F.col("piece")
+        .withField("start", F.col("piece.start") + skipped)
+        .withField("length", length)
+        .withField("ids", F.coalesce(ids, condense(own_ids)))
+    )
+    return pieces.join(parts, "number").withColumn("piece", part).select("piece.*", "sequence_id", "offset")
+
+
 class _Encoder:
     """Any `tokenizers` model, fed word by word if white space means nothing to it, and otherwise text by text."""
 

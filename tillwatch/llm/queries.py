@@ -23,6 +23,7 @@ from tillwatch.llm.tokens import tokenizer_file
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
+_PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 _LOWER_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
@@ -33,7 +34,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packed_pieces(read_documents(spark, data_dir)).drop("ids")
+    placed = assign_sequences(_pieces(read_documents(spark, data_dir)), SEQUENCE_TOKENS, condense=F.crc32)
+    return placed.withColumnRenamed("ids", "ids_crc32").select(*_PIECE_COLUMNS)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +140,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The token pieces of `documents`, each with its place in a sequence and a checksum of its ids."""
-    pieces = token_pieces(documents, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return assign_sequences(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    placed = assign_sequences(_pieces(documents), SEQUENCE_TOKENS)
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(*_PIECE_COLUMNS, "ids")
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    return token_pieces(documents, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
 
 def _sha256(data: Column | str) -> Column:
