@@ -75,8 +75,11 @@ def blocks_of(page):
         (f"<p>&#{'9' * 5_000};&amp;", ["\ufffd&"]),
         ("<p>cut off <a href='", ["cut off"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
+        ("<p>a<span hidden>no<span>no<span>no</span></span>no</span>", ["a"]),
+        ("<p>a<span class=ad><span>Ad:</span> buy now</span>b", ["a", "Ad: buy now", "b"]),
+        ("<p><span hidden><span/>no</span>a</p><p><span hidden><span>no</p><p>b", ["a", "b"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_parsing(page, blocks):
     assert blocks_of(page) == blocks

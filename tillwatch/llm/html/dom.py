@@ -117,6 +117,8 @@ class _Builder:
         self.nodes = [Node("", KINDS["box"], 0, "", 0, 0, 1)]
         self._stack = [0]
         self._open_tags = Counter([""])
+        # Per inline node, the open elements of its own tag inside it, whose end tags must not end it.
+        self._namesakes: Counter[int] = Counter()
         self._run: list[str] = []
         self._link_chars = 0
         self._link_depth = 0
@@ -144,13 +146,18 @@ class _Builder:
             suspect = BOILERPLATE_HINTS if current.kind in (KINDS["box"], KINDS["article"]) else HINTS["advert"]
             if hidden or hints & suspect or tag in _UNREAD:
                 self._push(tag, hints, signature, hidden or tag in _UNREAD)
+            elif tag == current.tag and tag != "a" and not attributes.endswith("/"):
+                self._namesakes[self._stack[-1]] += 1
         if tag == "a":
             self._link_depth = len(self._stack)
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if self._open_tags[tag]:
+        place = self._stack[-1]
+        if self._namesakes.get(place) and self.nodes[place].tag == tag:
+            self._namesakes[place] -= 1
+        elif self._open_tags[tag]:
             while self._pop() != tag:
                 pass
 
