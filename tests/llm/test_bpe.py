@@ -1,6 +1,8 @@
 import hashlib
+import string
 import sys
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -52,6 +54,12 @@ def test_runs_where_equal_merges_compete(library, encoder, unit):
     assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_marks_next_to_letters_contractions_and_special_tokens(library, encoder):
+    sides = ["", " ", "a", " The", "Z", "it'", "s", "ll", "é", "7", "@", "[", "..", "<|endoftext", ">", "<|endoftext|>"]
+    texts = list(map("".join, product(sides, string.punctuation, sides)))
+    assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260) | st.integers(0, 60_000)))
 def test_any_ids_decode_alike(library, decoder, ids):

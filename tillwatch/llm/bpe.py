@@ -8,6 +8,7 @@ is compatible. A place that leads nowhere is never tried twice, which makes the
 
 import json
 import re
+import string
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -39,6 +40,9 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 # The last two UTF-8 bytes of each white-space character beyond ASCII; U+3000 is the highest.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 
+_SPELLED_SPACE = next(char for char, byte in _BYTE_OF.items() if byte == ord(" "))
+_ASCII_WORD = re.compile(" ?[A-Za-z]+")
+
 
 def encode(documents: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     """Every row with the `token_ids` of its `text`, as the byte-level BPE in a `tokenizers` JSON file gives them.
@@ -133,12 +137,14 @@ class Encoder:
         self._split_special = re.compile(f"({longest_first or '(?!)'})").split
         # Which characters are letters changes with the Unicode version, so the file format's own splitter decides.
         self._split_pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        marks = set(string.punctuation).difference(*self._special)
+        self._is_mark = np.isin(np.arange(_BYTES), list(map(ord, marks)))
         self._cache = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, offsets = flat_bytes(texts)
-        cuts = np.flatnonzero(_word_borders(data, offsets))
+        cuts = np.flatnonzero(_word_borders(data, offsets, self._is_mark))
         return self._cache.ids(cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets)))
 
     def _encode_word(self, word: str) -> list[int]:
@@ -147,10 +153,16 @@ class Encoder:
             if part in self._special:
                 ids.append(self._special[part])
             else:
-                for piece, _ in self._split_pieces(part):
+                for piece in self._pieces(part):
                     ids += map(self._ids.__getitem__, self._backtrack(piece))
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        """The parts of a text that no merge crosses, spelled as in the vocabulary."""
+        if _ASCII_WORD.fullmatch(text):
+            return [text.replace(" ", _SPELLED_SPACE)]
+        return [piece for piece, _ in self._split_pieces(text)]
+
     def _backtrack(self, piece: str) -> list[int]:
         """The tokens of one piece. Places count backwards, from its length less one down to 0."""
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
@@ -213,13 +225,19 @@ def _encoder(spec_text: str) -> Encoder:
     return Encoder(spec_text)
 
 
-def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no piece crosses: the ends of texts, and where ASCII white space follows something else."""
+def _word_borders(data: np.ndarray, offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Places that no piece crosses: the ends of texts, and where ASCII white space follows something else.
+
+    A byte that `is_mark` is also cut from an ASCII letter before it, so that a word is encoded once
+    and not again with each punctuation mark.
+    """
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     borders = np.zeros(len(data) + 1, bool)
     borders[2:-1] = is_space[2:] & ~is_space[1:-1]
     doubtful = np.flatnonzero(borders[1:] & (data >= 0x80))
     last_bytes = data[doubtful - 1].astype(np.int32) << 8 | data[doubtful]
     borders[doubtful[np.isin(last_bytes, _WIDE_SPACE_ENDINGS)] + 1] = False
+    folded = data[:-1] | 0x20
+    borders[1:-1] |= (folded >= ord("a")) & (folded <= ord("z")) & is_mark[data[1:]]
     borders[offsets] = True
     return borders
