@@ -27,7 +27,8 @@ from tillwatch.sources.scratch import release, releasing
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = judge_quality(_set_aside(docs), fit_references(docs))
+    lang = F.col("others")["lang"] if "lang" in docs.columns else F.lit(None)
+    judged = judge_quality(_set_aside(docs).withColumn("lang", lang), fit_references(docs))
     return _restore(judged.where("kept"), docs, {"text": F.col("text")})
 
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import filter_quality
 from tests.llm.corpus import documents_of, odd_documents, prose, sample_documents, tuples_of, words_of
 from tillwatch.llm import queries
 from tillwatch.llm.quality import fit_references, js_divergence, judge_quality
@@ -24,6 +25,23 @@ def base_figures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def writing(lang, share, seed, length=600):
+    """Text in a made-up language whose eight small words have `share`; with a share of 0, a keyword list."""
+    draw = random.Random(seed)
+    return " ".join(
+        lang + "".join(draw.choices("aeioulmn", k=1 if draw.random() < share else 6)) for _ in range(length)
+    )
+
+
+def rejected(spark, rows, **fitting):
+    """The places of the rejected among pairs of a `lang` and a text."""
+    documents = spark.createDataFrame(
+        [(number, *row) for number, row in enumerate(rows)], "doc_id long, lang string, text string"
+    )
+    judged = judge_quality(documents, fit_references(documents, **fitting))
+    return sorted(row["doc_id"] for row in judged.where("not kept").collect())
+
+
 def test_sample_documents_get_exact_counts_and_agree_with_their_labels(spark, sample_dir):
     result = {row["doc_id"]: row for row in queries.quality_rules(spark, sample_dir).collect()}
     for document in sample_documents(sample_dir):
@@ -58,6 +76,42 @@ def test_junk_is_rejected_and_prose_kept_whatever_its_label(spark):
     assert sorted(doc_id for (doc_id,) in tuples_of(kept, "doc_id")) == list(range(1, 80))
 
 
+def test_a_few_missing_langs_do_not_clear_the_menus(spark, data_root):
+    folder = str(data_root / "odd")
+    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
+    bad = [row for row in sample_documents(folder) if labels.get(row["doc_id"]) == 0]
+    menus = {row["doc_id"] for row in bad if " | " in (row["text"] or "")}
+    result = queries.quality_rules(spark, folder).collect()
+    good = {row["doc_id"] for row in result if labels.get(row["doc_id"]) == 1 and not row["base_failed"]}
+    kept = {row["doc_id"] for row in result if row["kept"]}
+    assert len(menus) > 10 and not menus & kept
+    assert len(good) > 300 and good <= kept
+    filtered = filter_quality(spark, queries.read_documents(spark, folder), folder)
+    assert {row["doc_id"] for row in filtered.collect()} == kept
+
+
+@pytest.mark.parametrize("lang, share", [(None, 0.15), ("mul", 0.15), ("fi", 0.15), ("zh", 0)])
+def test_a_reference_with_few_common_words_does_not_clear_the_keywords_of_another_language(spark, lang, share):
+    rows = [("en", writing("en", 0, 0, 200))] + [("en", writing("en", 0.3, seed)) for seed in range(10)]
+    assert rejected(spark, rows + [(lang, writing("xx", share, seed)) for seed in range(10)]) == [0]
+
+
+@pytest.mark.parametrize("lang", ["fi", None, "mul"])
+def test_the_word_limit_follows_the_share_of_common_words(spark, lang):
+    rows = [(lang, writing("fi", 0, 0))] + [(lang, writing("fi", 0.15, seed)) for seed in range(10)]
+    assert rejected(spark, rows) == [0]
+
+
+def test_prose_with_few_small_words_is_kept_under_a_wrong_lang(spark):
+    rows = [(lang, writing(lang, share, seed)) for lang, share in [("en", 0.3), ("fi", 0.15)] for seed in range(20)]
+    assert rejected(spark, rows + [("en", writing("fi", 0.15, 99))]) == []
+
+
+def test_a_pooled_language_is_not_held_to_the_small_words_of_the_others(spark):
+    rows = [(lang, writing(lang, 0.2, seed)) for lang in ("aa", "bb", "cc", "dd") for seed in range(10)]
+    assert rejected(spark, rows + [("ee", writing("ee", 0.2, 0, 2_000))], max_languages=1) == []
+
+
 def test_one_long_number_does_not_sink_a_short_text(spark):
     references = fit_references(documents_of(spark, [(number, prose(number)) for number in range(30)]))
     short = documents_of(spark, [(1, f"{prose(1, 20)} {'1234567890' * 4}")])

@@ -8,7 +8,7 @@ Jensen-Shannon distance in bits, between 0 and 1.
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,7 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, covered, list_lengths, owners, sums
@@ -36,8 +36,10 @@ _WORD_EDGES = ".,;:!?\"'()[]«»“”„¿¡"
 
 # A common word makes up at least one in so many words, so a language cannot have more than that many.
 _COMMON_ONE_IN = 500
-# The ISO 639 code for several languages at once.
-_POOLED = "mul"
+# Common words that make up less of a language than this are accidents of topic, which good texts can do without.
+_MIN_COMMON_SHARE = 0.05
+# The ISO 639 codes for several languages at once and for an undetermined one.
+_POOLED, _UNKNOWN = "mul", "und"
 
 _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, reference_lang string, char_distance double, word_distance double"""
@@ -53,6 +55,10 @@ class QualityRules:
     A distance is only held against texts of at least `min_chars_to_compare` characters or
     `min_words_to_compare` words, and its limit widens by `noise_allowance` times the divergence
     that chance alone gives a text of that length.
+
+    A text lacks a reference's common words if it has under `min_common_ratio` times their expected
+    share. The fewer of them a language has, the nearer to it such a text is, so its word limit is
+    at most `max_bare_ratio` times the distance of a text without any.
     """
 
     min_words: int = 20
@@ -63,16 +69,33 @@ class QualityRules:
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 40
     noise_allowance: float = 1.0
+    min_common_ratio: float = 0.5
+    max_bare_ratio: float = 0.9
 
 
 @dataclass(frozen=True)
 class Reference:
-    """The shares of a language's character classes, and of its common `words` followed by all others."""
+    """The shares of a language's character classes, and of its common `words` followed by all others.
+
+    If several languages were pooled, `least_share` is the smallest share that `words` have in any of them.
+    """
 
     lang: str
     char_shares: np.ndarray
     words: list[str]
     word_shares: np.ndarray
+    least_share: float = 1.0
+
+    @property
+    def expected_share(self) -> float:
+        """The share of `words` to be expected of any prose that this stands for; 0 if prose can do without them."""
+        share = min(1 - self.word_shares[-1], self.least_share)
+        return share if share >= _MIN_COMMON_SHARE else 0.0
+
+    @property
+    def bare_distance(self) -> float:
+        """The word distance of a text that has none of `words`."""
+        return np.sqrt(js_divergence(np.array([[0] * len(self.words) + [1]]), self.word_shares)[0])
 
 
 def fit_references(
@@ -83,8 +106,7 @@ def fit_references(
     Documents without a `lang` form the language `und`. The `max_languages` with the most text get a
     reference each, and all others share the reference `mul`, so the model is bounded and no text is left out.
     """
-    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None)
-    labelled = documents.select(F.coalesce(lang, F.lit("und")).alias("lang"), text_of().alias("text"))
+    labelled = documents.select(_lang_of(documents).alias("lang"), text_of().alias("text"))
     schema = "lang string, word string, slot int, count long"
     counts = map_chunks(labelled, partial(_count, rules), schema, 2 * CHUNK_BYTES)
     totals = materialize(counts.groupBy("lang", "word", "slot").agg(F.sum("count").alias("count")))
@@ -94,8 +116,12 @@ def fit_references(
         F.isnull("word") | (F.col("count") * _COMMON_ONE_IN >= F.col("size"))
     )
     rows = sorted(needed.collect(), key=itemgetter("lang"))
+    fitted = {name: _reference(name, list(own), common_words) for name, own in groupby(rows, itemgetter("lang"))}
+    if _POOLED in fitted:
+        small = totals.where(~F.col("lang").isin([name for name in fitted if name != _POOLED]))
+        fitted[_POOLED] = replace(fitted[_POOLED], least_share=_least_share(small, fitted[_POOLED].words))
     release(totals)
-    return [_reference(name, list(own), common_words) for name, own in groupby(rows, itemgetter("lang"))]
+    return list(fitted.values())
 
 
 def judge_quality(
@@ -103,10 +129,14 @@ def judge_quality(
 ) -> DataFrame:
     """Every row with its counts, its distances to the nearest reference, and the verdict `kept`.
 
-    `references` default to those of `documents` themselves. A text is compared with all of them,
-    so a wrong or missing `lang` cannot get it rejected. The counts are `n_words`, `word_chars`
-    (code points in words), `n_symbols` (characters of `#*$%&|<>`), `n_dup_lines` (lines with a word
-    that equal an earlier line) and `n_repeat_words`; `base_failed` is the verdict of the base rules.
+    `references` default to those of `documents` themselves. A text is compared with that of its
+    `lang` and with those whose common words it does not lack, so prose with a wrong or missing `lang`
+    still finds its language. Mixed references (`und`, `mul`) and other languages with next to no
+    common words are only for texts whose `lang` has no reference. A text left with none is compared with all.
+
+    The counts are `n_words`, `word_chars` (code points in words), `n_symbols` (characters of
+    `#*$%&|<>`), `n_dup_lines` (lines with a word that equal an earlier line) and `n_repeat_words`;
+    `base_failed` is the verdict of the base rules.
 
     A null or empty text has no words and fails them. Without any reference the distances are null
     and the base rules decide alone. Rows are judged one by one, so repeated rows get equal
@@ -114,7 +144,7 @@ def judge_quality(
     columns of the same name.
     """
     references = fit_references(documents, rules) if references is None else references
-    return with_computed(documents, partial(_judge, references, rules), [text_of()], _RESULT)
+    return with_computed(documents, partial(_judge, references, rules), [text_of(), _lang_of(documents)], _RESULT)
 
 
 def js_divergence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -127,6 +157,11 @@ def js_divergence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.clip(entropy((observed + shares) / 2) - (entropy(observed) + entropy(shares)) / 2, 0, 1)
 
 
+def _lang_of(documents: DataFrame) -> Column:
+    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None)
+    return F.coalesce(lang, F.lit(_UNKNOWN))
+
+
 def _pool_small_languages(totals: DataFrame, max_languages: int) -> DataFrame:
     """The counts of the largest languages as they are, and those of all others added up as `mul`."""
     sizes = totals.where((F.col("slot") == _CLASSES) & (F.col("lang") != _POOLED))
@@ -136,6 +171,13 @@ def _pool_small_languages(totals: DataFrame, max_languages: int) -> DataFrame:
     return totals.where(is_large).unionByName(others.withColumn("lang", F.lit(_POOLED)))
 
 
+def _least_share(totals: DataFrame, words: list[str]) -> float:
+    """The smallest share that `words` have in any language of `totals`."""
+    common = F.sum(F.when(F.col("word").isin(words), F.col("count")).otherwise(0))
+    size = F.sum(F.when(F.col("slot") == _CLASSES, F.col("count")))
+    return totals.groupBy("lang").agg((common / size).alias("share")).agg(F.min("share")).first()[0]
+
+
 def _reference(lang: str, rows: list[Row], common_words: int) -> Reference:
     slots = {row["slot"]: row["count"] for row in rows if row["word"] is None}
     classes, n_words = np.array([slots[slot] for slot in range(_CLASSES)]), slots[_CLASSES]
@@ -169,7 +211,7 @@ def _count(rules: QualityRules, chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _judge(references: list[Reference], rules: QualityRules, texts: pa.Array) -> Columns:
+def _judge(references: list[Reference], rules: QualityRules, texts: pa.Array, langs: pa.Array) -> Columns:
     words = Words(texts)
     repeated = _repeated_words(words, rules.repeat_window)
     base_failed = _fails_base(words, repeated, rules)
@@ -188,19 +230,23 @@ def _judge(references: list[Reference], rules: QualityRules, texts: pa.Array) ->
 
     classes = _class_counts(texts)
     by_chars = np.array([js_divergence(classes, reference.char_shares) for reference in references])
-    by_words = _word_divergences(words, references)
-    nearest = (by_chars + by_words).argmin(axis=0)
-    by_chars, by_words = (values[nearest, np.arange(len(texts))] for values in (by_chars, by_words))
+    by_words, n_common = _compare_words(words, references)
+    expected = np.outer([reference.expected_share for reference in references], words.counts)
+    lacking = n_common < rules.min_common_ratio * expected
+    nearest = np.where(_comparable(references, langs, lacking), by_chars + by_words, np.inf).argmin(axis=0)
+    by_chars, by_words, lacking = (values[nearest, np.arange(len(texts))] for values in (by_chars, by_words, lacking))
 
-    def too_far(divergence: np.ndarray, limit: float, bins: np.ndarray | int) -> np.ndarray:
+    def too_far(divergence: np.ndarray, limit: np.ndarray | float, bins: np.ndarray | int) -> np.ndarray:
         # The characters of a word go together, so words count as the independent draws for both histograms.
         by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(words.counts, 1))
         return divergence > limit**2 + rules.noise_allowance * by_chance
 
     n_chars = classes.sum(axis=1)
     word_bins = np.array([len(reference.word_shares) for reference in references])[nearest]
+    bare = np.array([reference.bare_distance for reference in references])[nearest]
+    word_limit = np.minimum(rules.max_word_distance, np.where(lacking, rules.max_bare_ratio * bare, np.inf))
     odd_chars = (n_chars >= rules.min_chars_to_compare) & too_far(by_chars, rules.max_char_distance, _CLASSES)
-    odd_words = (words.counts >= rules.min_words_to_compare) & too_far(by_words, rules.max_word_distance, word_bins)
+    odd_words = (words.counts >= rules.min_words_to_compare) & too_far(by_words, word_limit, word_bins)
     return {
         **result,
         "kept": ~(base_failed | odd_chars | odd_words),
@@ -210,6 +256,17 @@ def _judge(references: list[Reference], rules: QualityRules, texts: pa.Array) ->
     }
 
 
+def _comparable(references: list[Reference], langs: pa.Array, lacking: np.ndarray) -> np.ndarray:
+    """Per reference and text, whether the reference may judge the text."""
+    names = [reference.lang for reference in references]
+    single = ~np.isin(names, [_POOLED, _UNKNOWN])[:, None]
+    telling = single & np.array([[reference.expected_share > 0] for reference in references])
+    place = pc.index_in(langs, pa.array(names, langs.type)).fill_null(-1).to_numpy()
+    own = single & (np.arange(len(references))[:, None] == place)
+    comparable = own | (~lacking & (telling | ~own.any(axis=0)))
+    return comparable | ~comparable.any(axis=0)
+
+
 def _fails_base(words: Words, repeated: np.ndarray, rules: QualityRules) -> np.ndarray:
     return (words.counts < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words.counts)
 
@@ -237,19 +294,21 @@ def _plain_forms(words: Words) -> tuple[pa.Array, np.ndarray]:
     return forms.dictionary, forms.indices.to_numpy()[codes]
 
 
-def _word_divergences(words: Words, references: list[Reference]) -> np.ndarray:
+def _compare_words(words: Words, references: list[Reference]) -> tuple[np.ndarray, np.ndarray]:
+    """Per reference and text, the divergence of the text's words, and how many of them are common ones."""
     known = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
     forms, codes = _plain_forms(words)
     place = pc.index_in(forms, known).fill_null(-1).to_numpy()[codes]
     row, place = owners(words.counts)[place >= 0], place[place >= 0]
     counts = np.zeros((len(words.counts), len(known)), np.int32)
     np.add.at(counts.reshape(-1), row * len(known) + place, np.int32(1))
-    divergences = []
+    divergences, n_common = [], []
     for reference in references:
         common = counts[:, pc.index_in(pa.array(reference.words, pa.string()), known).to_numpy()]
-        histogram = np.column_stack([common, words.counts - common.sum(axis=1)])
+        n_common.append(common.sum(axis=1))
+        histogram = np.column_stack([common, words.counts - n_common[-1]])
         divergences.append(js_divergence(histogram, reference.word_shares))
-    return np.array(divergences)
+    return np.array(divergences), np.array(n_common)
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
