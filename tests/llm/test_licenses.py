@@ -14,6 +14,10 @@ def plain(text):
     return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
 
+def wordings(name):
+    return [template.text for template in DEFAULT_TEMPLATES if template.license == name]
+
+
 def test_sample_documents_match_a_search_for_the_notices(spark, sample_dir):
     texts = {row["doc_id"]: plain(row["text"]) for row in sample_documents(sample_dir)}
     notices = [(template.license, plain(template.text)) for template in DEFAULT_TEMPLATES]
@@ -45,6 +49,24 @@ def test_containment_is_exact_and_local(spark, settings):
     assert tuples_of(found, "doc_id", "containment") == Counter([(1, 0.9), (2, 0.8)])
 
 
+def test_separate_notices_of_one_family_are_all_reported(spark):
+    # The header's changed word is made up for the test.
+    line, header = wordings("LGPL-3.0")[0], wordings("GPL-2.0")[1].replace("redistribute", "share")
+    pairs = [(line, header), (header, line)]
+    texts = [f"{first} {prose(gap, gap)} {second}" for first, second in pairs for gap in (0, 1, 7, 30, 500)]
+    notices = [("LGPL-3.0", 1.0), ("GPL-2.0", 35 / 38)]
+    found = scan_licenses(documents_of(spark, enumerate(texts)))
+    expected = Counter((number, *notice) for number in range(len(texts)) for notice in notices)
+    assert tuples_of(found, "doc_id", "license", "containment") == expected
+
+
+def test_a_repeated_notice_is_reported_once_and_without_its_relatives(spark):
+    cases = [(text, before, gap) for text in wordings("LGPL-2.1") for before in range(8) for gap in (0, 1, 3, 200)]
+    texts = [f"{prose(1, before)} {text} {prose(2, gap)} {text}" for text, before, gap in cases]
+    found = scan_licenses(documents_of(spark, enumerate(texts)))
+    assert tuples_of(found, "doc_id", "license") == Counter((number, "LGPL-2.1") for number in range(len(texts)))
+
+
 def test_odd_rows_and_ties(spark):
     notice, both = "Under the MIT License.", "CC BY 4.0 or CC BY-SA 4.0"
     rows = odd_documents() + [(None, notice), (1, notice), (1, notice), (2, f"{prose(1, 50_000)} {both}")]

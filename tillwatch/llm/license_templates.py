@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license notice. Licenses of a `family` are so alike that only the closest is reported."""
+    """One wording of a license notice. Licenses of a `family` are so alike that a notice counts for the closest."""
 
     license: str
     family: str

@@ -18,6 +18,8 @@ from tillwatch.llm.license_templates import DEFAULT_TEMPLATES, Template
 
 # The templates' bands are broadcast; this bounds them to a few million.
 MAX_TEMPLATE_CHARS = 500_000
+# An offset beyond the end of any passage.
+_NEVER = 2**30
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,9 @@ def scan_licenses(
 
     Words are runs of letters and digits in lower case, so case, punctuation, line breaks and comment
     signs do not matter. The shingles of a match must lie together, within three times the template's
-    length. Of a family only the licenses with the highest containment are reported, all of them in a tie.
+    length. Its place is the shortest stretch of words that holds them all. A match gives way only to
+    one of its family that overlaps it and has a higher containment, so separate notices and ties are
+    all reported. A license found in several places gets the highest of their containments.
 
     A null or empty text, like any without a notice, has no row. A null id is reported as null.
     Repeated rows are reported once; rows that share only their id are separate documents. Other
@@ -71,20 +75,51 @@ def scan_licenses(
     # Surroundings start on a grid, so that the many hits of one notice collapse before the shuffle.
     first_word = F.greatest(F.col("position") - F.col("position") % F.col("span") - F.col("span"), F.lit(0))
     surroundings = F.slice("words", first_word + 1, 3 * F.col("span") + settings.window_shingles)
-    candidates = hits.select(*IDENTITY, "template", F.array_join(surroundings, " ").alias("passage")).distinct()
+    passage = F.array_join(surroundings, " ").alias("passage")
+    candidates = hits.select(*IDENTITY, "template", first_word.alias("first_word"), passage).distinct()
 
-    expected = known.select("template", "license", "family", _shingles("words", settings).alias("expected"))
-    shared = F.size(F.array_intersect("expected", _shingles("words", settings)))
+    shingles = _shingles("words", settings)
+    expected = known.select("template", "license", "family", F.array_distinct(shingles).alias("expected"))
     matches = (
         candidates.withColumn("words", F.split("passage", " "))
         .join(F.broadcast(expected), "template")
-        .groupBy(*IDENTITY, "license", "family")
-        .agg(F.max(shared / F.size("expected")).alias("containment"))
+        .withColumn("containment", F.size(F.array_intersect("expected", shingles)) / F.size("expected"))
         .where(F.col("containment") >= settings.min_containment)
     )
-    place = F.rank().over(Window.partitionBy(*IDENTITY, "family").orderBy(F.desc("containment")))
-    closest = matches.withColumn("place", place).where(F.col("place") == 1)
-    return closest.select(doc_id_of(F.col("id")).alias("doc_id"), "license", "family", "containment")
+    closest = _closest_in_each_place(_with_places(matches, expected, settings))
+    found = closest.groupBy(*IDENTITY, "license", "family").agg(F.max("containment").alias("containment"))
+    return found.select(doc_id_of(F.col("id")).alias("doc_id"), "license", "family", "containment")
+
+
+def _with_places(matches: DataFrame, expected: DataFrame, settings: ScanSettings) -> DataFrame:
+    """A row for each shortest stretch, of `length` words from `start`, with all shingles that a passage matched."""
+    keys = [*IDENTITY, "template", "first_word"]
+    columns = [*keys, "license", "family", "containment"]
+    wanted = expected.select("template", F.explode("expected").alias("shingle"))
+    # From an exploded column Spark would infer a filter, and compute the shingles of every single hit for it.
+    numbered = F.posexplode(_shingles("words", settings)).alias("offset", "shingle")
+    # One shuffle by document serves all the windows and groups that follow.
+    shingles = matches.repartition(*IDENTITY).select(*columns, numbered)
+    copies = Window.partitionBy(*keys, "shingle").orderBy("offset")
+    shared = shingles.join(F.broadcast(wanted), ["template", "shingle"]).withColumns(
+        {"previous": F.lag("offset").over(copies), "next": F.lead("offset", default=_NEVER).over(copies)}
+    )
+
+    # A stretch must reach the first copy of every shingle, and the next copy of each that lies before its start.
+    passage = Window.partitionBy(*keys)
+    before = passage.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.greatest(F.max(F.when(F.isnull("previous"), F.col("offset"))).over(passage), F.max("next").over(before))
+    stretches = shared.withColumn("length", end - F.col("offset") + settings.shingle_words)
+    shortest = stretches.withColumn("least", F.min("length").over(passage)).where(F.col("length") == F.col("least"))
+    start = (F.col("first_word") + F.col("offset")).alias("start")
+    return shortest.select(*IDENTITY, "license", "family", "containment", start, "length").distinct()
+
+
+def _closest_in_each_place(matches: DataFrame) -> DataFrame:
+    """The matches that share no word with a better one of their family."""
+    words = matches.withColumn("word", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)))
+    rivals = words.withColumn("best", F.max("containment").over(Window.partitionBy(*IDENTITY, "family", "word")))
+    return rivals.groupBy(matches.columns).agg(F.max("best").alias("best")).where(F.col("containment") == F.col("best"))
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -102,8 +137,7 @@ def _words(text: str) -> Column:
 
 def _shingles(words: str, settings: ScanSettings) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - settings.shingle_words + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.array_join(F.slice(words, start, settings.shingle_words), " "))
-    return F.array_distinct(shingles)
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, settings.shingle_words), " "))
 
 
 def _with_bands(rows: DataFrame, settings: ScanSettings, stride: int) -> DataFrame:
