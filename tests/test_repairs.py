@@ -1,14 +1,34 @@
 """Repairs last through later maintenance and later runs of the streams, and show in the reports."""
 
-from tests.support import Feed, assert_same_rows, column_of, mapping_of, message, payment, rows_of
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import (
+    Feed,
+    assert_same_rows,
+    column_of,
+    mapping_of,
+    message,
+    payment,
+    physical_plan,
+    rows_of,
+    scratch_folders,
+    table_of,
+)
+from tillwatch.operators import corrections
+from tillwatch.operators.clean import first_copies
 from tillwatch.operators.detect import detect_anomalies
+from tillwatch.plans import maintenance
 from tillwatch.plans.layers import Copies, Layers, run_pipeline, update_reports
 from tillwatch.plans.repairs import Repairs, current_alerts, current_payments
 from tillwatch.schemas import ENVELOPE
-from tillwatch.sources.tables import read_table
+from tillwatch.session import temporary_settings
+from tillwatch.sources.tables import read_table, store
 from tillwatch.streaming.layers import start_bronze
 from tillwatch.streaming.sinks import finish
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def test_streams_that_go_on_neither_erase_nor_double_a_repair(spark, lake, tmp_path):
     hub, layers, repairs = Feed(spark, tmp_path / "messages", ENVELOPE), Layers(lake, copies=Copies.ANY), Repairs(lake)
@@ -48,3 +68,53 @@ def test_a_repair_that_runs_ahead_of_the_silver_stream_hides_none_of_its_alerts(
     Layers(lake, copies=Copies.ANY).catch_up(hub.stream)
     assert column_of(current_payments(spark, lake), "amount") == [5, 2500]
     assert column_of(current_alerts(spark, lake), "maxAmount") == [2500]
+
+
+def test_recovery_compares_whole_rows_once_and_only_for_missing_payments(spark, lake, monkeypatch):
+    kept, late, compared = [payment() for _ in range(50)], payment(7, "09:00"), []
+    store(table_of(spark, kept), lake.silver)
+    store(table_of(spark, [*kept, {**late, "amount": 8.0}, late, {**late, "amount": -1.0}]), lake.bronze)
+
+    def counting(rows, order):
+        compared.append(rows.count())
+        return first_copies(rows, order)
+
+    monkeypatch.setattr(corrections, "first_copies", counting)
+    for _ in range(2):
+        Repairs(lake).recover(spark)
+        assert_same_rows(rows_of(read_table(spark, lake.recovered)), [late])
+    assert compared == [2, 0]
+
+
+@pytest.mark.parametrize(("job", "step"), [("compact", "compact_by_date"), ("backfill", "backfill_alerts")])
+def test_many_recovered_payments_do_not_make_every_read_shuffle_silver(spark, lake, monkeypatch, job, step):
+    streamed, recovered = ([payment() for _ in range(20_000)] for _ in range(2))
+    store(table_of(spark, [*streamed, recovered[0]]), lake.silver)
+    store(table_of(spark, recovered), lake.recovered)
+    original, seen = getattr(maintenance, step), []
+
+    def watching(payments, *others):
+        seen.append((payments.count(), "hashpartitioning" in physical_plan(payments)))
+        return original(payments, *others)
+
+    monkeypatch.setattr(maintenance, step, watching)
+    with temporary_settings(spark, {BROADCAST_LIMIT: "4k"}):
+        getattr(Repairs(lake), job)(spark)
+    assert seen == [(40_000, False)]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_repairs_tell_ids_with_one_hash_apart_and_keep_only_their_results_as_scratch(spark, lake, limit):
+    ids = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other")
+    _, one, other = alike.orderBy("one").first()
+    kept, late = payment(1, transactionId=one), payment(2500, "09:00", transactionId=other)
+    store(table_of(spark, [kept]), lake.silver)
+    store(table_of(spark, [kept, late]), lake.bronze)
+    before, repairs = scratch_folders(spark), Repairs(lake)
+    with temporary_settings(spark, {BROADCAST_LIMIT: limit}):
+        changes, account = repairs.recover(spark), repairs.compact(spark)
+        repairs.backfill(spark)
+    assert_same_rows(rows_of(read_table(spark, lake.recovered)), [late])
+    assert (column_of(changes, "change"), column_of(account, "txCount")) == (["raised"], [2])
+    assert len(scratch_folders(spark) - before) == 2

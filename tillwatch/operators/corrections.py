@@ -23,6 +23,21 @@ def missing_payments(bronze: DataFrame, silver: DataFrame, validation: Validatio
     return payments.join(silver, "transactionId", "left_anti")
 
 
+def dropped_payments(bronze: DataFrame, silver: DataFrame, validation: Validation = VALIDATION) -> DataFrame:
+    """`missing_payments` for a `silver` that was made from `bronze`, and so should lack few of its payments.
+
+    The tables are compared by their ids first, so that the rows of payments in both need not be shuffled.
+    """
+    ids = validate(bronze, validation).select("transactionId").distinct()
+    lacking = materialize(_id_hashes(ids.join(silver, "transactionId", "left_anti")))
+    return missing_payments(_narrowed(bronze, lacking), _narrowed(silver, lacking), validation)
+
+
+def shared_ids(silver: DataFrame, added: DataFrame) -> DataFrame:
+    """The ids of `silver` that the much fewer `added` payments have too."""
+    return _narrowed(silver.select("transactionId"), _id_hashes(added)).join(added, "transactionId", "left_semi")
+
+
 def alert_changes(silver: DataFrame, added: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The alerts that the `added` payments raise, update or withdraw, with their figures afterwards.
 
@@ -48,3 +63,14 @@ def alert_changes(silver: DataFrame, added: DataFrame, rules: Rules = RULES) ->
     after = flag_anomalies(before.select(*USER_WINDOW.names, "addedCount", alerts.alias("alerted"), "after.*"), rules)
     change = F.when(F.col("alerted") & alerts, "updated").when(alerts, "raised").otherwise("withdrawn")
     return after.where(F.col("alerted") | alerts).withColumn("change", change).drop("alerted")
+
+
+def _id_hashes(payments: DataFrame) -> DataFrame:
+    return payments.select(F.hash("transactionId").alias("_idHash"))
+
+
+def _narrowed(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows whose id has one of the `hashes`, or all if those are too many to broadcast. Ids can share a hash."""
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), F.hash("transactionId") == F.col("_idHash"), "left_semi")

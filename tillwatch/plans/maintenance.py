@@ -57,7 +57,12 @@ def correct_alerts(
     Only dates with a change are rewritten. Run it before the backlog is merged into Silver.
     """
     backlog = bronze.select("transactionId", "userId", "amount", "currency", "eventTime")
-    changes = materialize(alert_changes(silver, missing_payments(backlog, silver, validation), rules))
+    return correct_alerts_for(missing_payments(backlog, silver, validation), silver, lake, rules)
+
+
+def correct_alerts_for(missing: DataFrame, silver: DataFrame, lake: Lake, rules: Rules = RULES) -> DataFrame:
+    """As `correct_alerts`, for a caller that has already found the payments that `silver` lacks."""
+    changes = materialize(alert_changes(silver, missing, rules))
     upsert(with_event_date(changes), lake.alerts_by_date, ["windowStart", "userId"], keep=F.col("isAnomaly"))
     return changes
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import instant, micros, shifted, span_start
 from tillwatch.operators.clean import CLOCK_LEAD
-from tillwatch.operators.corrections import missing_payments
+from tillwatch.operators.corrections import dropped_payments, shared_ids
 from tillwatch.operators.detect import detect_anomalies, flag_anomalies, user_window_profile
 from tillwatch.operators.reports import with_event_date
 from tillwatch.plans import maintenance
 from tillwatch.settings import LATENESS, RULES, VALIDATION, Rules, Validation
 from tillwatch.sources import files
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.scratch import cached
+from tillwatch.sources.scratch import cached, materialize, releasing
 from tillwatch.sources.tables import append_table, read_table, read_table_or_empty, upsert
 
 
@@ -32,13 +32,18 @@ class RepairedSpan:
     rules: Rules
 
 
-def current_payments(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Silver with the recovered payments. If the stream later accepts a copy of one, the recovered row stays."""
+def current_payments(spark: SparkSession, lake: Lake, for_reuse: bool = False) -> DataFrame:
+    """Silver with the recovered payments. If the stream later accepts a copy of one, the recovered row stays.
+
+    `for_reuse` puts the ids of those rare copies into a scratch table now. Otherwise every read
+    joins Silver to all recovered payments, which shuffles it once they are too many to broadcast.
+    """
     streamed = read_table_or_empty(spark, lake.silver)
     if not files.exists(spark, lake.recovered.path):
         return streamed
     recovered = read_table(spark, lake.recovered)
-    return streamed.join(recovered, "transactionId", "left_anti").unionByName(recovered)
+    superseded = materialize(shared_ids(streamed, recovered)) if for_reuse else recovered
+    return streamed.join(superseded, "transactionId", "left_anti").unionByName(recovered)
 
 
 def current_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -79,24 +84,29 @@ class Repairs:
         The alerts go first, so that a run which fails halfway finds the same payments missing again.
         """
         settled = self._settled(spark)
-        bronze, payments = read_table(spark, self.lake.bronze), current_payments(spark, self.lake)
-        self._catch_up(payments, repaired_span(spark, self.lake))
-        changes = maintenance.correct_alerts(bronze, payments, self.lake, self.validation, self.rules)
-        with cached(missing_payments(bronze, payments, self.validation)) as missing:
+        with releasing() as keep:
+            bronze, payments = read_table(spark, self.lake.bronze), current_payments(spark, self.lake, for_reuse=True)
+            self._catch_up(payments, repaired_span(spark, self.lake))
+            missing = materialize(dropped_payments(bronze, payments, self.validation))
+            changes = maintenance.correct_alerts_for(missing, payments, self.lake, self.rules)
             self._record(settled, payments.unionByName(missing))
             if not missing.isEmpty():
                 append_table(missing, self.lake.recovered)
-        return changes
+            return keep(changes)
 
     def backfill(self, spark: SparkSession) -> None:
         """Recompute all alerts from the current payments, open windows included, for example under new rules."""
-        settled, payments = self._settled(spark), current_payments(spark, self.lake)
-        maintenance.backfill_alerts(payments, self.lake.alerts_by_date, self.rules)
-        self._record(settled, payments)
+        with releasing():
+            settled, payments = self._settled(spark), current_payments(spark, self.lake, for_reuse=True)
+            maintenance.backfill_alerts(payments, self.lake.alerts_by_date, self.rules)
+            self._record(settled, payments)
 
     def compact(self, spark: SparkSession, dates: Sequence[date] | None = None) -> DataFrame:
         """Lay the current payments, or those of some dates, out by date, and return an account of them."""
-        return maintenance.compact_by_date(current_payments(spark, self.lake), self.lake, dates)
+        with releasing() as keep:
+            # Preparing for reuse reads the ids of all dates, which does not pay for a few.
+            payments = current_payments(spark, self.lake, for_reuse=dates is None)
+            return keep(maintenance.compact_by_date(payments, self.lake, dates))
 
     def _catch_up(self, payments: DataFrame, span: RepairedSpan | None) -> None:
         """Make the alerts by date those of `payments`, reading only what the last repair had not settled."""

@@ -156,7 +156,7 @@ def upsert(changes: DataFrame, table: Table, keys: Sequence[str], keep: Column |
 
     stored = read_table_or_empty(changes.sparkSession, table).where(partition.isin(list(gains_rows)))
     untouched = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-    only_losing = {value for value, gains in gains_rows.items() if not gains}
+    only_losing = _partitions_with_rows(stored, partition, {value for value, gains in gains_rows.items() if not gains})
     emptied = only_losing - _partitions_with_rows(untouched, partition, only_losing)
 
     replace_partitions(untouched.unionByName(changes.where(kept).select(stored.columns)), table)

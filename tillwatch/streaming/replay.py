@@ -16,6 +16,13 @@ from tillwatch.streaming.sinks import append_stream, every
 # The trigger for streams that read a replay: take each delivery as soon as it is there.
 ON_DELIVERY = every(timedelta(0))
 
+_COPY_OPTIONS = {
+    # The copy is read once, so building dictionaries for it would not pay.
+    "parquet.enable.dictionary": "false",
+    # Rows in order of time put a delivery into few files, and tasks can only share a file by its row groups.
+    "parquet.block.size": str(2 * 2**20),
+}
+
 
 class Replay:
     """`rows`, written once and then shown to a stream one `delivery` number at a time, in ascending order.
@@ -30,8 +37,7 @@ class Replay:
         self._waiting = f"{self._folder.path}/waiting"
         self._inbox = Table(f"{self._folder.path}/inbox", schema=rows.schema)
         writer = rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery")
-        # The copy is read once, so building dictionaries for it would not pay.
-        writer.option("parquet.enable.dictionary", False).parquet(self._waiting)
+        writer.options(**_COPY_OPTIONS).parquet(self._waiting)
         files.make_folder(self._spark, self._inbox.path)
 
     def __enter__(self) -> Self:
