@@ -149,6 +149,22 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while `job` runs."""
+    context, tag = spark.sparkContext, f"counted{next(_numbers)}"
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = map(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
+    ran = [stage.stageId for stage in stages if stage and stage.numCompletedTasks]
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 def run_sql(statement: str, folder: str) -> list[dict]:
     """The result of a DuckDB statement over the Parquet files of a folder."""
     with duckdb.connect() as connection:

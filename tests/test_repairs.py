@@ -1,26 +1,31 @@
 """Repairs last through later maintenance and later runs of the streams, and show in the reports."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
     Feed,
     assert_same_rows,
+    at,
     column_of,
+    data_files,
     mapping_of,
     message,
     payment,
     physical_plan,
     rows_of,
+    rows_read,
     scratch_folders,
     table_of,
 )
+from tillwatch.functions.times import micros
 from tillwatch.operators import corrections
-from tillwatch.operators.clean import first_copies
+from tillwatch.operators.clean import CLOCK_LEAD, first_copies
 from tillwatch.operators.detect import detect_anomalies
 from tillwatch.plans import maintenance
 from tillwatch.plans.layers import Copies, Layers, run_pipeline, update_reports
-from tillwatch.plans.repairs import Repairs, current_alerts, current_payments
+from tillwatch.plans.repairs import Repairs, SilverSnapshot, current_alerts, current_payments, repaired_span
 from tillwatch.schemas import ENVELOPE
 from tillwatch.session import temporary_settings
 from tillwatch.sources.tables import read_table, store
@@ -118,3 +123,62 @@ def test_repairs_tell_ids_with_one_hash_apart_and_keep_only_their_results_as_scr
     assert_same_rows(rows_of(read_table(spark, lake.recovered)), [late])
     assert (column_of(changes, "change"), column_of(account, "txCount")) == (["raised"], [2])
     assert len(scratch_folders(spark) - before) == 2
+
+
+def test_a_backfill_reads_silver_once_for_its_alerts_and_once_for_its_reach(spark, lake):
+    store(table_of(spark, [payment() for _ in range(1000)]), lake.silver)
+    assert rows_read(spark, lambda: Repairs(lake).backfill(spark)) == 2000
+
+
+def test_jobs_that_share_a_snapshot_do_not_search_silver_again(spark, lake):
+    streamed, late = [payment() for _ in range(1000)], payment(2500, "09:00", userId=None)
+    earlier_copy = {**streamed[0], "amount": 3000.0, "eventTime": at("08:00")}
+    store(table_of(spark, streamed), lake.silver)
+    store(table_of(spark, [earlier_copy]), lake.recovered)
+    store(table_of(spark, [*streamed, earlier_copy, late, late, payment(transactionId=None)]), lake.bronze)
+    before, repairs = scratch_folders(spark), Repairs(lake)
+    with SilverSnapshot(spark, lake) as silver:
+        repairs.recover(spark, silver)
+        assert rows_read(spark, lambda: repairs.compact(spark, silver=silver)) // len(streamed) == 3
+        assert rows_read(spark, lambda: repairs.backfill(spark, silver)) // len(streamed) == 1
+    compacted = read_table(spark, lake.silver_by_date).drop("eventDate")
+    assert_same_rows(rows_of(compacted), [earlier_copy, *streamed[1:], late])
+    assert mapping_of(current_alerts(spark, lake), "userId", "maxAmount") == {"ann": 3000, None: 2500}
+    assert len(scratch_folders(spark) - before) == 2
+
+
+@pytest.mark.parametrize(
+    ("streamed", "recovered", "settled", "end"),
+    [
+        ({"a": "10:01", "": "12:01"}, {"": "09:00"}, at("11:50"), at("10:05")),
+        ({"a": "10:01"}, {"b": "13:00"}, at("09:50"), at("13:05")),
+        ({"a": at("23:59", "1969-12-31")}, {}, at("23:45", "1969-12-31"), at("00:00", "1970-01-01")),
+        ({}, {"b": "13:00"}, None, at("13:05")),
+    ],
+)
+def test_a_repair_is_settled_by_the_stream_and_ends_after_the_newest_current_payment(
+    spark, lake, streamed, recovered, settled, end
+):
+    for times, table in ((streamed, lake.silver), (recovered, lake.recovered)):
+        store(table_of(spark, [payment(time=time, transactionId=name) for name, time in times.items()]), table)
+    Repairs(lake).backfill(spark)
+    span, epoch = repaired_span(spark, lake), at("00:00", "1970-01-01")
+    assert span.settled == (micros(settled - epoch) if settled else -micros(CLOCK_LEAD))
+    assert span.end == micros(end - epoch)
+
+
+def test_a_repair_of_an_empty_lake_reaches_nowhere(spark, lake):
+    Repairs(lake).backfill(spark)
+    assert repaired_span(spark, lake) is None
+
+
+def test_first_arrivals_are_stored_with_the_statistics_that_time_filters_need(spark, lake, tmp_path):
+    hub, encoding = Feed(spark, tmp_path / "messages", ENVELOPE), "spark.sql.parquet.outputTimestampType"
+    hub.add(message(payment(5, "10:00")))
+    with temporary_settings(spark, {encoding: "INT96"}):
+        spark.conf.unset(encoding)
+        Layers(lake).catch_up(hub.stream)
+        assert spark.conf.get(encoding, None) is None
+    footers = [pq.read_metadata(f"{lake.silver.path}/{name}") for name in data_files(lake.silver)]
+    (footer,) = [footer for footer in footers if footer.num_rows]
+    assert footer.row_group(0).column(footer.schema.names.index("eventTime")).statistics.max == at("10:00")

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import instant, micros, shifted, span_start
+from tillwatch.functions.times import instant, micros
 from tillwatch.operators.clean import CLOCK_LEAD
 from tillwatch.operators.corrections import dropped_payments, shared_ids
 from tillwatch.operators.detect import detect_anomalies, flag_anomalies, user_window_profile
@@ -16,8 +18,9 @@ from tillwatch.plans import maintenance
 from tillwatch.settings import LATENESS, RULES, VALIDATION, Rules, Validation
 from tillwatch.sources import files
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.scratch import cached, materialize, releasing
+from tillwatch.sources.scratch import cached, materialize, release, releasing
 from tillwatch.sources.tables import append_table, read_table, read_table_or_empty, upsert
+from tillwatch.streaming.batches import newest_time
 
 
 @dataclass(frozen=True)
@@ -32,17 +35,44 @@ class RepairedSpan:
     rules: Rules
 
 
-def current_payments(spark: SparkSession, lake: Lake, for_reuse: bool = False) -> DataFrame:
+class SilverSnapshot:
+    """The `rows` that the Silver stream has stored by now, and the rare ids among them that were also recovered.
+
+    Recovery only adds ids that the snapshot lacks, so repair jobs that run in a row can share one, and
+    need not each search Silver for those ids and for its newest payment. Leaving a `with` block frees it.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake) -> None:
+        self.rows = read_table_or_empty(spark, lake.silver)
+        shared = shared_ids(self.rows, read_table_or_empty(spark, lake.recovered))
+        self.superseded = materialize(shared) if files.exists(spark, lake.recovered.path) else shared
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        release(self.superseded)
+
+    @cached_property
+    def newest(self) -> Row:
+        """The newest event time in microseconds of all `streamed` rows, and of the `current` ones, not superseded."""
+        marked = self.rows.join(self.superseded.withColumn("isSuperseded", F.lit(True)), "transactionId", "left")
+        time = F.unix_micros("eventTime")
+        current = F.when(F.isnull("isSuperseded"), time)
+        return marked.agg(F.max(time).alias("streamed"), F.max(current).alias("current")).first()
+
+
+def current_payments(spark: SparkSession, lake: Lake, silver: SilverSnapshot | None = None) -> DataFrame:
     """Silver with the recovered payments. If the stream later accepts a copy of one, the recovered row stays.
 
-    `for_reuse` puts the ids of those rare copies into a scratch table now. Otherwise every read
+    A snapshot of `silver` has the ids of those rare copies in a scratch table. Without one, every read
     joins Silver to all recovered payments, which shuffles it once they are too many to broadcast.
     """
-    streamed = read_table_or_empty(spark, lake.silver)
+    streamed = read_table_or_empty(spark, lake.silver) if silver is None else silver.rows
     if not files.exists(spark, lake.recovered.path):
         return streamed
     recovered = read_table(spark, lake.recovered)
-    superseded = materialize(shared_ids(streamed, recovered)) if for_reuse else recovered
+    superseded = recovered if silver is None else silver.superseded
     return streamed.join(superseded, "transactionId", "left_anti").unionByName(recovered)
 
 
@@ -71,41 +101,49 @@ def repaired_span(spark: SparkSession, lake: Lake) -> RepairedSpan | None:
 
 @dataclass(frozen=True)
 class Repairs:
-    """Maintenance of a lake whose streams wait `delay` for late rows. Each job may be repeated, in any order."""
+    """Maintenance of a lake whose streams wait `delay` for late rows. Each job may be repeated, in any order.
+
+    A job works on the snapshot of `silver` that it is given, or else takes one of its own.
+    """
 
     lake: Lake
     validation: Validation = VALIDATION
     rules: Rules = RULES
     delay: timedelta = LATENESS
 
-    def recover(self, spark: SparkSession) -> DataFrame:
+    def recover(self, spark: SparkSession, silver: SilverSnapshot | None = None) -> DataFrame:
         """Add the payments of Bronze that Silver lacks, correct the alerts for them, and return the changed alerts.
 
         The alerts go first, so that a run which fails halfway finds the same payments missing again.
         """
-        settled = self._settled(spark)
         with releasing() as keep:
-            bronze, payments = read_table(spark, self.lake.bronze), current_payments(spark, self.lake, for_reuse=True)
+            bronze, silver = read_table(spark, self.lake.bronze), silver or SilverSnapshot(spark, self.lake)
+            settled, payments = self._settled(silver), current_payments(spark, self.lake, silver)
             self._catch_up(payments, repaired_span(spark, self.lake))
             missing = materialize(dropped_payments(bronze, payments, self.validation))
             changes = maintenance.correct_alerts_for(missing, payments, self.lake, self.rules)
-            self._record(settled, payments.unionByName(missing))
+            self._record(settled, silver, read_table_or_empty(spark, self.lake.recovered).unionByName(missing))
             if not missing.isEmpty():
                 append_table(missing, self.lake.recovered)
             return keep(changes)
 
-    def backfill(self, spark: SparkSession) -> None:
+    def backfill(self, spark: SparkSession, silver: SilverSnapshot | None = None) -> None:
         """Recompute all alerts from the current payments, open windows included, for example under new rules."""
         with releasing():
-            settled, payments = self._settled(spark), current_payments(spark, self.lake, for_reuse=True)
+            silver = silver or SilverSnapshot(spark, self.lake)
+            settled, payments = self._settled(silver), current_payments(spark, self.lake, silver)
             maintenance.backfill_alerts(payments, self.lake.alerts_by_date, self.rules)
-            self._record(settled, payments)
+            self._record(settled, silver, read_table_or_empty(spark, self.lake.recovered))
 
-    def compact(self, spark: SparkSession, dates: Sequence[date] | None = None) -> DataFrame:
+    def compact(
+        self, spark: SparkSession, dates: Sequence[date] | None = None, silver: SilverSnapshot | None = None
+    ) -> DataFrame:
         """Lay the current payments, or those of some dates, out by date, and return an account of them."""
         with releasing() as keep:
-            # Preparing for reuse reads the ids of all dates, which does not pay for a few.
-            payments = current_payments(spark, self.lake, for_reuse=dates is None)
+            # Taking a snapshot reads the ids of all dates, which does not pay for a few.
+            if silver is None and dates is None:
+                silver = SilverSnapshot(spark, self.lake)
+            payments = current_payments(spark, self.lake, silver)
             return keep(maintenance.compact_by_date(payments, self.lake, dates))
 
     def _catch_up(self, payments: DataFrame, span: RepairedSpan | None) -> None:
@@ -118,18 +156,18 @@ class Repairs:
         with cached(with_event_date(flag_anomalies(recent, self.rules).where(may_have_alerted))) as windows:
             upsert(windows, self.lake.alerts_by_date, ["windowStart", "userId"], keep=F.col("isAnomaly"))
 
-    def _settled(self, spark: SparkSession) -> int:
+    def _settled(self, silver: SilverSnapshot) -> int:
         """The start of the first window that the Silver stream can still add to."""
-        border = self._border(read_table_or_empty(spark, self.lake.silver), -self.delay)
-        return -micros(CLOCK_LEAD) if border is None else border
+        newest = silver.newest.streamed
+        return -micros(CLOCK_LEAD) if newest is None else self._border(newest, -self.delay)
 
-    def _record(self, settled: int, payments: DataFrame) -> None:
-        if (end := self._border(payments, self.rules.window)) is not None:
-            limits = asdict(self.rules)
+    def _record(self, settled: int, silver: SilverSnapshot, recovered: DataFrame) -> None:
+        if times := {silver.newest.current, newest_time(recovered)} - {None}:
+            limits, end = asdict(self.rules), self._border(max(times), self.rules.window)
             reach = {"settled": settled, "end": end, "window": micros(limits.pop("window"))}
-            files.publish_note(payments.sparkSession, self.lake.repair_log, {**reach, "limits": limits})
+            files.publish_note(recovered.sparkSession, self.lake.repair_log, {**reach, "limits": limits})
 
-    def _border(self, payments: DataFrame, offset: timedelta) -> int | None:
-        """The start of the window that lies `offset` from the newest payment."""
-        start = span_start(shifted(F.max("eventTime"), offset), self.rules.window)
-        return payments.agg(F.unix_micros(start)).first()[0]
+    def _border(self, newest: int, offset: timedelta) -> int:
+        """The start of the window that lies `offset` from the `newest` payment, both in microseconds."""
+        time = newest + micros(offset)
+        return time - time % micros(self.rules.window)

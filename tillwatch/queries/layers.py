@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import DAY, utc_date
 from tillwatch.operators import clean, detect, ingest, reports
 from tillwatch.plans.layers import Copies, Layers, refresh_reports, run_pipeline
-from tillwatch.plans.repairs import Repairs
+from tillwatch.plans.repairs import Repairs, SilverSnapshot
 from tillwatch.queries import common_sql as sql
 from tillwatch.queries.lateness import DELIVERY
 from tillwatch.schemas import ARRIVAL_ORDER
@@ -123,9 +123,10 @@ def end_to_end_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     repairs = Repairs(lake)
     # Maintenance runs on a schedule, so a second pass must leave everything as it is.
     for _ in range(2):
-        repairs.recover(spark)
-        payments = repairs.compact(spark).select("eventDate", "txCount")
-        repairs.backfill(spark)
+        with SilverSnapshot(spark, lake) as silver:
+            repairs.recover(spark, silver)
+            payments = repairs.compact(spark, silver=silver).select("eventDate", "txCount")
+            repairs.backfill(spark, silver)
         refresh_reports(spark, lake)
     recovered = read_table_or_empty(spark, lake.recovered).groupBy(utc_date("eventTime").alias("eventDate"))
     return (

@@ -11,6 +11,7 @@ from tillwatch.operators.clean import CLOCK, REQUIRED_FIELDS, to_silver, validat
 from tillwatch.operators.detect import detect_anomalies, user_window_stats
 from tillwatch.operators.ingest import to_bronze
 from tillwatch.schemas import ARRIVAL_ORDER, PAYMENT
+from tillwatch.session import not_yet_set, temporary_settings
 from tillwatch.settings import LATENESS, RULES, VALIDATION, WINDOW, Rules, Validation
 from tillwatch.sources import files
 from tillwatch.sources.lake import Lake
@@ -19,6 +20,10 @@ from tillwatch.streaming.batches import Handover, append_batch_once, is_passed,
 from tillwatch.streaming.health import counted_as_input
 from tillwatch.streaming.sinks import BACKLOG, Trigger, append_stream, for_each_batch
 
+# Repairs and reports ask Silver for its latest windows. Spark's default encoding of times has no
+# column statistics, so each such read would go through all older batches too.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def start_bronze(
     messages: DataFrame, lake: Lake, keep: Sequence[str] = (), trigger: Trigger = BACKLOG
@@ -67,7 +72,8 @@ def start_silver_by_arrival(
         clock.leave(spark, batch_id, newest)
 
     both = copies.unionByName(new_ids, allowMissingColumns=True)
-    return for_each_batch(both, append, lake.silver.checkpoint, trigger)
+    with temporary_settings(bronze.sparkSession, not_yet_set(bronze.sparkSession, _SKIPPABLE_TIMES)):
+        return for_each_batch(both, append, lake.silver.checkpoint, trigger)
 
 
 def start_alerts(
