@@ -3,15 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column_of, data_files, mapping_of, payment, rows_of, table_of
+from tests.support import assert_same_rows, at, column_of, data_files, mapping_of, payment, rows_of, rows_read, table_of
 from tillwatch.operators.detect import detect_anomalies
 from tillwatch.plans import maintenance
 from tillwatch.plans.star import StarExport
 from tillwatch.schemas import ALERT, PAYMENT
 from tillwatch.settings import Rules
 from tillwatch.sources.archive import Archive
-from tillwatch.sources.tables import Table, read_table, replace_partitions, store
+from tillwatch.sources.tables import Table, append_table, read_table, replace_partitions, store
 
 
 def test_a_second_backfill_replaces_the_first(spark, lake):
@@ -95,3 +96,35 @@ def test_star_keys_stay_and_repeated_loads_add_nothing(spark, lake):
         star.load(table_of(spark, [*first, payment(4, "09:00", userId="cy"), payment(5, "09:00", userId="")]), 1)
     assert mapping_of(star.read(spark), "amount", "userKey") == {1: 2, 2: 0, 3: 1, 4: 2, 5: 3}
     assert stored <= data_files(Table(lake.root))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_star_does_not_read_its_payments_again_for_each_dimension(spark, lake):
+    star, size = StarExport(lake), 5000
+    silver = store(table_of(spark, [payment() for _ in range(size)]).coalesce(1), lake.silver)
+    # To copy them, find their ids, sample hot keys, write the facts, see that there are some, and check the keys.
+    assert rows_read(spark, lambda: star.load(silver, 0)) // size <= 6
+    assert rows_read(spark, lambda: rows_of(star.read(spark))) // size == 2
+
+
+def test_star_dimensions_keep_equal_null_and_empty_ids_apart(spark, lake):
+    star, twice = StarExport(lake), payment(1, "10:00", userId="x", merchantId="", deviceId=None)
+    without_id = payment(2, "09:00", transactionId=None, userId="", merchantId=None, deviceId="x")
+    without_time = payment(3, None, userId=None, merchantId="x", deviceId="X")
+    star.load(table_of(spark, []), 0)
+    star.load(table_of(spark, [twice, twice, without_id, without_time]), 1)
+    facts = star.read(spark)
+    keys = sorted(map(tuple, facts.select("amount", "userKey", "merchantKey", "deviceKey").collect()))
+    assert keys == [(1, 2, 2, 0), (1, 2, 2, 0), (2, 1, 0, 2), (3, 0, 1, 1)]
+    assert_same_rows(rows_of(facts.select(PAYMENT.names)), [twice, twice, without_id, without_time])
+
+
+@pytest.mark.parametrize(("key", "device"), [(1, "phone"), (None, "watch")])
+def test_a_star_load_notices_a_key_without_exactly_one_dimension_row(spark, lake, key, device):
+    star = StarExport(lake)
+    star.load(table_of(spark, [payment()]), 0)
+    # A damaged dimension row, made up for the test.
+    damaged = spark.range(1).select(F.lit(key).cast("long").alias("deviceKey"), F.lit("watch").alias("deviceId"))
+    append_table(damaged, lake.table("gold", "star/devices/batchId=0"))
+    with pytest.raises(RuntimeError, match=f"deviceKey {key} does not have"):
+        star.load(table_of(spark, [payment(deviceId=device)]), 1)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column_of, mapping_of, payment, physical_plan, rows_of, table_of
-from tillwatch.operators.joins import SkewedRows, lookup_join
+from tillwatch.operators.joins import HotKeys, SkewedRows, lookup_join
 from tillwatch.operators.skew import surplus_lane
 from tillwatch.session import temporary_settings
 
@@ -38,6 +38,16 @@ def test_hot_keys_are_found_and_spread_over_all_tasks(spark, facts, lookup):
         assert max(column_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 9000 / 6
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_joins_that_share_a_sample_each_get_their_own_hot_keys(facts):
+    rows = facts.withColumn("other", F.when(F.col("id") % 5 == 1, 7).otherwise(F.col("id")))
+    shared = HotKeys(rows, [["key"], ["other"], ["id"]])
+    for key, hot in {"key": [None, 0], "other": [7]}.items():
+        hot_rows = rows.where(SkewedRows(rows, [key], ["id"], shared).lanes > 1)
+        assert column_of(hot_rows.select(key).distinct(), key) == hot
+    assert SkewedRows(rows, ["id"], ["id"], shared).lanes is None
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, ["key"], ["id"]))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

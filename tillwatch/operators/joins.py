@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import SAMPLES_PER_PIECE, is_small, key_hash, sample_for_balance, sort_prefix
@@ -13,13 +13,39 @@ from tillwatch.sources.scratch import materialize
 from tillwatch.sources.sizes import fits_broadcast
 
 
+@dataclass
+class HotKeys:
+    """The keys that hold many of `rows`, for each of `key_sets`. One sample finds all, when a join first needs them."""
+
+    rows: DataFrame
+    key_sets: Sequence[Sequence[str]]
+
+    def of(self, keys: Sequence[str]) -> list[tuple[int, int]]:
+        """The hash of each hot value of `keys`, and how often the sample has it."""
+        wanted = str(self.key_sets.index(keys))
+        return [(key, count) for key_set, key, count in self._found if key_set == wanted]
+
+    @cached_property
+    def _found(self) -> list[Row]:
+        hashes = [key_hash(keys).alias(str(index)) for index, keys in enumerate(self.key_sets)]
+        with sample_for_balance(self.rows.select(hashes)) as sample:
+            if sample is None:
+                return []
+            counts = sample.unpivot([], sample.columns, "keySet", "key").groupBy("keySet", "key").count()
+            return counts.where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect()
+
+
 @dataclass
 class SkewedRows:
-    """The large side of one or more joins on `keys`. The `spread_by` columns should vary within a key."""
+    """The large side of one or more joins on `keys`. The `spread_by` columns should vary within a key.
+
+    A chain of joins should share the `hot_keys` of its first table, or each sample runs the joins before it again.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     spread_by: Sequence[str]
+    hot_keys: HotKeys | None = None
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which null keys match each other.
@@ -42,22 +68,24 @@ class SkewedRows:
     @cached_property
     def lanes(self) -> Column | None:
         """The number of lanes of a row's key, a power of two near its number of pieces; None if no key is hot."""
-        with sample_for_balance(self.rows.select(key_hash(self.keys).alias("key"))) as sample:
-            if sample is None:
-                return None
-            hot_keys = sample.groupBy("key").count().where(F.col("count") >= 2 * SAMPLES_PER_PIECE).collect()
+        hot_keys = self.hot_keys or HotKeys(self.rows, [self.keys])
         keys_by_lanes = defaultdict(list)
-        for key, count in hot_keys:
+        for key, count in hot_keys.of(self.keys):
             keys_by_lanes[2 ** (count // SAMPLES_PER_PIECE).bit_length()].append(key)
         cases = [F.when(key_hash(self.keys).isin(keys), lanes) for lanes, keys in keys_by_lanes.items()]
         return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """A single `SkewedRows.join`."""
-    return SkewedRows(rows, keys, spread_by).join(lookup, how)
+    return SkewedRows(rows, keys, spread_by, hot_keys).join(lookup, how)
 
 
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tillwatch.operators.joins import join_on_keys, lookup_join
+from tillwatch.operators.joins import HotKeys, join_on_keys, lookup_join
 from tillwatch.operators.running import running, sum_so_far
 from tillwatch.operators.skew import reusable
 from tillwatch.schemas import PAYMENT, fields_of, record
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.scratch import releasing
+from tillwatch.sources.scratch import materialize, releasing
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.batches import append_batch_once, read_batches
 
@@ -35,17 +35,21 @@ class StarExport:
         with releasing():
             loaded = read_batches(spark, self._facts, last=number - 1)
             facts = payments = reusable(silver.join(loaded, "transactionId", "left_anti"))
+            first_times = materialize(_first_times(payments))
+            hot_keys = HotKeys(payments, [[column] for column in KEYS])
             for column in KEYS:
-                self._add_ids(payments, column, number)
+                self._add_ids(first_times, column, number)
                 dimension = read_batches(spark, self._dimension(column))
-                facts = lookup_join(facts, dimension, [column], ["transactionId"], "left")
+                facts = lookup_join(facts, dimension, [column], ["transactionId"], "left", hot_keys)
             self._check_keys(append_batch_once(facts.select(FACT.names), self._facts, number))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The facts, each with the ids that its keys stand for."""
         facts = read_batches(spark, self._facts)
+        hot_keys = HotKeys(facts, [[key] for key in KEYS.values()])
         for column, key in KEYS.items():
-            facts = lookup_join(facts, read_batches(spark, self._dimension(column)), [key], ["transactionId"])
+            dimension = read_batches(spark, self._dimension(column))
+            facts = lookup_join(facts, dimension, [key], ["transactionId"], hot_keys=hot_keys)
         return facts
 
     @property
@@ -56,10 +60,10 @@ class StarExport:
         schema = record(**{KEYS[column]: LongType(), column: StringType()})
         return self.lake.table("gold", f"star/{column.removesuffix('Id')}s", schema)
 
-    def _add_ids(self, payments: DataFrame, column: str, number: int) -> None:
+    def _add_ids(self, first_times: DataFrame, column: str, number: int) -> None:
         table, is_known = self._dimension(column), F.isnotnull(column)
-        stored = read_batches(payments.sparkSession, table, last=number - 1)
-        seen = payments.groupBy(column).agg(F.min("eventTime").alias("firstTime"))
+        stored = read_batches(first_times.sparkSession, table, last=number - 1)
+        seen = first_times.where(F.col("idColumn") == column).select(F.col("id").alias(column), "firstTime")
         new = reusable(join_on_keys(seen, stored, [column], "left_anti"))
         ranked = running(new, [], ["firstTime", column], rank=sum_so_far(is_known.cast("int")))
         last_key = stored.agg(F.max(KEYS[column])).first()[0] or 0
@@ -67,7 +71,18 @@ class StarExport:
         append_batch_once(ranked.select(key.alias(KEYS[column]), column), table, number)
 
     def _check_keys(self, facts: DataFrame) -> None:
+        """All three keys are counted together with their dimensions' rows, in one pass over the facts."""
+        keys = facts.unpivot(F.lit(True).alias("isFact"), list(KEYS.values()), "keyColumn", "key")
         for column, key in KEYS.items():
-            single = read_batches(facts.sparkSession, self._dimension(column)).groupBy(key).count().where("count = 1")
-            if broken := facts.select(key).distinct().join(single, key, "left_anti").first():
-                raise RuntimeError(f"{key} {broken[key]} does not have exactly one row in its dimension")
+            dimension = read_batches(facts.sparkSession, self._dimension(column))
+            keys = keys.unionByName(dimension.unpivot(F.lit(False).alias("isFact"), key, "keyColumn", "key"))
+        matches = F.count_if(~F.col("isFact") & F.isnotnull("key"))
+        counts = keys.groupBy("keyColumn", "key").agg(F.bool_or("isFact").alias("isUsed"), matches.alias("matches"))
+        if broken := counts.where(F.col("isUsed") & (F.col("matches") != 1)).first():
+            raise RuntimeError(f"{broken.keyColumn} {broken.key} does not have exactly one row in its dimension")
+
+
+def _first_times(payments: DataFrame) -> DataFrame:
+    """The earliest payment of every user, merchant and device id, found in one pass."""
+    ids = payments.unpivot("eventTime", list(KEYS), "idColumn", "id")
+    return ids.groupBy("idColumn", "id").agg(F.min("eventTime").alias("firstTime"))
