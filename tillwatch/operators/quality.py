duplicate_conflicts: shuffle the valid rows once instead of twice

Symptom: 27 MB of Bronze caused 89 MB of shuffle.
Evidence: Grouping by version shuffled 548,507 rows (57 MB) and grouping by id another 546,819 (32 MB); nearly every id has one row, so neither step combined much.
Fix: Shuffle by id once, drop ids with a single row, and count the versions of the rest in sorted order. Hot ids, found by sampling the id column, keep the two aggregations so that no task gets all their rows. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 175 -> 188 s, shuffle 0.92 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 470 -> 426 s, shuffle 5.50 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.41 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 369 -> 151 MB; with hot keys, at 1 GB of input CPU 173 -> 178 s, shuffle 0.92 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.41 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwatch.functions.codes import amount_band
 from tillwatch.functions.times import micros, micros_between, utc_date
 from tillwatch.functions.validity import rejection_reason
-from tillwatch.operators.clean import normalize_currency, require_fields, validate
+from tillwatch.operators.clean import PAYMENT_KEY, normalize_currency, require_fields, validate
+from tillwatch.operators.joins import HotKeys
+from tillwatch.operators.skew import key_hash, sort_prefix
 from tillwatch.settings import LATENESS, RULES, VALIDATION, Validation
 from tillwatch.sources.literals import listed
 
@@ -60,24 +62,15 @@ def duplicate_conflicts(
     """Payment ids with several valid rows: how many versions they come in, and how far apart.
 
     `farApart` marks copies that a deduplication bounded by `delay` might let through.
+
+    Most ids have one row, so aggregating before a shuffle saves nothing, and they are shuffled just once.
+    Only ids with too many rows for one task are aggregated in steps.
     """
-    version = [name for name in bronze.columns if name != "currency"]
-    return (
-        validate(bronze, validation)
-        .groupBy(*version)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("transactionId")
-        .agg(
-            F.sum("copies").alias("copyCount"),
-            F.count("*").alias("versionCount"),
-            F.min("eventTime").alias("firstTime"),
-            F.max("eventTime").alias("lastTime"),
-            F.min("amount").alias("minAmount"),
-            F.max("amount").alias("maxAmount"),
-        )
-        .where(F.col("copyCount") > 1)
-        .withColumn("farApart", micros_between("firstTime", "lastTime") > micros(delay))
-    )
+    valid = validate(bronze, validation).drop("currency")
+    hot_ids = HotKeys(require_fields(bronze, PAYMENT_KEY), [PAYMENT_KEY]).of(PAYMENT_KEY)
+    is_hot = key_hash(PAYMENT_KEY).isin([key for key, _ in hot_ids])
+    repeated = _copies_by_sorting(valid.where(~is_hot)).unionByName(_copies_by_grouping(valid.where(is_hot)))
+    return repeated.withColumn("farApart", micros_between("firstTime", "lastTime") > micros(delay))
 
 
 def unscreened_payments(
@@ -173,3 +166,45 @@ def amount_drift(silver: DataFrame, cuts: Sequence[float] = DRIFT_CUTS) -> DataF
         .where(F.date_diff("weekStart", "before.weekStart") == 7)
         .select("channel", "weekStart", "txCount", F.col("before.txCount").alias("previousCount"), drift.alias("drift"))
     )
+
+
+def _copies_by_sorting(rows: DataFrame) -> DataFrame:
+    """The figures of each repeated id, in one shuffle. Equal versions sort together; the last row has the totals."""
+    by_version = Window.partitionBy("_prefix", "transactionId").orderBy(*rows.drop("transactionId").columns)
+    whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = by_version.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.repartition("transactionId")
+        .withColumn("_prefix", sort_prefix(PAYMENT_KEY))
+        .withColumn("copyCount", F.count("*").over(whole))
+        .where(F.col("copyCount") > 1)
+        .select(
+            "transactionId",
+            "copyCount",
+            F.dense_rank().over(by_version).cast("long").alias("versionCount"),
+            *[extreme.over(so_far).alias(name) for name, extreme in _extremes().items()],
+            F.row_number().over(by_version).alias("_copy"),
+        )
+        .where(F.col("_copy") == F.col("copyCount"))
+        .drop("_copy")
+    )
+
+
+def _copies_by_grouping(rows: DataFrame) -> DataFrame:
+    """As `_copies_by_sorting`, in two shuffles that spread the versions of an id over all tasks."""
+    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    ids = versions.groupBy("transactionId").agg(
+        F.sum("copies").alias("copyCount"),
+        F.count("*").alias("versionCount"),
+        *[extreme.alias(name) for name, extreme in _extremes().items()],
+    )
+    return ids.where(F.col("copyCount") > 1)
+
+
+def _extremes() -> dict[str, Column]:
+    return {
+        "firstTime": F.min("eventTime"),
+        "lastTime": F.max("eventTime"),
+        "minAmount": F.min("amount"),
+        "maxAmount": F.max("amount"),
+    }
